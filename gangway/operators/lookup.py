@@ -36,16 +36,18 @@ class Lookup:
 
     Up to ``spark.gangway.broadcastBytes`` it is broadcast. Beyond that both sides are shuffled,
     with the hot keys of the other side salted. A null key matches a null key, so leave null keys
-    out of the table where they should find nothing.
+    out of the table where they should find nothing. Any further ``metrics`` of the table are
+    evaluated in the same pass, into ``measured``.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], **metrics: Column):
         self.keys = list(keys)
-        self.table, measured = materialize_measured(
-            table, rows=F.count("*"), size=F.sum(_row_bytes(table.schema))
+        self.table, self.measured = materialize_measured(
+            table, size=F.sum(_row_bytes(table.schema)), **metrics
         )
-        self.is_empty = measured["rows"] == 0
-        self.is_small = (measured["size"] or 0) <= BROADCAST_BYTES.value(table.sparkSession)
+        size = self.measured["size"] or 0
+        self.is_empty = size == 0
+        self.is_small = size <= BROADCAST_BYTES.value(table.sparkSession)
 
     def join(self, rows: DataFrame, spread_by: Sequence[str], how: str = "left") -> DataFrame:
         """Join ``rows`` (left) with the table; ``how`` is left, inner, left_semi or left_anti.

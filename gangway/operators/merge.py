@@ -1,6 +1,7 @@
 """Aligning tables by key, and laying newer values over older ones."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,12 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     return folded.select(*keys, "_newest.*").select(*rows.columns)
 
 
+def union_with_origin(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of all tables, each with its table's name as ``origin``. Absent columns are null."""
+    named = (rows.withColumn("origin", F.lit(origin)) for origin, rows in tables.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+
+
 def attach_columns(rows: DataFrame, other: DataFrame, key: str, matched: str) -> DataFrame:
     """Put two tables side by side by key, keeping rows that either one lacks.
 

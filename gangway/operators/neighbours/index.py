@@ -1,15 +1,20 @@
-"""Donors partitioned into cells of bounded size, with a bounding box around every cell.
+"""Donors partitioned into cells of bounded size, and the routing of probes to those cells.
 
-Each block starts as one cell. A crowded cell is cut into a few hundred branches along the medians
-of its own sample, and this repeats until none is crowded, so the number of levels grows with the
-logarithm of the table. The sample only places the cuts: every donor lands in exactly one cell,
-and the boxes are measured on all of them. Cuts and boxes stay in DataFrames.
+Each block starts as one cell. A crowded cell is cut into up to about two hundred branches along
+the medians of its own sample, and this repeats until none is crowded, so the number of levels
+grows with the logarithm of the table. The sample only places the cuts: every donor lands in
+exactly one branch.
 
-A cell is named by its path: the block, then one branch number per level.
+A branch has a *region*, the part of space that the cuts give it, and a *box*, the extent that its
+donors really have. Both stay in DataFrames. A cell is named by its path: the block, then one
+branch number per level.
 """
 
-from collections.abc import Sequence
+import math
+import operator
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,89 +22,105 @@ from pyspark.sql import functions as F
 
 from gangway.functions.numeric import add_all
 from gangway.operators.lookup import Lookup
-from gangway.operators.neighbours.kernels import cut_tree
-from gangway.runtime import materialize, materialize_counted
+from gangway.operators.neighbours.kernels import cut_into_regions
+from gangway.runtime import materialize, materialize_measured
 from gangway.settings import CELL_DONORS
 
 _SAMPLE_PER_CELL = 8192
 _SAMPLE_PER_BRANCH = 64
 _HASH_RANGE = 1 << 52
 
-_CUTS_SCHEMA = "cell string, depth long, nodes array<struct<axis: long, cut: double, next: long>>"
+# Sets of axes are kept as the bits of one number.
+MOST_AXES = 63
+
+
+def _all(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.and_, conditions)
+
+
+def _axis_bits(conditions: Iterable[Column]) -> Column:
+    return add_all(
+        F.when(condition, 1 << number).otherwise(0) for number, condition in enumerate(conditions)
+    )
+
+
+def _in_region(axis: str) -> Column:
+    value, above, upto = F.col(axis), F.col(f"above_{axis}"), F.col(f"upto_{axis}")
+    return (above.isNull() | (value > above)) & (upto.isNull() | value.isNull() | (value <= upto))
+
+
+def _home_range(axis: str) -> dict[str, Column]:
+    """The values that a region is home to: its own, or any if it is for donors without one."""
+    upto = F.nullif(f"upto_{axis}", F.lit(-math.inf))
+    return {
+        f"above_{axis}": F.coalesce(f"above_{axis}", F.lit(-math.inf)),
+        f"upto_{axis}": F.coalesce(upto, F.lit(math.inf)),
+    }
+
+
+def _in_home_range(axis: str) -> Column:
+    value = F.col(axis)
+    return value.isNull() | ((value > F.col(f"above_{axis}")) & (value <= F.col(f"upto_{axis}")))
+
+
+def _squared_gap(axis: str) -> Column:
+    value, low, high = F.col(axis), F.col(f"low_{axis}"), F.col(f"high_{axis}")
+    return (
+        F.when(value < low, (low - value) * (low - value))
+        .when(value > high, (value - high) * (value - high))
+        .otherwise(0.0)
+    )
 
 
 def _into_branch(rows: DataFrame) -> DataFrame:
     return rows.withColumn("cell", F.concat_ws("/", "cell", "branch")).drop("branch")
 
 
-def _choose_cuts(donors: DataFrame, crowded: Lookup, axes: Sequence[str], level: int) -> Lookup:
-    """Cuts for every crowded cell, aimed at branches that are half full at most."""
-    branch_donors = max(1, CELL_DONORS.value(donors.sparkSession) // 2)
-    leaf_points = min(_SAMPLE_PER_BRANCH, branch_donors)
-    rate = F.least(F.lit(leaf_points / branch_donors), _SAMPLE_PER_CELL / F.col("donors"))
+def _choose_regions(crowded: DataFrame, axes: Sequence[str], capacity: int, level: int) -> Lookup:
+    """Regions for the donors of crowded cells, aimed at branches that are half full at most."""
+    branch_donors = max(1, capacity // 2)
+    branch_points = min(_SAMPLE_PER_BRANCH, branch_donors)
+    rate = F.least(F.lit(branch_points / branch_donors), _SAMPLE_PER_CELL / F.col("donors"))
     draw = F.pmod(F.xxhash64("donor", F.lit(level)), F.lit(_HASH_RANGE)) / _HASH_RANGE
-    sample = crowded.join(donors, ["donor"], "inner").where(draw < rate).select("cell", *axes)
-
-    def cut(cell_sample: pa.Table) -> pa.Table:
-        return cut_tree(cell_sample, axes, leaf_points)
 
-    return Lookup(sample.groupBy("cell").applyInArrow(cut, _CUTS_SCHEMA), ["cell"])
+    def cut(sample: pa.Table) -> pa.Table:
+        return cut_into_regions(sample, axes, branch_points)
 
+    limits = ", ".join(f"above_{axis} double, upto_{axis} double" for axis in axes)
+    samples = crowded.where(draw < rate).groupBy("cell")
+    return Lookup(samples.applyInArrow(cut, f"cell string, branch long, {limits}"), ["cell"])
 
-def _with_branch(donors: DataFrame, cuts: Lookup, axes: Sequence[str]) -> DataFrame:
-    """Walk each donor down its cell's cuts. A cell without cuts has the single branch 0."""
 
-    def descend(number: Column, _: Column) -> Column:
-        node = F.col("nodes")[number]
-        return node["next"] + F.when(F.col("point")[node["axis"]] > node["cut"], 1).otherwise(0)
-
-    root = F.lit(0).cast("long")
-    leaf = F.aggregate(F.sequence(F.lit(1), "depth"), root, descend)
+def _with_branch(donors: DataFrame, regions: Lookup, axes: Sequence[str]) -> DataFrame:
+    """Find each donor's region. A cell that was not cut has the single branch 0."""
     return (
-        cuts.join(donors, ["donor"])
-        .withColumn("point", F.array(*axes))
-        .select(*donors.columns, F.coalesce(leaf, root).alias("branch"))
+        regions.join(donors, ["donor"])
+        .where(_all(map(_in_region, axes)))
+        .select(*donors.columns, F.coalesce("branch", F.lit(0)).alias("branch"))
     )
 
 
-def _measure_boxes(branched: DataFrame, axes: Sequence[str]) -> Lookup:
-    extents = [
-        statistic(axis).alias(f"{name}_{axis}")
+def _describe_branches(branched: DataFrame, regions: Lookup, axes: Sequence[str]) -> Lookup:
+    """Each branch's size, region and box. A box is open on any axis that some donor lacks."""
+    size = F.count("*")
+    box = [
+        F.coalesce(F.when(F.count(axis) == size, extreme(axis)), F.lit(end)).alias(f"{side}_{axis}")
         for axis in axes
-        for name, statistic in (("low", F.min), ("high", F.max), ("known", F.count))
+        for side, extreme, end in (("low", F.min, -math.inf), ("high", F.max, math.inf))
     ]
-    boxes = branched.groupBy("cell", "branch").agg(F.count("*").alias("donors"), *extents)
-    return Lookup(boxes, ["cell"])
-
-
-class _BoxGeometry:
-    """What a box says about its donors, as expressions over a probe joined with the box."""
-
-    def __init__(self, axes: Sequence[str]):
-        gaps, certain_gaps, offsets, sharing = [], [], [], []
-        donors, zero = F.col("donors"), F.lit(0.0)
-        for axis in axes:
-            value, known = F.col(axis), F.col(f"known_{axis}")
-            low, high = F.col(f"low_{axis}"), F.col(f"high_{axis}")
-            gap = F.greatest(low - value, value - high, zero)
-            gaps.append(gap * gap)
-            certain_gaps.append(F.when(known == donors, gaps[-1]).otherwise(zero))
-            offsets.append(F.greatest(value - low, high - value, zero))
-            sharing.append(F.when(value.isNotNull(), known).otherwise(0))
-        shared_axes = add_all((count > 0).cast("int") for count in sharing)
-        know_target = F.array(*(f"known_{axis}" for axis in axes))[F.col("target")]
-
-        # A donor shares at least the axes that all in the box know, and at most those any knows.
-        self.lower_bound = F.try_divide(add_all(certain_gaps), shared_axes)
-        self.may_donate = (know_target > 0) & (shared_axes > 0)
-        self.certain_donors = know_target + F.greatest(*sharing, F.lit(0)) - donors
-        # Among the boxes that contain the probe, the tightest promises the nearest donors.
-        self.remoteness = F.sqrt(add_all(gaps)) + 0.01 * add_all(offsets)
+    offered = _axis_bits(F.count(axis) > 0 for axis in axes)
+    branches = (
+        branched.groupBy("cell", "branch")
+        .agg(size.alias("donors"), offered.alias("offered_axes"), *box)
+        .join(regions.table, ["cell", "branch"], "left")
+        .withColumns({name: end for axis in axes for name, end in _home_range(axis).items()})
+    )
+    return Lookup(branches, ["cell"], largest=F.max("donors"))
 
 
 @dataclass(frozen=True)
 class DonorIndex:
-    """``donors`` (cell, donor and the axes), and the boxes of each level above them."""
+    """``donors`` (cell, donor and the axes), and the branches of each level above them."""
 
     donors: DataFrame
     donor_count: int
@@ -110,38 +131,50 @@ class DonorIndex:
     def build(cls, donors: DataFrame, axes: Sequence[str], most_copies: int) -> "DonorIndex":
         """Index rows of block, donor and axes, of which at most ``most_copies`` are equal."""
         capacity = max(CELL_DONORS.value(donors.sparkSession), most_copies)
-        donors, total = materialize_counted(donors.withColumnRenamed("block", "cell"))
+        donors, measured = materialize_measured(
+            donors.withColumnRenamed("block", "cell"),
+            count=F.count("*"),
+            one_block=F.min("cell") == F.max("cell"),
+        )
+        largest, levels = measured["count"], []
         sizes = donors.groupBy("cell").agg(F.count("*").alias("donors"))
-        levels = []
-        while total > capacity:
-            crowded = Lookup(sizes.where(F.col("donors") > capacity), ["cell"])
-            if crowded.is_empty:
-                break
-            cuts = _choose_cuts(donors, crowded, axes, len(levels))
-            branched = materialize(_with_branch(donors, cuts, axes))
-            levels.append(_measure_boxes(branched, axes))
-            donors = _into_branch(branched)
+        while largest > capacity:
+            if measured["one_block"] and not levels:
+                crowded = donors.withColumn("donors", F.lit(largest))
+            else:
+                crowded_cells = Lookup(sizes.where(F.col("donors") > capacity), ["cell"])
+                if crowded_cells.is_empty:
+                    break
+                crowded = crowded_cells.join(donors, ["donor"], "inner")
+            regions = _choose_regions(crowded, axes, capacity, len(levels))
+            branched = materialize(_with_branch(donors, regions, axes))
+            levels.append(_describe_branches(branched, regions, axes))
+            donors, largest = _into_branch(branched), levels[-1].measured["largest"]
             sizes = _into_branch(levels[-1].table).select("cell", "donors")
-        return cls(donors, total, axes, levels)
-
-    def home_cells(self, probes: DataFrame, k: int) -> DataFrame:
-        """Give each probe one ``cell`` nearby, if possible one that surely has ``k`` donors."""
-        box = _BoxGeometry(self.axes)
-        cost = F.when(box.certain_donors >= k, box.remoteness).otherwise(float("inf"))
-        placed = probes.withColumn("cell", F.col("block"))
-        for boxes in self.levels:
-            options = boxes.join(placed, self.axes, "inner").where(box.may_donate)
-            chosen = options.groupBy(*placed.columns).agg(F.min_by("branch", cost).alias("branch"))
-            # Stored, because a retried task might choose differently among equal boxes.
-            placed = materialize(_into_branch(chosen))
-        return placed
-
-    def cells_in_reach(self, probes: DataFrame, reach: Column) -> DataFrame:
-        """Repeat each probe for every ``cell`` that may have a donor within its ``reach``."""
-        box = _BoxGeometry(self.axes)
-        visits = probes.withColumn("cell", F.col("block"))
-        for boxes in self.levels:
-            options = boxes.join(visits, self.axes, "inner")
-            reachable = options.where(box.may_donate & (box.lower_bound <= reach))
-            visits = _into_branch(reachable).select(*visits.columns)
-        return visits
+        return cls(donors, measured["count"], axes, levels)
+
+    def home_cells(self, probes: DataFrame) -> DataFrame:
+        """Repeat each probe for every ``cell`` whose region is around it."""
+        return self._descend(probes, F.col("at_home")).drop("at_home")
+
+    def other_cells(self, probes: DataFrame, reach: Column) -> DataFrame:
+        """Repeat each probe for every further ``cell`` that may have a donor within ``reach``."""
+        # A donor shares at least the axes on which the box is closed, and at most those offered.
+        shared_axes = F.bit_count(F.col("offered_axes").bitwiseAND(F.col("known_axes")))
+        lower_bound = F.try_divide(add_all(map(_squared_gap, self.axes)), shared_axes)
+        return self._descend(probes, lower_bound <= reach).where(~F.col("at_home")).drop("at_home")
+
+    def _descend(self, probes: DataFrame, enters: Column) -> DataFrame:
+        offered = F.col("offered_axes")
+        may_donate = (F.getbit(offered, "target") == 1) & (
+            offered.bitwiseAND(F.col("known_axes")) != 0
+        )
+        still_at_home = F.col("at_home") & _all(map(_in_home_range, self.axes))
+        known_axes = _axis_bits(map(F.isnotnull, self.axes))
+        visits = probes.withColumns(
+            {"cell": F.col("block"), "at_home": F.lit(True), "known_axes": known_axes}
+        )
+        for branches in self.levels:
+            options = branches.join(visits, ["probe"], "inner").withColumn("at_home", still_at_home)
+            visits = _into_branch(options.where(may_donate & enters)).select(*visits.columns)
+        return visits.drop("known_axes")

@@ -1,131 +1,153 @@
 """Array arithmetic on one cell of bounded size. A missing coordinate is NaN throughout."""
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 
 # These functions travel with their tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Probes are screened in batches whose pair matrix stays in the processor's cache.
-_PAIRS_PER_BATCH = 1 << 18
+# Pairs are screened in batches whose matrix stays in the processor's cache.
+_PAIRS_PER_BATCH = 1 << 17
+_LANES_PER_NEIGHBOUR = 8
+_POINTS_PER_MEDIAN = 512
 
-# Screening understates squares by this share, far more than its rounding could overstate them.
+# A share of the squares involved that is far more than the rounding error of screening.
 _ROUNDING_ALLOWANCE = 1e-12
 
 
 def _coordinates(table: pa.Table, axes: Sequence[str]) -> np.ndarray:
-    return np.column_stack([table[axis].to_numpy() for axis in axes])
+    """One row per axis and one column per point."""
+    return np.stack([table[axis].to_numpy() for axis in axes])
 
 
 def _best_cut(points: np.ndarray) -> tuple[int, float] | None:
     """Separate points that know different columns, or else halve them along their widest axis."""
-    known = (~np.isnan(points)).sum(axis=0)
-    minority = np.minimum(known, len(points) - known)
+    missing = np.isnan(points).sum(axis=1)
+    minority = np.minimum(missing, points.shape[1] - missing)
     if minority.any():
         return int(minority.argmax()), -np.inf
-    ordered = np.sort(np.nan_to_num(points), axis=0)
-    middle = ordered[(len(points) - 1) // 2]
-    axis = int(np.abs(ordered - middle).sum(axis=0).argmax())
-    values = ordered[:, axis]
-    below_top = values[values < values[-1]]
+    ordered = np.sort(np.nan_to_num(points[:, :: 1 + points.shape[1] // _POINTS_PER_MEDIAN]))
+    middle = ordered[:, (ordered.shape[1] - 1) // 2]
+    axis = int(np.abs(ordered - middle[:, None]).sum(axis=1).argmax())
+    below_top = ordered[axis][ordered[axis] < ordered[axis, -1]]
     return (axis, float(min(middle[axis], below_top[-1]))) if len(below_top) else None
 
 
-def cut_tree(sample: pa.Table, axes: Sequence[str], leaf_points: int) -> pa.Table:
-    """Cut a cell's sample until at most ``leaf_points`` lie together; return the cuts as one row.
-
-    From a node, a point moves to node ``next``, or to the one after it if its coordinate on
-    ``axis`` is above ``cut``. A leaf leads to itself.
-    """
-    nodes = []
-    pending = [(_coordinates(sample, axes), 0)]
-    for number, (points, depth) in enumerate(pending):
-        best = _best_cut(points) if len(points) > leaf_points else None
+def _pieces(points: np.ndarray, most_points: float) -> Iterator[tuple[np.ndarray, dict]]:
+    """Cut until the pieces are small; yield each one's points and its ``(side, axis)`` cuts."""
+    pending = [(np.arange(points.shape[1]), {})]
+    while pending:
+        members, cuts = pending.pop()
+        best = _best_cut(points.take(members, axis=1)) if len(members) > most_points else None
         if best is None:
-            nodes.append({"axis": 0, "cut": np.inf, "next": number})
+            yield members, cuts
             continue
         axis, cut = best
-        nodes.append({"axis": axis, "cut": cut, "next": len(pending)})
-        above = points[:, axis] > cut
-        pending += [(points[~above], depth + 1), (points[above], depth + 1)]
-    return pa.table({"cell": sample["cell"][:1], "depth": [pending[-1][1]], "nodes": [nodes]})
+        above = points[axis, members] > cut
+        pending.append((members[above], {**cuts, ("above", axis): cut}))
+        pending.append((members[~above], {**cuts, ("upto", axis): cut}))
 
 
-def _mean_square(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The mean squared difference over shared coordinates; NaN where none is shared.
+def cut_into_regions(sample: pa.Table, axes: Sequence[str], most_points: int) -> pa.Table:
+    """Tile all of space with regions that hold at most ``most_points`` of a cell's sample.
 
-    Terms are added in column order, as in the index's lower bounds, so that both round alike.
+    On each axis a region is ``(above, upto]``, and null is no limit. A missing value is above
+    nothing, so a cut at minus infinity parts missing values from known ones.
     """
-    total, shared = 0.0, 0
-    for square in np.moveaxis((left - right) ** 2, -1, 0):
-        total = total + np.fmax(square, 0.0)
-        shared = shared + ~np.isnan(square)
-    return total / shared
+    points = _coordinates(sample.sort_by("donor"), axes)
+    regions = [cuts for _, cuts in _pieces(points, most_points)]
+    limits = {
+        f"{side}_{axis}": pa.array([cuts.get((side, number)) for cuts in regions], pa.float64())
+        for number, axis in enumerate(axes)
+        for side in ("above", "upto")
+    }
+    cell = pa.repeat(sample["cell"][0], len(regions))
+    return pa.table({"cell": cell, "branch": np.arange(len(regions)), **limits})
 
 
-def _expanded(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Presence, values and squares, from which matrix products give sums of squared differences."""
-    known = ~np.isnan(points)
-    values = np.where(known, points, 0.0)
-    return known.astype(float), values, values * values * (1 - _ROUNDING_ALLOWANCE)
+def _sum_of_squares(differences: np.ndarray) -> np.ndarray:
+    """Skip NaN, and add in axis order like the index's bounds, so that all of them round alike."""
+    return sum(np.fmax(difference * difference, 0.0) for difference in differences)
 
 
-def _nearest(
+def _screen(
     probes: np.ndarray, radius: np.ndarray, donors: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each probe's ``k`` nearest donors within its radius: probe, donor and mean square.
+    """A few pairs that include each probe's ``k`` nearest within its radius, and tighter radii.
 
-    One matrix product rules out nearly all donors. It only errs towards keeping a donor, and the
-    survivors are measured directly, so the result is exact. Earlier donors win ties.
+    Expanding the squares turns all distances into one matrix product. That is fast but inexact,
+    so every comparison allows for its rounding.
     """
-    origin = np.nan_to_num(np.sort(donors, axis=0)[len(donors) // 2])
-    donor_terms = np.hstack(_expanded(donors - origin)).T.copy()
-    known, values, squares = _expanded(probes - origin)
-    width = probes.shape[1]
-    batch_size = max(1, _PAIRS_PER_BATCH // len(donors))
-    found = []
-    for start in range(0, len(probes), batch_size):
-        batch = slice(start, start + batch_size)
-        terms = np.hstack([squares[batch], -2 * values[batch], known[batch]])
-        limit = radius[batch]
-        if np.isinf(limit).any() and len(donors) >= k:
-            rough = (terms @ donor_terms) / (known[batch] @ donor_terms[:width])
-            likely = np.argpartition(rough, k - 1, axis=1)[:, :k]
-            limit = np.fmin(limit, _mean_square(probes[batch, None], donors[likely]).max(axis=1))
-        terms[:, :width] -= known[batch] * (limit[:, None] * (1 + _ROUNDING_ALLOWANCE))
-        probe, donor = np.divmod(np.flatnonzero(~(terms @ donor_terms > 0)), len(donors))
-        distance = _mean_square(probes[batch][probe], donors[donor])
-        order = np.lexsort((distance, probe))
-        place = np.arange(len(order)) - np.searchsorted(probe, probe)
-        best = order[(place < k) & (distance[order] <= limit[probe])]
-        found.append((probe[best] + start, donor[best], distance[best]))
-    return tuple(map(np.concatenate, zip(*found)))
+    origin = probes[:, :1]
+    probes, known = probes - origin, ~np.isnan(donors)
+    values = np.where(known, donors - origin, 0.0)
+    donor_terms = np.vstack([known, -2 * values, (values**2).sum(axis=0)]) / known.sum(axis=0)
+    rough = donor_terms.T @ np.vstack([probes**2, probes, np.ones(len(radius))])
+    lanes = min(len(rough), _LANES_PER_NEIGHBOUR * k)
+    if lanes >= k:
+        # The k-th best of the lanes' winners is a cheap upper bound on the k-th best of all.
+        winners = rough[len(rough) % lanes :].reshape(-1, lanes, len(radius)).min(axis=0)
+        radius = np.fmin(radius, np.abs(np.partition(winners, k - 1, axis=0)[k - 1]))
+    radius = radius + _ROUNDING_ALLOWANCE * (radius + (probes**2).sum(axis=0))
+    donor, probe = np.divmod(np.flatnonzero(~(rough > radius)), len(radius))
+    return probe, donor, radius
+
+
+def _contenders(
+    probes: np.ndarray, radius: np.ndarray, donors: np.ndarray, k: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Screen each probe against its closest piece of the donors, then the others within reach."""
+    piece_size = np.sqrt(_PAIRS_PER_BATCH * donors.shape[1] / len(radius))
+    pieces = [members for members, _ in _pieces(donors, piece_size)]
+    bounds = []
+    for members in pieces:
+        box = donors.take(members, axis=1)
+        gaps = probes - probes.clip(box.min(axis=1)[:, None], box.max(axis=1)[:, None])
+        bounds.append(_sum_of_squares(gaps) / len(probes))
+    closest, radius = np.argmin(bounds, axis=0), radius.copy()
+    for first_visit in (True, False):
+        for number, members in enumerate(pieces):
+            due = np.flatnonzero(((closest == number) == first_visit) & (bounds[number] <= radius))
+            batch_size = 1 + _PAIRS_PER_BATCH // len(members)
+            for start in range(0, len(due), batch_size):
+                batch = due[start : start + batch_size]
+                probe, donor, radius[batch] = _screen(
+                    probes.take(batch, axis=1), radius[batch], donors.take(members, axis=1), k
+                )
+                yield batch[probe], members[donor]
 
 
 def nearest_in_cell(probes: pa.Table, donors: pa.Table, axes: Sequence[str], k: int) -> pa.Table:
-    """Extend each probe with its ``k`` best donors of one cell, one row per donor."""
+    """Extend each probe with the cell's ``k`` nearest donors within its radius, one per row."""
     donors = donors.sort_by("donor")
     probe_points, donor_points = _coordinates(probes, axes), _coordinates(donors, axes)
     targets, radius = probes["target"].to_numpy(), probes["radius"].to_numpy()
-    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    with np.errstate(all="ignore"):
-        for target in np.unique(targets):
-            asking = np.flatnonzero(targets == target)
-            giving = np.flatnonzero(~np.isnan(donor_points[:, target]))
-            if len(giving):
-                probe, donor, distance = _nearest(
-                    probe_points[asking], radius[asking], donor_points[giving], k
-                )
-                found.append((asking[probe], giving[donor], distance))
-    probe, donor, distance = map(np.concatenate, zip(*found))
+    donor_knows = ~np.isnan(donor_points)
+    questions = pd.DataFrame(~np.isnan(probe_points.T)).assign(target=targets)
+    pairs = [(np.empty(0, int), np.empty(0, int))]
+    for (*known, target), asking in questions.groupby(list(questions)).indices.items():
+        giving = np.flatnonzero(donor_knows[target] & donor_knows[known].any(axis=0))
+        if len(giving):
+            asked = probe_points[known].take(asking, axis=1)
+            offered = donor_points[known].take(giving, axis=1)
+            found = _contenders(asked, radius[asking], offered, k)
+            pairs += [(asking[probe], giving[donor]) for probe, donor in found]
+
+    probe, donor = map(np.concatenate, zip(*pairs))
+    differences = probe_points.take(probe, axis=1) - donor_points.take(donor, axis=1)
+    distance = _sum_of_squares(differences) / (~np.isnan(differences)).sum(axis=0)
+    order = np.lexsort((donor, distance, probe))
+    place = np.arange(len(order)) - np.searchsorted(probe[order], probe[order])
+    best = order[(place < k) & (distance <= radius[probe])[order]]
     return (
-        probes.select(["block", *axes, "target"])
-        .take(probe)
-        .append_column("donor", donors["donor"].take(donor))
-        .append_column("mean_square", pa.array(distance))
-        .append_column("donor_value", pa.array(donor_points[donor, targets[probe]]))
+        probes.drop_columns(["radius", "cell", "slice"])
+        .take(probe[best])
+        .append_column("donor", donors["donor"].take(donor[best]))
+        .append_column("mean_square", pa.array(distance[best]))
+        .append_column("donor_value", pa.array(donor_points[targets[probe[best]], donor[best]]))
     )

@@ -3,10 +3,11 @@
 1. Equal rows are folded. Incomplete rows with equal values become one *probe* per missing
    column, and of equal donors only the ``k`` with the lowest keys can ever be chosen.
 2. The donors are cut into cells of bounded size (see ``index``).
-3. Each probe meets one cell nearby. Its ``k``-th donor there is a radius that the true nearest
-   donors cannot exceed.
-4. Each probe meets every cell whose box reaches into that radius, and a window keeps the ``k``
-   best of what the cells offer.
+3. Each probe meets its home cells, whose regions are around it. There are several, because it
+   could lie anywhere along a missing axis. Its ``k``-th best donor there gives a radius that the
+   true nearest donors cannot exceed.
+4. The few probes whose radius reaches the box of another cell meet that cell too, and a window
+   keeps the ``k`` best of all that was offered.
 
 A cell that many probes visit is repeated over several tasks, so neither side of a comparison
 grows with the table.
@@ -24,12 +25,12 @@ from gangway.functions import aliased
 from gangway.functions.numeric import known_number, null_count
 from gangway.operators.columns import require_columns
 from gangway.operators.lookup import Lookup
-from gangway.operators.neighbours.index import DonorIndex
+from gangway.operators.neighbours.index import MOST_AXES, DonorIndex
 from gangway.operators.neighbours.kernels import nearest_in_cell
 from gangway.runtime import materialize, materialize_counted, run_concurrently, task_count
 from gangway.settings import CELL_PROBES
 
-_FEWEST_ROWS_PER_TASK = 4_000
+_FEWEST_ROWS_PER_TASK = 8_000
 _MOST_ROWS_PER_TASK = 500_000
 
 _UNBOUNDED = float("inf")
@@ -56,8 +57,10 @@ class NeighbourSearch:
     slack: float = 0.0
 
     def __post_init__(self) -> None:
-        if not self.columns or self.k < 1 or self.slack < 0:
-            raise ValueError("A search needs columns, at least one neighbour and no negative slack")
+        if not 1 <= len(self.columns) <= MOST_AXES:
+            raise ValueError(f"A search compares 1 to {MOST_AXES} columns")
+        if self.k < 1 or self.slack < 0:
+            raise ValueError("A search needs at least one neighbour, and no negative slack")
 
     def nearest_donors(self, rows: DataFrame, donors: DataFrame | None = None) -> DataFrame:
         """One row per missing cell of ``rows`` and donor, taken from ``donors`` or ``rows`` itself.
@@ -114,6 +117,7 @@ class NeighbourSearch:
         return rows.withColumns(dict(zip(lookup.keys, self._vector().values())))
 
     def _probes(self, rows: DataFrame) -> DataFrame:
+        """One row per distinct vector and missing ``target``. Store it before using its numbers."""
         axes = self._axes
         gaps = F.array(*(F.when(F.isnull(axis), number) for number, axis in enumerate(axes)))
         return (
@@ -122,12 +126,14 @@ class NeighbourSearch:
             .distinct()
             .withColumn("target", F.explode(gaps))
             .dropna(subset="target")
-            .withColumn("radius", F.lit(_UNBOUNDED))
+            .withColumns({"probe": F.monotonically_increasing_id(), "radius": F.lit(_UNBOUNDED)})
         )
 
     def _eligible_donors(self, donors: DataFrame) -> DataFrame:
         """Spark applies the rank filter before the shuffle too, so no pile of copies moves."""
-        copies = Window.partitionBy("block", *self._axes).orderBy("donor")
+        vector = ["block", *self._axes]
+        # Leading with a hash lets the sort tell nearly all rows apart by their first key.
+        copies = Window.partitionBy(F.xxhash64(*vector), *vector).orderBy("donor")
         return (
             donors.select(*aliased(self._vector()), F.col(self.row_key).alias("donor"))
             .dropna(thresh=2, subset=self._axes)
@@ -148,38 +154,49 @@ class NeighbourSearch:
                 lambda: materialize_counted(self._probes(rows)),
             ],
         )
-        identity = ["block", *self._axes, "target"]
-        if index.levels:
-            at_home = _compare(index.home_cells(probes, self.k), probe_count, index, self.k)
-            radius = F.when(F.count("donor") == self.k, F.max("mean_square")).otherwise(_UNBOUNDED)
-            probes = materialize(
-                probes.unionByName(at_home, allowMissingColumns=True)
-                .groupBy(*identity)
-                .agg(radius.alias("radius"))
-            )
-        visits = index.cells_in_reach(probes, F.col("radius") / (1 + self.slack) ** 2)
-        nearest_first = Window.partitionBy(*identity).orderBy("mean_square", "donor")
-        return (
-            _compare(visits, probe_count, index, self.k)
-            .withColumn("donor_rank", F.row_number().over(nearest_first))
-            .where(F.col("donor_rank") <= self.k)
-        )
+        at_home = index.home_cells(_spread(probes, probe_count))
+        best = _best(_compare(at_home, probe_count, index, self.k), self.k)
+        if not index.levels:
+            return best
+        best = materialize(best)
+        reach = F.col("radius") / (1 + self.slack) ** 2
+        farther = index.other_cells(_spread(_with_radius(probes, best, self.k), probe_count), reach)
+        offers = _compare(farther, probe_count, index, self.k)
+        return _best(offers.unionByName(best.drop("donor_rank")), self.k)
+
+
+def _with_radius(probes: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    """Bound each probe by its ``k``-th donor so far. One that has fewer stays unbounded."""
+    last = best.where(F.col("donor_rank") == k).select("probe", "mean_square")
+    joined = probes.join(last, "probe", "left")
+    return joined.withColumn("radius", F.coalesce("mean_square", "radius")).drop("mean_square")
+
+
+def _spread(probes: DataFrame, probe_count: int) -> DataFrame:
+    """Probes are few bytes but much work, so they get more tasks than their size would suggest."""
+    tasks = _task_count(probes, probe_count)
+    return probes.repartition(tasks, F.hash("probe")) if tasks > 1 else probes
+
+
+def _task_count(frame: DataFrame, rows: int) -> int:
+    return task_count(frame.sparkSession, rows, _FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK)
+
+
+def _best(offers: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("probe").orderBy("mean_square", "donor"))
+    return offers.withColumn("donor_rank", rank).where(F.col("donor_rank") <= k)
 
 
 def _compare(visits: DataFrame, probe_count: int, index: DonorIndex, k: int) -> DataFrame:
     """Bring probes and donors together by cell, and keep each visit's ``k`` best donors."""
-    spark, axes = visits.sparkSession, index.axes
-    schema = StructType(
-        [*visits.select("block", *axes, "target").schema, index.donors.schema["donor"]]
-    )
+    axes = index.axes
+    schema = StructType([*visits.drop("radius", "cell").schema, index.donors.schema["donor"]])
     schema = schema.add("mean_square", DoubleType()).add("donor_value", DoubleType())
 
     def compare_cell(probes: pa.Table, donors: pa.Table) -> pa.Table:
         return nearest_in_cell(probes, donors, axes, k)
 
-    tasks = task_count(
-        spark, index.donor_count + probe_count, _FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK
-    )
+    tasks = _task_count(visits, index.donor_count + probe_count)
     probes, donors = (
         side.repartition(tasks, "cell", "slice").groupBy("cell", "slice")
         for side in _slice_busy_cells(visits, probe_count, index)
@@ -197,9 +214,9 @@ def _slice_busy_cells(
     needed = visits.groupBy("cell").agg(F.ceil(F.count("*") / capacity).alias("slices"))
     busy = Lookup(needed.where(F.col("slices") > 1), ["cell"])
     slices = F.coalesce("slices", F.lit(1))
-    dealt = F.pmod(F.xxhash64(*index.axes), slices)
+    dealt = F.pmod(F.xxhash64("probe"), slices)
     repeated = F.explode(F.sequence(F.lit(0), slices - 1))
     return (
-        busy.join(visits, index.axes).withColumn("slice", dealt).drop("slices"),
+        busy.join(visits, ["probe"]).withColumn("slice", dealt).drop("slices"),
         busy.join(index.donors, ["donor"]).withColumn("slice", repeated).drop("slices"),
     )

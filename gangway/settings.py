@@ -26,7 +26,7 @@ BROADCAST_BYTES = Setting("spark.gangway.broadcastBytes", 16 * 1024 * 1024)
 HOT_KEY_ROWS = Setting("spark.gangway.hotKeyRows", 50_000)
 
 # The most donors, and about the most incomplete rows, that one neighbour comparison holds.
-CELL_DONORS = Setting("spark.gangway.neighbours.cellDonors", 8192)
+CELL_DONORS = Setting("spark.gangway.neighbours.cellDonors", 32_768)
 CELL_PROBES = Setting("spark.gangway.neighbours.cellProbes", 32_768)
 
 # The most input that one micro-batch of a stream takes up.
