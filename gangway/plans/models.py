@@ -29,9 +29,13 @@ HOLD_OUT_ONE_IN = 5
 VALIDATE_ONE_IN = 10
 
 
-def labelled_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw age and spending of the training list, which need no preparation, and the label."""
-    return read_table(spark, data_dir, "train_passengers").select(ROW_ID, *MEASURES, label())
+def labelled_measures(train: DataFrame) -> DataFrame:
+    """The raw age and spending of a training list, which need no preparation, and the label."""
+    return train.select(ROW_ID, *MEASURES, label())
+
+
+def _read_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return labelled_measures(read_table(spark, data_dir, "train_passengers"))
 
 
 def ensemble_learners(
@@ -63,7 +67,7 @@ def fit_with_holdout(
     """Fit a model on the measures of four rows in five, and predict every row with it."""
     learner = learner_named(model_name, settings)
     held_out = F.col(ROW_ID) % HOLD_OUT_ONE_IN == 0
-    rows = labelled_measures(spark, data_dir)
+    rows = _read_measures(spark, data_dir)
     classifier = Classifier.fit([learner], TrainingSet.of(rows.where(~held_out), ROW_ID, MEASURES))
     return classifier.predict(rows).select(
         ROW_ID, held_out.alias("held_out"), LABEL, "probability", "prediction"
@@ -97,7 +101,7 @@ def fit_boost_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boost_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boost until the accuracy on a tenth of the rows stalls, and report the learning curve."""
-    training = TrainingSet.of(labelled_measures(spark, data_dir), ROW_ID, MEASURES)
+    training = TrainingSet.of(_read_measures(spark, data_dir), ROW_ID, MEASURES)
     booster = boost_until_stalled(training, validates=F.col("key") % VALIDATE_ONE_IN == 0)
     return small_frame(
         spark,
@@ -109,7 +113,7 @@ def boost_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign every training row to one of five shuffled folds that keep the class ratio."""
-    return with_stratified_fold(labelled_measures(spark, data_dir).select(ROW_ID, LABEL), ROW_ID)
+    return with_stratified_fold(_read_measures(spark, data_dir).select(ROW_ID, LABEL), ROW_ID)
 
 
 def cross_validate(
@@ -120,7 +124,7 @@ def cross_validate(
 ) -> DataFrame:
     """Predict each row from the other four folds, and report every fold's accuracy and their mean."""
     learner = learner_named(model_name, settings)
-    training = folded_training_set(labelled_measures(spark, data_dir), ROW_ID, MEASURES)
+    training = folded_training_set(_read_measures(spark, data_dir), ROW_ID, MEASURES)
     predictions = out_of_fold_predictions([learner], training)
     return with_fold_accuracy(predictions.select(F.col("key").alias(ROW_ID), LABEL, FOLD, "prediction"))
 
@@ -130,7 +134,7 @@ def cross_validate_ensemble(
 ) -> DataFrame:
     """Give out-of-fold probabilities of all members and of their vote, to see if blending pays."""
     learners = ensemble_learners(settings)
-    training = folded_training_set(labelled_measures(spark, data_dir), ROW_ID, MEASURES)
+    training = folded_training_set(_read_measures(spark, data_dir), ROW_ID, MEASURES)
     return out_of_fold_predictions(learners, training, VOTE_WEIGHTS).select(
         F.col("key").alias(ROW_ID), LABEL, FOLD, *MEMBER_COLUMNS, "probability", "prediction"
     )

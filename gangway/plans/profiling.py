@@ -8,33 +8,22 @@ from pyspark.sql import functions as F
 from gangway.functions.numeric import null_count, ratio
 from gangway.operators import statistics
 from gangway.operators.columns import stack_as_text, stack_columns
+from gangway.operators.merge import union_with_origin
 from gangway.operators.sketches import frequent_values, level_estimates, quantile_edges
 from gangway.plans.passenger_columns import cabin_part, deck, label, segments
 from gangway.runtime import small_frame
 from gangway.schema import ATTRIBUTES, CATEGORIES, MEASURES
-from gangway.sources.tables import read_table
+from gangway.sources.tables import read_lists, read_table
 
 HISTOGRAM_BINS = 255
 FREQUENT_SHARE = 0.01
 
 
-def _lists(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {origin: read_table(spark, data_dir, f"{origin}_passengers") for origin in ("train", "test")}
-
-
-def both_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of both lists, with their ``origin``; test rows have a null label."""
-    train, test = (
-        rows.withColumn("origin", F.lit(origin)) for origin, rows in _lists(spark, data_dir).items()
-    )
-    return train.unionByName(test, allowMissingColumns=True)
-
-
 def missing_value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per list, the rows that lack each combination of attributes."""
     pattern = F.concat_ws(",", *(F.when(F.isnull(column), column) for column in ATTRIBUTES))
     counted = (
-        both_lists(spark, data_dir)
+        union_with_origin(read_lists(spark, data_dir))
         .groupBy("origin", pattern.alias("pattern"), null_count(ATTRIBUTES).alias("missing_cells"))
         .agg(F.count("*").alias("passengers"))
     )
@@ -45,7 +34,7 @@ def missing_value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_level_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each category level in both lists, to find those that only one of them has."""
-    rows = both_lists(spark, data_dir).select("*", deck(), cabin_part())
+    rows = union_with_origin(read_lists(spark, data_dir)).select("*", deck(), cabin_part())
     cells = stack_as_text(rows, ["home_planet", "destination", "deck", "cabin_part"], ["origin"])
     counted = cells.groupBy("column_name", F.col("value").alias("level_value")).agg(
         F.count_if(F.col("origin") == "train").alias("train_rows"),
@@ -88,7 +77,7 @@ def approx_column_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many indicators each text column would need, per list and for both."""
     columns = ["passenger_id", "home_planet", "cabin", "destination", "full_name"]
-    return level_estimates(_lists(spark, data_dir), columns, combined="both")
+    return level_estimates(read_lists(spark, data_dir), columns, combined="both")
 
 
 def approx_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,3 +25,9 @@ def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFram
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the tables that ``gangway.schema.TABLES`` declares."""
     return read_checked(spark, table_path(data_dir, name), TABLES[name])
+
+
+def read_lists(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The two passenger lists, under the origins train and test."""
+    origins = ("train", "test")
+    return {origin: read_table(spark, data_dir, f"{origin}_passengers") for origin in origins}

@@ -16,9 +16,9 @@ from gangway.streaming.runner import run_in_batches, stream_table
 _HOUR_MICROS = 3_600_000_000
 
 
-def distinct_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed as a stream in which every message appears once."""
-    return stream_table(spark, data_dir, "passenger_feed").dropDuplicates(["message_id"])
+def distinct_messages(feed: DataFrame) -> DataFrame:
+    """Pass on the first delivery of every message."""
+    return feed.dropDuplicates(["message_id"])
 
 
 def stream_upsert_passengers(
@@ -29,7 +29,7 @@ def stream_upsert_passengers(
     table = work.keyed_result("passenger_records", "passenger_id")
     record = newest_record(["message_id", "sent_at", *ATTRIBUTES], MESSAGE_ORDER)
     current = (
-        distinct_messages(spark, data_dir)
+        distinct_messages(stream_table(spark, data_dir, "passenger_feed"))
         .groupBy("passenger_id")
         .agg(record.alias("record"), F.count("*").alias("versions"))
         .select("passenger_id", "record.*", "versions")
@@ -114,7 +114,8 @@ def stream_impute_from_family(
     """Fill arriving planets from the family, and revise stored rows when an earlier one turns up."""
     work = Workspace.open(spark, output_dir)
     planets = _FamilyPlanets(work)
-    arrivals = distinct_messages(spark, data_dir).select(*MESSAGE_ORDER, family_id(), "home_planet")
+    messages = distinct_messages(stream_table(spark, data_dir, "passenger_feed"))
+    arrivals = messages.select(*MESSAGE_ORDER, family_id(), "home_planet")
     run_in_batches(arrivals, planets.store, work.progress_path("filled_planets"))
     return planets.messages.read()
 
@@ -128,7 +129,7 @@ def stream_missing_by_hour(
     sent = F.unix_micros("sent_at")
     hour_start = F.timestamp_micros(sent - F.pmod(sent, F.lit(_HOUR_MICROS)))
     hourly = (
-        distinct_messages(spark, data_dir)
+        distinct_messages(stream_table(spark, data_dir, "passenger_feed"))
         .groupBy(hour_start.alias("hour_start"))
         .agg(
             F.count("*").alias("messages"),

@@ -26,7 +26,7 @@ from gangway.sources.store import Output
 from gangway.sources.tables import read_table
 from gangway.sources.workspace import Workspace
 from gangway.streaming.feed import distinct_messages
-from gangway.streaming.runner import run_in_batches, run_stream
+from gangway.streaming.runner import run_in_batches, run_stream, stream_table
 
 _MEAN_KEYS = ("home_planet", "destination", "deck")
 
@@ -81,7 +81,7 @@ def stream_training_features(
     statistics = FrozenStatistics(read_table(spark, data_dir, "train_passengers"), work)
     table = work.result("enriched_messages")
     run_in_batches(
-        distinct_messages(spark, data_dir),
+        distinct_messages(stream_table(spark, data_dir, "passenger_feed")),
         lambda messages, batch: table.append(statistics.enrich(messages), batch),
         work.progress_path("enriched_messages"),
     )
@@ -100,10 +100,12 @@ def stream_score_passengers(
     if Output(spark, model_path).exists():
         classifier = Classifier.load(spark, model_path)
     else:
-        training = TrainingSet.of(labelled_measures(spark, data_dir), ROW_ID, MEASURES)
+        train = read_table(spark, data_dir, "train_passengers")
+        training = TrainingSet.of(labelled_measures(train), ROW_ID, MEASURES)
         classifier = Classifier.fit([learner_named(model_name)], training)
         classifier.save(spark, model_path)
-    predictions = classifier.predict(distinct_messages(spark, data_dir)).select(
+    messages = distinct_messages(stream_table(spark, data_dir, "passenger_feed"))
+    predictions = classifier.predict(messages).select(
         "message_id", "passenger_id", "probability", decode_label("prediction").alias("transported")
     )
     path = work.result_path("feed_predictions")
