@@ -181,6 +181,7 @@ def learner_named(
             bootstrap=settings.get("bootstrap", True),
             impurity=settings.get("criterion", "gini"),
             featureSubsetStrategy="sqrt",
+            cacheNodeIds=True,
             **tree_options,
         )
         return Learner(name, settings, forest)

@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,12 +27,9 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 def with_feature_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add the vector column ``features``, in the given order; fail if a feature is absent."""
     require_columns(rows, features)
-    inputs = {
-        f"_feature_{number}": F.coalesce(known_number(feature), F.lit(MISSING_FEATURE))
-        for number, feature in enumerate(features)
-    }
-    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-    return assembler.transform(rows.withColumns(inputs)).drop(*inputs)
+    numbers = F.array(*(F.col(feature).cast("double") for feature in features))
+    complete = F.transform(numbers, lambda x: F.coalesce(known_number(x), F.lit(MISSING_FEATURE)))
+    return rows.withColumn("features", array_to_vector(complete))
 
 
 @dataclass(frozen=True)

@@ -92,4 +92,5 @@ def with_fold_accuracy(predictions: DataFrame, folds: int = FOLDS) -> DataFrame:
     stored, measured = materialize_measured(predictions, **per_fold)
     accuracies = [measured[name] for name in per_fold]
     score = fmean(accuracy for accuracy in accuracies if accuracy is not None)
-    return stored.withColumns({"fold_accuracy": F.lit(accuracies)[F.col(FOLD)], "score": F.lit(score)})
+    own_accuracy = F.lit(accuracies)[F.col(FOLD)]
+    return stored.withColumns({"fold_accuracy": own_accuracy, "score": F.lit(score)})

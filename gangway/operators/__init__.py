@@ -1 +1,12 @@
-"""DataFrame operators that know nothing about passengers: every column name is an argument."""
+"""DataFrame operators that know nothing about passengers: every column name is an argument.
+
+Some operators look at a table once and return a *step* for ``DataFrame.transform``. Several steps
+can be prepared side by side from one stored table and then chained, so that none of them has to
+evaluate the shuffles of another.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+Step = Callable[[DataFrame], DataFrame]

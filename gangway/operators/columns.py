@@ -51,13 +51,14 @@ def categorical_columns(rows: DataFrame, exclude: Iterable[str] = ()) -> list[st
     ]
 
 
-def nan_to_null(rows: DataFrame) -> DataFrame:
-    """Give missing values one spelling: NaN becomes null in every floating-point column."""
+def nan_to_null(rows: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
+    """Give missing values one spelling: NaN becomes null, in the named columns or in all."""
+    chosen = set(rows.columns if columns is None else columns)
     return rows.withColumns(
         {
             field.name: F.nanvl(field.name, F.lit(None).cast(field.dataType))
             for field in rows.schema
-            if isinstance(field.dataType, DoubleType | FloatType)
+            if field.name in chosen and isinstance(field.dataType, DoubleType | FloatType)
         }
     )
 

@@ -6,6 +6,7 @@ No level is dropped. A null, or a value that is not among the levels, sets no in
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from gangway.functions.text import capitalised_boolean
 from gangway.operators.columns import InvalidTableError, require_columns, stack_columns
 from gangway.operators.lookup import Lookup
 from gangway.operators.ordering import with_position
+from gangway.runtime import run_concurrently
 
 # Beyond this many indicators a table is too wide to plan; ``sparse_indicators`` has no limit.
 MOST_INDICATOR_COLUMNS = 10_000
@@ -99,20 +101,19 @@ def sparse_indicators(rows: DataFrame, columns: Sequence[str], row_key: str) ->
     """One row per indicator that is set: key, column_name, indicator_index and indicator_name.
 
     Indicators are numbered from 0, column after column and by code point within a column. The
-    levels stay distributed throughout, so they may be as many as the rows.
+    levels stay distributed throughout, so they may be as many as the rows. Each column is looked
+    up by itself, so that only those with very many levels are shuffled.
     """
     column_order = F.array_position(F.lit(list(columns)), F.col("column_name"))
     numbered = with_position(
         observed_levels(rows, columns), [column_order, "value"], "indicator_index"
     )
-    cells = _level_cells(rows, columns, keep=[row_key])
-    return (
-        Lookup(numbered, ["column_name", "value"])
-        .join(cells, [row_key], "inner")
-        .select(
-            row_key,
-            "column_name",
-            "indicator_index",
-            F.concat_ws("_", "column_name", "value").alias("indicator_name"),
-        )
-    )
+
+    def encode_column(column: str) -> DataFrame:
+        levels = numbered.where(F.col("column_name") == column).drop("column_name")
+        cells = _level_cells(rows, [column], keep=[row_key])
+        return Lookup(levels, ["value"]).join(cells, [row_key], "inner")
+
+    encoded = run_concurrently(rows.sparkSession, (partial(encode_column, c) for c in columns))
+    name = F.concat_ws("_", "column_name", "value").alias("indicator_name")
+    return reduce(DataFrame.union, encoded).select(row_key, "column_name", "indicator_index", name)

@@ -1,23 +1,19 @@
 """Statistics per group, as a table of their own or put back on every row.
 
 A null key belongs to no group: it gives no group row, and its rows get null statistics.
-
-``category_statistics`` and ``group_statistics`` look at a table once and return a step for
-``DataFrame.transform``. Several steps can be prepared from one stored table and then chained,
-so that none of them has to evaluate the shuffles of another.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gangway.functions import aliased
+from gangway.operators import Step
 from gangway.operators.lookup import Lookup
 from gangway.operators.skew import hot_keys, key_hash
 
 Statistics = Mapping[str, Column]
-Step = Callable[[DataFrame], DataFrame]
 
 
 def group_aggregate(rows: DataFrame, key: str, statistics: Statistics) -> DataFrame:

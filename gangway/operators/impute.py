@@ -16,21 +16,16 @@ from gangway.operators.groups import group_aggregate
 from gangway.operators.lookup import Lookup
 from gangway.operators.neighbours import NeighbourSearch
 from gangway.operators.statistics import column_means, exact_medians, mode_values
-
-
-def require_values(values: Mapping[str, Any]) -> Mapping[str, Any]:
-    """Pass on one fill value per column, or fail for the columns that have none."""
-    if empty := [column for column, value in values.items() if value is None]:
-        raise InvalidTableError(f"Columns without any known value: {', '.join(empty)}")
-    return values
+from gangway.runtime import run_concurrently
 
 
 def fill_with_values(rows: DataFrame, values: Mapping[str, Any]) -> DataFrame:
-    """Fill every gap of each column with that column's value."""
-    filled = {
-        column: F.coalesce(column, F.lit(value)) for column, value in require_values(values).items()
-    }
-    return nan_to_null(rows).withColumns(filled)
+    """Fill each column's gaps with its value. Lacking one is an error if there are any rows."""
+    empty = [column for column, value in values.items() if value is None]
+    if empty and not rows.isEmpty():
+        raise InvalidTableError(f"Columns without any known value: {', '.join(empty)}")
+    filled = {column: F.coalesce(column, F.lit(value)) for column, value in values.items()}
+    return nan_to_null(rows, values).withColumns(filled)
 
 
 def fill_with_median(
@@ -53,9 +48,12 @@ def fill_from_neighbours(
     rows: DataFrame, search: NeighbourSearch, donors: DataFrame | None = None
 ) -> DataFrame:
     """Fill numeric gaps with the mean of their nearest donors, or else of their column."""
-    require_columns(rows, search.columns)
-    means = require_values(column_means(rows if donors is None else donors, search.columns))
-    return fill_with_values(search.fill(rows, donors), means)
+    donors = rows if donors is None else donors
+    fill, means = run_concurrently(
+        rows.sparkSession,
+        [lambda: search.prepare_fill(rows, donors), lambda: column_means(donors, search.columns)],
+    )
+    return fill_with_values(fill(rows), means)
 
 
 def fill_from_group(rows: DataFrame, key: str, column: str, row_key: str) -> DataFrame:

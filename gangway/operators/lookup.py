@@ -1,5 +1,6 @@
 """Joins against a derived table whose size is measured before a strategy is chosen."""
 
+import copy
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -49,6 +50,12 @@ class Lookup:
         self.is_empty = size == 0
         self.is_small = size <= BROADCAST_BYTES.value(table.sparkSession)
 
+    def with_column(self, name: str, value: Column) -> "Lookup":
+        """Derive a column once per key. It is not measured, so it must be of small, fixed size."""
+        extended = copy.copy(self)
+        extended.table = self.table.withColumn(name, value)
+        return extended
+
     def join(self, rows: DataFrame, spread_by: Sequence[str], how: str = "left") -> DataFrame:
         """Join ``rows`` (left) with the table; ``how`` is left, inner, left_semi or left_anti.
 

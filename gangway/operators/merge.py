@@ -20,7 +20,7 @@ def newest_known(column: str, order_by: Sequence[str]) -> Column:
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Keep each key's last row by ``order_by``. Every task folds its own rows before the shuffle."""
+    """Keep each key's last row by ``order_by``. Tasks fold their own rows before the shuffle."""
     others = [column for column in rows.columns if column not in keys]
     folded = rows.groupBy(*keys).agg(newest_record(others, order_by).alias("_newest"))
     return folded.select(*keys, "_newest.*").select(*rows.columns)

@@ -58,18 +58,21 @@ def _home_range(axis: str) -> dict[str, Column]:
     }
 
 
+def _probe_range(axis: str) -> dict[str, Column]:
+    """Where a probe may lie on an axis: at its value, or anywhere if it has none."""
+    return {
+        f"from_{axis}": F.coalesce(axis, F.lit(-math.inf)),
+        f"to_{axis}": F.coalesce(axis, F.lit(math.inf)),
+    }
+
+
 def _in_home_range(axis: str) -> Column:
-    value = F.col(axis)
-    return value.isNull() | ((value > F.col(f"above_{axis}")) & (value <= F.col(f"upto_{axis}")))
+    return F.expr(f"to_{axis} > above_{axis} AND from_{axis} <= upto_{axis}")
 
 
 def _squared_gap(axis: str) -> Column:
-    value, low, high = F.col(axis), F.col(f"low_{axis}"), F.col(f"high_{axis}")
-    return (
-        F.when(value < low, (low - value) * (low - value))
-        .when(value > high, (value - high) * (value - high))
-        .otherwise(0.0)
-    )
+    gap = F.expr(f"greatest(low_{axis} - to_{axis}, from_{axis} - high_{axis}, 0D)")
+    return gap * gap
 
 
 def _into_branch(rows: DataFrame) -> DataFrame:
@@ -154,27 +157,33 @@ class DonorIndex:
         return cls(donors, measured["count"], axes, levels)
 
     def home_cells(self, probes: DataFrame) -> DataFrame:
-        """Repeat each probe for every ``cell`` whose region is around it."""
-        return self._descend(probes, F.col("at_home")).drop("at_home")
+        """Repeat each probe for every ``cell`` whose region it may lie in."""
+        return self._descend(probes, F.col("at_home")).select(*probes.columns, "cell")
 
     def other_cells(self, probes: DataFrame, reach: Column) -> DataFrame:
         """Repeat each probe for every further ``cell`` that may have a donor within ``reach``."""
         # A donor shares at least the axes on which the box is closed, and at most those offered.
-        shared_axes = F.bit_count(F.col("offered_axes").bitwiseAND(F.col("known_axes")))
+        shared_axes = F.expr("bit_count(offered_axes & known_axes)")
         lower_bound = F.try_divide(add_all(map(_squared_gap, self.axes)), shared_axes)
-        return self._descend(probes, lower_bound <= reach).where(~F.col("at_home")).drop("at_home")
+        visits = self._descend(probes, lower_bound <= reach)
+        return visits.where(~F.col("at_home")).select(*probes.columns, "cell")
 
     def _descend(self, probes: DataFrame, enters: Column) -> DataFrame:
-        offered = F.col("offered_axes")
-        may_donate = (F.getbit(offered, "target") == 1) & (
-            offered.bitwiseAND(F.col("known_axes")) != 0
-        )
+        """At each level, test a probe against the few hundred branches of the cells it is in."""
+        may_donate = F.expr("getbit(offered_axes, target) = 1 AND (offered_axes & known_axes) <> 0")
         still_at_home = F.col("at_home") & _all(map(_in_home_range, self.axes))
-        known_axes = _axis_bits(map(F.isnotnull, self.axes))
         visits = probes.withColumns(
-            {"cell": F.col("block"), "at_home": F.lit(True), "known_axes": known_axes}
+            {
+                "cell": F.col("block"),
+                "at_home": F.lit(True),
+                "known_axes": _axis_bits(map(F.isnotnull, self.axes)),
+                **{name: end for axis in self.axes for name, end in _probe_range(axis).items()},
+            }
         )
-        for branches in self.levels:
+        for level, branches in enumerate(self.levels):
+            if level > 0:
+                # Fused into one stage, two levels give a method too long for the JVM to compile.
+                visits = materialize(visits)
             options = branches.join(visits, ["probe"], "inner").withColumn("at_home", still_at_home)
             visits = _into_branch(options.where(may_donate & enters)).select(*visits.columns)
-        return visits.drop("known_axes")
+        return visits

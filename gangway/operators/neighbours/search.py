@@ -23,6 +23,7 @@ from pyspark.sql.types import DoubleType, StructType
 
 from gangway.functions import aliased
 from gangway.functions.numeric import known_number, null_count
+from gangway.operators import Step
 from gangway.operators.columns import require_columns
 from gangway.operators.lookup import Lookup
 from gangway.operators.neighbours.index import MOST_AXES, DonorIndex
@@ -31,7 +32,7 @@ from gangway.runtime import materialize, materialize_counted, run_concurrently,
 from gangway.settings import CELL_PROBES
 
 _FEWEST_ROWS_PER_TASK = 8_000
-_MOST_ROWS_PER_TASK = 500_000
+_MOST_ROWS_PER_TASK = 100_000
 
 _UNBOUNDED = float("inf")
 
@@ -82,20 +83,28 @@ class NeighbourSearch:
         keyed = self._keyed(rows.where(self._has_gap()), lookup)
         return lookup.join(keyed, [self.row_key], "inner").drop(*lookup.keys)
 
-    def fill(self, rows: DataFrame, donors: DataFrame | None = None) -> DataFrame:
-        """Fill each missing cell with the mean of its nearest donors; null where it has none."""
+    def prepare_fill(self, rows: DataFrame, donors: DataFrame | None = None) -> Step:
+        """Search now, and return a step that fills each missing cell with its donors' mean.
+
+        A cell without donors stays null. The step is for these rows, whose other columns may have
+        changed in the meantime.
+        """
         means = {
             f"_fill_{number}": F.avg(F.when(F.col("target") == number, F.col("donor_value")))
             for number in range(len(self.columns))
         }
         per_vector = self._matches(rows, donors).groupBy("block", *self._axes).agg(*aliased(means))
         lookup = self._lookup(per_vector, *map(F.col, means))
-        joined = lookup.join_where(self._keyed(rows, lookup), [self.row_key], self._has_gap())
         filled = {
             column: F.coalesce(known_number(column), mean)
             for column, mean in zip(self.columns, means)
         }
-        return joined.withColumns(filled).select(*rows.columns)
+
+        def fill(target: DataFrame) -> DataFrame:
+            joined = lookup.join_where(self._keyed(target, lookup), [self.row_key], self._has_gap())
+            return joined.withColumns(filled).select(*target.columns)
+
+        return fill
 
     @property
     def _axes(self) -> list[str]:
@@ -211,6 +220,7 @@ def _slice_busy_cells(
     capacity = CELL_PROBES.value(visits.sparkSession)
     if probe_count <= capacity:
         return visits.withColumn("slice", F.lit(0)), index.donors.withColumn("slice", F.lit(0))
+    visits = materialize(visits)
     needed = visits.groupBy("cell").agg(F.ceil(F.count("*") / capacity).alias("slices"))
     busy = Lookup(needed.where(F.col("slices") > 1), ["cell"])
     slices = F.coalesce("slices", F.lit(1))

@@ -25,11 +25,8 @@ def overlay_patches(rows: DataFrame, patches: DataFrame, columns: Sequence[str])
 
     ``patches`` should hold each patch once.
     """
-    latest = (
-        nan_to_null(patches)
-        .groupBy(ROW_ID)
-        .agg(*(newest_known(column, PATCH_ORDER) for column in columns), F.count("*").alias("patches"))
-    )
+    cells = [newest_known(column, PATCH_ORDER) for column in columns]
+    latest = nan_to_null(patches).groupBy(ROW_ID).agg(*cells, F.count("*").alias("patches"))
     return overlay_known(rows, latest, ROW_ID, columns).fillna(0, ["patches"])
 
 
@@ -125,7 +122,8 @@ def refresh_family_spending(
     """Store family spending, then bring it up to date with the patches of one period at a time."""
     names = ("train_passengers", "passenger_patches")
     train, patches = (read_table(spark, data_dir, name) for name in names)
-    work = Workspace.open(spark, output_dir, [table_path(data_dir, name) for name in names], batches)
+    inputs = [table_path(data_dir, name) for name in names]
+    work = Workspace.open(spark, output_dir, inputs, batches)
     table = FamilySpendingTable(train, work.stage_path("family_spending"))
     _, periods = run_concurrently(
         spark, [table.store_unpatched, lambda: _equal_periods(patches, batches)]

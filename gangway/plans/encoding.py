@@ -20,7 +20,9 @@ def _spelled_out(encoded: DataFrame, encoding: OneHot, *more: str) -> DataFrame:
     return encoded.select(ROW_ID, *bits, *more)
 
 
-def one_hot_observed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def one_hot_observed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the training list with a 0/1 column per observed deck and side.
 
     Since those columns depend on the data, the result spells them out as one text per source.

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from gangway.functions.aggregates import known_mean, known_sum
 from gangway.functions.numeric import above_flag, below_flag, known_number, ratio
+from gangway.operators import Step
 from gangway.operators.encode import OneHot
 from gangway.operators.groups import (
     Statistics,
-    Step,
     category_statistics,
     group_aggregate,
     group_statistics,
@@ -194,7 +194,9 @@ def with_features(
     return rows.select(*passengers.columns, *names)
 
 
-def _raw_features(spark: SparkSession, data_dir: str, names: Sequence[str], *lead: Column) -> DataFrame:
+def _raw_features(
+    spark: SparkSession, data_dir: str, names: Sequence[str], *lead: Column
+) -> DataFrame:
     train = read_table(spark, data_dir, "train_passengers")
     return with_features(train, names).select(ROW_ID, *lead, *names)
 
@@ -220,7 +222,7 @@ def spending_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_spending_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each passenger every service's mean for their id, family and deck, and its family sum."""
+    """Give each passenger per-service means for their id, family and deck, and family sums."""
     return _raw_features(spark, data_dir, SERVICE_FEATURES)
 
 
@@ -231,6 +233,7 @@ def destination_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows and the distinct passenger ids of every travel group."""
-    ids = read_table(spark, data_dir, "train_passengers").select("passenger_id", passenger.group_key())
+    train = read_table(spark, data_dir, "train_passengers")
+    ids = train.select("passenger_id", passenger.group_key())
     sizes = {"passengers": F.count("*"), "distinct_ids": F.count_distinct("passenger_id")}
     return group_aggregate(ids, "group_key", sizes)

@@ -50,7 +50,8 @@ CABIN_PIECES = f"SELECT row_id, deck, cabin_part FROM {_RAW}"
 AGE_BANDS = f"SELECT row_id, age_cat, is_minor, COLUMNS('^age_cat_') FROM {_RAW}"
 
 GROUP_FEATURES = f"""
-SELECT row_id, passengers_per_cabin, passengers_per_group, avg_age_per_group, family_size, cryo_count
+SELECT row_id, passengers_per_cabin, passengers_per_group, avg_age_per_group, family_size,
+       cryo_count
 FROM {_RAW}
 """
 

@@ -19,10 +19,9 @@ from gangway.operators.impute import (
     fill_with_median,
     fill_with_mode,
     fill_with_values,
-    require_values,
 )
 from gangway.operators.neighbours import NeighbourSearch
-from gangway.operators.statistics import column_means, mode_values
+from gangway.operators.statistics import column_means
 from gangway.plans.passenger_columns import FAMILY_WIDTH, family_id
 from gangway.runtime import run_concurrently
 from gangway.schema import ATTRIBUTES, CATEGORIES, MEASURES, ROW_ID
@@ -45,13 +44,8 @@ def fill_planet_from_family(passengers: DataFrame, family_width: int = FAMILY_WI
     return fill_from_group(with_family, "family_id", "home_planet", ROW_ID)
 
 
-def _fill_remaining(rows: DataFrame, donors: DataFrame, search: NeighbourSearch) -> DataFrame:
-    """Measures from their nearest ``donors``, and categories from the modes of ``rows``."""
-    with_measures, modes = run_concurrently(
-        rows.sparkSession,
-        [lambda: fill_from_neighbours(rows, search, donors), lambda: mode_values(rows, CATEGORIES)],
-    )
-    return fill_with_values(with_measures, modes)
+def _fill_categories(passengers: DataFrame, family_width: int) -> DataFrame:
+    return fill_with_mode(fill_planet_from_family(passengers, family_width), CATEGORIES)
 
 
 def fill_gaps(
@@ -64,8 +58,15 @@ def fill_gaps(
     Other columns, such as the label, pass through and play no role.
     """
     require_columns(passengers, [ROW_ID, "passenger_id", *ATTRIBUTES])
-    with_planets = fill_planet_from_family(passengers, family_width)
-    return narrow_to_float(_fill_remaining(with_planets, passengers, search), MEASURES)
+    rows, fill_measures, means = run_concurrently(
+        passengers.sparkSession,
+        [
+            lambda: _fill_categories(passengers, family_width),
+            lambda: search.prepare_fill(passengers),
+            lambda: column_means(passengers, MEASURES),
+        ],
+    )
+    return narrow_to_float(fill_with_values(fill_measures(rows), means), MEASURES)
 
 
 def impute_all(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -133,10 +134,10 @@ def impute_knn_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
     A cell without a donor in its block takes the whole column's mean, and counts as a fallback.
     """
     train = read_table(spark, data_dir, "train_passengers")
-    means = require_values(column_means(train, MEASURES))
     search = replace(FIVE_NEAREST, block_by=("home_planet", "destination", "cryo_sleep"))
     fallbacks = null_count(MEASURES).alias("fallback_cells")
-    return fill_with_values(search.fill(train).select(ROW_ID, *MEASURES, fallbacks), means)
+    from_block = train.transform(search.prepare_fill(train)).select(ROW_ID, *MEASURES, fallbacks)
+    return fill_with_values(from_block, column_means(train, MEASURES))
 
 
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,34 +155,36 @@ def impute_test_from_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_from_neighbours(fill_with_mode(test, CATEGORIES, train), FIVE_NEAREST, train)
 
 
-def _credit(rows: DataFrame, stage: str, columns: tuple[str, ...]) -> DataFrame:
-    """Name ``stage`` as the source of the cells that have a value now and had no source yet."""
-    return rows.withColumns(
-        {
-            f"{column}_source": F.coalesce(f"{column}_source", F.when(F.isnotnull(column), stage))
-            for column in columns
-        }
+def _audited_cell(column: str) -> Column:
+    """Which stage gives a cell its value, and that value if it is a measure."""
+    is_measure = column in MEASURES
+    first_choice, fallback = ("neighbours", "column_mean") if is_measure else ("family", "mode")
+    filled_by = (
+        F.when(F.col(f"known_{column}"), "known")
+        .when(F.col(f"found_{column}"), first_choice)
+        .otherwise(fallback)
     )
+    number = F.col(column) if is_measure else F.lit(None).cast("double")
+    return F.struct(filled_by.alias("filled_by"), number.alias("number"))
+
+
+def _note_presence(rows: DataFrame, prefix: str) -> DataFrame:
+    return rows.withColumns({f"{prefix}_{column}": F.isnotnull(column) for column in ATTRIBUTES})
 
 
 def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the cells that each stage fills per column, and compare filled measures with known."""
-    train = read_table(spark, data_dir, "train_passengers")
-    sources = {f"{column}_source": F.when(F.isnotnull(column), "known") for column in ATTRIBUTES}
-    rows = _credit(FIVE_NEAREST.fill(train.withColumns(sources)), "neighbours", MEASURES)
-    rows = _credit(fill_with_values(rows, column_means(train, MEASURES)), "column_mean", MEASURES)
-    with_planets = fill_planet_from_family(train.withColumns(sources))
-    categories = _credit(with_planets, "family", ("home_planet",))
-
-    def cell(column: str, source: Column) -> Column:
-        number = F.col(column) if column in MEASURES else F.lit(None).cast("double")
-        return F.struct(source.alias("filled_by"), number.alias("number"))
-
-    measure_cells = {column: cell(column, F.col(f"{column}_source")) for column in MEASURES}
-    category_cells = {
-        column: cell(column, F.coalesce(f"{column}_source", F.lit("mode"))) for column in CATEGORIES
-    }
-    cells = stack_columns(rows, measure_cells).union(stack_columns(categories, category_cells))
+    train = _note_presence(read_table(spark, data_dir, "train_passengers"), "known")
+    with_planets, fill_measures, means = run_concurrently(
+        spark,
+        [
+            lambda: fill_planet_from_family(train),
+            lambda: FIVE_NEAREST.prepare_fill(train),
+            lambda: column_means(train, MEASURES),
+        ],
+    )
+    filled = fill_with_values(_note_presence(fill_measures(with_planets), "found"), means)
+    cells = stack_columns(filled, {column: _audited_cell(column) for column in ATTRIBUTES})
     return cells.groupBy("column_name", "value.filled_by").agg(
         F.count("*").alias("cells"),
         F.avg("value.number").alias("mean_value"),
@@ -206,7 +209,8 @@ def imputation_error_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
     hidden = masked.dropna(subset="truth")
     search = replace(FIVE_NEAREST, k=max(NEIGHBOUR_COUNTS))
     donors, means = run_concurrently(
-        spark, [lambda: search.nearest_donors(hidden, masked), lambda: column_means(masked, MEASURES)]
+        spark,
+        [lambda: search.nearest_donors(hidden, masked), lambda: column_means(masked, MEASURES)],
     )
     estimates = (
         donors.where(F.col("column_name") == F.col("hidden_column"))

@@ -32,8 +32,9 @@ def _filled_measures(as_type: str = "DOUBLE") -> str:
 
 
 def _filled_categories(donors: str) -> str:
-    mode = f"SELECT {{0}} FROM {donors} WHERE {{0}} IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1"
-    return each(f"coalesce({{0}}, ({mode} LIMIT 1)) AS {{0}}", CATEGORIES)
+    known = f"SELECT {{0}} FROM {donors} WHERE {{0}} IS NOT NULL"
+    mode = f"({known} GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)"
+    return each(f"coalesce({{0}}, {mode}) AS {{0}}", CATEGORIES)
 
 
 _FAMILY_FILLED = f"""

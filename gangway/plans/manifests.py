@@ -5,13 +5,7 @@ from pyspark.sql import functions as F
 
 from gangway.runtime import materialize, run_concurrently
 from gangway.schema import CSV_NAMES
-from gangway.sources.csv_lines import (
-    accepted_rows,
-    infer_field_types,
-    judge_lines,
-    load_report,
-    rejected_lines,
-)
+from gangway.sources.csv_lines import CsvLines, accepted_rows, rejected_lines
 from gangway.sources.passenger_lists import MANIFEST_LAYOUT
 from gangway.sources.tables import read_table
 from gangway.sources.workspace import Workspace
@@ -19,7 +13,7 @@ from gangway.sources.workspace import Workspace
 
 def load_manifest_lines(lines: DataFrame, work: Workspace) -> DataFrame:
     """Replace the tables ``passengers`` and ``quarantine``, and return the former."""
-    judged = materialize(judge_lines(lines, MANIFEST_LAYOUT))
+    judged = materialize(CsvLines(lines).judge(MANIFEST_LAYOUT))
     passengers, _ = run_concurrently(
         work.spark,
         [
@@ -39,12 +33,12 @@ def load_manifest_files(
 
 
 def manifest_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell per file how many lines would load, why the others would not, and how many ids repeat."""
-    report = load_report(read_table(spark, data_dir, "manifest_lines"), MANIFEST_LAYOUT)
+    """Tell per file how many lines would load, why others would not, and how many ids repeat."""
+    report = CsvLines(read_table(spark, data_dir, "manifest_lines")).load_report(MANIFEST_LAYOUT)
     has_label = F.array_contains("header", CSV_NAMES["transported"]).eqNullSafe(True)
     return report.withColumn("header", has_label).withColumnRenamed("header", "has_label")
 
 
 def infer_manifest_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type of every column of every file from all its values."""
-    return infer_field_types(read_table(spark, data_dir, "manifest_lines"))
+    return CsvLines(read_table(spark, data_dir, "manifest_lines")).field_types()

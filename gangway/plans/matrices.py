@@ -7,6 +7,7 @@ contain.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from itertools import compress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,7 +73,7 @@ class MatrixLayout:
         """The layout of a raw training list. Filling adds no level, so it need not come first."""
         occurs = (F.bool_or(F.col(column) == level) for column, level in _INDICATORS.values())
         seen = train.select(deck(), cabin_part()).agg(*occurs).first()
-        return cls(MATRIX_FEATURES, [name for name, yes in zip(_INDICATORS, seen) if yes], family_width)
+        return cls(MATRIX_FEATURES, list(compress(_INDICATORS, seen)), family_width)
 
     def matrix(self, feature_table: DataFrame, *carry: str) -> DataFrame:
         """Reduce a feature table to the key, the layout's features and the ``carry`` columns."""
@@ -100,7 +101,9 @@ class MatrixLayout:
         return cls(**Folder(spark, Output(spark, path).latest()).read_json(_LAYOUT_FILE))
 
 
-def feature_table(passengers: DataFrame, filled: Table, family_width: int = FAMILY_WIDTH) -> DataFrame:
+def feature_table(
+    passengers: DataFrame, filled: Table, family_width: int = FAMILY_WIDTH
+) -> DataFrame:
     """Fill a raw list and add all features; a ``transported`` column becomes the last, ``label``.
 
     The filled list is kept in ``filled``, or taken from there if an earlier run finished it.
@@ -205,7 +208,8 @@ def train_test_matrix_shift(
     as_doubles = {name: F.col(name).cast("double") for name in layout.features}
     train_cells, test_cells = (stack_columns(matrix, as_doubles) for matrix in matrices)
     figures = [F.min("value"), F.avg("value"), F.max("value")]
-    found = {name: rest for name, *rest in train_cells.groupBy("column_name").agg(*figures).collect()}
+    per_feature = train_cells.groupBy("column_name").agg(*figures)
+    found = {name: summary for name, *summary in per_feature.collect()}
     in_training = small_frame(
         spark,
         [(name, *found.get(name, [None] * len(figures))) for name in layout.features],

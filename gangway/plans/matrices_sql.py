@@ -25,7 +25,8 @@ def _matrix(table: str) -> str:
     return f"""
 SELECT row_id, {_number("passenger_id")} AS passenger_num, {_number("family_id")} AS family_num,
        * EXCLUDE (row_id, passenger_id, family_id, home_planet, cryo_sleep, cabin, destination, vip,
-                  room_service, food_court, shopping_mall, spa, vr_deck, full_name, deck, cabin_part),
+                  room_service, food_court, shopping_mall, spa, vr_deck, full_name,
+                  deck, cabin_part),
        {_indicator("deck", DECK, "E")} AS deck_e,
        {_indicator("deck", DECK, "F")} AS deck_f,
        {_indicator("cabin_part", CABIN_PART, "P")} AS cabin_part_p,

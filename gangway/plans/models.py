@@ -122,11 +122,11 @@ def cross_validate(
     model_name: str = "random_forest",
     settings: Settings | None = None,
 ) -> DataFrame:
-    """Predict each row from the other four folds, and report every fold's accuracy and their mean."""
+    """Predict each row from the other four folds, and add the folds' accuracies and mean."""
     learner = learner_named(model_name, settings)
     training = folded_training_set(_read_measures(spark, data_dir), ROW_ID, MEASURES)
-    predictions = out_of_fold_predictions([learner], training)
-    return with_fold_accuracy(predictions.select(F.col("key").alias(ROW_ID), LABEL, FOLD, "prediction"))
+    predictions = out_of_fold_predictions([learner], training).withColumnRenamed("key", ROW_ID)
+    return with_fold_accuracy(predictions.select(ROW_ID, LABEL, FOLD, "prediction"))
 
 
 def cross_validate_ensemble(
@@ -153,10 +153,13 @@ def fit_voting_ensemble(
     matrix = staged_training_matrix(train, layout, work)
     ensemble = fit_on_matrix(learners, matrix, layout, VOTE_WEIGHTS)
     ensemble.save(spark, work.result_path("model"))
-    return ensemble.predict(matrix).select(ROW_ID, LABEL, *MEMBER_COLUMNS, "probability", "prediction")
+    scored = ensemble.predict(matrix)
+    return scored.select(ROW_ID, LABEL, *MEMBER_COLUMNS, "probability", "prediction")
 
 
-def feature_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feature_importance(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Rank the matrix's features by their share of a forest's impurity reduction."""
     train, work = open_training_list(spark, data_dir, output_dir)
     layout = MatrixLayout.of(train)

@@ -74,7 +74,11 @@ def approx_high_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
 def high_spenders_vs_family_and_deck(spark: SparkSession, data_dir: str) -> DataFrame:
     """List those who spend more than the median, beside what their family and deck spend."""
     totals = _totals(spark, data_dir)
-    family = {"family_size": F.count("*"), "family_total": F.sum(TOTAL), "family_mean": F.avg(TOTAL)}
+    family = {
+        "family_size": F.count("*"),
+        "family_total": F.sum(TOTAL),
+        "family_mean": F.avg(TOTAL),
+    }
     with_family, with_deck, medians = run_concurrently(
         spark,
         [

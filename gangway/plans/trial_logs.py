@@ -47,5 +47,7 @@ def best_trials(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("finished_trials", F.count("*").over(study))
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") == 1)
-        .select("study_id", "trial_id", "model_name", "trial_no", "params", "score", "finished_trials")
+        .select(
+            "study_id", "trial_id", "model_name", "trial_no", "params", "score", "finished_trials"
+        )
     )

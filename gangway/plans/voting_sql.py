@@ -40,6 +40,7 @@ FULL JOIN {_SCORES} s USING (row_id)
 """
 
 _WEIGHT_LIST = {member: f"(w[{i}] / 100)" for i, member in enumerate(VOTE_WEIGHTS, start=1)}
+_WEIGHT_COLUMNS = ", ".join(f"{weight} AS w_{name}" for name, weight in _WEIGHT_LIST.items())
 
 # Weights are kept in hundredths, so that steps add up exactly.
 WEIGHT_STEPS = f"""
@@ -58,7 +59,7 @@ steps AS (
     GROUP BY 1, 2, 3, 4)
   WHERE round_no < 20 AND hits > correct
   QUALIFY row_number() OVER (ORDER BY hits DESC, move) = 1)
-SELECT round_no, {", ".join(f"{weight} AS w_{name}" for name, weight in _WEIGHT_LIST.items())}, correct
+SELECT round_no, {_WEIGHT_COLUMNS}, correct
 FROM steps
 """
 

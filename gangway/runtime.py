@@ -83,8 +83,9 @@ def run_concurrently(
 
 def task_count(spark: SparkSession, rows: int, fewest_rows: int, most_rows: int) -> int:
     """Choose a number of tasks that keeps all cores busy, within limits on the rows per task."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, rows // fewest_rows)
-    return max(1, worthwhile, math.ceil(rows / most_rows))
+    cores = spark.sparkContext.defaultParallelism
+    full_waves = math.ceil(rows / (most_rows * cores))
+    return max(1, min(full_waves * cores, rows // fewest_rows))
 
 
 def small_frame(

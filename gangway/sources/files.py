@@ -18,11 +18,10 @@ class Folder:
     def _entry(self, name: str) -> Any:
         return self._hadoop_path(f"{self.path}/{name}")
 
-    def names(self) -> list[str]:
-        """The names of the folder's entries; none if it does not exist."""
-        if not self.has(""):
-            return []
-        return [entry.getPath().getName() for entry in self._file_system.listStatus(self._entry(""))]
+    def names(self, prefix: str = "") -> list[str]:
+        """The names of the entries that begin with ``prefix``; none if there is no folder."""
+        entries = self._file_system.globStatus(self._entry(f"{prefix}*"))
+        return [entry.getPath().getName() for entry in entries or ()]
 
     def has(self, name: str) -> bool:
         return self._file_system.exists(self._entry(name))

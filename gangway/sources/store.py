@@ -25,6 +25,10 @@ _FOLDER_NAME = re.compile(r"(\d+)-(full|part)-[0-9a-f]+")
 COMPACT_AFTER = 20
 
 
+def _name_prefix(number: int) -> str:
+    return f"{number:08d}-"
+
+
 @dataclass(frozen=True, order=True)
 class Version:
     """One finished write. A full one supersedes all before it; any other adds to them."""
@@ -73,7 +77,7 @@ class Output:
     def writing(self, number: int | None = None, full: bool = True) -> Iterator[str]:
         """Yield a new path to write to, and publish it if the block ends without an error."""
         number = self.next_number() if number is None else number
-        name = f"{number:08d}-{'full' if full else 'part'}-{uuid.uuid4().hex[:8]}"
+        name = f"{_name_prefix(number)}{'full' if full else 'part'}-{uuid.uuid4().hex[:8]}"
         yield f"{self.folder.path}/{name}"
         self.folder.create(f"{name}/{_MARKER}")
 
@@ -96,7 +100,8 @@ class Table(Output):
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add a batch, unless one of that number is stored already."""
-        if all(version.number != batch for version in self.versions()):
+        attempts = self.folder.names(_name_prefix(batch))
+        if not any(self.folder.has(f"{name}/{_MARKER}") for name in attempts):
             with self.writing(batch, full=False) as path:
                 rows.write.parquet(path)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gangway.runtime import materialize, run_concurrently
-from gangway.sources.csv_lines import accepted_rows, judge_lines, rejected_lines
+from gangway.sources.csv_lines import CsvLines, accepted_rows, rejected_lines
 from gangway.sources.passenger_lists import MANIFEST_LAYOUT
 from gangway.sources.workspace import Workspace
 from gangway.streaming.runner import run_stream, stream_table
@@ -21,7 +21,7 @@ def stream_load_manifest(
     passengers, quarantine = work.result("arrived_passengers"), work.result("arrived_quarantine")
 
     def store(lines: DataFrame, batch: int) -> None:
-        judged = materialize(judge_lines(lines, MANIFEST_LAYOUT))
+        judged = materialize(CsvLines(lines).judge(MANIFEST_LAYOUT))
         run_concurrently(
             spark,
             [

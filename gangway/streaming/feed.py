@@ -111,7 +111,7 @@ class _FamilyPlanets:
 def stream_impute_from_family(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fill arriving planets from the family, and revise stored rows when an earlier one turns up."""
+    """Fill arriving planets from the family; revise stored rows when an earlier one turns up."""
     work = Workspace.open(spark, output_dir)
     planets = _FamilyPlanets(work)
     messages = distinct_messages(stream_table(spark, data_dir, "passenger_feed"))

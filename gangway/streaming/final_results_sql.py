@@ -33,7 +33,7 @@ FROM {MESSAGES} GROUP BY 1
 
 _TRAINING_MEAN = "(SELECT avg(total) FROM train t WHERE t.{0} = m.{0}) AS mean_spending_{0}"
 
-MESSAGES_WITH_TRAINING_STATISTICS = f"""
+ENRICHED_MESSAGES = f"""
 WITH train AS (SELECT *, {DECK} AS deck, {TOTAL} AS total FROM {TRAIN})
 SELECT message_id, total AS total_spending,
        CASE WHEN cabin IS NOT NULL THEN (SELECT count(*) FROM train t WHERE t.cabin = m.cabin) END

@@ -20,7 +20,9 @@ _STATE_STORE_DEFAULTS = {
 }
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, divisible: bool = True) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, divisible: bool = True
+) -> DataFrame:
     """Read a table's files as they arrive, with its declared schema and NaN as null.
 
     A ``divisible`` backlog is taken in micro-batches of bounded size. That also bounds what the

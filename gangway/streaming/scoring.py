@@ -47,7 +47,8 @@ class FrozenStatistics:
             return Lookup(stored, [key])
 
         def median_table() -> DataFrame:
-            return small_frame(work.spark, [exact_medians(totals, [TOTAL]).values()], "median double")
+            median = exact_medians(totals, [TOTAL])[TOTAL]
+            return small_frame(work.spark, [(median,)], "median double")
 
         def frozen_median() -> float | None:
             return work.result("training_statistics/median").read_or_build(median_table).first()[0]

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gangway.operators.lookup import only_keys_of
 from gangway.plans.trial_logs import trial_scores, trial_tallies
+from gangway.schema import ROW_ID
 from gangway.sources.tables import read_table
 from gangway.sources.workspace import Workspace
 from gangway.streaming.runner import run_in_batches, stream_table
@@ -18,7 +20,8 @@ def stream_trial_scores(
     table = work.keyed_result("fold_tallies", "trial_id", "fold")
 
     def store(predictions: DataFrame, batch: int) -> None:
-        tallies = trial_tallies(predictions, train)
+        labelled = train.transform(only_keys_of(predictions, ROW_ID, [ROW_ID]))
+        tallies = trial_tallies(predictions, labelled)
         if table.exists():
             tallies = (
                 tallies.unionByName(table.read())

@@ -36,7 +36,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         if pa.types.is_floating(ours.type):
             np.testing.assert_allclose(ours, theirs, rtol=1e-9, atol=1e-9, err_msg=name)
         else:
-            differing = [pair for pair in zip(ours.to_pylist(), theirs.to_pylist()) if len({*pair}) > 1]
+            pairs = zip(ours.to_pylist(), theirs.to_pylist())
+            differing = [(found, wanted) for found, wanted in pairs if found != wanted]
             assert not differing, f"{name}: {differing[:5]}"
 
 

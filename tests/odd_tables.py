@@ -12,10 +12,10 @@ from gangway.schema import ATTRIBUTES, CSV_NAMES, MEASURES, SERVICES, TABLES, VO
 
 NAN = float("nan")
 
-_IDS = ["", "_", "17_01", "17", "000000001701", " 0000000003_01 ", 'a,"b"\n_1', "NA", "9" * 19, "7\n"]
-_PLANETS = ["Arda", "Arda", "Arda", "Brix", "Cole", "arda", "Arda ", "", "～", "\U0001f30d"]
+_IDS = ["", "_", "17_01", "17", "000000001701", " 000003_01 ", 'a,"b"\n_1', "NA", "9" * 19, "7\n"]
+_PLANETS = ["Arda", "Arda", "Arda", "Brix", "Cole", "arda", "Arda ", "", "\uff5e", "\U0001f30d"]
 _CABINS = ["", "F", "A/1", "/7/P", "f/2/s", "E/3/S/x", "E//", "a.b `c`/1/P ", "F/1/S", "E/2/P"]
-_NAMES = ["Zoé Ash", "Zoé Ash", 'Kit "K" Oak', "Elm, Bo", "", "x" * 3000]
+_NAMES = ["Zo\u00e9 Ash", "Zoe\u0301 Ash", 'Kit "K" Oak', "Elm, Bo", "", "x" * 3000]
 
 # Deliberately broken CSV text.
 _HEADER = ",".join(CSV_NAMES.values())
@@ -52,7 +52,8 @@ def _passenger(draw: random.Random, gap_share: float = 0.1) -> dict:
     family, crowd = draw.randrange(40), draw.random() < 0.35
     record = {
         "passenger_id": draw.choices(
-            ["0000000099_01", f"{family:010d}_{draw.randrange(4):02d}", draw.choice(_IDS)], [7, 10, 3]
+            ["0000000099_01", f"{family:010d}_{draw.randrange(4):02d}", draw.choice(_IDS)],
+            weights=[7, 10, 3],
         )[0],
         "home_planet": draw.choice(_PLANETS),
         "cryo_sleep": crowd,
@@ -105,7 +106,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
 
     def prediction(trial_id: int) -> dict:
         fold, guess = draw.randrange(3 if trial_id == 4 else 5), draw.choice([0, 0, 1, 1, 2, None])
-        return {"trial_id": trial_id, "row_id": draw.choice(any_ids), "fold": fold, "prediction": guess}
+        row_id = draw.choice(any_ids)
+        return {"trial_id": trial_id, "row_id": row_id, "fold": fold, "prediction": guess}
 
     logged = [prediction(trial_id) for trial_id in (1, 3, 4, 5, 99) for _ in range(40)]
     twins = [{**row, "trial_id": 2} for row in logged if row["trial_id"] == 1]
@@ -121,7 +123,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
             for row_id in train_ids
         ],
         "test_passengers": [
-            {"row_id": row_id, **_passenger(draw), **({"cabin": "H/1/Q"} if row_id % 9 == 0 else {})}
+            {"row_id": row_id, **_passenger(draw), **({} if row_id % 9 else {"cabin": "H/1/Q"})}
             for row_id in test_ids
         ],
         "manifest_lines": [{"line_id": number, **line} for number, line in enumerate(lines)],

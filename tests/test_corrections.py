@@ -34,7 +34,8 @@ def test_overlapping_batches_of_patches_in_any_order(spark, odd_dir, tmp_path, t
 def test_a_batch_rewrites_only_the_families_it_touches(spark, tmp_path, train, patches):
     table = FamilySpendingTable(train, str(tmp_path))
     table.store_unpatched()
-    patch = patches.dropna(subset="spa").join(train.select("row_id", "passenger_id"), "row_id").first()
+    ids = train.select("row_id", "passenger_id")
+    patch = patches.dropna(subset="spa").join(ids, "row_id").first()
     table.refresh(patches.where(patches.patch_id == patch.patch_id), batch=1)
     rewritten = spark.read.parquet(table.figures.latest())
     assert values(rewritten, "family_id") == [patch.passenger_id[:10]]

@@ -10,8 +10,8 @@ from gangway.plans.manifests import load_manifest_files
 from gangway.plans.voting import write_submission
 from gangway.runtime import small_frame
 from gangway.schema import CSV_NAMES, TABLES
-from gangway.sources.csv_files import read_lines, read_written_csv, write_csv
-from gangway.sources.passenger_lists import read_csv, read_passenger_list
+from gangway.sources.csv_files import read_csv, read_lines, read_written_csv, write_csv
+from gangway.sources.passenger_lists import read_passenger_list
 from gangway.sources.store import Table
 from tests.helpers import values
 from tests.odd_tables import odd_tables, write_rows
@@ -26,10 +26,10 @@ def csv_records(folder):
 
 def test_types_are_inferred_across_files_of_different_layouts(spark, tmp_path):
     (tmp_path / "a.csv").write_text("Id,Seats,Fare,Paid\n0001_01,2,12,True\n0002_01,3,NA,\n")
-    (tmp_path / "b.csv").write_bytes('﻿Fare,Id,Seats,a.b\r\nNaN,"x, ""y""",4,1.5\r\n'.encode())
+    (tmp_path / "b.csv").write_bytes('\ufeffFare,Id,Seats,a.b\r\nNaN,"x, ""y""",4,1.5\r\n'.encode())
     table = read_csv(spark, str(tmp_path)).orderBy("row_id").drop("row_id")
-    types = {"Id": "string", "Seats": "bigint", "Fare": "double", "Paid": "boolean", "a.b": "double"}
-    assert table.dtypes == list(types.items())
+    assert table.columns == ["Id", "Seats", "Fare", "Paid", "a.b"]
+    assert [kind for _, kind in table.dtypes] == ["string", "bigint", "double", "boolean", "double"]
     assert list(map(tuple, table.collect())) == [
         ("0001_01", 2, 12.0, True, None),
         ("0002_01", 3, None, None, None),
@@ -46,10 +46,12 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path, configur
 
 
 def test_a_csv_list_gets_the_declared_schema(spark, tmp_path):
-    (tmp_path / "list.csv").write_text(f"{HEADER}\n0001,Arda,True,,N/A,7,false,1,2,3,4,5,Ash,TRUE\n")
+    record = "0001,Arda,True,,N/A,7,false,1,2,3,4,5,Ash,TRUE"
+    (tmp_path / "list.csv").write_text(f"{HEADER}\n{record}\n")
     rows = read_passenger_list(spark, f"{tmp_path}/list.csv", labelled=True)
     assert rows.schema.simpleString() == TABLES["train_passengers"].simpleString()
-    assert values(rows, "passenger_id", "destination", "age", "transported") == [("0001", None, 7, True)]
+    picked = values(rows, "passenger_id", "destination", "age", "transported")
+    assert picked == [("0001", None, 7, True)]
 
 
 @pytest.mark.parametrize(
@@ -81,7 +83,7 @@ def test_awkward_text_survives_writing_and_reading(spark, tmp_path):
 
 
 @pytest.mark.parametrize("single_file", [False, True])
-def test_the_prediction_file_keeps_the_lists_order(spark, odd_dir, tmp_path, configure, single_file):
+def test_predictions_are_written_in_list_order(spark, odd_dir, tmp_path, configure, single_file):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     test = sorted(odd_tables()["test_passengers"], key=lambda row: row["row_id"])
     for _ in range(2):

@@ -11,14 +11,14 @@ from tests.helpers import values
 
 @pytest.fixture
 def rows(spark):
-    records = [(1, "f", True, 1.0), (2, "F", False, 2.0), (3, None, None, 3.0), (4, "a.b", True, 4.0)]
+    records = [(1, "f", True, 1), (2, "F", False, 2), (3, None, None, 3), (4, "a.b", True, 4)]
     return small_frame(spark, records, "id long, deck string, vip boolean, age double")
 
 
 def test_all_categorical_columns_are_encoded_in_a_chosen_type(rows):
     encoded = OneHot.observed(rows, categorical_columns(rows)).encode(rows, "double")
     indicators = ["deck_F", "deck_a_b", "deck_f_2", "vip_False", "vip_True"]
-    assert encoded.dtypes == [("id", "bigint"), *((name, "double") for name in ["age", *indicators])]
+    assert encoded.dtypes[1:] == [(name, "double") for name in ["age", *indicators]]
     expected = [(0, 0, 1, 0, 1), (1, 0, 0, 1, 0), (0, 0, 0, 0, 0), (0, 1, 0, 0, 1)]
     assert values(encoded, *indicators) == expected
 

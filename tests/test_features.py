@@ -72,7 +72,8 @@ def test_all_features_take_three_shuffles_and_no_python(spark, small_dir):
 
 
 def test_scans_read_only_the_columns_they_need(spark, small_dir):
-    assert "struct<row_id:bigint,cabin:string>" in plan_of(features.cabin_features(spark, small_dir))
+    cabin_plan = plan_of(features.cabin_features(spark, small_dir))
+    assert "struct<row_id:bigint,cabin:string>" in cabin_plan
     assert "full_name" not in plan_of(spending.family_spending(spark, small_dir))
     assert "full_name" not in plan_of(features.spending_features(spark, small_dir))
 

@@ -90,7 +90,7 @@ def test_fields_are_wholly_quoted_or_not_at_all(check):
     [
         (DoubleType(), {"12.": 12, ".5": 0.5, "-1e3": -1000, " 1": None, "1d": None, ".": None}),
         (BooleanType(), {"TRUE": True, "fAlse": False, "t": None, "1": None, "true ": None}),
-        (LongType(), {"+7": 7, "7.0": None, "1_0": None, "٣": None}),
+        (LongType(), {"+7": 7, "7.0": None, "1_0": None, "\u0663": None}),
     ],
 )
 def test_fields_are_read_strictly(check, data_type, cases):

@@ -61,3 +61,7 @@ def test_an_empty_or_absent_column_is_named(spark, odd_dir, column):
         fill_gaps(emptied)
     with pytest.raises(InvalidTableError, match=f"Absent columns: {column}$"):
         fill_gaps(train.drop(column))
+
+
+def test_a_list_without_rows_stays_empty(spark, odd_dir):
+    assert fill_gaps(read_table(spark, odd_dir, "test_passengers").where("row_id = 0.5")).isEmpty()

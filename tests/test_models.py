@@ -76,10 +76,10 @@ def test_neither_held_out_labels_nor_row_order_change_the_model(spark, odd_dir,
     ]
     altered_dir = write_tables(tmp_path, {"train_passengers": altered})
     first, second = (
-        values(models.fit_with_holdout(spark, folder, "boost_weighted", {"trees": 3}), "probability")
+        models.fit_with_holdout(spark, folder, "boost_weighted", {"trees": 3})
         for folder in (odd_dir, altered_dir)
     )
-    assert first == second
+    assert values(first, "probability") == values(second, "probability")
 
 
 def test_folds_are_balanced_shuffled_and_independent_of_storage(spark, small_dir):

@@ -35,7 +35,8 @@ def all_pairs(receivers, donors, k):
 
 
 def as_frame(spark, points):
-    return spark.createDataFrame(pa.table({"id": np.arange(len(points)), **dict(zip(AXES, points.T))}))
+    columns = {"id": np.arange(len(points)), **dict(zip(AXES, points.T))}
+    return spark.createDataFrame(pa.table(columns))
 
 
 def found_donors(listing):
@@ -46,7 +47,8 @@ def found_donors(listing):
 
 
 def expected_donors(receivers, donors, k):
-    return {cell: [donor for _, donor in best] for cell, best in all_pairs(receivers, donors, k).items()}
+    best = all_pairs(receivers, donors, k)
+    return {cell: [donor for _, donor in pairs] for cell, pairs in best.items()}
 
 
 def with_gaps(points, share, seed=1):
@@ -155,7 +157,7 @@ def test_blocks_never_exchange_donors(spark, configure):
     expected = {
         (row + start, column): [donor + start for donor in donors]
         for start, end in [(0, 20), (20, 1000), (1000, len(points))]
-        for (row, column), donors in expected_donors(points[start:end], points[start:end], 5).items()
+        for (row, column), donors in expected_donors(*[points[start:end]] * 2, k=5).items()
     }
     listing = NeighbourSearch(AXES, "id", block_by=["ship"]).nearest_donors(frame)
     assert found_donors(listing) == expected

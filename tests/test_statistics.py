@@ -38,9 +38,9 @@ def test_medians_are_exact_however_the_values_lie(spark, rows):
 
 
 def test_tied_modes_go_to_the_smallest_code_point(spark):
-    rows = [("\U0001f30d", True, None), ("～", False, None), (None, None, None)]
+    rows = [("\U0001f30d", True, None), ("\uff5e", False, None), (None, None, None)]
     frame = small_frame(spark, rows, "text string, flag boolean, empty boolean")
-    assert mode_values(frame, frame.columns) == {"text": "～", "flag": False, "empty": None}
+    assert mode_values(frame, frame.columns) == {"text": "\uff5e", "flag": False, "empty": None}
     assert column_modes(frame, ["flag", "empty"]) == {"flag": Mode("false", 1, 2), "empty": Mode()}
 
 

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from gangway.plans import manifests_sql
+from gangway.plans.manifests_sql import JUDGED_LINES
 from gangway.schema import MEASURES
 from gangway.settings import MICRO_BATCH_BYTES
 from gangway.sources.tables import read_table
@@ -15,14 +15,16 @@ from tests.comparison import assert_matches_sql
 from tests.helpers import assert_follows_spending, stopping_before_publishing
 from tests.odd_tables import odd_tables, write_rows, write_tables
 
+FEED = "passenger_feed"
+
 # Per job: its final result, the table it streams, and the output that a batch publishes last.
 JOBS = {
-    arrivals.stream_load_manifest: (manifests_sql.JUDGED_LINES, "manifest_lines", "arrived_quarantine"),
-    feed.stream_upsert_passengers: (final.CURRENT_RECORDS, "passenger_feed", "passenger_records"),
-    feed.stream_family_spending: (final.CURRENT_FAMILY_SPENDING, "passenger_feed", "family_spending"),
-    feed.stream_impute_from_family: (final.MESSAGE_PLANETS_FROM_FAMILY, "passenger_feed", "family_planets"),
-    feed.stream_missing_by_hour: (final.FEED_QUALITY_PER_HOUR, "passenger_feed", "feed_quality"),
-    scoring.stream_training_features: (final.MESSAGES_WITH_TRAINING_STATISTICS, "passenger_feed", "enriched_messages"),
+    arrivals.stream_load_manifest: (JUDGED_LINES, "manifest_lines", "arrived_quarantine"),
+    feed.stream_upsert_passengers: (final.CURRENT_RECORDS, FEED, "passenger_records"),
+    feed.stream_family_spending: (final.CURRENT_FAMILY_SPENDING, FEED, "family_spending"),
+    feed.stream_impute_from_family: (final.MESSAGE_PLANETS_FROM_FAMILY, FEED, "family_planets"),
+    feed.stream_missing_by_hour: (final.FEED_QUALITY_PER_HOUR, FEED, "feed_quality"),
+    scoring.stream_training_features: (final.ENRICHED_MESSAGES, FEED, "enriched_messages"),
     trials.stream_trial_scores: (final.SCORE_PER_TRIAL, "trial_predictions", "fold_tallies"),
 }
 
