@@ -12,14 +12,18 @@ from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegre
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gangway.functions import aliased
 from gangway.functions.voting import is_right
 from gangway.learning import LABEL, SEED
 from gangway.learning.training_set import TrainingSet, with_feature_vector
-from gangway.runtime import materialize_measured
+from gangway.runtime import materialize
 
 # A floor under p(1 - p), so that one confidently wrong row cannot dominate its leaf.
 _LEAST_CURVATURE = 1e-3
 
+# Evaluating a few trees again on every pass costs less than storing all rows after each.
+_TREES_PER_CHECKPOINT = 5
+
 
 @dataclass(frozen=True)
 class StoppingPlan:
@@ -110,9 +114,10 @@ def boost_until_stalled(
     trees, curve = [], []
     for round_no in range(1, plan.max_rounds + 1):
         trees.append(regressor.fit(rows.where(~validates).withColumns(targets)))
-        advanced = _add_tree(rows, trees[-1], plan.learning_rate)
-        rows, measured = materialize_measured(advanced, **progress)
-        curve.append(CurvePoint(round_no, **measured))
+        rows = _add_tree(rows, trees[-1], plan.learning_rate)
+        if round_no % _TREES_PER_CHECKPOINT == 0:
+            rows = materialize(rows)
+        curve.append(CurvePoint(round_no, **rows.agg(*aliased(progress)).first().asDict()))
         if round_no - _best(curve).round_no >= plan.patience:
             break
     kept = trees[: _best(curve).round_no]

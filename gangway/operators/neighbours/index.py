@@ -133,7 +133,8 @@ class DonorIndex:
     @classmethod
     def build(cls, donors: DataFrame, axes: Sequence[str], most_copies: int) -> "DonorIndex":
         """Index rows of block, donor and axes, of which at most ``most_copies`` are equal."""
-        capacity = max(CELL_DONORS.value(donors.sparkSession), most_copies)
+        # No cut parts equal donors, so a cell must have room for several sets of them.
+        capacity = max(CELL_DONORS.value(donors.sparkSession), 4 * most_copies)
         donors, measured = materialize_measured(
             donors.withColumnRenamed("block", "cell"),
             count=F.count("*"),

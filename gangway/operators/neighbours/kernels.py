@@ -18,6 +18,7 @@ _POINTS_PER_MEDIAN = 512
 
 # A share of the squares involved that is far more than the rounding error of screening.
 _ROUNDING_ALLOWANCE = 1e-12
+_UNDERFLOW = sys.float_info.min
 
 
 def _coordinates(table: pa.Table, axes: Sequence[str]) -> np.ndarray:
@@ -27,8 +28,8 @@ def _coordinates(table: pa.Table, axes: Sequence[str]) -> np.ndarray:
 
 def _best_cut(points: np.ndarray) -> tuple[int, float] | None:
     """Separate points that know different columns, or else halve them along their widest axis."""
-    missing = np.isnan(points).sum(axis=1)
-    minority = np.minimum(missing, points.shape[1] - missing)
+    known = (points > -np.inf).sum(axis=1)
+    minority = np.minimum(known, points.shape[1] - known)
     if minority.any():
         return int(minority.argmax()), -np.inf
     ordered = np.sort(np.nan_to_num(points[:, :: 1 + points.shape[1] // _POINTS_PER_MEDIAN]))
@@ -93,7 +94,7 @@ def _screen(
         # The k-th best of the lanes' winners is a cheap upper bound on the k-th best of all.
         winners = rough[len(rough) % lanes :].reshape(-1, lanes, len(radius)).min(axis=0)
         radius = np.fmin(radius, np.abs(np.partition(winners, k - 1, axis=0)[k - 1]))
-    radius = radius + _ROUNDING_ALLOWANCE * (radius + (probes**2).sum(axis=0))
+    radius = radius + _ROUNDING_ALLOWANCE * (radius + (probes**2).sum(axis=0)) + _UNDERFLOW
     donor, probe = np.divmod(np.flatnonzero(~(rough > radius)), len(radius))
     return probe, donor, radius
 

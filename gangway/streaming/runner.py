@@ -28,7 +28,8 @@ def stream_table(
     A ``divisible`` backlog is taken in micro-batches of bounded size. That also bounds what the
     copies of one message can add to a single task.
     """
-    reader = spark.readStream.schema(TABLES[name])
+    # By default Spark ignores files that are dated a week before the newest one it has seen.
+    reader = spark.readStream.schema(TABLES[name]).option("maxFileAge", "36500d")
     if divisible:
         reader = reader.option("maxBytesPerTrigger", MICRO_BATCH_BYTES.value(spark))
     # A plain path would have to be a folder, while a pattern also matches a single file.

@@ -119,12 +119,13 @@ def test_cells_are_bounded_lose_no_donor_and_are_mostly_skipped(spark, configure
     assert 100 <= index.home_cells(probes).count() < 0.02 * 100 * len(sizes)
 
 
-@settings(max_examples=150, deadline=None, database=None)
+@pytest.mark.filterwarnings("ignore::RuntimeWarning")
+@settings(max_examples=150, deadline=None, database=None, derandomize=True)
 @given(
     arrays(
         float,
         st.tuples(st.integers(1, 60), st.just(4)),
-        elements=st.sampled_from([np.nan, 0.0, 1.0, 1e12]) | st.floats(-1e6, 1e6, width=32),
+        elements=st.sampled_from([np.nan, 0.0, 1.0, 1e12, 1e200, 1e-161]) | st.floats(-1e6, 1e6),
     ),
     st.integers(1, 6),
 )

@@ -1,5 +1,7 @@
 """Streams reach the same final result whatever the batching, and after being stopped."""
 
+import os
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -32,7 +34,7 @@ each_job = pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 
 
 class Deliveries:
-    """A data folder in which one of the odd tables arrives in three parts."""
+    """A data folder in which one of the odd tables arrives in three parts, dated years apart."""
 
     def __init__(self, folder: Path, table: str):
         tables = odd_tables()
@@ -47,6 +49,8 @@ class Deliveries:
         ]
         path = Path(self.data_dir, f"{self._table}.parquet", f"{part}.parquet")
         write_rows(path, self._table, rows)
+        written = datetime(2020 + part, 1, 1).timestamp()
+        os.utime(path, (written, written))
 
 
 @each_job
