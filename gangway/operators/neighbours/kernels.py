@@ -76,6 +76,17 @@ def _sum_of_squares(differences: np.ndarray) -> np.ndarray:
     return sum(np.fmax(difference * difference, 0.0) for difference in differences)
 
 
+def _nearest_pairs(
+    probes: np.ndarray, donors: np.ndarray, probe: np.ndarray, donor: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Measure the given pairs exactly and keep each probe's ``k`` best; earlier donors win ties."""
+    differences = probes.take(probe, axis=1) - donors.take(donor, axis=1)
+    distance = _sum_of_squares(differences) / (~np.isnan(differences)).sum(axis=0)
+    order = np.lexsort((donor, distance, probe))
+    best = order[np.arange(len(order)) - np.searchsorted(probe[order], probe[order]) < k]
+    return probe[best], donor[best], distance[best]
+
+
 def _screen(
     probes: np.ndarray, radius: np.ndarray, donors: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -120,7 +131,11 @@ def _contenders(
                 probe, donor, radius[batch] = _screen(
                     probes.take(batch, axis=1), radius[batch], donors.take(members, axis=1), k
                 )
-                yield batch[probe], members[donor]
+                probe, donor = batch[probe], members[donor]
+                if len(probe) > _LANES_PER_NEIGHBOUR * k * len(batch):
+                    # Screening cannot part tied donors. Thin them out before they pile up.
+                    probe, donor, _ = _nearest_pairs(probes, donors, probe, donor, k)
+                yield probe, donor
 
 
 def nearest_in_cell(probes: pa.Table, donors: pa.Table, axes: Sequence[str], k: int) -> pa.Table:
@@ -140,15 +155,12 @@ def nearest_in_cell(probes: pa.Table, donors: pa.Table, axes: Sequence[str], k:
             pairs += [(asking[probe], giving[donor]) for probe, donor in found]
 
     probe, donor = map(np.concatenate, zip(*pairs))
-    differences = probe_points.take(probe, axis=1) - donor_points.take(donor, axis=1)
-    distance = _sum_of_squares(differences) / (~np.isnan(differences)).sum(axis=0)
-    order = np.lexsort((donor, distance, probe))
-    place = np.arange(len(order)) - np.searchsorted(probe[order], probe[order])
-    best = order[(place < k) & (distance <= radius[probe])[order]]
+    probe, donor, distance = _nearest_pairs(probe_points, donor_points, probe, donor, k)
     return (
         probes.drop_columns(["radius", "cell", "slice"])
-        .take(probe[best])
-        .append_column("donor", donors["donor"].take(donor[best]))
-        .append_column("mean_square", pa.array(distance[best]))
-        .append_column("donor_value", pa.array(donor_points[targets[probe[best]], donor[best]]))
+        .take(probe)
+        .append_column("donor", donors["donor"].take(donor))
+        .append_column("mean_square", pa.array(distance))
+        .append_column("donor_value", pa.array(donor_points[targets[probe], donor]))
+        .filter(distance <= radius[probe])
     )

@@ -1,13 +1,13 @@
-"""The nearest donors of every missing cell, without comparing all pairs of rows.
+"""The nearest donors of every gap, without comparing all pairs of rows.
 
 1. Equal rows are folded. Incomplete rows with equal values become one *probe* per missing
    column, and of equal donors only the ``k`` with the lowest keys can ever be chosen.
 2. The donors are cut into cells of bounded size (see ``index``).
-3. Each probe meets its home cells, whose regions are around it. There are several, because it
-   could lie anywhere along a missing axis. Its ``k``-th best donor there gives a radius that the
+3. Each probe meets its home cells, in whose regions it may lie. There are several, because it
+   could be anywhere along a missing axis. Its ``k``-th best donor there gives a radius that the
    true nearest donors cannot exceed.
-4. The few probes whose radius reaches the box of another cell meet that cell too, and a window
-   keeps the ``k`` best of all that was offered.
+4. A probe whose radius reaches the box of another cell meets that cell too, and a window keeps
+   the ``k`` best of all that was offered.
 
 A cell that many probes visit is repeated over several tasks, so neither side of a comparison
 grows with the table.
@@ -39,7 +39,7 @@ _UNBOUNDED = float("inf")
 
 @dataclass(frozen=True)
 class NeighbourSearch:
-    """Who may donate a value to a missing cell, and which ``k`` donors are nearest.
+    """Who may donate a value to a gap, and which ``k`` donors are nearest.
 
     A donor knows the missing column and shares at least one known column with the row. Nearness
     is the mean squared difference over the shared ``columns``, unscaled; ties go to the lowest
@@ -64,10 +64,10 @@ class NeighbourSearch:
             raise ValueError("A search needs at least one neighbour, and no negative slack")
 
     def nearest_donors(self, rows: DataFrame, donors: DataFrame | None = None) -> DataFrame:
-        """One row per missing cell of ``rows`` and donor, taken from ``donors`` or ``rows`` itself.
+        """One row per gap of ``rows`` and donor, taken from ``donors`` or ``rows`` itself.
 
         Each row gains column_name, donor_rank (from 1), donor_key, distance, donor_value and
-        filled_value, the mean over the cell's donors. The distance is the Euclidean one over the
+        filled_value, the mean over the gap's donors. The distance is the Euclidean one over the
         shared columns, scaled up to the full number of columns.
         """
         same_probe = Window.partitionBy("block", *self._axes, "target")
@@ -84,9 +84,9 @@ class NeighbourSearch:
         return lookup.join(keyed, [self.row_key], "inner").drop(*lookup.keys)
 
     def prepare_fill(self, rows: DataFrame, donors: DataFrame | None = None) -> Step:
-        """Search now, and return a step that fills each missing cell with its donors' mean.
+        """Search now, and return a step that fills each gap with its donors' mean.
 
-        A cell without donors stays null. The step is for these rows, whose other columns may have
+        A gap without donors stays null. The step is for these rows, whose other columns may have
         changed in the meantime.
         """
         means = {

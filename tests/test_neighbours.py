@@ -1,5 +1,7 @@
 """The neighbour search against a comparison of all pairs."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -142,6 +144,21 @@ def test_one_cell_is_searched_exactly(points, k):
     assert found == all_pairs(points, points, k)
 
 
+def test_many_probes_tied_with_a_whole_cell_take_little_memory():
+    count = 3000
+    numbers = np.arange(count)
+    asking = {"target": np.zeros(count, int), "radius": np.full(count, np.inf)}
+    points = {"a": np.full(count, np.nan), "b": numbers / 7}
+    probes = pa.table({**dict.fromkeys(["probe", "cell", "slice"], numbers), **asking, **points})
+    donors = pa.table({"donor": numbers, "a": numbers / 3, "b": np.zeros(count)})
+    tracemalloc.start()
+    found = nearest_in_cell(probes, donors, ["a", "b"], k=2)
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found["donor"].to_pylist() == [0, 1] * count
+    assert peak_bytes < 4 * count * count
+
+
 def test_ties_go_to_the_lowest_key_of_any_type(spark):
     rows = [("r", 1.0, None), ("z", 0.0, 30.0), ("b", 2.0, 10.0), ("m", 2.0, 20.0)]
     frame = small_frame(spark, rows, "name string, a double, b double")
