@@ -1,7 +1,8 @@
 """Tree classifiers on MLlib: fitting, voting, cross-validation and parameter search.
 
-Labelled tables carry a 0/1 column named ``label``.
+Labelled tables carry a 0/1 column named ``label``. In a training set, the row key is ``key``.
 """
 
+KEY = "key"
 LABEL = "label"
 SEED = 42

@@ -31,8 +31,7 @@ class Member:
 
     @classmethod
     def fit(cls, learner: Learner, training: TrainingSet) -> "Member":
-        rows = training.rows.withColumns(dict(learner.helper_columns or {}))
-        return cls(learner.name, learner.settings, learner.estimator.fit(rows))
+        return cls(learner.name, learner.settings, learner.fit(training.rows))
 
     def with_probability(self, vectors: DataFrame) -> DataFrame:
         """Add ``p_<name>``, the probability of class 1, to rows that have a feature vector."""

@@ -15,21 +15,22 @@ MLlib grows trees level by level and has no leaf penalties, so some settings are
 
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Transformer
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gangway.learning import LABEL, SEED
+from gangway.learning import KEY, LABEL, SEED
 from gangway.learning.spaces import Choice, Real, Space, Whole
 
 Settings = Mapping[str, Any]
 
 _DEEPEST_TREE = 30
 _ONE_VALIDATION_ROW_IN = 10
+_VALIDATES = "validates"
 
 
 @dataclass(frozen=True)
@@ -137,7 +138,14 @@ class Learner:
     name: str
     settings: Settings
     estimator: Estimator
-    helper_columns: Mapping[str, Column] | None = None
+    helper_columns: Mapping[str, Column] = field(default_factory=dict)
+
+    def fit(self, vectors: DataFrame) -> Transformer:
+        rows, overrides = vectors.withColumns(dict(self.helper_columns)), {}
+        if _VALIDATES in self.helper_columns and rows.select(_VALIDATES).distinct().count() < 2:
+            # There are too few rows to set some aside, so all of them train.
+            overrides[self.estimator.validationIndicatorCol] = ""
+        return self.estimator.fit(rows, overrides)
 
 
 def _tree_depth(settings: Settings) -> int:
@@ -199,6 +207,6 @@ def learner_named(
         booster.setWeightCol("weight")
         helpers["weight"] = F.when(F.col(LABEL) == 1, settings["positive_weight"]).otherwise(1.0)
     if settings.get("early_stopping"):
-        booster.setParams(validationIndicatorCol="validates", validationTol=0.0)
-        helpers["validates"] = F.pmod(F.hash("key", F.lit(seed)), _ONE_VALIDATION_ROW_IN) == 0
+        booster.setParams(validationIndicatorCol=_VALIDATES, validationTol=0.0)
+        helpers[_VALIDATES] = F.pmod(F.hash(KEY, F.lit(seed)), _ONE_VALIDATION_ROW_IN) == 0
     return Learner(name, settings, booster, helpers)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gangway.functions.numeric import known_number
-from gangway.learning import LABEL
+from gangway.learning import KEY, LABEL
 from gangway.operators.columns import InvalidTableError, features_and_target, require_columns
 from gangway.runtime import Result, materialize, run_concurrently, task_count
 
@@ -53,12 +53,12 @@ class TrainingSet:
             raise InvalidTableError("There are no rows to train on")
         partitions = task_count(rows.sparkSession, size, _FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK)
         vectors = with_feature_vector(rows, features).select(
-            F.col(row_key).alias("key"),
+            F.col(row_key).alias(KEY),
             F.col(LABEL).alias(LABEL, metadata=_TWO_CLASSES),
             "features",
             *carry,
         )
-        arranged = vectors.repartition(partitions, "key").sortWithinPartitions("key")
+        arranged = vectors.repartition(partitions, KEY).sortWithinPartitions(KEY)
         return cls(materialize(arranged), tuple(features), partitions)
 
     def where(self, condition: Column) -> "TrainingSet":

@@ -62,7 +62,7 @@ class PatchedList:
 
 
 def apply_patches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge cell corrections into a stored copy of the training list; quarantine unknown rows'."""
+    """Merge cell patches into a stored copy of the training list, and quarantine stray ones."""
     stored = PatchedList(Workspace.open(spark, output_dir))
     stored.start_from(read_table(spark, data_dir, "train_passengers"))
     stored.apply(read_table(spark, data_dir, "passenger_patches"))

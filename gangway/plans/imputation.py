@@ -12,6 +12,7 @@ from gangway.operators.columns import (
     require_columns,
     stack_columns,
 )
+from gangway.operators.fill_error import error_by_neighbour_count
 from gangway.operators.groups import distinct_in_order
 from gangway.operators.impute import (
     fill_from_group,
@@ -30,7 +31,7 @@ from gangway.sources.workspace import Workspace
 
 FIVE_NEAREST = NeighbourSearch(MEASURES, ROW_ID, k=5)
 
-# The approximate search may list a donor this much farther away than the true one of its rank.
+# The approximate search may list a donor up to twice as far away as the true one of its rank.
 APPROXIMATE_SLACK = 1.0
 
 # To measure the error, each measure is hidden in one row of this many. k = 0 is the column mean.
@@ -194,43 +195,6 @@ def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def imputation_error_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hide known measures, estimate them again and report the error per number of neighbours.
-
-    One search for the largest number serves the smaller ones too, as they are its first donors.
-    """
+    """Hide known measures, estimate them again and report the error per number of neighbours."""
     train = read_table(spark, data_dir, "train_passengers")
-    turn = F.pmod(ROW_ID, F.lit(HIDE_ONE_IN)).cast("int")
-    masked = train.select(
-        ROW_ID,
-        *(F.when(turn != number, F.col(name)).alias(name) for number, name in enumerate(MEASURES)),
-        F.get(F.lit(list(MEASURES)), turn).alias("hidden_column"),
-        F.get(F.array(*MEASURES), turn).alias("truth"),
-    )
-    hidden = masked.dropna(subset="truth")
-    search = replace(FIVE_NEAREST, k=max(NEIGHBOUR_COUNTS))
-    donors, means = run_concurrently(
-        spark,
-        [lambda: search.nearest_donors(hidden, masked), lambda: column_means(masked, MEASURES)],
-    )
-    estimates = (
-        donors.where(F.col("column_name") == F.col("hidden_column"))
-        .groupBy(ROW_ID)
-        .agg(
-            *(
-                F.avg(F.when(F.col("donor_rank") <= k, F.col("donor_value"))).alias(str(k))
-                for k in NEIGHBOUR_COUNTS
-            )
-        )
-    )
-    column_mean = F.get(F.lit(list(means.values())).cast("array<double>"), turn)
-    error = F.coalesce("estimate", column_mean) - F.col("truth")
-    return (
-        hidden.join(estimates, ROW_ID, "left")
-        .unpivot([ROW_ID, "hidden_column", "truth"], estimates.columns[1:], "k", "estimate")
-        .groupBy(F.col("hidden_column").alias("column_name"), F.col("k").cast("int").alias("k"))
-        .agg(
-            F.count("*").alias("hidden_cells"),
-            F.avg(F.abs(error)).alias("mae"),
-            F.sqrt(F.avg(error * error)).alias("rmse"),
-        )
-    )
+    return error_by_neighbour_count(train, FIVE_NEAREST, NEIGHBOUR_COUNTS, HIDE_ONE_IN)

@@ -6,7 +6,7 @@ from dataclasses import asdict, astuple, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gangway.learning import LABEL, SEED
+from gangway.learning import KEY, LABEL, SEED
 from gangway.learning.classifier import Classifier
 from gangway.learning.early_stopping import boost_until_stalled
 from gangway.learning.families import Learner, Settings, family_named, learner_named
@@ -102,7 +102,7 @@ def fit_boost_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def boost_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boost until the accuracy on a tenth of the rows stalls, and report the learning curve."""
     training = TrainingSet.of(_read_measures(spark, data_dir), ROW_ID, MEASURES)
-    booster = boost_until_stalled(training, validates=F.col("key") % VALIDATE_ONE_IN == 0)
+    booster = boost_until_stalled(training, validates=F.col(KEY) % VALIDATE_ONE_IN == 0)
     return small_frame(
         spark,
         [(*astuple(point), point.round_no == len(booster.trees)) for point in booster.curve],
@@ -125,7 +125,7 @@ def cross_validate(
     """Predict each row from the other four folds, and add the folds' accuracies and mean."""
     learner = learner_named(model_name, settings)
     training = folded_training_set(_read_measures(spark, data_dir), ROW_ID, MEASURES)
-    predictions = out_of_fold_predictions([learner], training).withColumnRenamed("key", ROW_ID)
+    predictions = out_of_fold_predictions([learner], training).withColumnRenamed(KEY, ROW_ID)
     return with_fold_accuracy(predictions.select(ROW_ID, LABEL, FOLD, "prediction"))
 
 
@@ -136,7 +136,7 @@ def cross_validate_ensemble(
     learners = ensemble_learners(settings)
     training = folded_training_set(_read_measures(spark, data_dir), ROW_ID, MEASURES)
     return out_of_fold_predictions(learners, training, VOTE_WEIGHTS).select(
-        F.col("key").alias(ROW_ID), LABEL, FOLD, *MEMBER_COLUMNS, "probability", "prediction"
+        F.col(KEY).alias(ROW_ID), LABEL, FOLD, *MEMBER_COLUMNS, "probability", "prediction"
     )
 
 

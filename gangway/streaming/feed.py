@@ -1,5 +1,7 @@
 """Tables kept current from a feed with revisions, redeliveries and late messages."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,14 +13,16 @@ from gangway.plans.passenger_columns import family_id
 from gangway.plans.spending import family_figures
 from gangway.schema import ATTRIBUTES, CATEGORIES, MEASURES, SERVICES
 from gangway.sources.workspace import Workspace
+from gangway.streaming.redeliveries import first_deliveries
 from gangway.streaming.runner import run_in_batches, stream_table
 
 _HOUR_MICROS = 3_600_000_000
 
 
-def distinct_messages(feed: DataFrame) -> DataFrame:
-    """Pass on the first delivery of every message."""
-    return feed.dropDuplicates(["message_id"])
+def distinct_messages(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    """The feed as a stream that has every message once, with its id and the given columns."""
+    feed = stream_table(spark, data_dir, "passenger_feed")
+    return first_deliveries(feed.select("message_id", *columns), ["message_id"])
 
 
 def stream_upsert_passengers(
@@ -29,7 +33,7 @@ def stream_upsert_passengers(
     table = work.keyed_result("passenger_records", "passenger_id")
     record = newest_record(["message_id", "sent_at", *ATTRIBUTES], MESSAGE_ORDER)
     current = (
-        distinct_messages(stream_table(spark, data_dir, "passenger_feed"))
+        distinct_messages(spark, data_dir, ["passenger_id", "sent_at", *ATTRIBUTES])
         .groupBy("passenger_id")
         .agg(record.alias("record"), F.count("*").alias("versions"))
         .select("passenger_id", "record.*", "versions")
@@ -114,7 +118,7 @@ def stream_impute_from_family(
     """Fill arriving planets from the family; revise stored rows when an earlier one turns up."""
     work = Workspace.open(spark, output_dir)
     planets = _FamilyPlanets(work)
-    messages = distinct_messages(stream_table(spark, data_dir, "passenger_feed"))
+    messages = distinct_messages(spark, data_dir, ["passenger_id", "sent_at", "home_planet"])
     arrivals = messages.select(*MESSAGE_ORDER, family_id(), "home_planet")
     run_in_batches(arrivals, planets.store, work.progress_path("filled_planets"))
     return planets.messages.read()
@@ -129,7 +133,7 @@ def stream_missing_by_hour(
     sent = F.unix_micros("sent_at")
     hour_start = F.timestamp_micros(sent - F.pmod(sent, F.lit(_HOUR_MICROS)))
     hourly = (
-        distinct_messages(stream_table(spark, data_dir, "passenger_feed"))
+        distinct_messages(spark, data_dir, ["sent_at", "received_at", *ATTRIBUTES])
         .groupBy(hour_start.alias("hour_start"))
         .agg(
             F.count("*").alias("messages"),

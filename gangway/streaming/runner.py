@@ -25,8 +25,7 @@ def stream_table(
 ) -> DataFrame:
     """Read a table's files as they arrive, with its declared schema and NaN as null.
 
-    A ``divisible`` backlog is taken in micro-batches of bounded size. That also bounds what the
-    copies of one message can add to a single task.
+    A ``divisible`` backlog is taken in micro-batches of bounded size.
     """
     # By default Spark ignores files that are dated a week before the newest one it has seen.
     reader = spark.readStream.schema(TABLES[name]).option("maxFileAge", "36500d")

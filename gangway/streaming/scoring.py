@@ -21,18 +21,19 @@ from gangway.plans.models import labelled_measures
 from gangway.plans.passenger_columns import deck, total_spending
 from gangway.plans.spending import TOTAL
 from gangway.runtime import run_concurrently, small_frame
-from gangway.schema import MEASURES, ROW_ID
+from gangway.schema import MEASURES, ROW_ID, SERVICES
 from gangway.sources.store import Output
 from gangway.sources.tables import read_table
 from gangway.sources.workspace import Workspace
 from gangway.streaming.feed import distinct_messages
-from gangway.streaming.runner import run_in_batches, run_stream, stream_table
+from gangway.streaming.runner import run_in_batches, run_stream
 
+_PLACES = ("cabin", "home_planet", "destination")
 _MEAN_KEYS = ("home_planet", "destination", "deck")
 
 
 def _keys_and_total(rows: DataFrame, *carry: str) -> DataFrame:
-    return rows.select(*carry, "cabin", "home_planet", "destination", deck(), total_spending())
+    return rows.select(*carry, *_PLACES, deck(), total_spending())
 
 
 class FrozenStatistics:
@@ -82,7 +83,7 @@ def stream_training_features(
     statistics = FrozenStatistics(read_table(spark, data_dir, "train_passengers"), work)
     table = work.result("enriched_messages")
     run_in_batches(
-        distinct_messages(stream_table(spark, data_dir, "passenger_feed")),
+        distinct_messages(spark, data_dir, [*_PLACES, *SERVICES]),
         lambda messages, batch: table.append(statistics.enrich(messages), batch),
         work.progress_path("enriched_messages"),
     )
@@ -105,7 +106,7 @@ def stream_score_passengers(
         training = TrainingSet.of(labelled_measures(train), ROW_ID, MEASURES)
         classifier = Classifier.fit([learner_named(model_name)], training)
         classifier.save(spark, model_path)
-    messages = distinct_messages(stream_table(spark, data_dir, "passenger_feed"))
+    messages = distinct_messages(spark, data_dir, ["passenger_id", *MEASURES])
     predictions = classifier.predict(messages).select(
         "message_id", "passenger_id", "probability", decode_label("prediction").alias("transported")
     )

@@ -8,6 +8,7 @@ from gangway.plans.trial_logs import trial_scores, trial_tallies
 from gangway.schema import ROW_ID
 from gangway.sources.tables import read_table
 from gangway.sources.workspace import Workspace
+from gangway.streaming.redeliveries import first_deliveries
 from gangway.streaming.runner import run_in_batches, stream_table
 
 
@@ -30,7 +31,8 @@ def stream_trial_scores(
             )
         table.upsert(tallies, batch)
 
-    new_predictions = stream_table(spark, data_dir, "trial_predictions").dropDuplicates()
+    logged = stream_table(spark, data_dir, "trial_predictions")
+    new_predictions = first_deliveries(logged, logged.columns)
     run_in_batches(new_predictions, store, work.progress_path("fold_tallies"))
     trials = read_table(spark, data_dir, "tuning_trials").select("trial_id", "model_name")
     return trials.join(trial_scores(table.read()), "trial_id")

@@ -167,6 +167,12 @@ def test_the_histogram_booster_can_stop_early(training):
     assert 1 < len(member.model.trees) < 30
 
 
+def test_early_stopping_copes_with_too_few_rows_to_set_any_aside(threshold_rows):
+    learner = learner_named("boost_histogram", {"trees": 2, "early_stopping": True})
+    one_row = TrainingSet.of(threshold_rows.where("id = 0"), "id", ["signal"])
+    assert Classifier.fit([learner], one_row).predict(threshold_rows).count() == 2000
+
+
 def test_a_single_class_still_gives_probabilities(threshold_rows):
     all_false = threshold_rows.withColumn("label", F.lit(0))
     training = TrainingSet.of(all_false, "id", ["signal"])

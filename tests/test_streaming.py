@@ -13,6 +13,7 @@ from gangway.settings import MICRO_BATCH_BYTES
 from gangway.sources.tables import read_table
 from gangway.streaming import arrivals, feed, scoring, trials
 from gangway.streaming import final_results_sql as final
+from gangway.streaming.redeliveries import thin_out_copies
 from tests.comparison import assert_matches_sql
 from tests.helpers import assert_follows_spending, stopping_before_publishing
 from tests.odd_tables import odd_tables, write_rows, write_tables
@@ -95,6 +96,13 @@ def test_streamed_predictions_follow_spending(spark, medium_dir):
     assert_follows_spending(scored, read_table(spark, medium_dir, "passenger_feed").distinct())
 
 
+def test_a_storm_of_redeliveries_is_thinned_out_before_any_shuffle(spark):
+    storm = spark.range(50_000, numPartitions=2).selectExpr("least(id, 99) AS id", "NULL + 1 AS v")
+    thinned = thin_out_copies(storm, storm.columns)
+    assert thinned.distinct().count() == 100
+    assert thinned.count() < 110
+
+
 def test_a_stream_leaves_the_sessions_settings_as_they_were(spark, small_dir):
     feed.stream_missing_by_hour(spark, small_dir)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None

@@ -101,6 +101,7 @@ def test_each_models_best_parameters_are_stored(spark, odd_dir, tmp_path):
         assert_scored_fairly(trials, odd_dir)
         assert_in_space(json.loads(best.params), best.model_name)
         assert set(trials.params[trials.is_best]) == {best.params}
+        assert best.max_trees == 1
     with pytest.raises(ValueError, match="Unknown model 'oak'"):
         tuning.tune_all_models(spark, odd_dir, model_names=["oak"])
 
