@@ -181,6 +181,16 @@ def test_blocks_never_exchange_donors(spark, configure):
     assert found_donors(listing) == expected
 
 
+def test_many_columns_are_searched_exactly(spark, configure):
+    configure(CELL_DONORS, 100)
+    points = with_gaps(np.random.default_rng(0).integers(0, 50, (600, 34)), 0.01)
+    names = [f"c{number}" for number in range(points.shape[1])]
+    frame = spark.createDataFrame(pa.table({"id": np.arange(600), **dict(zip(names, points.T))}))
+    listing = NeighbourSearch(names, "id", k=1).nearest_donors(frame).collect()
+    found = {(row.id, names.index(row.column_name)): [row.donor_key] for row in listing}
+    assert found == expected_donors(points, points, 1)
+
+
 def test_approximate_donors_are_nearly_the_best(spark, medium_dir, configure):
     configure(CELL_DONORS, 1000)
     train = read_table(spark, medium_dir, "train_passengers").orderBy("row_id").toPandas()

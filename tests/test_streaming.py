@@ -1,6 +1,8 @@
 """Streams reach the same final result whatever the batching, and after being stopped."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
@@ -9,7 +11,8 @@ from pyspark.errors import StreamingQueryException
 
 from gangway.plans.manifests_sql import JUDGED_LINES
 from gangway.schema import MEASURES
-from gangway.settings import MICRO_BATCH_BYTES
+from gangway.settings import MICRO_BATCH_BYTES, TRIGGER_SECONDS
+from gangway.sources.store import KeyedTable
 from gangway.sources.tables import read_table
 from gangway.streaming import arrivals, feed, scoring, trials
 from gangway.streaming import final_results_sql as final
@@ -34,6 +37,13 @@ JOBS = {
 each_job = pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 
 
+def wait_until(condition, seconds=120):
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.2)
+
+
 class Deliveries:
     """A data folder in which one of the odd tables arrives in three parts, dated years apart."""
 
@@ -48,10 +58,11 @@ class Deliveries:
             for number, row in enumerate(self._rows)
             if (len(row["file_name"]) if "file_name" in row else number) % 3 == part
         ]
-        path = Path(self.data_dir, f"{self._table}.parquet", f"{part}.parquet")
-        write_rows(path, self._table, rows)
+        hidden = Path(self.data_dir, f"{self._table}.parquet", f".{part}.parquet")
+        write_rows(hidden, self._table, rows)
         written = datetime(2020 + part, 1, 1).timestamp()
-        os.utime(path, (written, written))
+        os.utime(hidden, (written, written))
+        hidden.rename(hidden.with_name(f"{part}.parquet"))
 
 
 @each_job
@@ -96,6 +107,23 @@ def test_streamed_predictions_follow_spending(spark, medium_dir):
     assert_follows_spending(scored, read_table(spark, medium_dir, "passenger_feed").distinct())
 
 
+def test_a_polling_stream_takes_up_files_while_it_runs(spark, tmp_path, configure):
+    configure(TRIGGER_SECONDS, 1)
+    source, output_dir = Deliveries(tmp_path, FEED), f"{tmp_path}/out"
+    table = KeyedTable(spark, f"{output_dir}/feed_quality", ["hour_start"])
+    source.deliver(0)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(feed.stream_missing_by_hour, spark, source.data_dir, output_dir)
+        try:
+            wait_until(lambda: table.has_batch(0))
+            source.deliver(1)
+            wait_until(lambda: table.has_batch(1))
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_matches_sql(running.result(), final.FEED_QUALITY_PER_HOUR, source.data_dir)
+
+
 def test_a_storm_of_redeliveries_is_thinned_out_before_any_shuffle(spark):
     storm = spark.range(50_000, numPartitions=2).selectExpr("least(id, 99) AS id", "NULL + 1 AS v")
     thinned = thin_out_copies(storm, storm.columns)
