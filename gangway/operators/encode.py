@@ -92,9 +92,12 @@ class OneHot:
                 encoded[name] = text.eqNullSafe(level).cast(data_type)
         return rows.withColumns(encoded).drop(*self.indicators)
 
-    def bits(self, column: str) -> Column:
-        """Spell out one source column's indicators in an encoded table, such as ``0010``."""
-        return F.concat_ws("", *self.indicators[column].values())
+    def bits(self, rows: DataFrame, column: str) -> Column:
+        """A source column's indicators as one text such as ``0010``, without a column for each."""
+        levels = list(self.indicators[column])
+        place = F.array_position(F.lit(levels).cast("array<string>"), _level_text(rows, column))
+        zeros = F.lit("0" * len(levels))
+        return F.when(place > 0, F.overlay(zeros, F.lit("1"), place.cast("int"))).otherwise(zeros)
 
 
 def sparse_indicators(rows: DataFrame, columns: Sequence[str], row_key: str) -> DataFrame:

@@ -19,6 +19,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructType
 
 from gangway.functions import aliased
@@ -201,9 +202,10 @@ def _compare(visits: DataFrame, probe_count: int, index: DonorIndex, k: int) ->
     axes = index.axes
     schema = StructType([*visits.drop("radius", "cell").schema, index.donors.schema["donor"]])
     schema = schema.add("mean_square", DoubleType()).add("donor_value", DoubleType())
+    nothing = to_arrow_schema(schema).empty_table()
 
     def compare_cell(probes: pa.Table, donors: pa.Table) -> pa.Table:
-        return nearest_in_cell(probes, donors, axes, k)
+        return nearest_in_cell(probes, donors, axes, k) if len(probes) and len(donors) else nothing
 
     tasks = _task_count(visits, index.donor_count + probe_count)
     probes, donors = (

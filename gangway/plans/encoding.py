@@ -1,8 +1,9 @@
 """Indicator columns for the categories of the passenger lists."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gangway.functions import aliased
 from gangway.operators.columns import categorical_columns
 from gangway.operators.encode import OneHot, sparse_indicators
 from gangway.plans.features import CABIN_FEATURES, with_features
@@ -15,9 +16,8 @@ def _with_cabin_pieces(spark: SparkSession, data_dir: str, table: str) -> DataFr
     return with_features(read_table(spark, data_dir, table), CABIN_FEATURES)
 
 
-def _spelled_out(encoded: DataFrame, encoding: OneHot, *more: str) -> DataFrame:
-    bits = (encoding.bits(column).alias(f"{column}_bits") for column in CABIN_FEATURES)
-    return encoded.select(ROW_ID, *bits, *more)
+def _spelled_out(rows: DataFrame, encoding: OneHot) -> dict[str, Column]:
+    return {f"{column}_bits": encoding.bits(rows, column) for column in CABIN_FEATURES}
 
 
 def one_hot_observed(
@@ -29,20 +29,19 @@ def one_hot_observed(
     """
     train = _with_cabin_pieces(spark, data_dir, "train_passengers")
     encoding = OneHot.observed(train, CABIN_FEATURES)
-    table = Workspace.open(spark, output_dir).result("encoded_passengers")
-    return _spelled_out(table.replace(encoding.encode(train)), encoding)
+    Workspace.open(spark, output_dir).result("encoded_passengers").replace(encoding.encode(train))
+    return train.select(ROW_ID, *aliased(_spelled_out(train, encoding)))
 
 
 def align_scoring_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode the test list's deck and side with the training levels, and flag unseen ones."""
     train = _with_cabin_pieces(spark, data_dir, "train_passengers")
     test = _with_cabin_pieces(spark, data_dir, "test_passengers")
-    encoding = OneHot.observed(train, CABIN_FEATURES)
+    bits = _spelled_out(test, OneHot.observed(train, CABIN_FEATURES))
     unseen = F.lit(False)
-    for column, levels in encoding.indicators.items():
-        unseen |= F.isnotnull(column) & ~F.col(column).isin(list(levels))
-    encoded = encoding.encode(test.withColumn("has_unseen", unseen))
-    return _spelled_out(encoded, encoding, "has_unseen")
+    for column in CABIN_FEATURES:
+        unseen |= F.isnotnull(column) & ~F.col(f"{column}_bits").contains("1")
+    return test.withColumns(bits).select(ROW_ID, *bits, unseen.alias("has_unseen"))
 
 
 def one_hot_all(spark: SparkSession, data_dir: str) -> DataFrame:

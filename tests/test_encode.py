@@ -36,10 +36,18 @@ def test_too_many_levels_are_left_to_the_sparse_encoding(rows, monkeypatch):
 
 
 def test_the_stored_table_has_a_distinct_column_per_level(spark, odd_dir, tmp_path):
-    bits = one_hot_observed(spark, odd_dir, str(tmp_path)).first()
-    stored = Table(spark, f"{tmp_path}/encoded_passengers").read().columns
-    assert not {"deck", "cabin_part"} & set(stored)
-    assert len({name.lower() for name in stored if name.startswith("deck_")}) == len(bits.deck_bits)
+    bits = one_hot_observed(spark, odd_dir, str(tmp_path))
+    stored = Table(spark, f"{tmp_path}/encoded_passengers").read()
+    for source in ("deck", "cabin_part"):
+        assert source not in stored.columns
+        indicators = [name for name in stored.columns if name.startswith(f"{source}_")]
+        spelled = ["".join(map(str, row)) for row in values(stored, *indicators)]
+        assert spelled == values(bits, f"{source}_bits")
+
+
+def test_a_column_without_levels_is_spelled_as_empty_text(rows):
+    bits = OneHot.declared({"deck": []}).bits(rows, "deck")
+    assert values(rows.withColumn("bits", bits), "bits") == [""] * 4
 
 
 def test_the_target_cannot_leak_into_the_features(rows):
