@@ -3,11 +3,16 @@
 import zlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gangway.llm.backoff import backoff_scores
 from gangway.llm.byte_bpe import BytePairCodec, with_decoded_bytes, with_token_ids
+from gangway.llm.decontamination import LeakSearch, with_leaked_items
+from gangway.llm.licenses import with_licenses
+from gangway.llm.main_text import with_main_text
 from gangway.llm.ragged import Ragged
+from gangway.llm.simhash import SimHash, near_duplicate_components
 from gangway.llm.tables import RANK_FILE, TOKENIZER_FILE, read_corpus_table, vocabulary_path
 from gangway.llm.token_counts import MergeTable, with_token_count
 from gangway.llm.token_files import (
@@ -16,9 +21,32 @@ from gangway.llm.token_files import (
     read_token_files,
     write_token_files,
 )
+from gangway.llm.top_k import quantized, top_inner_products
+from gangway.llm.toxicity import ToxicityModel, train_toxicity, with_toxicity
 from gangway.llm.workers import sliced_udf, text_of
 from gangway.runtime import output_folder
 
+# The score from which a document counts as toxic.
+TOXIC_FROM = 0.3
+
+
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licences that each document grants, and the strictest terms among them."""
+    scanned = with_licenses(read_corpus_table(spark, data_dir, "documents"))
+    return scanned.select("doc_id", "license", "license_terms", "licenses", "license_sentences")
+
+
+def score_with_backoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document by a trigram model of all the others; odd text has a high perplexity."""
+    return backoff_scores(read_corpus_table(spark, data_dir, "documents"))
+
+
+def search_embeddings(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every hundredth embedding, find the others of greatest inner product, in 1/1024ths."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantized("embedding", 1024).alias("vector"))
+    return top_inner_products(vectors.where(F.col("vec_id") % 100 == 0), vectors, k)
+
 
 def _checksums(lists: pa.Array) -> pa.Array:
     ids = Ragged.of_lists(lists)
@@ -60,6 +88,38 @@ def count_tokens(
     )
 
 
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def toxicity_model(documents: DataFrame, data_dir: str) -> ToxicityModel:
+    """Train on the folder's labels, but for a fixed quarter that is held out to judge the model."""
+    labels = read_corpus_table(documents.sparkSession, data_dir, "labels")
+    return train_toxicity(documents, labels.where(~_is_held_out()))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, and mark those whose labels training never saw."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return with_toxicity(documents, toxicity_model(documents, data_dir)).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
+def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reduce every web page to the text of its article."""
+    extracted = with_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its SimHash fingerprint and the smallest id among its near duplicates."""
+    return near_duplicate_components(read_corpus_table(spark, data_dir, "documents"), SimHash())
+
+
 def encode_and_decode(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -73,3 +133,17 @@ def encode_and_decode(
         F.sha2(spelled, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of every document whether it holds benchmark items, which, and after how many edits."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    marked = with_leaked_items(
+        documents, read_corpus_table(spark, data_dir, "benchmark"), LeakSearch()
+    )
+    return marked.select(
+        "doc_id",
+        "contaminated",
+        F.col("leaks.item_id").alias("item_ids"),
+        F.col("leaks.edit_distance").alias("edit_distances"),
+    )
