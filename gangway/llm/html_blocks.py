@@ -4,10 +4,11 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
-from html.parser import HTMLParser
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
+from gangway.llm.html_tokens import html_tokens
+
 # Where the markup puts a block: in the page's article, in its furniture, or in neither.
 ARTICLE, FURNITURE, UNMARKED = "article", "furniture", "unmarked"
 
@@ -18,10 +19,8 @@ _BLOCK_TAGS = _HEADINGS | set(
     section summary table tbody td tfoot th thead tr ul""".split()
 )
 _VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNREAD_TAGS = set(
-    """audio button canvas iframe label noembed noframes noscript object option script select style
-    svg template textarea title video""".split()
-)
+_UNREAD_TAGS = set("audio button canvas label noscript object select svg template video".split())
+_TEXT_TAGS = _HEADINGS | {"blockquote", "li", "p", "pre"}
 # A start tag ends an open element of these kinds, whose end tag may be left out.
 _ENDS_SIBLINGS = {
     "li": {"li"},
@@ -51,7 +50,10 @@ _LEAST_ARTICLE_TO_REST = 0.25
 
 
 class Block(NamedTuple):
-    """``bond`` is how closely the block follows the one before: higher for a deeper common parent."""
+    """``bond`` says how closely a block follows the one before it.
+
+    It is twice the depth of their common parent, and one more if both are of the same kind.
+    """
 
     text: str
     tag: str
@@ -77,9 +79,10 @@ def _furniture_marks(tag: str, names: str) -> frozenset[str]:
     return frozenset(words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS)
 
 
-class _Segmenter(HTMLParser):
-    def __init__(self) -> None:
-        super().__init__()
+class _Page:
+    """A page's blocks, and the elements that claim to be its article or its furniture."""
+
+    def __init__(self, html: str):
         self.blocks: list[Block] = []
         self.articles: list[_Element] = []
         self.furniture: list[_Element] = []
@@ -89,19 +92,29 @@ class _Segmenter(HTMLParser):
         self._hiding = self._linking = self._link_chars = self._shallowest = 0
         self._parts: list[str] = []
         self._after_break = False
+        for token in html_tokens(html):
+            if isinstance(token, str):
+                self._add_text(token)
+            elif token.attributes is None:
+                self._close(token.name)
+            else:
+                self._start(*token)
+        while self._open:
+            self._close(self._open[-1].tag)
+        self._end_block()
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             tag, before = self._open_blocks[-1], self.blocks[-1].tag if self.blocks else None
-            bond = 2 * self._shallowest + (before == tag or before in _HEADINGS)
+            bond = 2 * self._shallowest + (before == tag or {before, tag} <= _TEXT_TAGS)
             self.blocks.append(Block(text, tag, min(1.0, self._link_chars / len(text)), bond))
             self._shallowest = len(self._open_blocks)
         self._parts, self._link_chars = [], 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _BLOCK_TAGS:
             while (last := self._open_blocks[-1]) == "p" or last in _ENDS_SIBLINGS.get(tag, ()):
-                self.handle_endtag(last)
+                self._close(last)
             self._end_block()
         elif tag == "br" and not self._hiding:
             # One line break is white space; two in a row end a paragraph.
@@ -110,9 +123,9 @@ class _Segmenter(HTMLParser):
             self._parts.append(" ")
             self._after_break = True
         elif tag == "a":
-            self.handle_endtag("a")
+            self._close("a")
         if tag not in _VOID_TAGS:
-            self._push(tag, {name: value or "" for name, value in attrs})
+            self._push(tag, attributes)
 
     def _push(self, tag: str, attributes: dict[str, str]) -> None:
         hidden = tag in _UNREAD_TAGS or "hidden" in attributes
@@ -135,11 +148,7 @@ class _Segmenter(HTMLParser):
         elif not declared.isdisjoint(("article", "main", "articleBody")):
             self.articles.append(element)
 
-    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)
-        self.handle_endtag(tag)
-
-    def handle_endtag(self, tag: str) -> None:
+    def _close(self, tag: str) -> None:
         still_open = self._open_counts[tag] - 1
         while self._open_counts[tag] > still_open >= 0:
             element = self._open.pop()
@@ -152,19 +161,13 @@ class _Segmenter(HTMLParser):
                 self._shallowest = min(self._shallowest, len(self._open_blocks))
                 element.end_block = len(self.blocks)
 
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, data: str) -> None:
         if not self._hiding:
             self._parts.append(data)
             self._after_break &= data.isspace()
             if self._linking:
                 self._link_chars += len(" ".join(data.split()))
 
-    def close(self) -> None:
-        super().close()
-        while self._open:
-            self.handle_endtag(self._open[-1].tag)
-        self._end_block()
-
 
 def _covered(elements: list[_Element], n_blocks: int) -> list[int]:
     """For each block, how many of the elements hold it."""
@@ -175,11 +178,7 @@ def _covered(elements: list[_Element], n_blocks: int) -> list[int]:
     return list(accumulate(changes))
 
 
-def page_blocks(html: str) -> list[Block]:
-    """The visible text of a page in page order, with character references decoded."""
-    page = _Segmenter()
-    page.feed(html)
-    page.close()
+def _zones(page: _Page) -> list[str]:
     blocks = page.blocks
     prose = list(accumulate((len(b.text) * (1 - b.link_share) for b in blocks), initial=0))
     titles = list(accumulate((block.tag == "h1" for block in blocks), initial=0))
@@ -209,4 +208,24 @@ def page_blocks(html: str) -> list[Block]:
     has_title = any(each.tag == "h1" and where == ARTICLE for each, where in zip(blocks, zones))
     believed = has_title or shares[ARTICLE] > _LEAST_ARTICLE_TO_REST * shares[UNMARKED]
     final = {UNMARKED: FURNITURE} if believed else {ARTICLE: UNMARKED}
-    return [Block(*block[:-1], final.get(where, where)) for block, where in zip(blocks, zones)]
+    return [final.get(where, where) for where in zones]
+
+
+def page_blocks(html: str) -> list[Block]:
+    """A page's visible text in page order, with an empty block at each end of page and article.
+
+    Within an article the tree says little, so only a subheading is bound to what follows it.
+    """
+    page = _Page(html)
+    top_level = min((block.bond for block in page.blocks[1:]), default=0) // 2 * 2
+    page_edge = Block("", "", 0.0, top_level, FURNITURE)
+    blocks = [page_edge]
+    for block, zone in [*zip(page.blocks, _zones(page)), (page_edge, FURNITURE)]:
+        if (blocks[-1].zone == ARTICLE) != (zone == ARTICLE):
+            blocks.append(Block("", "", 0.0, 0, ARTICLE))
+        if zone == ARTICLE:
+            bond = int(blocks[-1].tag in _HEADINGS and blocks[-1].tag != "h1")
+        else:
+            bond = max(block.bond, top_level)
+        blocks.append(Block(block.text, block.tag, block.link_share, bond, zone))
+    return blocks

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from gangway.llm.html_blocks import ARTICLE, FURNITURE, Block, page_blocks
+from gangway.llm.html_blocks import ARTICLE, FURNITURE, page_blocks
 from gangway.llm.stop_words import STOP_WORDS
 from gangway.llm.workers import sliced_udf, text_of
 
@@ -40,17 +40,6 @@ class BlockRules:
     stop_words: frozenset[str] = STOP_WORDS
 
 
-def _blocks_with_edges(html: str) -> list[Block]:
-    """A page's blocks, with an empty one at both ends of the page and of its article."""
-    page_edge, article_edge = Block("", "", 0.0, 0, FURNITURE), Block("", "", 0.0, 0, ARTICLE)
-    blocks = [page_edge]
-    for block in [*page_blocks(html), page_edge]:
-        if (blocks[-1].zone == ARTICLE) != (block.zone == ARTICLE):
-            blocks.append(article_edge)
-        blocks.append(block)
-    return blocks
-
-
 def _first_pass(block: Column, rules: BlockRules) -> Column:
     """True for a good block, false for a bad one and null for an ambiguous one."""
     words = F.split(F.lower(block.text), " ")
@@ -87,12 +76,14 @@ def _second_pass(blocks: Column, labels: Column) -> Column:
         """Of the blocks from ``left`` up to ``right``; the run tears at its weakest bond."""
         size = right - left
         run, joints = F.slice(blocks, left + 1, size).text, F.slice(blocks, left + 2, size).bond
-        first_tear = F.array_position(joints, F.array_min(joints)).cast("int")
-        after_last_tear = F.array_position(F.reverse(joints), F.array_min(joints)).cast("int") - 1
+        first = F.array_position(joints, F.array_min(joints)).cast("int")
+        last = size + 1 - F.array_position(F.reverse(joints), F.array_min(joints)).cast("int")
+        # Between equally weak bonds, blocks stay within an article and go outside of one.
+        tear = F.when(labels[left] == (blocks[left].zone == ARTICLE), last).otherwise(first)
         return (
             F.when(labels[left] & labels[right], run)
-            .when(labels[left], F.slice(run, 1, first_tear))
-            .when(labels[right], F.slice(run, size - after_last_tear + 1, after_last_tear))
+            .when(labels[left], F.slice(run, 1, tear))
+            .when(labels[right], F.slice(run, tear + 1, size - tear))
             .otherwise(F.array())
         )
 
@@ -113,7 +104,7 @@ def with_main_text(
     arrow_type = to_arrow_type(DataType.fromDDL(_BLOCKS))
 
     def segment(sources: pa.Array) -> pa.Array:
-        return pa.array(map(_blocks_with_edges, sources.to_pylist()), arrow_type, size=len(sources))
+        return pa.array(map(page_blocks, sources.to_pylist()), arrow_type, size=len(sources))
 
     blocks, labels = F.col("blocks"), F.col("labels")
     kept = _second_pass(blocks, labels)
