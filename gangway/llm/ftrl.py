@@ -26,10 +26,10 @@ class Ftrl:
 
     alpha: float = 15.0
     beta: float = 0.01
-    l1: float = 0.35
+    l1: float = 0.5
     l2: float = 1e-4
     epochs: int = 10
-    dropout: float = 0.4
+    dropout: float = 0.25
 
     def _weights(self, pull: np.ndarray, spread: np.ndarray) -> np.ndarray:
         excess = pull.clip(-self.l1, self.l1) - pull
