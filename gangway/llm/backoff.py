@@ -9,12 +9,14 @@ The plan is relational, and no task ever holds the model:
 
 A row of these tables carries a compressed column chunk, all that one block has for one range of
 hashes, which takes about six bytes per n-gram. An n-gram occurs once per block however common it
-is, so frequent phrases and groups of copies overload no task.
+is, so frequent phrases and groups of copies overload no task. Steps 2 and 3 run for one order at a
+time, so the largest shuffle is on disk for one order only.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -27,7 +29,7 @@ from gangway.llm.characters import chain_hashes, word_hashes
 from gangway.llm.packing import pack, pack_sorted, unpack, unpack_sorted
 from gangway.llm.ragged import Ragged, offsets_of, ranges
 from gangway.llm.workers import map_batches, sliced_batches, text_of
-from gangway.runtime import materialize_measured
+from gangway.runtime import materialize, materialize_measured
 from gangway.settings import Setting
 
 # About the most words in a block, and the most n-grams in one partition of a count table.
@@ -85,14 +87,13 @@ def _stored_blocks(rows: DataFrame) -> tuple[DataFrame, int]:
     return blocks, measured["words"] or 0
 
 
-def _ngrams(words: Ragged, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For n from 1: the positions at which an n-gram ends within its document, and its hash."""
+def _ngrams(words: Ragged, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The positions at which an n-gram ends within its document, and its hash."""
     hashes = words.values
-    for n in range(1, order + 1):
-        if n > 1:
-            hashes = chain_hashes(np.roll(hashes, 1), words.values)
-        ends = ranges(words.offsets[:-1] + n - 1, np.maximum(words.lengths() - n + 1, 0))
-        yield n, ends, hashes[ends]
+    for _ in range(1, n):
+        hashes = chain_hashes(np.roll(hashes, 1), words.values)
+    ends = ranges(words.offsets[:-1] + n - 1, np.maximum(words.lengths() - n + 1, 0))
+    return ends, hashes[ends]
 
 
 def _run_lengths(*columns: np.ndarray) -> np.ndarray:
@@ -125,30 +126,30 @@ class _Model:
     shards: int
     leaves_own_out: bool
 
-    def explode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def explode(self, n: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each block's distinct n-grams and their counts, cut by range of hashes."""
         for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-            for n, _, hashes in _ngrams(_words_of(block), self.order):
-                keys, counts = np.unique(hashes, return_counts=True)
-                shards = (keys >> 32) * self.shards >> 32
-                chunks = [
-                    {
-                        "n": n,
-                        "shard": int(shards[start]),
-                        "block": block["block"][0].as_py(),
-                        "hashes": pack_sorted(keys[start:end]),
-                        "counts": pack(counts[start:end]),
-                    }
-                    for start, end in pairwise(offsets_of(_run_lengths(shards)))
-                ]
-                if chunks:
-                    yield pa.RecordBatch.from_pylist(chunks)
+            keys, counts = np.unique(_ngrams(_words_of(block), n)[1], return_counts=True)
+            shards = (keys >> 32) * self.shards >> 32
+            chunks = [
+                {
+                    "n": n,
+                    "shard": int(shards[start]),
+                    "block": block["block"][0].as_py(),
+                    "hashes": pack_sorted(keys[start:end]),
+                    "counts": pack(counts[start:end]),
+                }
+                for start, end in pairwise(offsets_of(_run_lengths(shards)))
+            ]
+            if chunks:
+                yield pa.RecordBatch.from_pylist(chunks)
 
     def _counts(self, words: Ragged, matches: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For n from 1: where n-grams end, and at every position the count of the one that does."""
         documents = words.row_numbers().astype(np.int32)
         chunks = matches.sort_by("shard").to_pylist()
-        for n, ends, hashes in _ngrams(words, self.order):
+        for n in range(1, self.order + 1):
+            ends, hashes = _ngrams(words, n)
             if not len(ends):
                 return
             # The looked-up counts are in order of hash. A stable sort keeps documents together.
@@ -214,22 +215,30 @@ def backoff_scores(
         named = rows.select(ids.cast("bigint").alias("doc_id"), text_of(text).alias("text"))
         return _stored_blocks(named)
 
-    def exploded(rows: DataFrame, is_scored: bool) -> DataFrame:
-        chunks = map_batches(rows, model.explode, f"{_CHUNK}, hashes binary, counts binary")
-        return chunks.withColumn("is_scored", F.lit(is_scored))
-
     blocks, scored_words = blocks_of(documents, F.col(doc_id))
     counted, n_words = (blocks, scored_words) if corpus is None else blocks_of(corpus, F.lit(None))
     all_words = n_words if corpus is None else n_words + scored_words
     shards = max(1, math.ceil(all_words / BLOCK_WORDS.value(documents.sparkSession)))
     model = _Model(order, discount, n_words, shards, leaves_own_out=corpus is None)
 
-    ngrams = exploded(blocks, is_scored=True)
-    if corpus is not None:
-        ngrams = exploded(counted, is_scored=False).unionByName(
-            ngrams.drop("counts"), allowMissingColumns=True
-        )
-    matches = ngrams.groupBy("n", "shard").applyInArrow(_join_counts, f"{_CHUNK}, counts binary")
+    def exploded(rows: DataFrame, n: int, is_scored: bool) -> DataFrame:
+        schema = f"{_CHUNK}, hashes binary, counts binary"
+        chunks = map_batches(rows, partial(model.explode, n), schema)
+        return chunks.withColumn("is_scored", F.lit(is_scored))
+
+    def stored_matches(n: int) -> DataFrame:
+        ngrams = exploded(blocks, n, is_scored=True)
+        if corpus is not None:
+            ngrams = exploded(counted, n, is_scored=False).unionByName(
+                ngrams.drop("counts"), allowMissingColumns=True
+            )
+        joined = ngrams.groupBy("shard").applyInArrow(_join_counts, f"{_CHUNK}, counts binary")
+        stored = materialize(joined)
+        # Spark would keep this shuffle until it next happens to collect its garbage.
+        joined.rdd.cleanShuffleDependencies(blocking=True)
+        return stored
+
+    matches = reduce(DataFrame.unionByName, map(stored_matches, range(1, order + 1)))
     scores = (
         blocks.groupBy("block")
         .cogroup(matches.groupBy("block"))
