@@ -7,7 +7,6 @@ decoding is a single gather. Neither direction shuffles.
 
 import base64
 import heapq
-from array import array
 from functools import cached_property
 from pathlib import Path
 
@@ -29,7 +28,7 @@ class BytePairCodec:
     def __init__(self, ranks: dict[bytes, int]):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
-        self._ranks = ranks
+        self._ranks, self._cache = ranks, PieceCache()
 
     @classmethod
     def load(cls, path: str) -> "BytePairCodec":
@@ -37,10 +36,6 @@ class BytePairCodec:
         fields = Path(path).read_bytes().split()
         return cls(dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2]))))
 
-    @cached_property
-    def _cache(self) -> PieceCache:
-        return PieceCache(lambda pieces: [array("i", self._merge(p)).tobytes() for p in pieces])
-
     @cached_property
     def _spellings(self) -> Ragged:
         """The bytes of every id, and one more row that stands for all unknown ids."""
@@ -70,7 +65,7 @@ class BytePairCodec:
     def encode(self, texts: pa.Array) -> Ragged:
         """The token ids of each text."""
         cut = pretokenize(texts)
-        return self._cache.encode(cut.pieces).joined(cut.text_offsets)
+        return self._cache.encode(cut.pieces, self._merge).joined(cut.text_offsets)
 
     def byte_offsets(self, ids: Ragged) -> Ragged:
         """Where each token begins in the UTF-8 bytes of its text."""

@@ -7,10 +7,12 @@ a whole batch comes from a few array-wide doubling steps instead of a loop over
 and Steele, "Data Parallel Algorithms", 1986).
 """
 
+from array import array
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import IntEnum
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -155,26 +157,25 @@ def pretokenize(texts: pa.Array) -> Pretokens:
 class PieceCache:
     """Encodes each distinct piece of a batch once, and remembers short ones for later batches.
 
-    ``encode_pieces`` returns each piece's ids as the bytes of 32-bit integers. A full cache starts
-    afresh from the batch at hand, which holds the frequent pieces anyway.
+    Frequent pieces are met early, so a full cache forgets the half that came last.
     """
 
-    _CAPACITY = 400_000
+    _CAPACITY = 500_000
     _LONGEST_PIECE = 48
 
-    def __init__(self, encode_pieces: Callable[[list[bytes]], list[bytes]]):
-        self._encode_pieces = encode_pieces
+    def __init__(self) -> None:
         self._known: dict[bytes, bytes] = {}
 
-    def encode(self, pieces: Ragged) -> Ragged:
+    def encode(self, pieces: Ragged, encode_piece: Callable[[bytes], list[int]]) -> Ragged:
         """The token ids of each piece."""
         vocabulary, places = pieces.distinct()
-        distinct = vocabulary.to_numpy(zero_copy_only=False)
-        encoded = np.fromiter(map(self._known.get, distinct), object, len(distinct))
-        new = np.flatnonzero(np.equal(encoded, None))
-        encoded[new] = np.fromiter(self._encode_pieces(distinct[new].tolist()), object, len(new))
-        if len(self._known) + len(new) > self._CAPACITY:
-            self._known, new = {}, slice(self._CAPACITY)
-        pairs = zip(distinct[new], encoded[new])
-        self._known.update(pair for pair in pairs if len(pair[0]) <= self._LONGEST_PIECE)
+        encoded, known = [], self._known
+        for piece in vocabulary.to_numpy(zero_copy_only=False):
+            if (ids := known.get(piece)) is None:
+                ids = array("i", encode_piece(piece)).tobytes()
+                if len(piece) <= self._LONGEST_PIECE:
+                    known[piece] = ids
+            encoded.append(ids)
+        if len(known) > self._CAPACITY:
+            self._known = dict(islice(known.items(), self._CAPACITY // 2))
         return Ragged.of_buffers(encoded, np.int32).take(places)

@@ -15,19 +15,12 @@ from pyspark.sql import DataFrame
 
 from gangway.llm.pretokens import pretokenize
 from gangway.llm.ragged import Ragged, offsets_of
-from gangway.llm.tokenizer_files import TokenizerFile
+from gangway.llm.tokenizer_files import TokenizerFile, byte_spellings
 from gangway.llm.workers import SLICE_SIZE, sliced_udf, text_of
 
 _NO_MERGE = np.iinfo(np.int32).max
 
 
-def _byte_spellings() -> list[str]:
-    """How vocabularies spell bytes: visible ones as themselves, the others from U+0100 on."""
-    stand_ins = iter(range(256, 512))
-    visible = (chr(byte).isprintable() and byte != ord(" ") for byte in range(256))
-    return [chr(byte if shows else next(stand_ins)) for byte, shows in enumerate(visible)]
-
-
 def _without_overlaps(positions: np.ndarray) -> np.ndarray:
     """Of pairs at consecutive positions, as in ``aaaa``, keep the first, the third and so on."""
     order = np.arange(len(positions))
@@ -57,7 +50,7 @@ class MergeTable:
         pairs = np.array([ids[left] << 32 | ids[right] for left, right in merges], np.int64)
         ranks = np.argsort(pairs)
         return cls(
-            byte_symbols=np.array([ids[spelling] for spelling in _byte_spellings()], np.int32),
+            byte_symbols=np.array([ids[spelling] for spelling in byte_spellings()], np.int32),
             sorted_pairs=np.append(pairs[ranks], np.iinfo(np.int64).max),
             pair_ranks=np.append(ranks, _NO_MERGE).astype(np.int32),
             merged_symbols=np.array([ids[left + right] for left, right in merges], np.int32),

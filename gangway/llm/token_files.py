@@ -12,15 +12,14 @@ All batches of a shard but the last have the same size, so the place of any sequ
 rather than searched, and a memory-mapped file hands it out without a copy.
 """
 
+import codecs
 import json
-import os
 import uuid
 from array import array
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import accumulate, batched, chain
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +32,7 @@ from tokenizers import Tokenizer
 
 from gangway.llm.pretokens import PieceCache, pretokenize
 from gangway.llm.ragged import Ragged, offsets_of
-from gangway.llm.tokenizer_files import TokenizerFile
+from gangway.llm.tokenizer_files import TokenizerFile, byte_spellings
 from gangway.llm.workers import SLICE_SIZE, map_batches, sliced_batches, text_of
 from gangway.runtime import small_frame
 from gangway.sources.files import Folder
@@ -46,45 +45,43 @@ _SHARD = "shard int, n_documents bigint, n_tokens bigint, n_sequences bigint"
 class LibraryEncoder:
     """Encodes whole texts with the tokenizers library, without special tokens around them.
 
-    A plain byte-level BPE encodes each piece on its own, so the library is asked only once for
-    every distinct piece. That gives the same ids several times faster.
+    A plain byte-level BPE encodes each piece on its own, so the library's model is asked only
+    once for every distinct piece. That gives the same ids several times faster.
     """
 
     def __init__(self, path: str):
         file = TokenizerFile.load(path)
-        self._definition = json.dumps(file.definition | {"truncation": None, "padding": None})
-        self._by_piece, self._added_pattern = file.is_plain_byte_bpe, file.added_pattern
-        self.largest_id = max(Tokenizer.from_str(self._definition).get_vocab().values())
+        unlimited = file.definition | {"truncation": None, "padding": None}
+        self._tokenizer = Tokenizer.from_str(json.dumps(unlimited))
+        self._cache = PieceCache() if file.is_plain_byte_bpe else None
+        self._added_pattern = file.added_pattern
+        self.largest_id = max(self._tokenizer.get_vocab().values())
 
-    @cached_property
-    def _cache(self) -> PieceCache:
-        # A task has one core, and the library would start a thread for each of the machine's.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encode = Tokenizer.from_str(self._definition).encode_batch_fast
+    def _encode_whole(self, text: pa.Scalar) -> bytes:
+        ids = self._tokenizer.encode(text.as_py(), add_special_tokens=False).ids
+        return array("i", ids).tobytes()
 
-        def encode_pieces(pieces: list[bytes]) -> list[bytes]:
-            return [
-                array("i", encoding.ids).tobytes()
-                for some in batched(map(bytes.decode, pieces), 1024)
-                for encoding in encode(some, add_special_tokens=False)
-            ]
+    def _encode_by_piece(self, texts: pa.Array) -> Ragged:
+        merge, spellings = self._tokenizer.model.tokenize, byte_spellings()
 
-        return PieceCache(encode_pieces)
+        def encode_piece(piece: bytes) -> list[int]:
+            return [token.id for token in merge(codecs.charmap_decode(piece, None, spellings)[0])]
+
+        cut = pretokenize(texts)
+        return self._cache.encode(cut.pieces, encode_piece).joined(cut.text_offsets)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The token ids of each text."""
-        whole = Ragged.of_texts(texts)
-        if not self._by_piece:
-            return self._cache.encode(whole)
-        cuts = pretokenize(texts).pieces.offsets
-        if self._added_pattern:
-            special = pc.match_substring_regex(texts, self._added_pattern)
-            if special.true_count:
-                # An added token reaches across pieces, so its text stays in one piece.
-                ordinary = ~special.to_numpy(zero_copy_only=False)[whole.rows_at(cuts[:-1])]
-                cuts = np.union1d(cuts[:-1][ordinary], whole.offsets)
-        ids = self._cache.encode(Ragged(whole.values, cuts))
-        return ids.joined(np.searchsorted(cuts, whole.offsets))
+        if self._cache is None:
+            return Ragged.of_buffers(list(map(self._encode_whole, texts)), np.int32)
+        ids = self._encode_by_piece(texts)
+        if self._added_pattern is None:
+            return ids
+        # An added token reaches across pieces, so a text that spells one is encoded whole.
+        rows = [ids.row(number).tobytes() for number in range(len(ids))]
+        for number in np.flatnonzero(pc.match_substring_regex(texts, self._added_pattern)):
+            rows[number] = self._encode_whole(texts[number])
+        return Ragged.of_buffers(rows, np.int32)
 
 
 @dataclass(frozen=True)

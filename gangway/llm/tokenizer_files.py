@@ -6,6 +6,13 @@ from pathlib import Path
 from typing import Any
 
 
+def byte_spellings() -> str:
+    """How vocabularies spell bytes: visible ones as themselves, the others from U+0100 on."""
+    stand_ins = iter(range(256, 512))
+    visible = (chr(byte).isprintable() and byte != ord(" ") for byte in range(256))
+    return "".join(chr(byte if shows else next(stand_ins)) for byte, shows in enumerate(visible))
+
+
 @dataclass(frozen=True)
 class TokenizerFile:
     """The parsed file. Only the submitting machine reads it; executors get it by broadcast."""

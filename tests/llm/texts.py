@@ -28,7 +28,7 @@ ODD_TEXTS = [
 
 # Short texts that are dense in the corner cases of pre-tokenisation and of overlapping merges.
 tricky_texts = st.lists(
-    st.sampled_from([*"  \n\t''stmdrevla1é.!=  \x1c\x85漢😀\0", "aaaa", "===", "<|endoftext|>"])
+    st.sampled_from([*"  \n\t''stmdrevla1é.!=\xa0\u3000\x1c\x85漢😀\0", "aaaa", "===", "<|endoftext|>"])
     | st.characters(codec="utf-8"),
     max_size=12,
 ).map("".join)
