@@ -2,23 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gangway.operators.columns import nan_to_null
-from gangway.operators.lookup import only_keys_of
+from gangway.operators.lookup import Lookup, only_keys_of
 from gangway.operators.merge import newest_known, newest_per_key, overlay_known, upsert_known
 from gangway.plans.passenger_columns import family_id
 from gangway.plans.spending import family_figures
 from gangway.runtime import materialize, run_concurrently
 from gangway.schema import ATTRIBUTES, ROW_ID, SERVICES
-from gangway.sources.store import KeyedTable
-from gangway.sources.tables import read_table, table_path
+from gangway.sources.tables import read_table
 from gangway.sources.workspace import Workspace
+from gangway.streaming.runner import run_in_batches, stream_table
 
 PATCH_ORDER = ("patched_at", "patch_id")
 MESSAGE_ORDER = ("sent_at", "message_id")
 
+# A patch file may be of any size, so what arrives together is stored in this many batches.
+_BATCHES_PER_ARRIVAL = 2
+
 
 def overlay_patches(rows: DataFrame, patches: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give each cell the value of the latest patch that knows it, and count a row's ``patches``.
@@ -39,7 +42,7 @@ class PatchedList:
 
     def __init__(self, work: Workspace):
         self.passengers = work.keyed_result("patched_passengers", ROW_ID)
-        self.ledger = work.keyed_result("accepted_patches", "patch_id")
+        self.ledger = work.keyed_result("accepted_patches", "patch_id", bucket_by=ROW_ID)
         self.quarantine = work.keyed_result("unknown_patches", "patch_id")
 
     def start_from(self, passengers: DataFrame) -> None:
@@ -48,7 +51,7 @@ class PatchedList:
 
     def apply(self, patches: DataFrame) -> None:
         patches = materialize(patches.dropDuplicates(["patch_id"]))
-        touched = materialize(self.passengers.read(only_keys_of(patches, ROW_ID, [ROW_ID])))
+        touched = materialize(self.passengers.rows_of(patches))
         known = only_keys_of(touched, ROW_ID, ["patch_id"])
         run_concurrently(
             patches.sparkSession,
@@ -57,7 +60,7 @@ class PatchedList:
                 lambda: self.quarantine.upsert(known(patches, how="left_anti")),
             ],
         )
-        history = self.ledger.read(known)
+        history = self.ledger.rows_of(touched)
         self.passengers.upsert(overlay_patches(touched.drop("patches"), history, ATTRIBUTES))
 
 
@@ -69,67 +72,79 @@ def apply_patches(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return stored.passengers.read()
 
 
+def _dated_amount(service: str) -> Column:
+    """An amount behind the order of its patch, so that the greatest is the one in force."""
+    return F.struct(*PATCH_ORDER, F.col(service).alias("amount"))
+
+
 class FamilySpendingTable:
     """Stored family figures of a list, of which each batch of patches rewrites those it touches.
 
-    Batches are numbered from 1. One that is stored already is skipped, and one that was cut short
-    is completed, so a restart may simply offer all of them again.
+    The list's amounts are stored once, bucketed by family, each with the patch that set it. A
+    batch reads only the buckets of its families, and a late or repeated patch changes nothing.
+    Batch numbers rise from 1. One that is stored already is skipped, and one that was cut short is
+    completed.
     """
 
-    def __init__(self, passengers: DataFrame, path: str):
-        spark = passengers.sparkSession
-        self.members = passengers.select(ROW_ID, "passenger_id", family_id(), *SERVICES)
-        self.ledger = KeyedTable(spark, f"{path}/patches", ["patch_id"])
-        self.figures = KeyedTable(spark, f"{path}/figures", ["family_id"])
-
-    def store_unpatched(self) -> None:
-        self.figures.upsert(family_figures(self.members), batch=0)
+    def __init__(self, work: Workspace):
+        self._spark = work.spark
+        self.families = work.keyed_result("row_families", ROW_ID)
+        self.members = work.keyed_result("member_amounts", ROW_ID, bucket_by="family_id")
+        self.figures = work.keyed_result("family_figures", "family_id")
 
-    def refresh(self, patches: DataFrame, batch: int) -> None:
-        if self.figures.has_batch(batch):
-            return
-        amounts = patches.select(ROW_ID, *PATCH_ORDER, *SERVICES).dropna("all", subset=SERVICES)
-        _, relatives = run_concurrently(
-            patches.sparkSession,
+    def start_from(self, passengers: DataFrame) -> None:
+        """Store the unpatched list and its figures, unless they are stored already."""
+        never_patched = {"patched_at": "timestamp", "patch_id": "bigint"}
+        rows = passengers.select("*", family_id()).withColumns(
+            {name: F.lit(None).cast(kind) for name, kind in never_patched.items()}
+        )
+        amounts = [_dated_amount(service).alias(service) for service in SERVICES]
+        members = rows.select(ROW_ID, "passenger_id", "family_id", *amounts)
+        run_concurrently(
+            self._spark,
             [
-                lambda: self.ledger.upsert(amounts.dropDuplicates(["patch_id"]), batch),
-                lambda: self._families_touched_by(amounts),
+                lambda: self.families.upsert(rows.select(ROW_ID, "family_id"), batch=0),
+                lambda: self.members.upsert(members, batch=0),
+                lambda: self.figures.upsert(family_figures(passengers), batch=0),
             ],
         )
-        history = self.ledger.read(only_keys_of(relatives, ROW_ID, ["patch_id"]))
-        self.figures.upsert(family_figures(overlay_patches(relatives, history, SERVICES)), batch)
-
-    def _families_touched_by(self, patches: DataFrame) -> DataFrame:
-        patched = self.members.transform(only_keys_of(patches, ROW_ID, [ROW_ID]))
-        return materialize(self.members.transform(only_keys_of(patched, "family_id", [ROW_ID])))
-
 
-def _equal_periods(patches: DataFrame, periods: int) -> list[DataFrame]:
-    moment = F.unix_seconds("patched_at")
-    first, last = patches.agg(F.min(moment), F.max(moment)).first()
-    if first is None:
-        return []
-    length = (last - first) // periods + 1
-    return [
-        patches.where(moment.between(start, start + length - 1))
-        for start in range(first, last + 1, length)
-    ]
+    def refresh(self, patches: DataFrame, batch: int) -> None:
+        if self.figures.has_batch(batch):
+            return
+        latest = (F.max(F.when(F.isnotnull(s), _dated_amount(s))).alias(s) for s in SERVICES)
+        per_row = patches.dropna("all", subset=SERVICES).groupBy(ROW_ID)
+        changes = Lookup(per_row.agg(F.struct(*latest).alias("patch")), [ROW_ID])
+        if changes.is_empty:
+            return
+        relatives = self.members.rows_of(self.families.rows_of(changes.table))
+        in_force = {service: F.greatest(service, f"patch.{service}") for service in SERVICES}
+        patched = materialize(changes.join(relatives, [ROW_ID]).withColumns(in_force))
+        self.members.upsert(patched.where(F.isnotnull("patch")).drop("patch"), batch)
+        amounts = {service: F.col(f"{service}.amount") for service in SERVICES}
+        self.figures.upsert(family_figures(patched.withColumns(amounts)), batch)
 
 
 def refresh_family_spending(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store family spending, then bring it up to date with the patches of one period at a time."""
-    names = ("train_passengers", "passenger_patches")
-    train, patches = (read_table(spark, data_dir, name) for name in names)
-    inputs = [table_path(data_dir, name) for name in names]
-    work = Workspace.open(spark, output_dir, inputs, batches)
-    table = FamilySpendingTable(train, work.stage_path("family_spending"))
-    _, periods = run_concurrently(
-        spark, [table.store_unpatched, lambda: _equal_periods(patches, batches)]
-    )
-    for number, period in enumerate(periods, start=1):
-        table.refresh(period, number)
+    """Store family spending, and bring it up to date with the patch files as they arrive.
+
+    A later run with the same ``output_dir`` reads only the files that have come since, and writes
+    only the families that they touch.
+    """
+    work = Workspace.open(spark, output_dir)
+    table = FamilySpendingTable(work)
+    table.start_from(read_table(spark, data_dir, "train_passengers"))
+
+    def store(patches: DataFrame, arrival: int) -> None:
+        for part in range(_BATCHES_PER_ARRIVAL):
+            batch = patches.where(F.pmod(F.xxhash64(ROW_ID), F.lit(_BATCHES_PER_ARRIVAL)) == part)
+            table.refresh(batch, 1 + arrival * _BATCHES_PER_ARRIVAL + part)
+
+    patches = stream_table(spark, data_dir, "passenger_patches")
+    amounts = patches.select(ROW_ID, *PATCH_ORDER, *SERVICES)
+    run_in_batches(amounts, store, work.progress_path("family_figures"))
     return table.figures.read()
 
 

@@ -73,6 +73,7 @@ TABLES = {
     "manifest_lines": struct_of(
         line_id=LongType(), file_name=StringType(), line_no=IntegerType(), line_text=StringType()
     ),
+    "passenger_files": struct_of(file_id=LongType(), file_name=StringType(), content=StringType()),
     "passenger_feed": struct_of(
         message_id=LongType(),
         sent_at=TimestampType(),

@@ -29,6 +29,9 @@ HOT_KEY_ROWS = Setting("spark.gangway.hotKeyRows", 50_000)
 CELL_DONORS = Setting("spark.gangway.neighbours.cellDonors", 32_768)
 CELL_PROBES = Setting("spark.gangway.neighbours.cellProbes", 32_768)
 
+# The hash buckets of a new keyed table, which it then keeps. With 0, one per shuffle partition.
+TABLE_BUCKETS = Setting("spark.gangway.tableBuckets", 0)
+
 # The most input that one micro-batch of a stream takes up.
 MICRO_BATCH_BYTES = Setting("spark.gangway.microBatchBytes", 4 * 1024**3)
 

@@ -1,6 +1,9 @@
-"""Small files and folder listings, on whichever file system a path names."""
+"""Small files, folder listings and publishing by rename, on whichever file system a path names."""
 
 import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -18,6 +21,12 @@ class Folder:
     def _entry(self, name: str) -> Any:
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The absolute address, for libraries that do not share Hadoop's defaults."""
+        qualified = self._file_system.makeQualified(self._hadoop_path(self.path))
+        return qualified.toUri().toASCIIString()
+
     def names(self, prefix: str = "") -> list[str]:
         """The names of the entries that begin with ``prefix``; none if there is no folder."""
         entries = self._file_system.globStatus(self._entry(f"{prefix}*"))
@@ -34,6 +43,10 @@ class Folder:
         finally:
             stream.close()
 
+    def rename(self, name: str, new_name: str) -> None:
+        if not self._file_system.rename(self._entry(name), self._entry(new_name)):
+            raise OSError(f"Cannot rename {name} to {new_name} in {self.path}")
+
     def write_json(self, name: str, document: Any) -> None:
         self.create(name, json.dumps(document, indent=2).encode())
 
@@ -43,3 +56,25 @@ class Folder:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
+
+
+@contextmanager
+def publishing(spark: SparkSession, path: str, single_file: bool = False) -> Iterator[str]:
+    """Yield a hidden folder for Spark to write, then rename it, or its one part file, to ``path``.
+
+    Readers of ``path`` never see a partial or a mixed output. An earlier one is not deleted, but
+    kept beside it as ``.<name>.previous-<id>``. A folder that holds anything but Spark's own
+    output is refused.
+    """
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    folder, run = Folder(spark, parent if slash else "."), uuid.uuid4().hex[:8]
+    if any(not entry.startswith(("part-", "_SUCCESS")) for entry in Folder(spark, path).names()):
+        raise FileExistsError(f"{path} is a folder with other files in it")
+    draft = f".{name}.draft-{run}"
+    yield f"{folder.path}/{draft}"
+    if single_file:
+        (part,) = Folder(spark, f"{folder.path}/{draft}").names("part-")
+        draft = f"{draft}/{part}"
+    if folder.has(name):
+        folder.rename(name, f".{name}.previous-{run}")
+    folder.rename(draft, name)

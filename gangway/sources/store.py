@@ -8,22 +8,19 @@ writer at a time.
 
 import re
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from gangway.operators.merge import newest_per_key
+from gangway.runtime import small_frame
 from gangway.sources.files import Folder
 
 _MARKER = "_COMMITTED"
 _FOLDER_NAME = re.compile(r"(\d+)-(full|part)-[0-9a-f]+")
 
-# After this many upserts a keyed table is written in full again, to keep its reads short.
-COMPACT_AFTER = 20
-
 
 def _name_prefix(number: int) -> str:
     return f"{number:08d}-"
@@ -85,7 +82,10 @@ class Output:
 class Table(Output):
     """A Parquet table that is replaced whole, or appended to in numbered batches."""
 
-    def read(self) -> DataFrame:
+    def read(self, if_unwritten: StructType | None = None) -> DataFrame:
+        """The stored rows; before the first write, no rows of the schema given."""
+        if if_unwritten is not None and not self.exists():
+            return small_frame(self.spark, [], if_unwritten)
         return self.spark.read.parquet(*self.paths())
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -104,43 +104,3 @@ class Table(Output):
         if not any(self.folder.has(f"{name}/{_MARKER}") for name in attempts):
             with self.writing(batch, full=False) as path:
                 rows.write.parquet(path)
-
-
-class KeyedTable(Output):
-    """A Parquet table of one row per key, in which an upsert writes only the rows it changes."""
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        super().__init__(spark, path)
-        self.keys = list(keys)
-
-    def read(self, restrict: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """Each key's newest row.
-
-        ``restrict`` picks rows before they are shuffled to find the newest, so it must treat all
-        versions of a key alike.
-        """
-        paths = self.paths()
-        rows = self.spark.read.parquet(*paths)
-        if restrict is not None:
-            rows = restrict(rows)
-        return (self._newest(rows) if len(paths) > 1 else rows).drop("_batch")
-
-    def has_batch(self, batch: int) -> bool:
-        return batch < self.next_number()
-
-    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Store one row per changed key. Batch numbers must rise; a repeated one is ignored."""
-        if batch is None:
-            batch = self.next_number()
-        elif self.has_batch(batch):
-            return
-        earlier = [version.path for version in self.versions()]
-        rows = rows.withColumn("_batch", F.lit(batch).cast("long"))
-        compact = len(earlier) >= COMPACT_AFTER
-        if compact:
-            rows = self._newest(self.spark.read.parquet(*earlier).unionByName(rows))
-        with self.writing(batch, full=compact or not earlier) as path:
-            rows.write.parquet(path)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return newest_per_key(rows, self.keys, ["_batch"])

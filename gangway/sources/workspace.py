@@ -2,14 +2,15 @@
 
 import hashlib
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from gangway.runtime import output_folder
-from gangway.sources.store import KeyedTable, Table
+from gangway.sources.keyed_table import KeyedTable
+from gangway.sources.store import Table
 
 
 def _describe_files(spark: SparkSession, path: str) -> tuple:
@@ -44,6 +45,10 @@ class Workspace:
         files = [_describe_files(spark, path) for path in inputs] if output_dir else None
         return cls(spark, output_folder(spark, output_dir), digest_of(files, settings))
 
+    def variant(self, *settings: Any) -> "Workspace":
+        """The same folder, with separate stages for one of several ways to treat the inputs."""
+        return replace(self, fingerprint=digest_of(self.fingerprint, settings))
+
     def result_path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -56,8 +61,8 @@ class Workspace:
     def result(self, name: str) -> Table:
         return Table(self.spark, self.result_path(name))
 
-    def keyed_result(self, name: str, *keys: str) -> KeyedTable:
-        return KeyedTable(self.spark, self.result_path(name), keys)
+    def keyed_result(self, name: str, *keys: str, bucket_by: str | None = None) -> KeyedTable:
+        return KeyedTable(self.spark, self.result_path(name), keys, bucket_by)
 
     def stage(self, name: str) -> Table:
         return Table(self.spark, self.stage_path(name))

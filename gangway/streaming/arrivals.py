@@ -1,6 +1,7 @@
 """Loading raw passenger CSV files as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from gangway.runtime import materialize, run_concurrently
 from gangway.sources.csv_lines import CsvLines, accepted_rows, rejected_lines
@@ -32,5 +33,7 @@ def stream_load_manifest(
 
     arrivals = stream_table(spark, data_dir, "manifest_lines", divisible=False)
     run_stream(spark, arrivals.writeStream.foreachBatch(store), work.progress_path("manifests"))
-    both = passengers.read().unionByName(quarantine.read(), allowMissingColumns=True)
-    return both.select("line_id", "file_name", "reason", *MANIFEST_LAYOUT.schema.names)
+    origin = StructType.fromDDL("line_id bigint, file_name string, reason string")
+    typed, rejected = passengers.read(MANIFEST_LAYOUT.schema), quarantine.read(origin)
+    both = typed.unionByName(rejected, allowMissingColumns=True)
+    return both.select(*origin.names, *MANIFEST_LAYOUT.schema.names)

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gangway.functions.numeric import null_count
-from gangway.operators.lookup import Lookup, only_keys_of
-from gangway.operators.merge import newest_per_key, newest_record
+from gangway.operators.lookup import Lookup
+from gangway.operators.merge import newest_record
 from gangway.plans.corrections import MESSAGE_ORDER
 from gangway.plans.passenger_columns import family_id
 from gangway.plans.spending import family_figures
@@ -18,6 +19,8 @@ from gangway.streaming.runner import run_in_batches, stream_table
 
 _HOUR_MICROS = 3_600_000_000
 
+_FILLED_PLANETS = "message_id bigint, family_id string, home_planet string, was_filled boolean"
+
 
 def distinct_messages(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
     """The feed as a stream that has every message once, with its id and the given columns."""
@@ -39,7 +42,23 @@ def stream_upsert_passengers(
         .select("passenger_id", "record.*", "versions")
     )
     run_in_batches(current, table.upsert, work.progress_path("passenger_records"))
-    return table.read()
+    return table.read(current.schema)
+
+
+def _per_member_and_family(feed: DataFrame, member: str, *aggregates: Column) -> DataFrame:
+    """Keep the aggregates in state for each member, and under a null member for its family.
+
+    A batch then brings the rows of the members that it changes along with those of their families.
+    Both are of fixed size, however large a family is.
+    """
+    levels = F.explode(F.array(member, F.lit(None)))
+    doubled = feed.withColumn("family_id", family_id()).withColumn(member, levels)
+    return doubled.groupBy("family_id", member).agg(*aggregates)
+
+
+def _outside_batch(count: str, member: str) -> Column:
+    """An aggregate over a family's rows in a batch: how much of a count is due to other members."""
+    return F.sum(F.when(F.isnull(member), F.col(count)).otherwise(-F.col(count)))
 
 
 def stream_family_spending(
@@ -47,69 +66,69 @@ def stream_family_spending(
 ) -> DataFrame:
     """Keep family sizes and spending current while members report and revise their records.
 
-    State is per passenger, never per family, so a huge family is no burden. The families that a
-    batch touches are added up again from their stored members, which leaves no rounding drift.
+    The families that a batch touches are added up anew, which leaves no rounding drift. The state
+    tells which of them have members outside the batch, and only their buckets are read.
     """
     work = Workspace.open(spark, output_dir)
-    members = work.keyed_result("member_spending", "passenger_id")
+    members = work.keyed_result("member_spending", "passenger_id", bucket_by="family_id")
     families = work.keyed_result("family_spending", "family_id")
 
     def store(changed: DataFrame, batch: int) -> None:
-        members.upsert(changed, batch)
-        relatives = members.read(only_keys_of(changed, "family_id", ["passenger_id"]))
+        relatives = reported = changed.dropna(subset="passenger_id").select(
+            "passenger_id", "family_id", "amounts.*"
+        )
+        if members.exists():
+            elsewhere = _outside_batch("deliveries", "passenger_id").alias("elsewhere")
+            incomplete = changed.groupBy("family_id").agg(elsewhere).where("elsewhere > 0")
+            others = members.rows_of(incomplete).join(reported, "passenger_id", "left_anti")
+            relatives = reported.unionByName(others)
+        members.upsert(reported, batch)
         families.upsert(family_figures(relatives), batch)
 
-    amounts = stream_table(spark, data_dir, "passenger_feed").select(
-        "passenger_id", *MESSAGE_ORDER, *SERVICES
-    )
-    newest = newest_per_key(amounts, ["passenger_id"], MESSAGE_ORDER)
-    run_in_batches(newest.select("*", family_id()), store, work.progress_path("family_spending"))
-    return families.read()
+    feed = stream_table(spark, data_dir, "passenger_feed")
+    newest = newest_record(SERVICES, MESSAGE_ORDER).alias("amounts")
+    state = _per_member_and_family(feed, "passenger_id", newest, F.count("*").alias("deliveries"))
+    run_in_batches(state, store, work.progress_path("family_spending"))
+    return families.read(family_figures(feed).schema)
 
 
 class _FamilyPlanets:
-    """Messages with their planets filled, and the earliest reported planet of each family."""
+    """Messages with their planets filled, and by family the few that came without one.
+
+    Each family's earliest ``report`` comes from the stream's state. Stored rows are read only
+    where a batch brings a new earliest report for a family with gaps from earlier batches.
+    """
 
     def __init__(self, work: Workspace):
-        self.messages = work.keyed_result("filled_planets", "message_id")
-        self.earliest = work.keyed_result("family_planets", "family_id")
-
-    def store(self, arrivals: DataFrame, batch: int) -> None:
-        earliest = self._earliest_reports(arrivals)
-        changed = earliest.table.where("is_new")
-        rows = arrivals.drop("sent_at")
-        if self.messages.exists():
-            rows = rows.unionByName(self._stored_gaps(changed), allowMissingColumns=True)
-        gap = F.isnull("home_planet")
-        filled = earliest.join_where(rows, ["message_id"], gap).select(
+        self.messages = work.keyed_result("filled_planets", "message_id", bucket_by="family_id")
+        self.gaps = work.keyed_result("planet_gaps", "message_id", bucket_by="family_id")
+
+    def store(self, changed: DataFrame, batch: int) -> None:
+        arrived = F.isnotnull("message_id")
+        is_new = F.min(F.when(arrived, F.col("report"))) == F.min("report")
+        families = changed.groupBy("family_id").agg(
+            F.min("report")["home_planet"].alias("family_planet"),
+            F.max("gaps").alias("gaps"),
+            (is_new & (_outside_batch("gaps", "message_id") > 0)).alias("revises"),
+        )
+        fillable = Lookup(
+            families.where((F.col("gaps") > 0) & F.isnotnull("family_planet")),
+            ["family_id"],
+            revisions=F.count_if("revises"),
+        )
+        rows = changed.where(arrived).select("message_id", "family_id", "report.home_planet")
+        self.gaps.upsert(rows.where(F.isnull("home_planet")), batch)
+        if fillable.measured["revisions"]:
+            earlier = self.gaps.rows_of(fillable.table.where("revises"))
+            rows = rows.unionByName(earlier.join(rows, "message_id", "left_anti"))
+        with_planet = fillable.join_where(rows, ["message_id"], F.isnull("home_planet"))
+        filled = with_planet.select(
             "message_id",
             "family_id",
-            F.coalesce("home_planet", "report.home_planet").alias("home_planet"),
-            (gap & F.isnotnull("report")).alias("was_filled"),
+            F.coalesce("home_planet", "family_planet").alias("home_planet"),
+            (F.isnull("home_planet") & F.isnotnull("family_planet")).alias("was_filled"),
         )
-        # The reports are stored last, so a repeated batch still sees which families it changes.
         self.messages.upsert(filled, batch)
-        self.earliest.upsert(changed.drop("is_new"), batch)
-
-    def _earliest_reports(self, arrivals: DataFrame) -> Lookup:
-        """The earliest planet ``report`` of each family in the batch, and whether it is new."""
-        report = F.struct(*MESSAGE_ORDER, "home_planet").alias("report")
-        reports = arrivals.dropna(subset="home_planet").select("family_id", report)
-        reports = reports.withColumn("is_new", F.lit(True))
-        if self.earliest.exists():
-            stored = self.earliest.read(only_keys_of(arrivals, "family_id", ["family_id"]))
-            reports = reports.unionByName(stored.withColumn("is_new", F.lit(False)))
-        earliest = reports.groupBy("family_id").agg(
-            F.min("report").alias("report"), F.min_by("is_new", "report").alias("is_new")
-        )
-        return Lookup(earliest, ["family_id"])
-
-    def _stored_gaps(self, families: DataFrame) -> DataFrame:
-        """The stored messages of these families that came without a planet."""
-        in_families = only_keys_of(families, "family_id", ["message_id"])
-        came_without = F.col("was_filled") | F.isnull("home_planet")
-        gaps = self.messages.read(lambda rows: in_families(rows.where(came_without)))
-        return gaps.select("message_id", "family_id")
 
 
 def stream_impute_from_family(
@@ -117,11 +136,16 @@ def stream_impute_from_family(
 ) -> DataFrame:
     """Fill arriving planets from the family; revise stored rows when an earlier one turns up."""
     work = Workspace.open(spark, output_dir)
-    planets = _FamilyPlanets(work)
-    messages = distinct_messages(spark, data_dir, ["passenger_id", "sent_at", "home_planet"])
-    arrivals = messages.select(*MESSAGE_ORDER, family_id(), "home_planet")
-    run_in_batches(arrivals, planets.store, work.progress_path("filled_planets"))
-    return planets.messages.read()
+    planets, feed = _FamilyPlanets(work), stream_table(spark, data_dir, "passenger_feed")
+    report = F.when(F.isnotnull("home_planet"), F.struct(*MESSAGE_ORDER, "home_planet"))
+    state = _per_member_and_family(
+        feed.withColumn("report", report),
+        "message_id",
+        F.min("report").alias("report"),
+        F.count_if(F.isnull("home_planet")).alias("gaps"),
+    )
+    run_in_batches(state, planets.store, work.progress_path("filled_planets"))
+    return planets.messages.read(StructType.fromDDL(_FILLED_PLANETS))
 
 
 def stream_missing_by_hour(
@@ -144,4 +168,4 @@ def stream_missing_by_hour(
         )
     )
     run_in_batches(hourly, table.upsert, work.progress_path("feed_quality"))
-    return table.read()
+    return table.read(hourly.schema)

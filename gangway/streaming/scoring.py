@@ -82,12 +82,15 @@ def stream_training_features(
     work = Workspace.open(spark, output_dir)
     statistics = FrozenStatistics(read_table(spark, data_dir, "train_passengers"), work)
     table = work.result("enriched_messages")
+    feed = distinct_messages(spark, data_dir, [*_PLACES, *SERVICES])
     run_in_batches(
-        distinct_messages(spark, data_dir, [*_PLACES, *SERVICES]),
+        feed,
         lambda messages, batch: table.append(statistics.enrich(messages), batch),
         work.progress_path("enriched_messages"),
     )
-    return table.read()
+    if table.exists():
+        return table.read()
+    return statistics.enrich(small_frame(spark, [], feed.schema))
 
 
 def stream_score_passengers(

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gangway.operators.lookup import only_keys_of
 from gangway.plans.trial_logs import trial_scores, trial_tallies
 from gangway.schema import ROW_ID
 from gangway.sources.tables import read_table
@@ -15,17 +14,21 @@ from gangway.streaming.runner import run_in_batches, stream_table
 def stream_trial_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep every known trial's mean fold accuracy current while its predictions come in."""
+    """Keep every known trial's mean fold accuracy current while its predictions come in.
+
+    The labels are stored once, in buckets, so a batch reads no more of them than it can need.
+    """
     work = Workspace.open(spark, output_dir)
-    train = read_table(spark, data_dir, "train_passengers")
+    train = read_table(spark, data_dir, "train_passengers").select(ROW_ID, "transported")
+    labels = work.keyed_result("row_labels", ROW_ID)
+    labels.upsert(train, batch=0)
     table = work.keyed_result("fold_tallies", "trial_id", "fold")
 
     def store(predictions: DataFrame, batch: int) -> None:
-        labelled = train.transform(only_keys_of(predictions, ROW_ID, [ROW_ID]))
-        tallies = trial_tallies(predictions, labelled)
+        tallies = trial_tallies(predictions, labels.rows_of(predictions))
         if table.exists():
             tallies = (
-                tallies.unionByName(table.read())
+                tallies.unionByName(table.rows_of(predictions))
                 .groupBy(*table.keys)
                 .agg(F.sum("fold_rows").alias("fold_rows"), F.sum("correct").alias("correct"))
             )
@@ -35,4 +38,5 @@ def stream_trial_scores(
     new_predictions = first_deliveries(logged, logged.columns)
     run_in_batches(new_predictions, store, work.progress_path("fold_tallies"))
     trials = read_table(spark, data_dir, "tuning_trials").select("trial_id", "model_name")
-    return trials.join(trial_scores(table.read()), "trial_id")
+    tallies = table.read(trial_tallies(logged, train).schema)
+    return trials.join(trial_scores(tallies), "trial_id")

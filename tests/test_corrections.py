@@ -1,14 +1,18 @@
 """Stored lists end up the same however their corrections are batched, repeated or interrupted."""
 
+from datetime import datetime
+
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from gangway.plans import corrections, corrections_sql
-from gangway.plans.corrections import FamilySpendingTable, PatchedList
+from gangway.plans.corrections import PatchedList
 from gangway.sources.store import Table
 from gangway.sources.tables import read_table
 from gangway.sources.workspace import Workspace
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.helpers import Interrupted, stopping_before_publishing, values
+from tests.odd_tables import odd_tables, write_rows, write_tables
 
 
 @pytest.fixture
@@ -31,19 +35,29 @@ def test_overlapping_batches_of_patches_in_any_order(spark, odd_dir, tmp_path, t
     assert values(stored.quarantine.read(), "patch_id") == values(unknown, "patch_id") != []
 
 
-def test_a_batch_rewrites_only_the_families_it_touches(spark, tmp_path, train, patches):
-    table = FamilySpendingTable(train, str(tmp_path))
-    table.store_unpatched()
-    ids = train.select("row_id", "passenger_id")
-    patch = patches.dropna(subset="spa").join(ids, "row_id").first()
-    table.refresh(patches.where(patches.patch_id == patch.patch_id), batch=1)
-    rewritten = spark.read.parquet(table.figures.latest())
-    assert values(rewritten, "family_id") == [patch.passenger_id[:10]]
+def test_a_later_run_rewrites_only_the_family_of_a_new_patch(spark, tmp_path):
+    tables, output = odd_tables(), tmp_path / "out"
+    arrivals = tmp_path / "data" / "passenger_patches.parquet"
+    write_rows(arrivals / "0.parquet", "passenger_patches", tables.pop("passenger_patches"))
+    data_dir = write_tables(tmp_path / "data", tables)
+    corrections.refresh_family_spending(spark, data_dir, str(output))
+    before = set(output.glob("family_figures/**/*.parquet"))
+
+    row = tables["train_passengers"][7]
+    patch = {"patch_id": -1, "row_id": row["row_id"], "patched_at": datetime(2030, 1, 1), "spa": 7}
+    write_rows(arrivals / "1.parquet", "passenger_patches", [patch])
+    result = corrections.refresh_family_spending(spark, data_dir, str(output))
+    assert_matches_sql(result, corrections_sql.PATCHED_FAMILY_SPENDING, data_dir)
+    written = set(output.glob("family_figures/**/*.parquet")) - before
+    (changes,) = (file for file in written if "changes" in file.parts)
+    assert values(spark.read.parquet(str(changes)), "family_id") == [row["passenger_id"][:10]]
+    assert {file.parent.name for file in written} == {changes.parent.name}
 
 
 def test_an_interrupted_refresh_is_completed_by_a_restart(spark, odd_dir, tmp_path, monkeypatch):
-    with stopping_before_publishing(monkeypatch, "figures", after=2), pytest.raises(Interrupted):
-        corrections.refresh_family_spending(spark, odd_dir, str(tmp_path))
+    with stopping_before_publishing(monkeypatch, "family_figures", after=2):
+        with pytest.raises(StreamingQueryException, match="Interrupted"):
+            corrections.refresh_family_spending(spark, odd_dir, str(tmp_path))
     result = corrections.refresh_family_spending(spark, odd_dir, str(tmp_path))
     assert_matches_sql(result, corrections_sql.PATCHED_FAMILY_SPENDING, odd_dir)
 

@@ -1,7 +1,6 @@
 """CSV files in and out. All file contents are made up, and some are broken on purpose."""
 
 import csv
-from pathlib import Path
 
 import pytest
 
@@ -10,17 +9,19 @@ from gangway.plans.manifests import load_manifest_files
 from gangway.plans.voting import write_submission
 from gangway.runtime import small_frame
 from gangway.schema import CSV_NAMES, TABLES
-from gangway.sources.csv_files import read_csv, read_lines, read_written_csv, write_csv
+from gangway.sources.csv_files import CsvFiles, read_csv, read_written_csv, write_csv
+from gangway.sources.files import Folder
 from gangway.sources.passenger_lists import read_passenger_list
 from gangway.sources.store import Table
-from tests.helpers import values
+from tests.helpers import Interrupted, plan_of, values
 from tests.odd_tables import odd_tables, write_rows
 
 HEADER = ",".join(CSV_NAMES.values())
 
 
-def csv_records(folder):
-    files = sorted(Path(folder).glob("part-*"))
+def csv_records(path):
+    """What a reader finds that knows nothing of this library, file by file."""
+    files = [path] if path.is_file() else sorted(path.rglob("*.csv"))
     return [list(csv.reader(file.read_text().splitlines(keepends=True))) for file in files]
 
 
@@ -37,12 +38,22 @@ def test_types_are_inferred_across_files_of_different_layouts(spark, tmp_path):
     ]
 
 
-def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path, configure):
+def test_records_keep_their_numbers_when_a_file_is_split(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", 2000)
     for name in ("a", "b"):
-        (tmp_path / name).write_text("".join(f"{number}\n" for number in range(1, 2001)))
-    lines = values(read_lines(spark, str(tmp_path)), "line_no", "line_text")
-    assert lines == [(number, str(number)) for number in range(1, 2001)] * 2
+        (tmp_path / name).write_text("n\n" + "".join(f"{number}\n" for number in range(1, 2001)))
+    files = CsvFiles(spark, str(tmp_path), multi_line=False)
+    records = files.records(files.infer_layout())
+    assert values(records, "record_no", "record.n") == [(n, n) for n in range(1, 2001)] * 2
+    assert "hashpartitioning" not in plan_of(records)
+
+
+def test_missing_marks_are_an_argument_and_files_may_be_wide(spark, tmp_path):
+    names = [f"c{number}" for number in range(70)]
+    (tmp_path / "a.csv").write_text(f"{','.join(names)}\n?,nan,{',' * 67}7\n")
+    usual, own = read_csv(spark, str(tmp_path)), read_csv(spark, str(tmp_path), missing_marks=["?"])
+    assert values(usual, "c0", "c1", "c2", "c69") == [("?", None, None, 7)]
+    assert values(own, "c0", "c1", "c2", "c69") == [(None, "nan", None, 7)]
 
 
 def test_a_csv_list_gets_the_declared_schema(spark, tmp_path):
@@ -58,7 +69,8 @@ def test_a_csv_list_gets_the_declared_schema(spark, tmp_path):
     ("text", "complaint"),
     [
         (HEADER.replace(",Spa", ""), "Absent columns: Spa"),
-        (f"{HEADER}\n{',' * 13}True", '1 unreadable lines.*"line_no":2,"reason":"no_id"'),
+        (f"{HEADER}\n{',' * 13}True", r"null values: passenger_id \(1\)"),
+        (f"{HEADER}\n1{',' * 13}Yes", 'unreadable values.*"record_no":1,"column":"Transported"'),
         (f"{HEADER}\n1{',' * 13}", r"null values: transported \(1\)"),
     ],
 )
@@ -77,9 +89,35 @@ def test_a_parquet_list_with_null_ids_fails_early(spark, tmp_path):
 def test_awkward_text_survives_writing_and_reading(spark, tmp_path):
     texts = ["007", " a ", "", "NA", '"', "a,b", "a\nb", "a\r\nb", "a\r", "\\", "#x", "Text", "\t"]
     rows = small_frame(spark, enumerate(texts), "id long, text string")
-    write_csv(rows, str(tmp_path), {"text": "Text", "id": "Id"}, order_by="id")
-    back = read_written_csv(spark, str(tmp_path), rows.select("text", "id").schema)
+    path = f"{tmp_path}/texts"
+    write_csv(rows, path, {"text": "Text", "id": "Id"}, order_by="id")
+    back = read_written_csv(spark, path, rows.select("text", "id").schema)
     assert values(back.select("id", "text"), "text") == texts
+    assert values(read_csv(spark, path, missing_marks=[]), "Text") == texts
+
+
+@pytest.mark.parametrize("single_file", [False, True])
+def test_a_path_holds_the_last_whole_output(spark, tmp_path, monkeypatch, single_file):
+    def write(number):
+        write_csv(spark.range(number, number + 1), str(path), {"id": "Id"}, "id", single_file)
+
+    def stop(*_):
+        raise Interrupted
+
+    path = tmp_path / "out.csv"
+    write(1)
+    write(2)
+    monkeypatch.setattr(Folder, "rename", stop)
+    with pytest.raises(Interrupted):
+        write(3)
+    assert [record for records in csv_records(path) for record in records[1:]] == [["2"]]
+
+
+def test_a_folder_of_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), str(tmp_path), {"id": "Id"}, "id")
+    assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
 @pytest.mark.parametrize("single_file", [False, True])
@@ -88,7 +126,7 @@ def test_predictions_are_written_in_list_order(spark, odd_dir, tmp_path, configu
     test = sorted(odd_tables()["test_passengers"], key=lambda row: row["row_id"])
     for _ in range(2):
         assert write_submission(spark, odd_dir, str(tmp_path), single_file).count() == len(test)
-    files = csv_records(Table(spark, f"{tmp_path}/submission").latest())
+    files = csv_records(tmp_path / "submission")
     assert (len(files) == 1) == single_file
     assert all(records[0] == ["PassengerId", "Transported"] for records in files)
     ids, decisions = zip(*(record for records in files for record in records[1:]))

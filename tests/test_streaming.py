@@ -12,23 +12,24 @@ from pyspark.errors import StreamingQueryException
 from gangway.plans.manifests_sql import JUDGED_LINES
 from gangway.schema import MEASURES
 from gangway.settings import MICRO_BATCH_BYTES, TRIGGER_SECONDS
-from gangway.sources.store import KeyedTable
+from gangway.sources.keyed_table import KeyedTable
 from gangway.sources.tables import read_table
 from gangway.streaming import arrivals, feed, scoring, trials
 from gangway.streaming import final_results_sql as final
 from gangway.streaming.redeliveries import thin_out_copies
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 from tests.helpers import assert_follows_spending, stopping_before_publishing
 from tests.odd_tables import odd_tables, write_rows, write_tables
 
 FEED = "passenger_feed"
+SENT = datetime(2024, 3, 1)
 
 # Per job: its final result, the table it streams, and the output that a batch publishes last.
 JOBS = {
     arrivals.stream_load_manifest: (JUDGED_LINES, "manifest_lines", "arrived_quarantine"),
     feed.stream_upsert_passengers: (final.CURRENT_RECORDS, FEED, "passenger_records"),
     feed.stream_family_spending: (final.CURRENT_FAMILY_SPENDING, FEED, "family_spending"),
-    feed.stream_impute_from_family: (final.MESSAGE_PLANETS_FROM_FAMILY, FEED, "family_planets"),
+    feed.stream_impute_from_family: (final.MESSAGE_PLANETS_FROM_FAMILY, FEED, "filled_planets"),
     feed.stream_missing_by_hour: (final.FEED_QUALITY_PER_HOUR, FEED, "feed_quality"),
     scoring.stream_training_features: (final.ENRICHED_MESSAGES, FEED, "enriched_messages"),
     trials.stream_trial_scores: (final.SCORE_PER_TRIAL, "trial_predictions", "fold_tallies"),
@@ -85,8 +86,39 @@ def test_resuming_after_a_stop_within_a_batch(spark, tmp_path, configure, monkey
     assert_matches_sql(job(spark, source.data_dir, output_dir), statement, source.data_dir)
 
 
+@each_job
+def test_before_anything_arrives_the_result_is_empty_but_typed(spark, odd_dir, tmp_path, job):
+    statement, table, _ = JOBS[job]
+    data_dir = Deliveries(tmp_path, table).data_dir
+    Path(data_dir, f"{table}.parquet").mkdir()
+    assert_same_rows(job(spark, data_dir).toArrow(), run_sql(statement, odd_dir).slice(0, 0))
+
+
+@pytest.mark.parametrize("job", [feed.stream_family_spending, feed.stream_impute_from_family])
+def test_a_batch_of_new_families_reads_no_stored_row(spark, tmp_path, job):
+    def deliver(name, numbers):
+        rows = [
+            {"message_id": n, "passenger_id": f"{n // 2:010}_0{n % 2}", "sent_at": SENT}
+            | {"home_planet": "Arda" if n % 2 else None}
+            for n in numbers
+        ]
+        write_rows(tmp_path / f"{FEED}.parquet" / name, FEED, rows)
+        job(spark, data_dir, output_dir)
+
+    data_dir, output_dir = str(tmp_path), f"{tmp_path}/out"
+    deliver("0.parquet", range(1000))
+    stored = {file: file.read_bytes() for file in tmp_path.glob("out/**/*.parquet")}
+    for file in stored:
+        file.write_bytes(b"spoilt on purpose")
+    deliver("1.parquet", range(1000, 1010))
+    for file, content in stored.items():
+        file.write_bytes(content)
+    assert_matches_sql(job(spark, data_dir, output_dir), JOBS[job][0], data_dir)
+
+
 def test_a_resumed_stream_scores_each_message_once_with_the_same_model(spark, tmp_path):
     source, output_dir = Deliveries(tmp_path, "passenger_feed"), f"{tmp_path}/out"
+    assert scoring.stream_score_passengers(spark, source.data_dir, output_dir).isEmpty()
     source.deliver(0)
     scoring.stream_score_passengers(spark, source.data_dir, output_dir)
     relabelled = [{**row, "transported": True} for row in odd_tables()["train_passengers"]]
