@@ -92,12 +92,25 @@ class OneHot:
                 encoded[name] = text.eqNullSafe(level).cast(data_type)
         return rows.withColumns(encoded).drop(*self.indicators)
 
-    def bits(self, rows: DataFrame, column: str) -> Column:
-        """A source column's indicators as one text such as ``0010``, without a column for each."""
-        levels = list(self.indicators[column])
-        place = F.array_position(F.lit(levels).cast("array<string>"), _level_text(rows, column))
-        zeros = F.lit("0" * len(levels))
-        return F.when(place > 0, F.overlay(zeros, F.lit("1"), place.cast("int"))).otherwise(zeros)
+
+def with_indicator_bits(
+    rows: DataFrame, source: DataFrame, columns: Sequence[str], row_key: str
+) -> DataFrame:
+    """Add ``<column>_bits``, a text such as ``0010`` with a place per level that ``source`` has.
+
+    The levels are numbered by code point and joined, so there may be any number of them.
+    """
+
+    def numbered_levels(column: str) -> Lookup:
+        levels = with_position(source.select(column).dropna().distinct(), [column], "_place")
+        return Lookup(levels, [column], levels=F.count("*"))
+
+    lookups = run_concurrently(rows.sparkSession, (partial(numbered_levels, c) for c in columns))
+    for column, lookup in zip(columns, lookups):
+        zeros = F.repeat(F.lit("0"), lookup.measured["levels"])
+        bits = F.coalesce(F.overlay(zeros, F.lit("1"), F.col("_place").cast("int") + 1), zeros)
+        rows = lookup.join(rows, [row_key]).withColumn(f"{column}_bits", bits).drop("_place")
+    return rows
 
 
 def sparse_indicators(rows: DataFrame, columns: Sequence[str], row_key: str) -> DataFrame:

@@ -3,7 +3,8 @@
 A null key belongs to no group: it gives no group row, and its rows get null statistics.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from gangway.functions import aliased
 from gangway.operators import Step
 from gangway.operators.lookup import Lookup
-from gangway.operators.skew import hot_keys, key_hash
+from gangway.operators.skew import MOST_HOT_KEYS, hot_keys, key_hash
+from gangway.settings import HOT_KEY_ROWS
 
 Statistics = Mapping[str, Column]
 
@@ -40,17 +42,62 @@ def distinct_in_order(rows: DataFrame, key: str, column: str, order_by: str) ->
     )
 
 
-def category_statistics(rows: DataFrame, key: str, statistics: Statistics, row_key: str) -> Step:
-    """Prepare statistics for a key with few, large groups, such as a planet.
+def _aggregate_each(rows: DataFrame, keys: Sequence[str], statistics: Statistics) -> DataFrame:
+    """The groups of several keys in one pass. In each row, all keys but its own are null."""
+    groups = rows.groupingSets([[key] for key in keys], *keys).agg(*aliased(statistics))
+    return groups.dropna("all", subset=list(keys))
 
-    The step joins the aggregated table, so it can be applied to any rows that have the key. They
-    are not shuffled unless the key turns out to have too many values to broadcast.
+
+def category_statistics(rows: DataFrame, by_key: Mapping[str, Statistics], row_key: str) -> Step:
+    """Prepare, in one pass, statistics for keys with few, large groups, such as a planet.
+
+    The step joins the aggregated table, so it can be applied to any rows that have the keys. They
+    are not shuffled unless the keys turn out to have too many values to broadcast.
     """
-    lookup = Lookup(group_aggregate(rows, key, statistics), [key])
-    return lambda target: lookup.join(target, [row_key])
+    every = {name: each for statistics in by_key.values() for name, each in statistics.items()}
+    groups = Lookup(_aggregate_each(rows, list(by_key), every), list(by_key))
+    parts = [groups.part([key], F.isnotnull(key), key, *names) for key, names in by_key.items()]
+    return lambda target: reduce(lambda joined, part: part.join(joined, [row_key]), parts, target)
+
 
+class SizeCensus:
+    """One pass that counts the groups of several keys, and adds up ``sums`` per group size.
 
-def group_statistics(rows: DataFrame, by_key: Mapping[str, Statistics], row_key: str) -> Step:
+    N rows make fewer than sqrt(2N) different sizes, so the result is small. It serves both for
+    statistics over all groups of one size and for finding the hot groups.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], sums: Statistics):
+        size, limit = F.col("size"), HOT_KEY_ROWS.value(rows.sparkSession)
+        own_key = F.coalesce(*(F.when(F.isnotnull(key), key) for key in keys)).alias("key")
+        # A hash skips nulls, so that of all keys is that of the group's own.
+        hot = F.collect_list(F.when(size > limit, key_hash(keys))).alias("hot")
+        self._sizes = Lookup(
+            _aggregate_each(rows, keys, {"size": F.count("*"), **sums})
+            .groupBy(own_key, size)
+            .agg(hot, *(F.sum(name).alias(name) for name in sums)),
+            ["key", "size"],
+            hot_groups=F.sum(F.size("hot")),
+        )
+        self.hot: dict[str, list[int]] = {key: [] for key in keys}
+        if self._sizes.measured["hot_groups"]:
+            found = self._sizes.table.select("key", size, F.explode("hot")).orderBy(size.desc())
+            for key, _, hashed in found.take(MOST_HOT_KEYS * len(keys)):
+                self.hot[key].append(hashed)
+
+    def pooled(self, key: str, size_column: str, statistics: Statistics, row_key: str) -> Step:
+        """A step that joins expressions over the sums to rows that know their group's size."""
+        size = F.col("size").alias(size_column)
+        lookup = self._sizes.part([size_column], F.col("key") == key, size, *aliased(statistics))
+        return lambda target: lookup.join(target, [row_key])
+
+
+def group_statistics(
+    rows: DataFrame,
+    by_key: Mapping[str, Statistics],
+    row_key: str,
+    known_hot: Mapping[str, Collection[int]] | None = None,
+) -> Step:
     """Prepare statistics for keys with many, mostly small groups, such as a family.
 
     The step must be applied to the same rows, though they may have gained columns. Small groups
@@ -58,8 +105,9 @@ def group_statistics(rows: DataFrame, by_key: Mapping[str, Statistics], row_key:
     while their rows, like those with a null key, are scattered over all tasks.
 
     Several keys share one shuffle if each key's groups lie within those of the key before it.
+    ``known_hot`` spares the search for the hot groups of the keys that a ``SizeCensus`` counted.
     """
-    hot_tables = _hot_group_tables(rows, by_key)
+    hot_tables = _hot_group_tables(rows, by_key, known_hot or {})
 
     def attach(target: DataFrame) -> DataFrame:
         columns = target.columns
@@ -86,12 +134,14 @@ def group_statistics(rows: DataFrame, by_key: Mapping[str, Statistics], row_key:
     return attach
 
 
-def _hot_group_tables(rows: DataFrame, by_key: Mapping[str, Statistics]) -> dict[str, DataFrame]:
-    """The statistics of each key's hot groups, of which there are ``MOST_HOT_KEYS`` at most."""
+def _hot_group_tables(
+    rows: DataFrame, by_key: Mapping[str, Statistics], known_hot: Mapping[str, Collection[int]]
+) -> dict[str, DataFrame]:
+    """The statistics of the hot groups, of which there are ``MOST_HOT_KEYS`` per key at most."""
     tables = {}
     for key, statistics in by_key.items():
         rows = rows.where(F.isnotnull(key))
-        hot = hot_keys(rows, [key])
+        hot = known_hot[key] if key in known_hot else hot_keys(rows, [key])
         if not hot:
             break
         rows = rows.where(key_hash([key]).isin(*hot))

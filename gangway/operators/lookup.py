@@ -56,6 +56,12 @@ class Lookup:
         extended.table = self.table.withColumn(name, value)
         return extended
 
+    def part(self, keys: Sequence[str], rows: Column, *columns: Column | str) -> "Lookup":
+        """A lookup by other ``keys`` into some rows and columns, which is no larger than this."""
+        narrowed = copy.copy(self)
+        narrowed.keys, narrowed.table = list(keys), self.table.where(rows).select(*columns)
+        return narrowed
+
     def join(self, rows: DataFrame, spread_by: Sequence[str], how: str = "left") -> DataFrame:
         """Join ``rows`` (left) with the table; ``how`` is left, inner, left_semi or left_anti.
 

@@ -1,9 +1,9 @@
-"""Numbering rows across a whole table without sending it to one task."""
+"""Numbering and summing up rows across a whole table without sending it to one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gangway.functions import ColumnOrName
@@ -31,3 +31,26 @@ def with_position(rows: DataFrame, order_by: Sequence[ColumnOrName], output: str
     return ranged.join(F.broadcast(shifts), "_range").select(
         *rows.columns, (F.col("_serial") + F.col("_shift")).alias(output)
     )
+
+
+def with_running_totals(
+    rows: DataFrame, order_by: Sequence[str], totals: Mapping[str, str]
+) -> DataFrame:
+    """Add, under each name in ``totals``, the sum of a whole-number column up to and with the row.
+
+    As in ``with_position``, each range sums its own rows, starting from the ranges before it.
+    """
+    ranged = materialize(
+        rows.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id())
+    )
+    starts, so_far = [], [0] * len(totals)
+    for number, *sums in sorted(ranged.groupBy("_range").sum(*totals.values()).collect()):
+        starts.append((number, so_far))
+        so_far = [before + added for before, added in zip(so_far, sums)]
+    in_range = Window.partitionBy("_range").orderBy(*order_by)
+    running = (
+        (F.col("_starts")[place] + F.sum(column).over(in_range)).alias(name)
+        for place, (name, column) in enumerate(totals.items())
+    )
+    shifts = small_frame(rows.sparkSession, starts, "_range int, _starts array<bigint>")
+    return ranged.join(F.broadcast(shifts), "_range").select(*rows.columns, *running)

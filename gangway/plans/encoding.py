@@ -1,25 +1,22 @@
 """Indicator columns for the categories of the passenger lists."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gangway.functions import aliased
 from gangway.operators.columns import categorical_columns
-from gangway.operators.encode import OneHot, sparse_indicators
+from gangway.operators.encode import OneHot, sparse_indicators, with_indicator_bits
 from gangway.plans.features import CABIN_FEATURES, with_features
 from gangway.schema import ROW_ID
 from gangway.sources.tables import read_table
 from gangway.sources.workspace import Workspace
 
+_BITS = [f"{column}_bits" for column in CABIN_FEATURES]
+
 
 def _with_cabin_pieces(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return with_features(read_table(spark, data_dir, table), CABIN_FEATURES)
 
 
-def _spelled_out(rows: DataFrame, encoding: OneHot) -> dict[str, Column]:
-    return {f"{column}_bits": encoding.bits(rows, column) for column in CABIN_FEATURES}
-
-
 def one_hot_observed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -30,18 +27,18 @@ def one_hot_observed(
     train = _with_cabin_pieces(spark, data_dir, "train_passengers")
     encoding = OneHot.observed(train, CABIN_FEATURES)
     Workspace.open(spark, output_dir).result("encoded_passengers").replace(encoding.encode(train))
-    return train.select(ROW_ID, *aliased(_spelled_out(train, encoding)))
+    return with_indicator_bits(train, train, CABIN_FEATURES, ROW_ID).select(ROW_ID, *_BITS)
 
 
 def align_scoring_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode the test list's deck and side with the training levels, and flag unseen ones."""
     train = _with_cabin_pieces(spark, data_dir, "train_passengers")
     test = _with_cabin_pieces(spark, data_dir, "test_passengers")
-    bits = _spelled_out(test, OneHot.observed(train, CABIN_FEATURES))
+    encoded = with_indicator_bits(test, train, CABIN_FEATURES, ROW_ID)
     unseen = F.lit(False)
     for column in CABIN_FEATURES:
         unseen |= F.isnotnull(column) & ~F.col(f"{column}_bits").contains("1")
-    return test.withColumns(bits).select(ROW_ID, *bits, unseen.alias("has_unseen"))
+    return encoded.select(ROW_ID, *_BITS, unseen.alias("has_unseen"))
 
 
 def one_hot_all(spark: SparkSession, data_dir: str) -> DataFrame:

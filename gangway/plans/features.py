@@ -9,6 +9,7 @@ Every statistic is taken over the list it is added to. Four names are easy to mi
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from gangway.functions.numeric import above_flag, below_flag, known_number, rati
 from gangway.operators import Step
 from gangway.operators.encode import OneHot
 from gangway.operators.groups import (
+    SizeCensus,
     Statistics,
     category_statistics,
     group_aggregate,
@@ -123,42 +125,45 @@ def _with_row_features(passengers: DataFrame, family_width: int) -> DataFrame:
     return OneHot({"age_band": _AGE_INDICATORS}).encode(rows)
 
 
-def _age_by_group_size(rows: DataFrame) -> Step:
-    per_group = {
-        "passengers_per_group": F.count("*"),
-        "years": known_sum("age"),
-        "ages": F.count(known_number("age")),
+def _only(by_key: Mapping[str, Statistics], wanted: Collection[str]) -> dict[str, Statistics]:
+    chosen = {
+        key: {name: statistic for name, statistic in statistics.items() if name in wanted}
+        for key, statistics in by_key.items()
     }
-    groups = group_aggregate(rows, "group_key", per_group)
-    pooled = {"avg_age_per_group": ratio(F.sum("years"), F.sum("ages"))}
-    return category_statistics(groups, "passengers_per_group", pooled, ROW_ID)
-
-
-def _spending_by_family_size(rows: DataFrame) -> Step:
-    per_family = {"family_size": F.count("*"), "spent": F.sum("total_spending")}
-    families = group_aggregate(rows, "family_id", per_family)
-    pooled = {"total_spending_family": F.sum("spent")}
-    return category_statistics(families, "family_size", pooled, ROW_ID)
+    return {key: statistics for key, statistics in chosen.items() if statistics}
 
 
-def _high_spender_flag(rows: DataFrame) -> Step:
-    (median,) = exact_medians(rows, ["total_spending"]).values()
-    return lambda target: target.withColumn("is_high_spender", above_flag("total_spending", median))
+def _small_group_steps(rows: DataFrame, wanted: Collection[str]) -> list[Step]:
+    """Statistics per cabin, group and family, then those over all groups or families of a size."""
+    entries = [chosen for by_key in _small_groups() if (chosen := _only(by_key, wanted))]
+    if not entries:
+        return []
+    sums, pools = {}, []
+    if "avg_age_per_group" in wanted:
+        sums |= {"years": known_sum("age"), "ages": F.count(known_number("age"))}
+        mean_age = {"avg_age_per_group": ratio("years", "ages")}
+        pools.append(("group_key", "passengers_per_group", mean_age))
+    if "total_spending_family" in wanted:
+        sums["spent"] = F.sum("total_spending")
+        pools.append(("family_id", "family_size", {"total_spending_family": F.col("spent")}))
+    census = SizeCensus(rows, [next(iter(by_key)) for by_key in entries], sums)
+    return [
+        *(group_statistics(rows, by_key, ROW_ID, census.hot) for by_key in entries),
+        *(census.pooled(*pool, ROW_ID) for pool in pools),
+    ]
 
 
-_WHOLE_LIST_FEATURES = {
-    "avg_age_per_group": _age_by_group_size,
-    "total_spending_family": _spending_by_family_size,
-    "is_high_spender": _high_spender_flag,
-}
+def _category_steps(rows: DataFrame, wanted: Collection[str]) -> list[Step]:
+    by_key = _only(_categories(), wanted)
+    return [category_statistics(rows, by_key, ROW_ID)] if by_key else []
 
 
-def _only(by_key: Mapping[str, Statistics], wanted: Collection[str]) -> dict[str, Statistics]:
-    chosen = {
-        key: {name: statistic for name, statistic in statistics.items() if name in wanted}
-        for key, statistics in by_key.items()
-    }
-    return {key: statistics for key, statistics in chosen.items() if statistics}
+def _median_steps(rows: DataFrame, wanted: Collection[str]) -> list[Step]:
+    if "is_high_spender" not in wanted:
+        return []
+    (median,) = exact_medians(rows, ["total_spending"]).values()
+    flag = above_flag("total_spending", median)
+    return [lambda target: target.withColumn("is_high_spender", flag)]
 
 
 def with_features(
@@ -168,7 +173,7 @@ def with_features(
 ) -> DataFrame:
     """Append the named features, doing only the work that they need.
 
-    The statistics are prepared side by side, each from a narrow scan of ``passengers``, which
+    The statistics are prepared side by side, from a few narrow scans of ``passengers``, which
     should therefore be a stored table. The rows themselves are then shuffled three times at most,
     and gain most of their width after the last time.
     """
@@ -176,19 +181,9 @@ def with_features(
         raise ValueError(f"Unknown features: {', '.join(unknown)}")
     wanted = {*names, *(_BUILT_ON[name] for name in names if name in _BUILT_ON)}
     rows = _with_row_features(passengers, family_width)
-    preparations = [
-        partial(group_statistics, rows, chosen, ROW_ID)
-        for by_key in _small_groups()
-        if (chosen := _only(by_key, wanted))
-    ]
-    preparations += [
-        partial(category_statistics, rows, key, statistics, ROW_ID)
-        for key, statistics in _only(_categories(), wanted).items()
-    ]
-    preparations += [
-        partial(prepare, rows) for name, prepare in _WHOLE_LIST_FEATURES.items() if name in wanted
-    ]
-    rows = reduce(DataFrame.transform, run_concurrently(rows.sparkSession, preparations), rows)
+    kinds = (_small_group_steps, _category_steps, _median_steps)
+    steps = run_concurrently(rows.sparkSession, (partial(kind, rows, wanted) for kind in kinds))
+    rows = reduce(DataFrame.transform, chain.from_iterable(steps), rows)
     if "spend_per_family" in wanted:
         rows = rows.withColumn("spend_per_family", ratio("total_spending", "family_size"))
     return rows.select(*passengers.columns, *names)

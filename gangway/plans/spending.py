@@ -83,7 +83,7 @@ def high_spenders_vs_family_and_deck(spark: SparkSession, data_dir: str) -> Data
         spark,
         [
             partial(group_statistics, totals, {"family_id": family}, ROW_ID),
-            partial(category_statistics, totals, "deck", {"deck_mean": F.avg(TOTAL)}, ROW_ID),
+            partial(category_statistics, totals, {"deck": {"deck_mean": F.avg(TOTAL)}}, ROW_ID),
             partial(exact_medians, totals, [TOTAL]),
         ],
     )

@@ -2,11 +2,12 @@ import pytest
 
 from gangway.operators import encode
 from gangway.operators.columns import InvalidTableError, categorical_columns, features_and_target
-from gangway.operators.encode import OneHot, sparse_indicators
-from gangway.plans.encoding import one_hot_observed
+from gangway.operators.encode import OneHot, sparse_indicators, with_indicator_bits
+from gangway.plans.encoding import align_scoring_levels, one_hot_observed
 from gangway.runtime import small_frame
 from gangway.sources.store import Table
 from tests.helpers import values
+from tests.odd_tables import write_tables
 
 
 @pytest.fixture
@@ -46,8 +47,20 @@ def test_the_stored_table_has_a_distinct_column_per_level(spark, odd_dir, tmp_pa
 
 
 def test_a_column_without_levels_is_spelled_as_empty_text(rows):
-    bits = OneHot.declared({"deck": []}).bits(rows, "deck")
-    assert values(rows.withColumn("bits", bits), "bits") == [""] * 4
+    encoded = with_indicator_bits(rows, rows.limit(0), ["deck"], rows.columns[0])
+    assert values(encoded, "deck_bits") == [""] * 4
+
+
+def test_any_number_of_levels_can_be_aligned(spark, tmp_path):
+    lists = {
+        "train_passengers": [{"row_id": n, "cabin": f"{n:05}/1/P"} for n in range(15_000)],
+        "test_passengers": [{"row_id": 0, "cabin": "12345/2/P"}, {"row_id": 1, "cabin": "X"}],
+    }
+    aligned = align_scoring_levels(spark, write_tables(tmp_path, lists))
+    assert values(aligned, "deck_bits", "cabin_part_bits", "has_unseen") == [
+        ("0" * 12_345 + "1" + "0" * 2654, "1", False),
+        ("0" * 15_000, "0", True),
+    ]
 
 
 def test_the_target_cannot_leak_into_the_features(rows):

@@ -44,14 +44,14 @@ def test_hot_and_null_keys_are_not_gathered_by_the_window(skewed):
 
 def test_a_lookup_too_large_to_broadcast_is_salted(skewed, configure):
     configure(BROADCAST_BYTES, 1000)
-    result = skewed.transform(category_statistics(skewed, "family", {"total": F.sum("id")}, "id"))
+    result = skewed.transform(category_statistics(skewed, {"family": {"total": F.sum("id")}}, "id"))
     assert "SortMergeJoin" in plan_of(result)
     assert_sums(result, total="family")
     assert largest_partition(result) < ROWS / 4
 
 
 def test_a_small_lookup_leaves_the_rows_in_place(skewed):
-    result = skewed.transform(category_statistics(skewed, "family", {"total": F.sum("id")}, "id"))
+    result = skewed.transform(category_statistics(skewed, {"family": {"total": F.sum("id")}}, "id"))
     assert "hashpartitioning" not in plan_of(result)
     assert_sums(result, total="family")
 
