@@ -5,4 +5,4 @@ arguments. ``sources`` reads and stores tables. ``plans`` and ``streaming`` put
 into the passenger jobs.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

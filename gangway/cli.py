@@ -7,13 +7,21 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from gangway import plans, streaming
 from gangway.learning.families import FAMILIES
 from gangway.learning.tuning import SearchPlan
-from gangway.plans.prediction import ListFormat, predict_from_raw_lists, score_list, train_model
+from gangway.plans.imputation import Imputation
+from gangway.plans.prediction import (
+    ListFormat,
+    predict_from_raw_lists,
+    score_list,
+    train_ensemble,
+    train_model,
+)
 from gangway.plans.voting import write_predictions
 from gangway.session import open_session
 from gangway.sources.passenger_lists import FORMATS
@@ -58,26 +66,42 @@ def _run(options: argparse.Namespace) -> None:
     print(table.latest())
 
 
+def _preparation(options: argparse.Namespace) -> dict[str, ListFormat | Imputation]:
+    return {
+        "lists": ListFormat(options.format, options.family_width),
+        "imputation": Imputation(options.neighbours, options.impute),
+    }
+
+
+def _submission_path(options: argparse.Namespace) -> str:
+    return options.submission or f"{options.output.rstrip('/')}/submission"
+
+
 def _predict(options: argparse.Namespace) -> None:
-    spark = open_session("predict")
-    plan = SearchPlan(options.trials, options.folds, options.seed, options.max_trees)
-    lists = ListFormat(options.format, options.family_width)
     predict_from_raw_lists(
-        spark, options.train, options.test, options.output, plan, lists, options.single_file
+        open_session("predict"),
+        options.train,
+        options.test,
+        options.output,
+        SearchPlan(options.trials, options.folds, options.seed, options.max_trees),
+        single_file=options.single_file,
+        submission_path=_submission_path(options),
+        **_preparation(options),
     )
-    print(Workspace.open(spark, options.output).result("submission").latest())
+    print(_submission_path(options))
 
 
 def _train(options: argparse.Namespace) -> None:
-    spark, lists = open_session("train"), ListFormat(options.format, options.family_width)
-    print(train_model(spark, options.train, options.output, options.model, options.settings, lists))
+    train = partial(train_model, model_name=options.model) if options.model else train_ensemble
+    spark, preparation = open_session("train"), _preparation(options)
+    print(train(spark, options.train, options.output, settings=options.settings, **preparation))
 
 
 def _score(options: argparse.Namespace) -> None:
     spark = open_session("score")
     predictions = score_list(spark, options.test, options.model, options.output, options.format)
-    path = Workspace.open(spark, options.output).result_path("submission")
-    print(write_predictions(predictions, path, options.single_file))
+    write_predictions(predictions, _submission_path(options), options.single_file)
+    print(_submission_path(options))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -90,7 +114,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     predict = command("predict", _predict, "fill, tune, blend and write a prediction file")
-    train = command("train", _train, "fit one classifier and save it")
+    train = command("train", _train, "fit one classifier, or the five-model vote, and save it")
     score = command("score", _score, "predict a list with a saved classifier or ensemble")
     run = command("run", _run, "run one job on a data folder and store its result")
     command("jobs", _list_jobs, "list the jobs")
@@ -98,9 +122,12 @@ def _parser() -> argparse.ArgumentParser:
     for each in (predict, train):
         each.add_argument("--train", required=True, help="the labelled list")
         each.add_argument("--family-width", type=int, default=ListFormat.family_width)
+        each.add_argument("--neighbours", type=int, default=Imputation.neighbours)
+        each.add_argument("--impute", nargs="+", default=Imputation.columns, metavar="MEASURE")
     for each in (predict, score):
         each.add_argument("--test", required=True, help="the list to predict")
         each.add_argument("--single-file", action="store_true", help="write one CSV file")
+        each.add_argument("--submission", help="where the CSV goes; default: OUTPUT/submission")
     for each in (predict, train, score):
         each.add_argument("--format", choices=FORMATS, help="default: by the path's ending")
     for each in (predict, train, score, run):
@@ -110,7 +137,7 @@ def _parser() -> argparse.ArgumentParser:
     predict.add_argument("--folds", type=int, default=SearchPlan.folds)
     predict.add_argument("--seed", type=int, default=SearchPlan.seed)
     predict.add_argument("--max-trees", type=int, help="limit the trees of every fit")
-    train.add_argument("--model", required=True, choices=list(FAMILIES))
+    train.add_argument("--model", choices=list(FAMILIES), help="default: the vote of all")
     train.add_argument("--settings", type=json.loads, help='JSON, such as {"trees": 200}')
     score.add_argument("--model", required=True, help="the folder of a saved model")
     run.add_argument("job", choices=sorted(find_jobs()), metavar="job")

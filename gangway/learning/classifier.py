@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
 
+import numpy as np
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gangway.functions.numeric import above_flag
 from gangway.functions.voting import blend, member_column
+from gangway.learning.early_stopping import StoppedBooster
 from gangway.learning.families import Learner, Settings
 from gangway.learning.training_set import TrainingSet, with_feature_vector
 from gangway.runtime import run_concurrently
@@ -23,24 +25,43 @@ _DESCRIPTION = "classifier.json"
 
 @dataclass(frozen=True)
 class Member:
-    """One fitted MLlib model, with the name and the settings it was built from."""
+    """One fitted model, with the name and the settings it was built from."""
 
     name: str
     settings: Settings
-    model: Transformer
+    model: Transformer | StoppedBooster
 
     @classmethod
     def fit(cls, learner: Learner, training: TrainingSet) -> "Member":
-        return cls(learner.name, learner.settings, learner.fit(training.rows))
+        return cls(learner.name, learner.settings, learner.fit(training))
 
     def with_probability(self, vectors: DataFrame) -> DataFrame:
         """Add ``p_<name>``, the probability of class 1, to rows that have a feature vector."""
         output = member_column(self.name)
+        if isinstance(self.model, StoppedBooster):
+            return self.model.with_probability(vectors, output)
         columns = {"probabilityCol": output, "rawPredictionCol": "", "predictionCol": ""}
         options = {self.model.getParam(name): column for name, column in columns.items()}
         scored = self.model.transform(vectors, options)
         return scored.withColumn(output, vector_to_array(F.col(output))[1])
 
+    def feature_shares(self) -> np.ndarray:
+        if isinstance(self.model, StoppedBooster):
+            return self.model.feature_shares()
+        return self.model.featureImportances.toArray()
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        if isinstance(self.model, StoppedBooster):
+            self.model.save(spark, f"{folder}/{self.name}")
+        else:
+            PipelineModel([self.model]).save(f"{folder}/{self.name}")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, name: str, settings: Settings) -> "Member":
+        if settings.get("early_stopping"):
+            return cls(name, settings, StoppedBooster.load(spark, f"{folder}/{name}"))
+        return cls(name, settings, PipelineModel.load(f"{folder}/{name}").stages[0])
+
 
 @dataclass(frozen=True)
 class Classifier:
@@ -88,8 +109,7 @@ class Classifier:
         """Each feature's share of the impurity reduction, averaged over the members by weight."""
         total = sum(self.weights.values())
         shares = sum(
-            member.model.featureImportances.toArray() * (self.weights[member.name] / total)
-            for member in self.members
+            member.feature_shares() * (self.weights[member.name] / total) for member in self.members
         )
         return dict(zip(self.features, shares.tolist()))
 
@@ -102,13 +122,7 @@ class Classifier:
             "preparation": dict(self.preparation),
         }
         with Output(spark, path).writing() as folder:
-            run_concurrently(
-                spark,
-                (
-                    partial(PipelineModel([member.model]).save, f"{folder}/{member.name}")
-                    for member in self.members
-                ),
-            )
+            run_concurrently(spark, (partial(each.save, spark, folder) for each in self.members))
             Folder(spark, folder).write_json(_DESCRIPTION, description)
 
     @classmethod
@@ -116,13 +130,8 @@ class Classifier:
         """Load the version of ``path`` that was saved last."""
         folder = Output(spark, path).latest()
         description = Folder(spark, folder).read_json(_DESCRIPTION)
-
-        def load_member(name: str, settings: Settings) -> Member:
-            return Member(name, settings, PipelineModel.load(f"{folder}/{name}").stages[0])
-
-        members = run_concurrently(
-            spark, (partial(load_member, *saved) for saved in description["settings"].items())
-        )
+        saved = description["settings"].items()
+        members = run_concurrently(spark, (partial(Member.load, spark, folder, *s) for s in saved))
         features = tuple(description["features"])
         return cls(members, description["weights"], features, description["preparation"])
 

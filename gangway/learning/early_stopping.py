@@ -6,17 +6,22 @@ the logistic loss (Friedman, Hastie and Tibshirani, "Additive Logistic Regressio
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
+from functools import partial
 
+import numpy as np
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gangway.functions import aliased
 from gangway.functions.voting import is_right
-from gangway.learning import LABEL, SEED
-from gangway.learning.training_set import TrainingSet, with_feature_vector
-from gangway.runtime import materialize
+from gangway.learning import KEY, LABEL, SEED
+from gangway.learning.folds import VALIDATES, with_validation_mark
+from gangway.learning.training_set import TrainingSet
+from gangway.operators.columns import InvalidTableError
+from gangway.runtime import materialize, run_concurrently
+from gangway.sources.files import Folder
 
 # A floor under p(1 - p), so that one confidently wrong row cannot dominate its leaf.
 _LEAST_CURVATURE = 1e-3
@@ -24,6 +29,9 @@ _LEAST_CURVATURE = 1e-3
 # Evaluating a few trees again on every pass costs less than storing all rows after each.
 _TREES_PER_CHECKPOINT = 5
 
+_DESCRIPTION = "booster.json"
+_TREE_FILES_AT_ONCE = 8
+
 
 @dataclass(frozen=True)
 class StoppingPlan:
@@ -68,23 +76,41 @@ def _best(curve: Sequence[CurvePoint]) -> CurvePoint:
 
 @dataclass(frozen=True)
 class StoppedBooster:
-    """The trees up to the earliest round of highest accuracy, and the whole learning curve."""
+    """All trees that were grown, and the learning curve that ended the growth."""
 
     trees: Sequence[DecisionTreeRegressionModel]
     learning_rate: float
-    features: Sequence[str]
     curve: Sequence[CurvePoint]
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the ``probability`` of class 1 and the 0/1 ``prediction``."""
-        scored = with_feature_vector(rows, self.features).withColumn("margin", F.lit(0.0))
+    @property
+    def best(self) -> CurvePoint:
+        """The earliest point of highest validation accuracy."""
+        return _best(self.curve)
+
+    def with_probability(self, vectors: DataFrame, output: str) -> DataFrame:
+        """Add the probability of class 1 to rows that have a feature vector."""
+        scored = vectors.withColumn("margin", F.lit(0.0))
         for tree in self.trees:
             scored = _add_tree(scored, tree, self.learning_rate)
-        return scored.select(
-            *rows.columns,
-            _probability().alias("probability"),
-            (F.col("margin") > 0).cast("int").alias("prediction"),
-        )
+        return scored.select(*vectors.columns, _probability().alias(output))
+
+    def feature_shares(self) -> np.ndarray:
+        return np.mean([tree.featureImportances.toArray() for tree in self.trees], axis=0)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        saves = (partial(tree.save, f"{path}/{number}") for number, tree in enumerate(self.trees))
+        run_concurrently(spark, saves, _TREE_FILES_AT_ONCE)
+        description = {"learning_rate": self.learning_rate, "curve": list(map(asdict, self.curve))}
+        Folder(spark, path).write_json(_DESCRIPTION, description)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "StoppedBooster":
+        description = Folder(spark, path).read_json(_DESCRIPTION)
+        curve = [CurvePoint(**point) for point in description["curve"]]
+        folders = (f"{path}/{number}" for number in range(len(curve)))
+        loads = (partial(DecisionTreeRegressionModel.load, folder) for folder in folders)
+        trees = run_concurrently(spark, loads, _TREE_FILES_AT_ONCE)
+        return cls(trees, description["learning_rate"], curve)
 
 
 def boost_until_stalled(
@@ -103,7 +129,7 @@ def boost_until_stalled(
     probability = _probability()
     curvature = F.greatest(probability * (1 - probability), F.lit(_LEAST_CURVATURE))
     targets = {"curvature": curvature, "newton_step": (F.col(LABEL) - probability) / curvature}
-    hit = is_right(F.col("margin") > 0, LABEL).cast("int")
+    hit = is_right(probability > 0.5, LABEL).cast("int")
     progress = {
         "validation_rows": F.count(F.when(validates, 1)),
         "train_loss": F.avg(F.when(~validates, _logistic_loss())),
@@ -120,5 +146,12 @@ def boost_until_stalled(
         curve.append(CurvePoint(round_no, **rows.agg(*aliased(progress)).first().asDict()))
         if round_no - _best(curve).round_no >= plan.patience:
             break
-    kept = trees[: _best(curve).round_no]
-    return StoppedBooster(kept, plan.learning_rate, training.features, curve)
+    return StoppedBooster(trees, plan.learning_rate, curve)
+
+
+def boost_with_own_validation(training: TrainingSet, plan: StoppingPlan) -> StoppedBooster:
+    """Set a tenth of each class aside, and boost on the rest until the accuracy on it stalls."""
+    if training.rows.limit(2).count() < 2:
+        raise InvalidTableError("Early stopping needs rows to set aside, and others to train on")
+    marked = replace(training, rows=with_validation_mark(training.rows, KEY, plan.seed))
+    return boost_until_stalled(marked.stored(), F.col(VALIDATES), plan)

@@ -8,7 +8,9 @@ MLlib grows trees level by level and has no leaf penalties, so some settings are
 - ``min_child_weight``, a leaf's least sum of p(1 - p), requires four rows per unit, since no row
   adds more than a quarter.
 - ``column_share`` is drawn anew at every node rather than once per tree.
-- ``early_stopping`` sets a tenth of the rows aside and stops when their loss no longer falls.
+
+``early_stopping`` sets a tenth of each class aside, and grows MLlib trees one at a time until ten
+in a row bring no new highest accuracy on those rows (see the module of that name).
 
 ``l1``, ``l2`` and ``min_gain`` have no counterpart and are refused rather than ignored.
 """
@@ -20,17 +22,17 @@ from typing import Any
 
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gangway.learning import KEY, LABEL, SEED
+from gangway.learning import LABEL, SEED
+from gangway.learning.early_stopping import StoppedBooster, StoppingPlan, boost_with_own_validation
 from gangway.learning.spaces import Choice, Real, Space, Whole
+from gangway.learning.training_set import TrainingSet
 
 Settings = Mapping[str, Any]
 
 _DEEPEST_TREE = 30
-_ONE_VALIDATION_ROW_IN = 10
-_VALIDATES = "validates"
 
 
 @dataclass(frozen=True)
@@ -133,19 +135,18 @@ def family_named(name: str) -> Family:
 
 @dataclass(frozen=True)
 class Learner:
-    """An unfitted classifier: any MLlib estimator, and the helper columns that it reads."""
+    """An unfitted classifier: any MLlib estimator and the helper columns it reads, or a plan."""
 
     name: str
     settings: Settings
-    estimator: Estimator
+    estimator: Estimator | StoppingPlan
     helper_columns: Mapping[str, Column] = field(default_factory=dict)
 
-    def fit(self, vectors: DataFrame) -> Transformer:
-        rows, overrides = vectors.withColumns(dict(self.helper_columns)), {}
-        if _VALIDATES in self.helper_columns and rows.select(_VALIDATES).distinct().count() < 2:
-            # There are too few rows to set some aside, so all of them train.
-            overrides[self.estimator.validationIndicatorCol] = ""
-        return self.estimator.fit(rows, overrides)
+    def fit(self, training: TrainingSet) -> Transformer | StoppedBooster:
+        if isinstance(self.estimator, StoppingPlan):
+            return boost_with_own_validation(training, self.estimator)
+        # An estimator takes its parameters into the JVM as it fits, so concurrent fits use copies.
+        return self.estimator.copy().fit(training.rows.withColumns(dict(self.helper_columns)))
 
 
 def _tree_depth(settings: Settings) -> int:
@@ -165,25 +166,54 @@ def _leaf_rows(settings: Settings) -> int:
     )
 
 
-def learner_named(
-    name: str, settings: Settings | None = None, seed: int = SEED, max_trees: int | None = None
-) -> Learner:
-    """Build a family's classifier; ``max_trees`` optionally limits the ``trees`` it may grow."""
+def _complete_settings(name: str, settings: Settings | None, max_trees: int | None) -> Settings:
     family = family_named(name)
     if unknown := sorted(set(settings or {}) - set(family.space)):
         raise ValueError(
             f"{name} has no setting {', '.join(unknown)}; choose from {', '.join(family.space)}"
         )
-    settings = {**family.defaults, **(settings or {})}
+    complete = {**family.defaults, **(settings or {})}
     if max_trees is not None:
-        settings["trees"] = min(settings["trees"], max_trees)
+        complete["trees"] = min(complete["trees"], max_trees)
+    return complete
+
+
+def effective_shape(name: str, settings: Settings, max_trees: int | None = None) -> dict[str, int]:
+    """The most ``trees``, the ``depth`` and the ``leaf_rows`` that the settings translate to."""
+    settings = _complete_settings(name, settings, max_trees)
+    depth, leaf_rows = _tree_depth(settings), _leaf_rows(settings)
+    return {"trees": settings["trees"], "depth": depth, "leaf_rows": leaf_rows}
+
+
+def data_passes(name: str, settings: Settings) -> int:
+    """The most passes of a fit: one per tree level, though a forest grows its trees together."""
+    shape = effective_shape(name, settings)
+    return shape["depth"] * (shape["trees"] if family_named(name).boosted else 1)
+
+
+def learner_named(
+    name: str, settings: Settings | None = None, seed: int = SEED, max_trees: int | None = None
+) -> Learner:
+    """Build a family's classifier; ``max_trees`` optionally limits the ``trees`` it may grow."""
+    settings = _complete_settings(name, settings, max_trees)
+    if settings.get("early_stopping"):
+        plan = StoppingPlan(
+            max_rounds=settings["trees"],
+            learning_rate=settings["learning_rate"],
+            max_depth=_tree_depth(settings),
+            min_leaf_rows=_leaf_rows(settings),
+            max_bins=settings["max_bins"],
+            seed=seed,
+        )
+        return Learner(name, settings, plan)
+
     tree_options = {
         "labelCol": LABEL,
         "maxDepth": _tree_depth(settings),
         "minInstancesPerNode": _leaf_rows(settings),
         "seed": seed,
     }
-    if not family.boosted:
+    if not family_named(name).boosted:
         forest = RandomForestClassifier(
             numTrees=settings["trees"],
             bootstrap=settings.get("bootstrap", True),
@@ -206,7 +236,4 @@ def learner_named(
     if "positive_weight" in settings:
         booster.setWeightCol("weight")
         helpers["weight"] = F.when(F.col(LABEL) == 1, settings["positive_weight"]).otherwise(1.0)
-    if settings.get("early_stopping"):
-        booster.setParams(validationIndicatorCol=_VALIDATES, validationTol=0.0)
-        helpers[_VALIDATES] = F.pmod(F.hash(KEY, F.lit(seed)), _ONE_VALIDATION_ROW_IN) == 0
     return Learner(name, settings, booster, helpers)

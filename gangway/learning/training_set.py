@@ -58,8 +58,12 @@ class TrainingSet:
             "features",
             *carry,
         )
-        arranged = vectors.repartition(partitions, KEY).sortWithinPartitions(KEY)
-        return cls(materialize(arranged), tuple(features), partitions)
+        return cls(vectors, tuple(features), partitions).stored()
+
+    def stored(self) -> "TrainingSet":
+        """The same rows, arranged by their keys and computed once."""
+        arranged = self.rows.repartition(self.partitions, KEY).sortWithinPartitions(KEY)
+        return replace(self, rows=materialize(arranged))
 
     def where(self, condition: Column) -> "TrainingSet":
         return replace(self, rows=self.rows.where(condition))
@@ -72,4 +76,4 @@ class TrainingSet:
         """
         spark = self.rows.sparkSession
         cores = spark.sparkContext.defaultParallelism
-        return run_concurrently(spark, fits, min(10, math.ceil(5 * cores / self.partitions)))
+        return run_concurrently(spark, fits, min(2 * cores, math.ceil(5 * cores / self.partitions)))

@@ -1,4 +1,4 @@
-"""Stratified folds, out-of-fold predictions and their accuracy."""
+"""Out-of-fold predictions and their accuracy."""
 
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
@@ -11,34 +11,22 @@ from gangway.functions.voting import is_right
 from gangway.learning import LABEL, SEED
 from gangway.learning.classifier import Classifier, Member, vote_weights
 from gangway.learning.families import Learner
+from gangway.learning.folds import FOLD, FOLDS, with_stratified_fold
 from gangway.learning.training_set import TrainingSet
-from gangway.operators.ordering import with_position
 from gangway.runtime import materialize_measured
 
-FOLD = "fold"
-FOLDS = 5
-
-
-def with_stratified_fold(
-    rows: DataFrame, row_key: str, folds: int = FOLDS, seed: int = SEED
-) -> DataFrame:
-    """Add ``fold``: each class is shuffled by a seeded hash of the key and dealt out in turn.
-
-    Within a class, fold sizes differ by one at most, and the result does not depend on how the
-    rows are stored. The shuffle is a range sort, so a class is never sent to a single task.
-    """
-    if folds < 2:
-        raise ValueError("Cross-validation needs at least two folds")
-    shuffled = with_position(rows, [LABEL, F.xxhash64(row_key, F.lit(seed)), row_key], FOLD)
-    return shuffled.withColumn(FOLD, (F.col(FOLD) % folds).cast("int"))
-
 
 def folded_training_set(
-    rows: DataFrame, row_key: str, features: Sequence[str], folds: int = FOLDS, seed: int = SEED
+    rows: DataFrame,
+    row_key: str,
+    features: Sequence[str],
+    folds: int = FOLDS,
+    seed: int = SEED,
+    carry: Sequence[str] = (),
 ) -> TrainingSet:
-    """A training set whose rows carry their stratified fold."""
+    """A training set whose rows carry their stratified fold, and the features in ``carry``."""
     folded = with_stratified_fold(rows.select(row_key, *features, LABEL), row_key, folds, seed)
-    return TrainingSet.of(folded, row_key, features, carry=[FOLD])
+    return TrainingSet.of(folded, row_key, features, carry=[FOLD, *carry])
 
 
 def fit_without_fold(learner: Learner, training: TrainingSet, fold: int) -> Member:

@@ -1,6 +1,7 @@
 """Filling the gaps of a passenger list, and judging how well that works."""
 
-from dataclasses import replace
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from gangway.functions.numeric import null_count
 from gangway.operators.columns import (
     categorical_columns,
+    nan_to_null,
     narrow_to_float,
     require_columns,
     stack_columns,
@@ -39,6 +41,25 @@ HIDE_ONE_IN = 60
 NEIGHBOUR_COUNTS = (0, 1, 3, 5, 10)
 
 
+@dataclass(frozen=True)
+class Imputation:
+    """Which measures are compared and filled, and from how many neighbours."""
+
+    neighbours: int = FIVE_NEAREST.k
+    columns: Sequence[str] = MEASURES
+
+    def __post_init__(self) -> None:
+        if self.neighbours < 1:
+            raise ValueError("Filling needs at least one neighbour")
+        if not self.columns or not set(self.columns) <= set(MEASURES):
+            raise ValueError(f"Cannot impute {self.columns}; choose from {', '.join(MEASURES)}")
+
+    @property
+    def search(self) -> NeighbourSearch:
+        chosen = [measure for measure in MEASURES if measure in self.columns]
+        return NeighbourSearch(chosen, ROW_ID, self.neighbours)
+
+
 def fill_planet_from_family(passengers: DataFrame, family_width: int = FAMILY_WIDTH) -> DataFrame:
     """Add ``family_id``, and give a passenger without a home planet the family's first one."""
     with_family = passengers.withColumn("family_id", family_id(family_width))
@@ -52,11 +73,12 @@ def _fill_categories(passengers: DataFrame, family_width: int) -> DataFrame:
 def fill_gaps(
     passengers: DataFrame, family_width: int = FAMILY_WIDTH, search: NeighbourSearch = FIVE_NEAREST
 ) -> DataFrame:
-    """Fill every attribute of a list from that list alone, and add ``family_id``.
+    """Fill the attributes of a list from that list alone, and add ``family_id``.
 
-    The home planet comes from the family, the measures from the nearest rows, and whatever is
-    still missing takes its column's most frequent value. Measures are then narrowed to 32 bits.
-    Other columns, such as the label, pass through and play no role.
+    The home planet comes from the family, and any category that is still missing takes its most
+    frequent value. The measures of ``search`` come from the nearest rows, or else their mean;
+    other measures keep their gaps. All measures are then narrowed to 32 bits. Other columns, such
+    as the label, pass through and play no role.
     """
     require_columns(passengers, [ROW_ID, "passenger_id", *ATTRIBUTES])
     rows, fill_measures, means = run_concurrently(
@@ -64,10 +86,11 @@ def fill_gaps(
         [
             lambda: _fill_categories(passengers, family_width),
             lambda: search.prepare_fill(passengers),
-            lambda: column_means(passengers, MEASURES),
+            lambda: column_means(passengers, search.columns),
         ],
     )
-    return narrow_to_float(fill_with_values(fill_measures(rows), means), MEASURES)
+    filled = fill_with_values(fill_measures(rows), means)
+    return narrow_to_float(nan_to_null(filled, set(MEASURES) - set(means)), MEASURES)
 
 
 def impute_all(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ contain.
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from itertools import compress
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from gangway.learning import LABEL
 from gangway.operators.columns import InvalidTableError, stack_columns
 from gangway.operators.encode import observed_levels
 from gangway.plans.features import AGE_FEATURES, CABIN_FEATURES, SERVICE_FEATURES, with_features
-from gangway.plans.imputation import fill_gaps
+from gangway.plans.imputation import Imputation, fill_gaps
 from gangway.plans.passenger_columns import FAMILY_WIDTH, cabin_part, deck, label
 from gangway.runtime import run_concurrently, small_frame
 from gangway.schema import ATTRIBUTES, ROW_ID
@@ -62,18 +63,31 @@ _LAYOUT_FILE = "layout.json"
 
 @dataclass(frozen=True)
 class MatrixLayout:
-    """The features' names, order and types, and which indicators the training list ever sets."""
+    """How lists become matrices: the features' names, order and types, which indicators the
+    training list ever sets, and how a list is prepared.
+    """
 
     features: Mapping[str, str]
     seen_indicators: Sequence[str]
     family_width: int
+    imputation: Imputation = Imputation()
 
     @classmethod
-    def of(cls, train: DataFrame, family_width: int = FAMILY_WIDTH) -> "MatrixLayout":
+    def of(
+        cls,
+        train: DataFrame,
+        family_width: int = FAMILY_WIDTH,
+        imputation: Imputation = Imputation(),
+    ) -> "MatrixLayout":
         """The layout of a raw training list. Filling adds no level, so it need not come first."""
         occurs = (F.bool_or(F.col(column) == level) for column, level in _INDICATORS.values())
         seen = train.select(deck(), cabin_part()).agg(*occurs).first()
-        return cls(MATRIX_FEATURES, list(compress(_INDICATORS, seen)), family_width)
+        return cls(MATRIX_FEATURES, list(compress(_INDICATORS, seen)), family_width, imputation)
+
+    @classmethod
+    def from_dict(cls, saved: Mapping[str, Any]) -> "MatrixLayout":
+        neighbours, columns = saved["imputation"]["neighbours"], saved["imputation"]["columns"]
+        return cls(**{**saved, "imputation": Imputation(neighbours, tuple(columns))})
 
     def matrix(self, feature_table: DataFrame, *carry: str) -> DataFrame:
         """Reduce a feature table to the key, the layout's features and the ``carry`` columns."""
@@ -98,17 +112,20 @@ class MatrixLayout:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "MatrixLayout":
-        return cls(**Folder(spark, Output(spark, path).latest()).read_json(_LAYOUT_FILE))
+        return cls.from_dict(Folder(spark, Output(spark, path).latest()).read_json(_LAYOUT_FILE))
 
 
 def feature_table(
-    passengers: DataFrame, filled: Table, family_width: int = FAMILY_WIDTH
+    passengers: DataFrame,
+    filled: Table,
+    family_width: int = FAMILY_WIDTH,
+    imputation: Imputation = Imputation(),
 ) -> DataFrame:
     """Fill a raw list and add all features; a ``transported`` column becomes the last, ``label``.
 
     The filled list is kept in ``filled``, or taken from there if an earlier run finished it.
     """
-    rows = filled.read_or_build(lambda: fill_gaps(passengers, family_width))
+    rows = filled.read_or_build(lambda: fill_gaps(passengers, family_width, imputation.search))
     leading = [ROW_ID, "passenger_id", "family_id", *ATTRIBUTES]
     rows = rows.select(*leading, *rows.drop(*leading).columns)
     rows = with_features(rows, family_width=family_width)
@@ -117,13 +134,15 @@ def feature_table(
 
 def training_matrix(train: DataFrame, layout: MatrixLayout, work: Workspace) -> DataFrame:
     """The key, the features and the label of a raw training list."""
-    features = feature_table(train, work.stage("filled_train"), layout.family_width)
+    filled = work.stage("filled_train")
+    features = feature_table(train, filled, layout.family_width, layout.imputation)
     return layout.matrix(features, LABEL)
 
 
 def scoring_matrix(test: DataFrame, layout: MatrixLayout, work: Workspace) -> DataFrame:
     """The key, the training features and the passenger id of a raw list to predict."""
-    features = feature_table(test, work.stage("filled_test"), layout.family_width)
+    filled = work.stage("filled_test")
+    features = feature_table(test, filled, layout.family_width, layout.imputation)
     return layout.matrix(features, "passenger_id")
 
 
@@ -180,11 +199,21 @@ def build_training_matrix(
 
 
 def build_scoring_matrix(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    layout_path: str | None = None,
 ) -> DataFrame:
-    """Store the test list as a matrix with exactly the training features, in the same order."""
-    train, test, work = _open_both_lists(spark, data_dir, output_dir)
-    matrix = scoring_matrix(test, MatrixLayout.of(train), work)
+    """Store the test list as a matrix with exactly the training features, in the same order.
+
+    Given the ``matrix_layout`` that ``build_training_matrix`` saved, it needs no training list.
+    """
+    if layout_path:
+        layout = MatrixLayout.load(spark, layout_path)
+    else:
+        layout = MatrixLayout.of(read_table(spark, data_dir, "train_passengers"))
+    work = Workspace.open(spark, output_dir, [table_path(data_dir, "test_passengers")], layout)
+    matrix = scoring_matrix(read_table(spark, data_dir, "test_passengers"), layout, work)
     return work.result("scoring_matrix").replace(matrix.drop("passenger_id"))
 
 

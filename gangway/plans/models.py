@@ -10,13 +10,12 @@ from gangway.learning import KEY, LABEL, SEED
 from gangway.learning.classifier import Classifier
 from gangway.learning.early_stopping import boost_until_stalled
 from gangway.learning.families import Learner, Settings, family_named, learner_named
+from gangway.learning.folds import FOLD, VALIDATE_ONE_IN, with_stratified_fold
 from gangway.learning.training_set import TrainingSet
 from gangway.learning.validation import (
-    FOLD,
     folded_training_set,
     out_of_fold_predictions,
     with_fold_accuracy,
-    with_stratified_fold,
 )
 from gangway.plans.matrices import MatrixLayout, open_training_list, staged_training_matrix
 from gangway.plans.passenger_columns import label
@@ -26,7 +25,6 @@ from gangway.schema import MEASURES, ROW_ID, VOTE_WEIGHTS
 from gangway.sources.tables import read_table
 
 HOLD_OUT_ONE_IN = 5
-VALIDATE_ONE_IN = 10
 
 
 def labelled_measures(train: DataFrame) -> DataFrame:
@@ -105,7 +103,7 @@ def boost_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     booster = boost_until_stalled(training, validates=F.col(KEY) % VALIDATE_ONE_IN == 0)
     return small_frame(
         spark,
-        [(*astuple(point), point.round_no == len(booster.trees)) for point in booster.curve],
+        [(*astuple(point), point == booster.best) for point in booster.curve],
         "round_no int, validation_rows bigint, train_loss double, validation_accuracy double, "
         "is_best boolean",
     )

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gangway.learning.validation import FOLDS, fold_tallies, tally_accuracy, with_scores
+from gangway.learning.folds import FOLDS
+from gangway.learning.validation import fold_tallies, tally_accuracy, with_scores
 from gangway.plans.passenger_columns import label
 from gangway.schema import ROW_ID
 from gangway.sources.tables import read_table

@@ -88,3 +88,32 @@ SELECT column_name AS feature, value AS level_value,
 FROM {cells("voted", ["home_planet", "destination", "deck", "cabin_part", "age_cat"])}
 WHERE value IS NOT NULL GROUP BY 1, 2
 """
+
+PROBABILITY_METRICS = f"""
+WITH {_LABELLED},
+models AS (SELECT unnest([{each("'{0}'", [*VOTE_WEIGHTS, "vote"])}]) AS model_name),
+wide AS (
+  SELECT transported, {each("p_{0} AS {0}", VOTE_WEIGHTS)},
+         round({_blend(VOTE_WEIGHTS)}, 10) AS vote
+  FROM labelled),
+scored AS (
+  SELECT column_name AS model_name, value AS p, transported
+  FROM {cells("wide", [*VOTE_WEIGHTS, "vote"], "DOUBLE")} WHERE value IS NOT NULL),
+losses AS (
+  SELECT model_name, count(*) AS n,
+         avg(-ln(greatest(if(transported, p, 1 - p), 1e-15))) AS log_loss
+  FROM scored GROUP BY 1),
+pairs AS (
+  SELECT model_name, avg((sign(yes.p - no.p) + 1) / 2) AS auc
+  FROM scored yes JOIN scored no USING (model_name)
+  WHERE yes.transported AND NOT no.transported GROUP BY 1),
+thresholds AS (
+  SELECT model_name, t.p AS best_threshold,
+         avg(CAST((s.p > t.p) = s.transported AS INT)) AS best_accuracy
+  FROM (SELECT DISTINCT model_name, p FROM scored) t JOIN scored s USING (model_name)
+  GROUP BY 1, 2
+  QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY best_accuracy DESC, t.p) = 1)
+SELECT model_name, coalesce(n, 0) AS scored_rows, auc, log_loss, best_threshold, best_accuracy
+FROM models LEFT JOIN losses USING (model_name) LEFT JOIN pairs USING (model_name)
+LEFT JOIN thresholds USING (model_name)
+"""

@@ -9,12 +9,9 @@ from pyspark.sql import functions as F
 from gangway.learning.classifier import Classifier
 from gangway.learning.early_stopping import StoppingPlan, boost_until_stalled
 from gangway.learning.families import FAMILIES, Learner, learner_named
+from gangway.learning.folds import with_stratified_fold, with_validation_mark
 from gangway.learning.training_set import TrainingSet
-from gangway.learning.validation import (
-    folded_training_set,
-    out_of_fold_predictions,
-    with_stratified_fold,
-)
+from gangway.learning.validation import folded_training_set, out_of_fold_predictions
 from gangway.plans import models
 from gangway.plans.matrices import MATRIX_FEATURES
 from gangway.plans.voting import MEMBER_COLUMNS
@@ -126,6 +123,13 @@ def test_the_ensemble_is_saved_as_one_model(spark, odd_dir, tmp_path):
     assert [len(member.model.trees) for member in saved.members] == [2] * 5
 
 
+def test_the_default_ensemble_and_each_member_are_accurate(spark, medium_dir):
+    table = models.fit_voting_ensemble(spark, medium_dir).toPandas()
+    assert_is_weighted_vote(table)
+    assert (table.prediction == table.label).mean() >= 0.75
+    assert all(((table[member] > 0.5) == table.label).mean() >= 0.72 for member in MEMBER_COLUMNS)
+
+
 def test_spending_matters_most_to_the_forest(spark, small_dir):
     table = models.feature_importance(spark, small_dir).orderBy("importance_rank").toPandas()
     assert sorted(table.feature) == sorted(MATRIX_FEATURES)
@@ -161,16 +165,28 @@ def test_a_lighter_positive_class_lowers_the_probabilities(threshold_rows, train
     assert mean_probability(0.5) < mean_probability(1.0) - 0.02
 
 
-def test_the_histogram_booster_can_stop_early(training):
+def test_the_histogram_booster_stops_on_accuracy_and_can_be_saved(
+    spark, threshold_rows, training, tmp_path
+):
     learner = learner_named("boost_histogram", {"trees": 100, "early_stopping": True})
-    (member,) = Classifier.fit([learner], training).members
-    assert 1 < len(member.model.trees) < 30
+    Classifier.fit([learner], training).save(spark, str(tmp_path))
+    loaded = Classifier.load(spark, str(tmp_path))
+    booster = loaded.members[0].model
+    assert len(booster.trees) == booster.best.round_no + 10 < 30
+    assert loaded.feature_importances()["signal"] > 0.5
+
+    table = with_validation_mark(loaded.predict(threshold_rows), "id").toPandas()
+    for _, rows in table.groupby("label"):
+        assert abs(rows.validates.sum() - len(rows) / 10) < 1
+    right = (table.prediction == table.label)[table.validates]
+    assert booster.curve[-1].validation_accuracy == right.mean()
 
 
-def test_early_stopping_copes_with_too_few_rows_to_set_any_aside(threshold_rows):
+def test_early_stopping_fails_if_no_rows_can_be_set_aside(threshold_rows):
     learner = learner_named("boost_histogram", {"trees": 2, "early_stopping": True})
     one_row = TrainingSet.of(threshold_rows.where("id = 0"), "id", ["signal"])
-    assert Classifier.fit([learner], one_row).predict(threshold_rows).count() == 2000
+    with pytest.raises(ValueError, match="rows to set aside"):
+        Classifier.fit([learner], one_row)
 
 
 def test_a_single_class_still_gives_probabilities(threshold_rows):
@@ -180,15 +196,15 @@ def test_a_single_class_still_gives_probabilities(threshold_rows):
     assert set(values(forest.predict(all_false), "probability")) == {0}
 
 
-def test_the_stopped_booster_is_the_one_of_its_best_point(threshold_rows, training):
+def test_the_stopped_booster_is_the_one_of_its_last_point(training):
     plan = StoppingPlan(patience=2, max_depth=2)
     booster = boost_until_stalled(training, F.col("key") % 10 == 0, plan)
-    best = booster.curve[len(booster.trees) - 1]
-    table = booster.predict(threshold_rows).toPandas()
-    validates = table.id % 10 == 0
-    likelihood = np.where(table.label == 1, table.probability, 1 - table.probability)
-    assert best.train_loss == pytest.approx(-np.log(likelihood[~validates]).mean())
-    assert best.validation_accuracy == (table.prediction == table.label)[validates].mean()
+    last = booster.curve[-1]
+    table = booster.with_probability(training.rows, "p").drop("features").toPandas()
+    validates = table.key % 10 == 0
+    likelihood = np.where(table.label == 1, table.p, 1 - table.p)
+    assert last.train_loss == pytest.approx(-np.log(likelihood[~validates]).mean())
+    assert last.validation_accuracy == ((table.p > 0.5) == table.label)[validates].mean()
 
 
 def test_boosting_ends_ten_trees_after_the_best_accuracy(spark, small_dir):

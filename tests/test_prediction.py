@@ -7,8 +7,9 @@ import pytest
 
 from gangway import cli
 from gangway.learning.families import FAMILIES
+from gangway.learning.tuning import Trial
 from gangway.plans import matrices, prediction
-from gangway.schema import CSV_NAMES
+from gangway.schema import CSV_NAMES, SERVICES
 from gangway.sources.store import Table
 from gangway.sources.tables import read_table
 from tests.helpers import Interrupted, assert_follows_spending, stopping_before_publishing, values
@@ -25,9 +26,8 @@ def run(capsys, *arguments):
     return capsys.readouterr().out.strip()
 
 
-def only_file(folder):
-    (file,) = Path(folder).glob("part-*.csv")
-    return list(csv.reader(file.read_text().splitlines()))
+def only_file(path):
+    return list(csv.reader(Path(path).read_text().splitlines()))
 
 
 def test_a_saved_forest_predicts_the_test_list(spark, medium_dir):
@@ -37,15 +37,15 @@ def test_a_saved_forest_predicts_the_test_list(spark, medium_dir):
 
 
 def test_the_whole_job_resumes_and_leaves_no_partial_file(spark, small_dir, tmp_path, monkeypatch):
-    with stopping_before_publishing(monkeypatch, "submission"), pytest.raises(Interrupted):
+    with stopping_before_publishing(monkeypatch, "predictions"), pytest.raises(Interrupted):
         prediction.train_and_score(spark, small_dir, str(tmp_path), max_trees=1)
-    assert not Table(spark, f"{tmp_path}/submission").exists()
+    assert not (tmp_path / "submission").exists()
 
     monkeypatch.delattr(matrices, "feature_table")
     monkeypatch.delattr(prediction, "tune_on_matrix")
     predictions = prediction.train_and_score(spark, small_dir, str(tmp_path), max_trees=1)
     assert_follows_spending(predictions, read_table(spark, small_dir, "test_passengers"))
-    assert Table(spark, f"{tmp_path}/submission").exists()
+    assert spark.read.csv(f"{tmp_path}/submission", header=True).count() == predictions.count()
     best = Table(spark, f"{tmp_path}/best_parameters").read()
     assert values(best, "model_name") == sorted(FAMILIES)
 
@@ -56,12 +56,42 @@ def test_csv_files_in_and_one_csv_file_out(spark, small_dir, tmp_path, capsys):
     ids = export_list(spark, small_dir, "test_passengers", test)
     shared = ["--test", test, "--output", out, "--single-file"]
     quick = ["--trials", 1, "--folds", 2, "--max-trees", 2]
+    quick += ["--neighbours", 2, "--impute", *SERVICES]
 
     header, *records = only_file(run(capsys, "predict", "--train", train, *shared, *quick))
     assert header == ["PassengerId", "Transported"]
     assert [passenger for passenger, _ in records] == ids
     assert {decision for _, decision in records} == {"True", "False"}
     assert only_file(run(capsys, "score", "--model", out / "model", *shared)) == [header, *records]
+    for stage in ("filled_train", "filled_test"):
+        for folder in out.glob(f"stages/*/{stage}"):
+            filled = Table(spark, str(folder)).read().toPandas()
+            assert filled.age.isna().any()
+            # Two whole amounts average to a half; only the column's mean is anything else.
+            assert filled.spa[filled.spa % 0.5 != 0].nunique(dropna=False) <= 1
+
+
+def test_saved_members_have_the_trees_of_their_best_trials(spark, odd_dir, tmp_path, monkeypatch):
+    trees = dict(zip(FAMILIES, range(9, 14)))
+    best = [Trial(name, 0, {"trees": count}, {0: (1, 1)}) for name, count in trees.items()]
+    monkeypatch.setattr(prediction, "tune_on_matrix", lambda *_: best)
+    prediction.train_and_score(spark, odd_dir, str(tmp_path))
+    saved = prediction.Classifier.load(spark, f"{tmp_path}/model")
+    assert {member.name: len(member.model.trees) for member in saved.members} == trees
+
+
+@pytest.mark.parametrize("choice", [{"neighbours": 0}, {"imputed_columns": ["age", "cabin"]}])
+def test_an_unusable_imputation_is_refused(spark, odd_dir, choice):
+    with pytest.raises(ValueError, match="neighbour|choose from age"):
+        prediction.train_and_score(spark, odd_dir, **choice)
+
+
+def test_the_saved_layout_stands_in_for_the_training_list(spark, odd_dir, tmp_path):
+    layout = matrices.MatrixLayout(matrices.MATRIX_FEATURES, ["cabin_part_s"], 10)
+    layout.save(spark, f"{tmp_path}/layout")
+    (tmp_path / "test_passengers.parquet").symlink_to(f"{odd_dir}/test_passengers.parquet")
+    matrix = matrices.build_scoring_matrix(spark, str(tmp_path), layout_path=f"{tmp_path}/layout")
+    assert set(values(matrix, "cabin_part_p", "cabin_part_s")) == {(0, 0), (0, 1)}
 
 
 def test_training_by_name_saves_the_model(spark, odd_dir, tmp_path, capsys):

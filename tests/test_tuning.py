@@ -1,5 +1,6 @@
 """Parameter searches: their candidates, their scores and their restarts."""
 
+import inspect
 import json
 from statistics import fmean
 
@@ -10,22 +11,66 @@ import pytest
 from gangway.learning import tuning as search
 from gangway.learning.families import FAMILIES
 from gangway.learning.samplers import guided_candidate, random_candidate
-from gangway.learning.spaces import Choice, Real, Whole
+from gangway.learning.spaces import Real, Whole
 from gangway.learning.tuning import SearchPlan, Trial, best_per_model, tune
-from gangway.plans import tuning
+from gangway.plans import prediction, tuning
 from gangway.sources.store import Table
 from tests.helpers import Interrupted, stopping_before_publishing
 
+RATE, SHARE, EITHER = (0.01, 0.3), (0.5, 1.0), (False, True)
+
+# The least and the greatest value of every setting, stated apart from the code under test.
+RANGES = {
+    "random_forest": {
+        "trees": (50, 500),
+        "max_depth": (3, 20),
+        "min_split_rows": (2, 20),
+        "min_leaf_rows": (1, 10),
+        "bootstrap": EITHER,
+        "criterion": ("entropy", "gini"),
+        "max_leaves": (10, 100),
+    },
+    "boost_leaf_limited": {
+        "trees": (50, 500),
+        "max_depth": (-1, 15),
+        "learning_rate": RATE,
+        "max_leaves": (2, 256),
+        "min_leaf_rows": (5, 100),
+        "row_share": SHARE,
+        "column_share": SHARE,
+    },
+    "boost_weighted": {
+        "trees": (50, 500),
+        "max_depth": (3, 15),
+        "learning_rate": RATE,
+        "row_share": SHARE,
+        "column_share": SHARE,
+        "positive_weight": SHARE,
+        "min_child_weight": (1, 10),
+    },
+    "boost_histogram": {
+        "learning_rate": RATE,
+        "trees": (100, 1000),
+        "max_leaves": (10, 255),
+        "max_depth": (3, 15),
+        "min_leaf_rows": (10, 200),
+        "max_bins": (50, 255),
+        "early_stopping": EITHER,
+    },
+    "boost_classic": {
+        "trees": (50, 500),
+        "learning_rate": RATE,
+        "max_depth": (2, 10),
+        "row_share": SHARE,
+        "min_split_rows": (2, 20),
+        "min_leaf_rows": (1, 20),
+    },
+}
+
 
 def assert_in_space(settings, model_name):
-    for name, values in FAMILIES[model_name].space.items():
-        match values:
-            case Whole(low, high, step):
-                assert settings[name] in range(low, high + 1, step)
-            case Real(low, high):
-                assert low <= settings[name] <= high
-            case Choice(options):
-                assert settings[name] in options
+    for name, (least, greatest) in RANGES[model_name].items():
+        assert least <= settings[name] <= greatest, name
 
 
 def assert_scored_fairly(report, data_dir):
@@ -48,6 +93,9 @@ def test_candidates_are_repeatable_and_within_their_ranges(model_name):
 
 
 def test_ranges_reach_both_of_their_ends():
+    for model_name, family in FAMILIES.items():
+        ends = {name: sorted(map(each.value_at, (0, 1))) for name, each in family.space.items()}
+        assert ends == {name: pytest.approx(list(r)) for name, r in RANGES[model_name].items()}
     assert [Whole(50, 500, 50).value_at(unit) for unit in (0, 1)] == [50, 500]
     rates = [Real(0.01, 1, log=True).value_at(unit) for unit in (0, 0.5, 1)]
     assert rates == pytest.approx([0.01, 0.1, 1])
@@ -75,7 +123,32 @@ def test_the_best_trial_has_the_highest_unweighted_mean_and_the_lowest_number():
     assert (best.number, best.score) == (1, 0.75)
 
 
+def test_a_default_search_fits_every_drawn_tree_and_scores_well(spark, medium_dir, monkeypatch):
+    grown, fit = [], search.fit_without_fold
+
+    def watched_fit(*arguments):
+        member = fit(*arguments)
+        grown.append(member.model.getNumTrees)
+        return member
+
+    monkeypatch.setattr(search, "fit_without_fold", watched_fit)
+    report = tuning.tune_random_forest(spark, medium_dir).toPandas()
+    assert sorted(grown) == sorted(report.trees) and report.max_trees.isna().all()
+    assert 0.75 <= report.score.max() <= 0.9
+
+
+@pytest.mark.parametrize("model_name", [name for name in FAMILIES if name.startswith("boost")])
+def test_a_boosters_candidates_ask_for_all_their_trees(model_name):
+    for drawn in (random_candidate(model_name, number, 42) for number in range(3)):
+        estimator = search.learner_named(model_name, drawn, 42, SearchPlan().max_trees).estimator
+        asked = estimator.max_rounds if drawn.get("early_stopping") else estimator.getMaxIter()
+        assert asked == drawn["trees"]
+
+
 def test_a_search_is_unlimited_unless_asked():
+    searches = [f"tune_{name}" for name in (*FAMILIES, "all_models", "adaptive_search")]
+    for job in [prediction.train_and_score, *(getattr(tuning, name) for name in searches)]:
+        assert inspect.signature(job).parameters["max_trees"].default is None, job
     assert SearchPlan().max_trees is None
     assert SearchPlan(trials=15).waves() == [range(10), range(10, 12), range(12, 14), range(14, 15)]
     with pytest.raises(ValueError, match="positive"):
@@ -92,16 +165,16 @@ def test_each_model_is_searched_on_odd_rows(spark, odd_dir, model_name):
 
 
 def test_each_models_best_parameters_are_stored(spark, odd_dir, tmp_path):
-    names = ["random_forest", "boost_classic"]
-    report = tuning.tune_all_models(spark, odd_dir, str(tmp_path), 1, names, trials=2).toPandas()
+    report = tuning.tune_all_models(spark, odd_dir, str(tmp_path), max_trees=1).toPandas()
+    assert len(report) == len(report.groupby(["model_name", "trial_no", "fold"])) == 75
     stored = Table(spark, f"{tmp_path}/best_parameters").read().collect()
-    assert sorted(best.model_name for best in stored) == sorted(names)
+    assert sorted(best.model_name for best in stored) == sorted(RANGES)
     for best in stored:
         trials = report[report.model_name == best.model_name]
         assert_scored_fairly(trials, odd_dir)
         assert_in_space(json.loads(best.params), best.model_name)
         assert set(trials.params[trials.is_best]) == {best.params}
-        assert best.max_trees == 1
+        assert best.max_trees == json.loads(best.effective_params)["trees"] == 1
     with pytest.raises(ValueError, match="Unknown model 'oak'"):
         tuning.tune_all_models(spark, odd_dir, model_names=["oak"])
 
