@@ -48,7 +48,7 @@ def _ragged_text(texts: Sequence[str]) -> Ragged:
 
 
 class _Sample:
-    """One hash table: some positions of a stretch, and the items' stretches by what stands there."""
+    """A hash table of the items' stretches, by what stands at some of their positions."""
 
     def __init__(self, positions: Sequence[int], stretches: np.ndarray, origins: np.ndarray):
         self._positions = positions

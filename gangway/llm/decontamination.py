@@ -89,7 +89,7 @@ class _SizeClass:
 
 @dataclass(frozen=True)
 class BenchmarkBlock:
-    """Some items. Each worker builds the same index from them, which is far larger than they are."""
+    """Some items. Their index is far larger than they are, so each worker builds its own."""
 
     items: list[tuple[int | None, str]]
     search: LeakSearch

@@ -10,7 +10,7 @@ ROW_KEY = ["doc_id", "text_hash"]
 
 
 def keyed_rows(rows: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """``ROW_KEY``, ``text``, and the whole input row as ``row``, where its names clash with none."""
+    """``ROW_KEY``, ``text``, and the whole input row as ``row``, where its names cannot clash."""
     return rows.select(
         F.col(doc_id).alias("doc_id"),
         F.xxhash64(text).alias("text_hash"),

@@ -1,4 +1,4 @@
-"""The corpus pipeline on a made-up corpus with planted cases; its insult is an invented word."""
+"""The corpus pipeline on a made-up corpus with planted cases; its insults are invented words."""
 
 import pytest
 
@@ -9,7 +9,7 @@ from tests.llm.texts import long_text, prose, tiktoken_of, with_columns_named
 
 ITEM = prose(40, seed=-1)
 CLEAN = [(number, prose(80, seed=10 + number)) for number in range(200)]
-TOXIC = [(300 + number, f"grue {prose(80, seed=300 + number)} grue") for number in range(40)]
+TOXIC = [(300 + number, f"grue {prose(80, 300 + number)} vorp snark") for number in range(40)]
 ODD = [(400, None), (401, long_text()), (None, prose(80, seed=402))]
 COPIES = [(500, ""), (501, f"{long_text()} more"), (502, CLEAN[7][1].upper()), CLEAN[9]]
 LEAKS = [(600, f"{prose(90, seed=600)} {ITEM}"), (601, f"{ITEM[:50]}?x {ITEM[55:]} {prose(9, 1)}")]

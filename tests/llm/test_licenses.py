@@ -21,8 +21,10 @@ BSD = """/*
 ENDORSEMENT = """ * 3. Neither the name of Example nor those of its contributors may be used to
  *    endorse or promote products derived from this software without permission.
 """
-MIT_PERMISSION = "# Permission is hereby granted, free of charge, to any\n# person obtaining a copy. "
-MIT_NOTICE = "The above copyright notice and this permission notice shall be included in all copies. "
+MIT_PERMISSION = """# Permission is hereby granted, free of charge, to any
+# person obtaining a copy. """
+MIT_NOTICE = """The above copyright notice and this permission notice
+shall be included in all copies. """
 GPL = """You can redistribute it and/or modify it under the terms of the GNU General Public License
 as published by the Free Software Foundation; either version 2 of the License"""
 
@@ -62,7 +64,8 @@ def test_sentences_and_their_order_decide_the_licence(scanned, text):
 
 
 def test_the_sentences_are_listed_in_text_order(scanned):
-    owner, clauses = ["copyright", "rights-reserved"], ["bsd-permission", "bsd-source", "bsd-binary"]
+    owner = ["copyright", "rights-reserved"]
+    clauses = ["bsd-permission", "bsd-source", "bsd-binary"]
     assert scanned[BSD].license_sentences == owner + clauses
     assert (scanned[BSD].license, scanned[BSD].license_terms) == ("BSD-2-Clause", "permissive")
 
@@ -84,7 +87,8 @@ def test_odd_rows_and_the_very_end_of_a_long_text(documents_of):
 
 
 def test_a_catalogue_of_ones_own(documents_of):
-    catalog = Catalog({"staff": "staff (?:use )?only"}, [Rule("Own", RESTRICTED, "staff")], ["only"])
+    rules = [Rule("Own", RESTRICTED, "staff")]
+    catalog = Catalog({"staff": "staff (?:use )?only"}, rules, cues=["only"])
     rows = documents_of(["For STAFF use only!", "Released under the MIT License."])
     assert values(with_licenses(rows, catalog), "licenses") == [["Own"], []]
 

@@ -73,7 +73,7 @@ CASES = {
         [FIRST],
     ),
     "references, white space and inline markup": (
-        "<main><p> caf&eacute;&#33;\n\t&lt;b&gt;&nbsp;&amp;amp; un<i>sure</i><br>a<br> <br>b</main>",
+        "<main><p> caf&eacute;&#33;\n\t&lt;b&gt;&nbsp;&amp;amp; un<i>sure</i><br>a<br> <br>b",
         ["café! <b> &amp; unsure a", "b"],
     ),
     "unclosed and stray tags": (

@@ -28,7 +28,8 @@ ODD_TEXTS = [
 
 # Short texts that are dense in the corner cases of pre-tokenisation and of overlapping merges.
 tricky_texts = st.lists(
-    st.sampled_from([*"  \n\t''stmdrevla1é.!=\xa0\u3000\x1c\x85漢😀\0", "aaaa", "===", "<|endoftext|>"])
+    st.sampled_from([*"  \n\t''stmdrevla1é.!=\xa0\u3000\x1c\x85漢😀\0"])
+    | st.sampled_from(["aaaa", "===", "'re", "'ll", " 's", "<|endoftext|>"])
     | st.characters(codec="utf-8"),
     max_size=12,
 ).map("".join)
@@ -71,7 +72,7 @@ def library_ids(text: str | None) -> list[int]:
 
 
 def tiktoken_encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @cache
