@@ -81,24 +81,35 @@ class BytePairCodec:
 
 
 def with_token_ids(
-    rows: DataFrame, codec: BytePairCodec, text: str = "text", offsets: bool = False
+    rows: DataFrame,
+    codec: BytePairCodec,
+    text: str = "text",
+    offsets: bool = False,
+    decoded: bool = False,
 ) -> DataFrame:
     """Add ``token_ids``, as tiktoken's ``encode_ordinary`` gives them for the whole text.
 
-    With ``offsets``, ``token_offsets`` says at which byte of the text each token begins. A null or
-    empty text has no tokens, and the spelling of a special token is ordinary text.
+    With ``offsets``, ``token_offsets`` says at which byte of the text each token begins.
+    ``decoded`` adds what ``with_decoded_bytes`` would, without a second Python worker per task. A
+    null or empty text has no tokens, and the spelling of a special token is ordinary text.
     """
     shared = rows.sparkSession.sparkContext.broadcast(codec)
-    names = ["token_ids", "token_offsets"] if offsets else ["token_ids"]
+    types = {"token_ids": "array<int>"}
+    types |= {"token_offsets": "array<int>"} if offsets else {}
+    types |= {"decoded": "binary"} if decoded else {}
 
     def encode(texts: pa.Array) -> pa.Array:
         ids = shared.value.encode(texts)
-        fields = [ids, shared.value.byte_offsets(ids)] if offsets else [ids]
-        return pa.StructArray.from_arrays([field.to_lists() for field in fields], names)
-
-    returns = ", ".join(f"{name} array<int>" for name in names)
+        fields = [ids.to_lists()]
+        if offsets:
+            fields.append(shared.value.byte_offsets(ids).to_lists())
+        if decoded:
+            fields.append(shared.value.decode(ids).to_binary().cast(pa.binary()))
+        return pa.StructArray.from_arrays(fields, list(types))
+
+    returns = ", ".join(map(" ".join, types.items()))
     encoded = sliced_udf(rows.sparkSession, encode, returns)(text_of(text))
-    return rows.withColumns({name: encoded[name] for name in names})
+    return rows.withColumns({name: encoded[name] for name in types})
 
 
 def with_decoded_bytes(rows: DataFrame, codec: BytePairCodec, ids: str = "token_ids") -> DataFrame:

@@ -53,4 +53,6 @@ class Ftrl:
                 grown = np.sqrt(spread * spread + gradient * gradient)
                 pulls[where] = pull + gradient - (grown - spread) / self.alpha * weights
                 spreads[where] = grown
-        return self._weights(pulls, spreads)
+        fitted, beyond_l1 = np.zeros(size, np.float32), (pulls > self.l1) | (pulls < -self.l1)
+        fitted[beyond_l1] = self._weights(pulls[beyond_l1], spreads[beyond_l1])
+        return fitted

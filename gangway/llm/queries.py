@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gangway.llm.backoff import backoff_scores
-from gangway.llm.byte_bpe import BytePairCodec, with_decoded_bytes, with_token_ids
+from gangway.llm.byte_bpe import BytePairCodec, with_token_ids
 from gangway.llm.decontamination import LeakSearch, with_leaked_items
 from gangway.llm.licenses import with_licenses
 from gangway.llm.main_text import with_main_text
@@ -112,7 +112,8 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce every web page to the text of its article."""
     extracted = with_main_text(read_corpus_table(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,9 +126,9 @@ def encode_and_decode(
 ) -> DataFrame:
     """Encode every document and decode it again, with a digest of each for comparing runs."""
     codec = BytePairCodec.load(vocabulary_path(RANK_FILE, tokenizer_dir))
-    encoded = with_token_ids(read_corpus_table(spark, data_dir, "documents"), codec)
+    encoded = with_token_ids(read_corpus_table(spark, data_dir, "documents"), codec, decoded=True)
     spelled = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return with_decoded_bytes(encoded, codec).select(
+    return encoded.select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(spelled, 256).alias("ids_sha256"),

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from gangway.llm.ragged import Ragged
-from gangway.llm.workers import ship_library
+from gangway.llm.workers import prepare_workers
 from gangway.runtime import materialize_measured, run_concurrently, task_count
 from gangway.settings import Setting
 
@@ -122,7 +122,7 @@ def top_inner_products(
     if k < 1:
         raise ValueError("k must be at least 1")
     spark = queries.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     (asked, query_sizes), (offered, sizes) = run_concurrently(
         spark, [lambda: _usable(queries, key, vector), lambda: _usable(candidates, key, vector)]
     )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from gangway.llm.characters import chain_hashes, word_hashes
 from gangway.llm.ftrl import Ftrl, sigmoid
 from gangway.llm.ragged import Ragged, offsets_of
-from gangway.llm.workers import ship_library, sliced_batches, sliced_udf, text_of
+from gangway.llm.workers import prepare_workers, sliced_batches, sliced_udf, text_of
 from gangway.operators.lookup import Lookup
 from gangway.runtime import materialize_measured
 from gangway.sources.files import Folder
@@ -153,7 +153,7 @@ def train_toxicity(
     words. Without a single example, the model scores everything 0. The same rows give the same
     model however they are stored.
     """
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     marks = labels.select(F.col(doc_id).alias("doc_id"), F.col(label).cast("int").alias("label"))
     sample = (
         marks.where(F.isnotnull("doc_id") & F.col("label").isin(0, 1))

@@ -21,11 +21,14 @@ from gangway.sources.files import Folder
 # Array code needs some tens of bytes per character, so a slice takes some tens of megabytes.
 SLICE_SIZE = 1 << 20
 
+# Each batch is buffered several times, on both sides of the socket and outside the JVM's heap.
+_BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
 _shipping_lock = threading.Lock()
 _supplied_contexts: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Let the executors import this library, unless it already came to Spark as an archive."""
     package = Path(gangway.__file__).parent
     with _shipping_lock:
@@ -41,6 +44,13 @@ def ship_library(spark: SparkSession) -> None:
         _supplied_contexts.add(spark.sparkContext)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship this library, and make the session's Arrow batches small unless it sets their size."""
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES[0], None) is None:
+        spark.conf.set(*_BATCH_BYTES)
+
+
 def text_of(column: str) -> Column:
     """A text column as the operators read it: never null, and valid UTF-8."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
@@ -67,7 +77,7 @@ def sliced_udf(
     slice_size: int = SLICE_SIZE,
 ) -> Callable[[Column], Column]:
     """A column function that hands whole texts or lists to ``function``, a slice at a time."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
@@ -83,5 +93,5 @@ def map_batches(
     returns: str,
 ) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, returns)
