@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gangway.llm.byte_bpe import BytePairCodec, with_decoded_bytes, with_token_ids
+from gangway.llm.byte_bpe import BytePairCodec, with_token_ids
 from gangway.llm.decontamination import drop_contaminated
 from gangway.llm.queries import TOXIC_FROM, toxicity_model
 from gangway.llm.simhash import SimHash, drop_near_duplicates
@@ -53,7 +53,7 @@ def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
         .withField("n_tokens", F.size("token_ids").cast("bigint"))
         .withField("round_trips", F.col("decoded") == F.col("text").cast("binary"))
     )
-    decoded = with_decoded_bytes(with_token_ids(texts, codec), codec)
+    decoded = with_token_ids(texts, codec, decoded=True)
     return decoded.select(row.alias("row")).select("row.*").drop("text")
 
 
