@@ -172,15 +172,15 @@ def write_token_files(
 ) -> DataFrame:
     """Write all documents in ascending order of their integer id, and return the manifest.
 
-    ``folder`` must be new, and a URI or absolute path that Spark and Arrow both reach from every
-    executor. A null or empty text leaves only the end id, and a long one runs on through as many
-    sequences as it needs. Null ids come first, and rows of equal id in the order of their texts.
-    An empty table gives a manifest without shards.
+    ``folder`` must be new, and on a file system that Arrow reaches from every executor. A null or
+    empty text leaves only the end id, and a long one runs on through as many sequences as it needs.
+    Null ids come first, and rows of equal id in the order of their texts. An empty table gives a
+    manifest without shards.
     """
     spark = documents.sparkSession
     if Folder(spark, folder).names():
         raise FileExistsError(f"{folder} is not empty")
-    shared = spark.sparkContext.broadcast(encoder)
+    uri, shared = Folder(spark, folder).uri, spark.sparkContext.broadcast(encoder)
     ordered = (
         documents.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
         .repartitionByRange("doc_id")
@@ -188,7 +188,7 @@ def write_token_files(
         .withColumn("text", text_of("text"))
     )
     written = map_batches(
-        ordered, lambda batches: _write_shard(batches, folder, shared.value, layout), _SHARD
+        ordered, lambda batches: _write_shard(batches, uri, shared.value, layout), _SHARD
     )
     shards = sorted(written.collect())
     first_tokens = accumulate((shard.n_tokens for shard in shards), initial=0)
@@ -261,11 +261,12 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     ``start`` counts the ids of all documents before it, without padding.
     """
+    uri = Folder(spark, folder).uri
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard in batch.to_pylist():
-                yield from _read_shard(folder, **shard)
+                yield from _read_shard(uri, **shard)
 
     shards = spark.read.parquet(f"{folder}/manifest").select("shard", "first_token")
     spread = shards.repartitionByRange(max(1, shards.count()), "shard")
