@@ -133,14 +133,16 @@ def top_inner_products(
         "candidate_block": task_count(spark, sizes["rows"], math.ceil(block_rows / 8), block_rows),
     }
     # A block pair is little data but much work, so Spark is not left to merge them by size.
-    tasks = min(2 * math.prod(blocks.values()), 16 * spark.sparkContext.defaultParallelism)
+    tasks = min(math.prod(blocks.values()), 16 * spark.sparkContext.defaultParallelism)
+    pair = F.col("query_block").cast("long") * blocks["candidate_block"] + F.col("candidate_block")
 
     def in_blocks(rows: DataFrame, own: str, other: str) -> GroupedData:
         return (
             rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(blocks[own])).cast("int"))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
-            .repartition(tasks, *blocks)
-            .groupBy(*blocks)
+            .withColumn("task", (pair % tasks).cast("int"))
+            .repartitionById(tasks, "task")
+            .groupBy("task", *blocks)
         )
 
     def search(query_block: pa.Table, candidate_block: pa.Table) -> pa.Table:

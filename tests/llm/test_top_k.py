@@ -54,6 +54,7 @@ def test_many_blocks_and_a_third_of_equal_vectors(spark, configure):
     queries = {key: vector for key, vector in vectors.items() if key % 4 == 0}
     assert sorted(found.collect()) == plain_top(queries, vectors, 7)
     assert "Cartesian" not in plan_of(found) and "Broadcast" not in plan_of(found)
+    assert "hashpartitioning(task" not in plan_of(found)
 
 
 def test_odd_rows(spark):
