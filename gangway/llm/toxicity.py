@@ -173,8 +173,8 @@ def train_toxicity(
         return ToxicityModel(training.features, {})
     shards = math.ceil(measured["size"] / training.shard_bytes)
     sums = (
-        examples.withColumn("shard", F.pmod("draw", F.lit(shards)))
-        .repartition(2 * shards, "shard")
+        examples.withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int"))
+        .repartitionById(shards, "shard")
         .groupBy("shard")
         .applyInArrow(lambda rows: training.fit_shard(rows), "coordinate bigint, weight double")
         .groupBy("coordinate")
