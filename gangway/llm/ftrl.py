@@ -3,11 +3,13 @@
 See McMahan et al., "Ad Click Prediction: a View from the Trenches", 2013, algorithm 1.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from gangway.llm.ragged import Ragged
+# The distinct coordinates of an example, its values there, and its label, 0 or 1.
+Example = tuple[np.ndarray, np.ndarray, int]
 
 
 def sigmoid(margin: np.ndarray) -> np.ndarray:
@@ -35,24 +37,20 @@ class Ftrl:
         excess = pull.clip(-self.l1, self.l1) - pull
         return excess / ((self.beta + spread) / self.alpha + self.l2)
 
-    def fit(
-        self, coordinates: Ragged, values: Ragged, labels: np.ndarray, size: int, seed: int
-    ) -> np.ndarray:
-        """``size`` weights. An example's coordinates must be distinct, and its label 0 or 1."""
+    def fit(self, examples: Sequence[Example], size: int, seed: int) -> np.ndarray:
+        """The weights of the coordinates below ``size``."""
         pulls, spreads = np.zeros((2, size), np.float32)
         shuffler = np.random.default_rng(seed)
         for _ in range(self.epochs):
-            for example in shuffler.permutation(len(labels)):
-                shown = shuffler.random(len(values.row(example))) >= self.dropout
+            for number in shuffler.permutation(len(examples)):
+                coordinates, values, label = examples[number]
+                shown = shuffler.random(len(values)) >= self.dropout
                 shown[0] = True
-                where = coordinates.row(example).compress(shown).astype(np.intp)
-                value = values.row(example).compress(shown)
+                where, value = coordinates.compress(shown).astype(np.intp), values.compress(shown)
                 pull, spread = pulls[where], spreads[where]
                 weights = self._weights(pull, spread)
-                gradient = float(sigmoid(weights @ value) - labels[example]) * value
+                gradient = (float(sigmoid(weights @ value)) - label) * value
                 grown = np.sqrt(spread * spread + gradient * gradient)
                 pulls[where] = pull + gradient - (grown - spread) / self.alpha * weights
                 spreads[where] = grown
-        fitted, beyond_l1 = np.zeros(size, np.float32), (pulls > self.l1) | (pulls < -self.l1)
-        fitted[beyond_l1] = self._weights(pulls[beyond_l1], spreads[beyond_l1])
-        return fitted
+        return self._weights(pulls, spreads)

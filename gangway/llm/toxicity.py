@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gangway.llm.characters import chain_hashes, word_hashes
-from gangway.llm.ftrl import Ftrl, sigmoid
-from gangway.llm.ragged import Ragged, offsets_of
+from gangway.llm.ftrl import Example, Ftrl, sigmoid
+from gangway.llm.ragged import Ragged
 from gangway.llm.workers import prepare_workers, sliced_batches, sliced_udf, text_of
 from gangway.operators.lookup import Lookup
 from gangway.runtime import materialize_measured
@@ -83,18 +83,19 @@ class ToxicityModel:
     weights: dict[int, float]
 
     @cached_property
-    def _dense(self) -> tuple[np.ndarray, np.ndarray]:
-        size = 1 << self.features.hash_bits
-        weights, wanted = np.zeros(size, np.float32), np.zeros(size, bool)
-        weights[list(self.weights)], wanted[list(self.weights)] = list(self.weights.values()), True
-        return weights, wanted
+    def _arrays(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The coordinates in order, their weights, and a table of which coordinates have one."""
+        used, weights = map(np.array, zip(*sorted(self.weights.items())))
+        wanted = np.zeros(1 << self.features.hash_bits, bool)
+        wanted[used] = True
+        return used, weights, wanted
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         if not self.weights:
             return np.zeros(len(texts))
-        weights, wanted = self._dense
+        used, weights, wanted = self._arrays
         coordinates, values = self.features.vectors(texts, wanted)
-        terms = weights[coordinates.values].astype(float) * values.values
+        terms = weights[np.searchsorted(used, coordinates.values)] * values.values
         return sigmoid(Ragged(terms, values.offsets).sums())
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -121,21 +122,26 @@ class ToxicityTraining:
     optimizer: Ftrl = Ftrl()
     seed: int = 42
 
-    def fit_shard(self, examples: pa.Table) -> pa.Table:
+    def _examples(self, rows: pa.Table) -> Iterator[Example]:
+        ordered = rows.sort_by([("draw", "ascending"), ("label", "ascending")])
+        for batch in sliced_batches(ordered.to_batches(), "text"):
+            coordinates, values = self.features.vectors(batch["text"])
+            for number, label in enumerate(batch["label"].to_pylist()):
+                yield coordinates.row(number), values.row(number), label
+
+    def fit_shard(self, rows: pa.Table) -> pa.Table:
         """The bias, and the weights that are not zero."""
-        examples = examples.sort_by([("draw", "ascending"), ("label", "ascending")])
-        batches = sliced_batches(examples.to_batches(), "text")
-        coordinates, values = zip(*(self.features.vectors(batch["text"]) for batch in batches))
-        offsets = offsets_of(np.concatenate([part.lengths() for part in values]))
-        weights = self.optimizer.fit(
-            Ragged(np.concatenate([part.values for part in coordinates]), offsets),
-            Ragged(np.concatenate([part.values for part in values]), offsets),
-            examples["label"].to_numpy(),
-            1 << self.features.hash_bits,
-            self.seed,
-        )
-        used = np.union1d([_BIAS], np.flatnonzero(weights))
-        return pa.table({"coordinate": used, "weight": weights[used].astype(float)})
+        examples = list(self._examples(rows))
+        # A shard uses a small part of the hash space, so its coordinates are numbered anew.
+        occurs = np.zeros(1 << self.features.hash_bits, bool)
+        for coordinates, _, _ in examples:
+            occurs[coordinates] = True
+        occurring = np.flatnonzero(occurs)
+        for coordinates, _, _ in examples:
+            coordinates[:] = np.searchsorted(occurring, coordinates)
+        weights = self.optimizer.fit(examples, len(occurring), self.seed)
+        used = (weights != 0) | (occurring == _BIAS)
+        return pa.table({"coordinate": occurring[used], "weight": weights[used].astype(float)})
 
 
 def train_toxicity(

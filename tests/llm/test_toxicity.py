@@ -10,7 +10,6 @@ import pytest
 
 from gangway.llm.ftrl import Ftrl
 from gangway.llm.queries import score_toxicity
-from gangway.llm.ragged import Ragged
 from gangway.llm.toxicity import (
     GramFeatures,
     ToxicityModel,
@@ -64,9 +63,8 @@ def test_updates_follow_the_published_algorithm():
             sigma = (math.sqrt(n[i] + gradient**2) - math.sqrt(n[i])) / ftrl.alpha
             z[i], n[i] = z[i] + gradient - sigma * weights[i], n[i] + gradient**2
 
-    offsets = np.arange(0, 201, 4)
-    coordinates = Ragged(np.tile(np.arange(4), 50), offsets)
-    fitted = ftrl.fit(coordinates, Ragged(features.ravel(), offsets), targets, size=5, seed=7)
+    examples = [(np.arange(4), row, target) for row, target in zip(features, targets)]
+    fitted = ftrl.fit(examples, size=5, seed=7)
     np.testing.assert_allclose(fitted, [*map(weight, range(4)), 0], atol=1e-5)
 
 
