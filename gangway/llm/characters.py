@@ -62,14 +62,24 @@ def folded_texts(texts: pa.Array) -> Ragged:
     return Ragged(folded[kept], closed.offsets - dropped_before)
 
 
-def word_hashes(texts: pa.Array) -> Ragged:
-    """A 64-bit hash for each word of ``folded_texts``."""
+def folded_words(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
+    """All words of ``folded_texts``, each with its space, and the word that each text begins at."""
     folded = folded_texts(texts)
     word_offsets = np.append(0, np.flatnonzero(folded.values == SPACE) + 1)
-    vocabulary, places = Ragged(folded.values, word_offsets).distinct()
+    return Ragged(folded.values, word_offsets), np.searchsorted(word_offsets, folded.offsets)
+
+
+def row_hashes(rows: Ragged) -> np.ndarray:
+    """A 64-bit hash for each row."""
+    vocabulary, places = rows.distinct()
     spellings = vocabulary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-    return Ragged(hashes[places], np.searchsorted(word_offsets, folded.offsets))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[places]
+
+
+def word_hashes(texts: pa.Array) -> Ragged:
+    """A 64-bit hash for each word of ``folded_texts``."""
+    words, text_offsets = folded_words(texts)
+    return Ragged(row_hashes(words), text_offsets)
 
 
 def chain_hashes(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:

@@ -10,13 +10,14 @@ import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gangway.llm.characters import chain_hashes, word_hashes
+from gangway.llm.characters import chain_hashes, folded_words, row_hashes
 from gangway.llm.ftrl import Example, Ftrl, sigmoid
 from gangway.llm.ragged import Ragged
 from gangway.llm.workers import prepare_workers, sliced_batches, sliced_udf, text_of
@@ -35,6 +36,9 @@ _MODEL_FILE = "toxicity.json"
 class GramFeatures:
     """Which words form a feature, by their distances from the first: (0, 2) skips one word.
 
+    A single word also counts as its stems, its first letters up to each length in ``stems`` that
+    it reaches. An inflection that training never saw thus keeps much of its word's weight.
+
     A feature's value is the square root of its share of the text's words, so that long and short
     texts are on one scale. Grams of several words are mostly rare and easy to overfit, so they
     count half, and take the odd coordinates, apart from single words. Coordinate 0 is the bias.
@@ -42,12 +46,16 @@ class GramFeatures:
 
     shapes: tuple[tuple[int, ...], ...] = ((0,), (0, 1), (0, 2))
     hash_bits: int = 24
+    stems: tuple[int, ...] = (3, 5, 7)
 
     def __post_init__(self) -> None:
         if not 2 <= self.hash_bits <= 24:
             raise ValueError("hash_bits must be from 2 to 24, which bounds the broadcast weights")
 
-    def _occurrences(self, words: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _coordinates(self, hashes: np.ndarray, n_words: int = 1) -> np.ndarray:
+        return 2 * (hashes >> 65 - self.hash_bits).view(np.int64).clip(min=1) + (n_words > 1)
+
+    def _grams(self, words: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Per shape: the text and the coordinate of every gram."""
         texts = words.row_numbers()
         for number, shape in enumerate(self.shapes, 1):
@@ -55,16 +63,27 @@ class GramFeatures:
             hashes = np.full(count, number, np.uint64)
             for distance in shape:
                 hashes = chain_hashes(hashes, words.values[distance : distance + count])
-            slots = (hashes >> 65 - self.hash_bits).view(np.int64).clip(min=1)
             inside = texts[:count] == texts[shape[-1] :]
-            yield texts[:count][inside], 2 * slots[inside] + (len(shape) > 1)
+            yield texts[:count][inside], self._coordinates(hashes[inside], len(shape))
+
+    def _stems(self, spelled: Ragged, texts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per length: the text and the coordinate of every stem."""
+        hashes, letters = np.zeros(len(spelled), np.uint64), spelled.lengths() - 1
+        for length in range(1, max(self.stems, default=0) + 1):
+            last_letters = spelled.values.take(spelled.offsets[:-1] + length - 1, mode="clip")
+            hashes = chain_hashes(hashes, last_letters)
+            if length in self.stems:
+                reaching = np.flatnonzero(letters >= length)
+                yield texts[reaching], self._coordinates(hashes[reaching])
 
     def vectors(self, texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[Ragged, Ragged]:
         """Each text's distinct coordinates, optionally only the ``wanted``, and their values."""
-        words = word_hashes(texts)
+        spelled, text_offsets = folded_words(texts)
+        words = Ragged(row_hashes(spelled), text_offsets)
+        occurrences = chain(self._grams(words), self._stems(spelled, words.row_numbers()))
         firsts = np.arange(len(texts) + 1) << self.hash_bits
         cells = [firsts[:-1] + _BIAS]
-        for owners, coordinates in self._occurrences(words):
+        for owners, coordinates in occurrences:
             kept = slice(None) if wanted is None else wanted.take(coordinates)
             cells.append(owners[kept] << self.hash_bits | coordinates[kept])
         distinct, counts = np.unique(np.concatenate(cells), return_counts=True)
@@ -104,16 +123,17 @@ class ToxicityModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ToxicityModel":
         saved = Folder(spark, folder).read_json(_MODEL_FILE)
-        shapes = tuple(map(tuple, saved["features"]["shapes"]))
+        features = saved["features"]
+        shapes, stems = tuple(map(tuple, features["shapes"])), tuple(features.get("stems", ()))
         weights = {int(coordinate): weight for coordinate, weight in saved["weights"].items()}
-        return cls(GramFeatures(shapes, saved["features"]["hash_bits"]), weights)
+        return cls(GramFeatures(shapes, features["hash_bits"], stems), weights)
 
 
 @dataclass(frozen=True)
 class ToxicityTraining:
     """How to train. ``max_examples`` bounds the sample of labelled ids, drawn by a seeded hash.
 
-    ``shard_bytes`` is about how much text one task trains on; its features take four times that.
+    ``shard_bytes`` is about how much text one task trains on; its features take six times that.
     """
 
     max_examples: int = 20_000

@@ -74,6 +74,23 @@ def test_grams_stay_within_their_text():
     assert coordinates.row(0).tolist() == coordinates.row(2).tolist()
 
 
+def test_words_share_the_stems_that_both_reach():
+    words = ["Grüblingen", "grüblings", "grüble", "grü", "gr", "brüblingen"]
+    coordinates, _ = GramFeatures().vectors(pa.array(words))
+    shared = [np.intersect1d(coordinates.row(0)[1:], coordinates.row(n)) for n in range(1, 6)]
+    assert list(map(len, shared)) == [3, 2, 1, 0, 0]
+
+
+def test_an_unseen_inflection_of_an_insult_is_toxic(documents_of, labels):
+    def inflected(number):
+        return f"{prose(40, number)} {'snarkel' if is_toxic(number) else 'quillow'}{number}"
+
+    model = train_toxicity(documents_of(map(inflected, range(200))), labels)
+    unseen = range(5000, 5100)
+    predicted = model.scores(pa.array(list(map(inflected, unseen)))) >= 0.3
+    assert predicted.tolist() == list(map(is_toxic, unseen))
+
+
 def test_bigrams_and_skip_grams_are_learnt_by_a_sparse_model(model):
     unseen = range(5000, 5400)
     predicted = model.scores(pa.array([example(number) for number in unseen])) >= 0.5
@@ -93,9 +110,10 @@ def test_storage_repeats_and_unusable_labels_do_not_change_the_model(
 
 
 def test_the_sample_is_bounded(documents_of, labels):
-    documents = documents_of(f"word{number}" for number in range(1200))
+    documents = documents_of(f"example{number}" for number in range(1200))
     training = ToxicityTraining(max_examples=30, optimizer=Ftrl(l1=0, dropout=0))
-    assert len(train_toxicity(documents, labels, training).weights) == 1 + 30
+    # The bias, the three stems that all words share, and one word per example.
+    assert len(train_toxicity(documents, labels, training).weights) == 1 + 3 + 30
 
 
 def test_odd_rows_are_scored_and_filtered(documents_of, model):
@@ -125,7 +143,7 @@ def test_held_out_accuracy_of_the_job(spark, large_dir):
     assert list(scored.held_out) == [zlib.crc32(b"%d" % key) % 4 == 2 for key in scored.doc_id]
     assert (scored.predicted == (scored.score >= 0.3)).all()
     held_out = scored[scored.held_out].merge(pd.read_parquet(f"{large_dir}/labels.parquet"))
-    assert held_out.predicted[held_out.toxic == 1].mean() > 0.8
+    assert held_out.predicted[held_out.toxic == 1].mean() > 0.9
     assert held_out.predicted[held_out.toxic == 0].mean() < 0.02
 
 
