@@ -7,6 +7,7 @@ Middleware", 2001). The k results per query and block are then merged by a windo
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +24,7 @@ from gangway.settings import Setting
 BLOCK_VALUES = Setting("spark.gangway.llm.blockValues", 1 << 21)
 
 _LONG = np.iinfo(np.int64)
+_SCORES_AT_ONCE = 1 << 22
 
 
 def quantized(vector: str, scale: float) -> Column:
@@ -42,6 +44,31 @@ class Found:
     scored: int
 
 
+def _nearest_long(scores: np.ndarray) -> np.ndarray:
+    if scores.dtype == object:
+        scores = scores.clip(_LONG.min, _LONG.max)
+    return scores.astype(np.int64)
+
+
+class _Leaders:
+    """The k best so far of several queries, as columns of query number, candidate id and score."""
+
+    def __init__(self, queries: int, k: int):
+        self._k, self._entries = k, np.empty((3, 0), np.int64)
+        self.kth_scores = np.full(queries, _LONG.min)
+
+    def admit(self, entries: np.ndarray) -> None:
+        owners, ids, scores = entries = np.hstack([self._entries, entries])
+        owners, _, scores = entries = entries[:, np.lexsort((ids, ~scores, owners))]
+        ranks = np.arange(1, len(owners) + 1) - np.searchsorted(owners, owners)
+        self.kth_scores[owners[ranks == self._k]] = scores[ranks == self._k]
+        self._entries = entries[:, ranks <= self._k]
+
+    def per_query(self) -> list[np.ndarray]:
+        firsts = np.searchsorted(self._entries[0], np.arange(1, len(self.kth_scores)))
+        return np.hsplit(self._entries, firsts)
+
+
 class SortedLists:
     """One block of candidates, with a list per dimension that orders them by their value in it."""
 
@@ -50,40 +77,64 @@ class SortedLists:
         self._ascending = np.argsort(np.ascontiguousarray(vectors.T), axis=1)
         self._largest = np.abs(vectors.astype(float)).max(axis=0)
 
-    def _inner_products(self, vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-        if self._largest @ np.abs(query.astype(float)) < _LONG.max / 2:
-            return vectors @ query
-        exact = vectors.astype(object) @ query.astype(object)
-        return exact.clip(_LONG.min, _LONG.max).astype(np.int64)
-
-    def search(self, query: np.ndarray, k: int, excluded_id: int | None = None) -> Found:
-        """Read each list from the end that favours the query, a growing stretch at a time."""
-        size, from_top = len(self._ids), query > 0
-        unseen = self._ids != excluded_id
-        ids = scores = np.empty(0, np.int64)
-        depth = scored = 0
-        while unseen.any():
-            start, depth = depth, min(size, depth + max(k, depth // 2))
-            met = np.zeros(size, bool)
-            met[self._ascending[from_top, size - depth : size - start]] = True
-            met[self._ascending[~from_top, start:depth]] = True
-            new = np.flatnonzero(met & unseen)
-            unseen[new], scored = False, scored + len(new)
-
-            new_scores = self._inner_products(self._vectors[new], query)
-            contends = new_scores >= (scores[-1] if len(scores) == k else _LONG.min)
-            ids = np.append(ids, self._ids[new[contends]])
-            scores = np.append(scores, new_scores[contends])
-            best = np.lexsort((ids, ~scores))[:k]
-            ids, scores = ids[best], scores[best]
-
-            dimensions = np.arange(len(query))
-            last_read = self._ascending[dimensions, np.where(from_top, size - depth, depth - 1)]
-            threshold = self._inner_products(self._vectors[None, last_read, dimensions], query)[0]
+    def _exact_type(self, queries: np.ndarray) -> type:
+        """The fastest kind of number that holds every partial sum of these queries exactly."""
+        reach = (np.abs(queries.astype(float)) @ self._largest).max()
+        return float if reach < 2**52 else np.int64 if reach < 2**62 else object
+
+    def _met(self, from_top: np.ndarray, start: int, depth: int) -> np.ndarray:
+        """Which candidates stand in a stretch of the lists, from an end that some query favours."""
+        met = np.zeros(len(self._ids), bool)
+        met[self._ascending[:, ::-1][from_top.any(axis=0), start:depth]] = True
+        met[self._ascending[~from_top.all(axis=0), start:depth]] = True
+        return met
+
+    def _thresholds(self, queries: np.ndarray, depth: int) -> np.ndarray:
+        """For each query, the most that a candidate below ``depth`` in all its lists can score."""
+        dimensions = np.arange(queries.shape[1])
+        highs, lows = self._vectors[self._ascending[:, [-depth, depth - 1]].T, dimensions]
+        last_read = np.where(queries > 0, highs, lows).astype(queries.dtype)
+        return _nearest_long((queries * last_read).sum(axis=1))
+
+    def _search_together(
+        self, queries: np.ndarray, k: int, excluded_ids: np.ndarray | None
+    ) -> Iterator[Found]:
+        queries = queries.astype(self._exact_type(queries))
+        leaders, active = _Leaders(len(queries), k), np.arange(len(queries))
+        unseen, scored = np.ones(len(self._ids), bool), np.zeros(len(queries), np.int64)
+        depth = 0
+        while len(active) and unseen.any():
+            start, depth = depth, min(len(unseen), depth + 1 + depth // 2)
+            searching = queries[active]
+            new = np.flatnonzero(self._met(searching > 0, start, depth) & unseen)
+            unseen[new] = False
+            scored[active] += len(new)
+
+            scores = _nearest_long(searching @ self._vectors[new].astype(queries.dtype).T)
+            contending = np.flatnonzero(scores >= leaders.kth_scores[active, None])
+            rows, columns = np.unravel_index(contending, scores.shape)
+            entries = np.stack([active[rows], self._ids[new[columns]], scores[rows, columns]])
+            if excluded_ids is not None:
+                entries = entries[:, entries[1] != excluded_ids[entries[0]]]
+            leaders.admit(entries)
             # An unseen candidate that only equals the k-th score could still win by its id.
-            if len(scores) == k and threshold < scores[-1]:
-                break
-        return Found(ids, scores, scored)
+            active = active[self._thresholds(searching, depth) >= leaders.kth_scores[active]]
+        for (_, ids, scores), count in zip(leaders.per_query(), scored):
+            yield Found(ids, scores, count)
+
+    def search(
+        self, queries: np.ndarray, k: int, excluded_ids: np.ndarray | None = None
+    ) -> Iterator[Found]:
+        """For each query in turn, its best candidates other than its excluded id.
+
+        Many queries go down the lists together, a growing stretch at a time, so that one matrix
+        product scores all that they meet. Each stops as soon as its own threshold allows.
+        """
+        together = max(1, _SCORES_AT_ONCE // len(self._ids))
+        for first in range(0, len(queries), together):
+            some = slice(first, first + together)
+            excluded = None if excluded_ids is None else excluded_ids[some]
+            yield from self._search_together(queries[some], k, excluded)
 
 
 def _matrix(block: pa.Table, width: int) -> np.ndarray:
@@ -149,8 +200,9 @@ def top_inner_products(
         results = [np.empty((3, 0), np.int64)]
         if len(query_block) and len(candidate_block):
             lists = SortedLists(candidate_block["id"].to_numpy(), _matrix(candidate_block, width))
-            for query_id, query in zip(query_block["id"].to_numpy(), _matrix(query_block, width)):
-                found = lists.search(query, k, query_id if skip_own_id else None)
+            ids = query_block["id"].to_numpy()
+            answers = lists.search(_matrix(query_block, width), k, ids if skip_own_id else None)
+            for query_id, found in zip(ids, answers):
                 results.append([np.full_like(found.ids, query_id), found.ids, found.scores])
         return pa.table(list(np.hstack(results)), ["query_id", "vec_id", "score"])
 

@@ -32,19 +32,38 @@ def plain_top(queries, candidates, k):
 def test_ties_and_signs_are_handled_exactly(vectors, k):
     candidates = dict(zip(range(len(vectors), 0, -1), vectors))
     lists = SortedLists(np.array(list(candidates)), np.array(vectors))
-    found = lists.search(np.array(candidates[1]), k, excluded_id=1)
-    expected = plain_top({1: candidates[1]}, candidates, k)
-    assert list(zip(found.ids, found.scores)) == [row[2:] for row in expected]
+    for asked in ([1], list(candidates)):
+        answers = lists.search(np.array([candidates[key] for key in asked]), k, np.array(asked))
+        for key, found in zip(asked, answers, strict=True):
+            expected = plain_top({key: candidates[key]}, candidates, k)
+            assert list(zip(found.ids, found.scores)) == [row[2:] for row in expected]
 
 
 def test_the_search_stops_once_the_bound_cannot_win():
     vectors = np.random.default_rng(0).normal(0, 1000, (20_000, 3)).astype(np.int64)
     query = np.array([900, -200, 100])
-    found = SortedLists(np.arange(len(vectors)), vectors).search(query, k=10)
+    (found,) = SortedLists(np.arange(len(vectors)), vectors).search(query[None], k=10)
     assert found.ids.tolist() == np.argsort(-(vectors @ query), kind="stable")[:10].tolist()
     assert found.scored < len(vectors) / 20
 
 
+def test_queries_that_search_together_stop_each_on_its_own():
+    vectors = np.random.default_rng(2).normal(0, 1000, (20_000, 3)).astype(np.int64)
+    queries = np.vstack([[0, 0, 0], vectors[:500]])
+    tied, *others = SortedLists(np.arange(len(vectors)), vectors).search(queries, k=10)
+    assert (tied.ids.tolist(), tied.scored) == (list(range(10)), len(vectors))
+    for query, found in zip(queries[1:], others, strict=True):
+        assert found.ids.tolist() == np.argsort(-(vectors @ query), kind="stable")[:10].tolist()
+        assert found.scored < len(vectors) / 3
+
+
+@pytest.mark.parametrize("large", [2**25, 2**53, 2**62])
+def test_scores_that_differ_by_one_are_told_apart_at_any_size(large):
+    vectors = np.array([[large, 0], [large, 1], [large, -1]])
+    (found,) = SortedLists(np.arange(3), vectors).search(np.array([[1, 1]]), k=2)
+    assert list(zip(found.ids, found.scores)) == [(1, large + 1), (0, large)]
+
+
 def test_many_blocks_and_a_third_of_equal_vectors(spark, configure):
     configure(BLOCK_VALUES, 100)
     drawn = np.random.default_rng(1).integers(-9, 9, (200, 5)).tolist()
@@ -71,7 +90,7 @@ def test_odd_rows(spark):
 
 def test_huge_components_never_wrap_around():
     vectors = np.array([[2**62, -(2**62) + 1], [2**62, 0], [-(2**62), 0], [1, 1]])
-    found = SortedLists(np.arange(4), vectors).search(np.array([8, 8]), k=4)
+    (found,) = SortedLists(np.arange(4), vectors).search(np.array([[8, 8]]), k=4)
     assert list(zip(found.ids, found.scores)) == [(1, 2**63 - 1), (3, 16), (0, 8), (2, -(2**63))]
 
 
