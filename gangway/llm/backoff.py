@@ -8,16 +8,15 @@ The plan is relational, and no task ever holds the model:
 4. ``scores``: the counts are joined back to their block, backed off and summed per document.
 
 A row of these tables carries a compressed column chunk, all that one block has for one range of
-hashes, which takes about six bytes per n-gram. An n-gram occurs once per block however common it
-is, so frequent phrases and groups of copies overload no task. Steps 2 and 3 run for one order at a
-time, so the largest shuffle is on disk for one order only.
+hashes, which takes about six bytes per n-gram (see ``count_tables``). An n-gram occurs once per
+block however common it is, so frequent phrases and groups of copies overload no task. Steps 2 and 3
+run for one order at a time, so the largest shuffle is on disk for one order only.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +25,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gangway.llm.characters import chain_hashes, word_hashes
-from gangway.llm.packing import pack, pack_sorted, unpack, unpack_sorted
-from gangway.llm.ragged import Ragged, offsets_of, ranges
+from gangway.llm.count_tables import CHUNK, cut_chunks, shards_per_level, total_counts
+from gangway.llm.packing import pack, unpack
+from gangway.llm.ragged import Ragged, offsets_of, ranges, run_lengths
 from gangway.llm.workers import map_batches, sliced_batches, text_of
 from gangway.runtime import materialize, materialize_measured
 from gangway.settings import Setting
@@ -39,7 +39,6 @@ _BLOCK = (
     "block bigint, n_words bigint, doc_ids array<bigint>, lengths binary, vocabulary binary, "
     "words binary"
 )
-_CHUNK = "n bigint, shard bigint, block bigint"
 _SCORE = "doc_id bigint, n_words bigint, n_backed_off bigint, log10_score double"
 
 
@@ -96,28 +95,6 @@ def _ngrams(words: Ragged, n: int) -> tuple[np.ndarray, np.ndarray]:
     return ends, hashes[ends]
 
 
-def _run_lengths(*columns: np.ndarray) -> np.ndarray:
-    """The lengths of the runs in which all columns stay the same."""
-    opens = np.ones(len(columns[0]) + 1, bool)
-    opens[1:-1] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
-    return np.diff(np.flatnonzero(opens))
-
-
-def _join_counts(chunks: pa.Table) -> pa.Table:
-    """Sum one partition of a count table, and look up the n-grams of the scored blocks in it."""
-    keys = [unpack_sorted(packed) for packed in chunks["hashes"].to_pylist()]
-    offsets = offsets_of([len(chunk) for chunk in keys])
-    places = pa.array(np.concatenate(keys)).dictionary_encode().indices.to_numpy()
-    table = np.zeros(places.max() + 1, np.int64)
-    for packed, (start, end) in zip(chunks["counts"].to_pylist(), pairwise(offsets)):
-        if packed is not None:
-            table[places[start:end]] += unpack(packed)
-    found = Ragged(table[places], offsets)
-    scored = np.flatnonzero(chunks["is_scored"].to_numpy())
-    counts = pa.array([pack(found.row(chunk)) for chunk in scored], pa.binary())
-    return chunks.select(["n", "shard", "block"]).take(scored).append_column("counts", counts)
-
-
 @dataclass(frozen=True)
 class _Model:
     order: int
@@ -130,19 +107,7 @@ class _Model:
         """Each block's distinct n-grams and their counts, cut by range of hashes."""
         for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
             keys, counts = np.unique(_ngrams(_words_of(block), n)[1], return_counts=True)
-            shards = (keys >> 32) * self.shards >> 32
-            chunks = [
-                {
-                    "n": n,
-                    "shard": int(shards[start]),
-                    "block": block["block"][0].as_py(),
-                    "hashes": pack_sorted(keys[start:end]),
-                    "counts": pack(counts[start:end]),
-                }
-                for start, end in pairwise(offsets_of(_run_lengths(shards)))
-            ]
-            if chunks:
-                yield pa.RecordBatch.from_pylist(chunks)
+            yield from cut_chunks(block["block"][0].as_py(), keys, counts, self.shards).to_batches()
 
     def _counts(self, words: Ragged, matches: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For n from 1: where n-grams end, and at every position the count of the one that does."""
@@ -156,9 +121,9 @@ class _Model:
             order = np.argsort(hashes, kind="stable")
             hashes, positions = hashes[order], ends[order]
             found = np.concatenate([unpack(c["counts"]) for c in chunks if c["n"] == n])
-            found = np.repeat(found, _run_lengths(hashes))
+            found = np.repeat(found, run_lengths(hashes))
             if self.leaves_own_out:
-                own = _run_lengths(hashes, documents[positions])
+                own = run_lengths(hashes, documents[positions])
                 found -= np.repeat(own, own)
             counts = np.zeros(len(words.values))
             counts[positions] = found
@@ -218,25 +183,24 @@ def backoff_scores(
     blocks, scored_words = blocks_of(documents, F.col(doc_id))
     counted, n_words = (blocks, scored_words) if corpus is None else blocks_of(corpus, F.lit(None))
     all_words = n_words if corpus is None else n_words + scored_words
-    shards = max(1, math.ceil(all_words / BLOCK_WORDS.value(documents.sparkSession)))
-    model = _Model(order, discount, n_words, shards, leaves_own_out=corpus is None)
+    spark = documents.sparkSession
+    shards = shards_per_level(spark, math.ceil(all_words / BLOCK_WORDS.value(spark)))
+    model = _Model(order, discount, n_words, shards[0], leaves_own_out=corpus is None)
 
-    def exploded(rows: DataFrame, n: int, is_scored: bool) -> DataFrame:
-        schema = f"{_CHUNK}, hashes binary, counts binary"
-        chunks = map_batches(rows, partial(model.explode, n), schema)
-        return chunks.withColumn("is_scored", F.lit(is_scored))
+    def exploded(rows: DataFrame, n: int, asks: bool) -> DataFrame:
+        return map_batches(rows, partial(model.explode, n), CHUNK).withColumn("asks", F.lit(asks))
 
     def stored_matches(n: int) -> DataFrame:
-        ngrams = exploded(blocks, n, is_scored=True)
+        ngrams = exploded(blocks, n, asks=True)
         if corpus is not None:
-            ngrams = exploded(counted, n, is_scored=False).unionByName(
+            ngrams = exploded(counted, n, asks=False).unionByName(
                 ngrams.drop("counts"), allowMissingColumns=True
             )
-        joined = ngrams.groupBy("shard").applyInArrow(_join_counts, f"{_CHUNK}, counts binary")
+        joined = total_counts(ngrams, shards)
         stored = materialize(joined)
         # Spark would keep this shuffle until it next happens to collect its garbage.
         joined.rdd.cleanShuffleDependencies(blocking=True)
-        return stored
+        return stored.withColumn("n", F.lit(n))
 
     matches = reduce(DataFrame.unionByName, map(stored_matches, range(1, order + 1)))
     scores = (

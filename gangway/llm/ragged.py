@@ -22,6 +22,13 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def run_lengths(*columns: np.ndarray) -> np.ndarray:
+    """The lengths of the runs in which all columns stay the same."""
+    opens = np.ones(len(columns[0]) + 1, bool)
+    opens[1:-1] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    return np.diff(np.flatnonzero(opens))
+
+
 def runs_of_size(sizes: np.ndarray, total: int) -> Iterator[slice]:
     """Cut rows into consecutive runs that hold at most ``total``, not counting their last row."""
     run_numbers = offsets_of(sizes)[:-1] // total

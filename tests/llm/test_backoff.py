@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -10,6 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from gangway.llm.backoff import BLOCK_WORDS, backoff_scores
+from gangway.llm.count_tables import BLOCK_CHUNKS, shards_per_level
 from gangway.llm.packing import pack_sorted, unpack_sorted
 from gangway.llm.queries import score_with_backoff
 from tests.llm.texts import ODD_TEXTS, long_text, prose, with_columns_named, words_of
@@ -59,6 +61,24 @@ def test_many_blocks_and_shards_with_a_third_of_copies(documents_of, configure,
     assert_scores(found, plain_scores(texts, order=order, discount=0.3))
 
 
+@pytest.mark.parametrize(("chunks", "by_others"), [(3, True), (5, False)])
+def test_counts_that_are_summed_in_several_levels(documents_of, configure, chunks, by_others):
+    configure(BLOCK_WORDS, 200)
+    configure(BLOCK_CHUNKS, chunks)
+    texts = [prose(seed, seed, vocabulary=40) for seed in range(60)] + [prose(30, 1)] * 30
+    corpus = None if by_others else texts[::2]
+    found = backoff_scores(documents_of(texts), corpus and documents_of(corpus), order=2)
+    assert_scores(found, plain_scores(texts, corpus, order=2))
+
+
+@pytest.mark.parametrize(("blocks", "levels"), [(0, 1), (4096, 1), (4097, 2), (10**7, 2)])
+def test_no_block_is_cut_into_more_chunks_as_the_corpus_grows(spark, blocks, levels):
+    shards = shards_per_level(spark, blocks)
+    assert len(shards) == levels and shards[-1] >= blocks
+    for wider, narrower in pairwise([1, *shards]):
+        assert narrower % wider == 0 and narrower // wider <= BLOCK_CHUNKS.default
+
+
 def test_odd_rows(documents_of):
     rows = [*enumerate([*ODD_TEXTS, long_text()]), (99, "ba be"), (99, "ba be"), (None, "one ba")]
     found = backoff_scores(with_columns_named(documents_of(rows), "block", "n", "perplexity"))
