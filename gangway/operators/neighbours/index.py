@@ -19,6 +19,8 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from gangway.functions.numeric import add_all
 from gangway.operators.lookup import Lookup
@@ -29,6 +31,9 @@ from gangway.settings import CELL_DONORS
 _SAMPLE_PER_CELL = 8192
 _SAMPLE_PER_BRANCH = 64
 _HASH_RANGE = 1 << 52
+_CELL_CUTS = (
+    "cell string, depth int, forks array<struct<axis: int, cut: double, upto: int, above: int>>"
+)
 
 # Sets of axes are kept as the bits of one number.
 MOST_AXES = 63
@@ -44,11 +49,6 @@ def _axis_bits(conditions: Iterable[Column]) -> Column:
     )
 
 
-def _in_region(axis: str) -> Column:
-    value, above, upto = F.col(axis), F.col(f"above_{axis}"), F.col(f"upto_{axis}")
-    return (above.isNull() | (value > above)) & (upto.isNull() | value.isNull() | (value <= upto))
-
-
 def _home_range(axis: str) -> dict[str, Column]:
     """The values that a region is home to: its own, or any if it is for donors without one."""
     upto = F.nullif(f"upto_{axis}", F.lit(-math.inf))
@@ -85,22 +85,30 @@ def _choose_regions(crowded: DataFrame, axes: Sequence[str], capacity: int, leve
     branch_points = min(_SAMPLE_PER_BRANCH, branch_donors)
     rate = F.least(F.lit(branch_points / branch_donors), _SAMPLE_PER_CELL / F.col("donors"))
     draw = F.pmod(F.xxhash64("donor", F.lit(level)), F.lit(_HASH_RANGE)) / _HASH_RANGE
+    limits = ", ".join(f"above_{axis}: double, upto_{axis}: double" for axis in axes)
+    schema = StructType.fromDDL(f"{_CELL_CUTS}, regions array<struct<{limits}>>")
+    arrow_schema = to_arrow_schema(schema)
 
     def cut(sample: pa.Table) -> pa.Table:
-        return cut_into_regions(sample, axes, branch_points)
+        return pa.Table.from_pylist([cut_into_regions(sample, axes, branch_points)], arrow_schema)
 
-    limits = ", ".join(f"above_{axis} double, upto_{axis} double" for axis in axes)
     samples = crowded.where(draw < rate).groupBy("cell")
-    return Lookup(samples.applyInArrow(cut, f"cell string, branch long, {limits}"), ["cell"])
+    return Lookup(samples.applyInArrow(cut, schema), ["cell"], depth=F.max("depth"))
 
 
 def _with_branch(donors: DataFrame, regions: Lookup, axes: Sequence[str]) -> DataFrame:
-    """Find each donor's region. A cell that was not cut has the single branch 0."""
-    return (
-        regions.join(donors, ["donor"])
-        .where(_all(map(_in_region, axes)))
-        .select(*donors.columns, F.coalesce("branch", F.lit(0)).alias("branch"))
+    """Lead each donor down its cell's cuts. A cell that was not cut has the single branch 0."""
+    node = F.col("node")
+    fork = F.get("forks", node)
+    side = F.when(F.get("point", fork.axis) > fork.cut, fork.above).otherwise(fork.upto)
+    walking = (
+        regions.part(["cell"], F.col("depth") > 0, "cell", "forks")
+        .join(donors, ["donor"])
+        .withColumns({"point": F.array(*axes), "node": F.when(F.isnull("forks"), -1).otherwise(0)})
     )
+    for _ in range(regions.measured["depth"] or 0):
+        walking = walking.withColumn("node", F.when(node < 0, node).otherwise(side))
+    return walking.select(*donors.columns, (-1 - node).alias("branch"))
 
 
 def _describe_branches(branched: DataFrame, regions: Lookup, axes: Sequence[str]) -> Lookup:
@@ -112,10 +120,11 @@ def _describe_branches(branched: DataFrame, regions: Lookup, axes: Sequence[str]
         for side, extreme, end in (("low", F.min, -math.inf), ("high", F.max, math.inf))
     ]
     offered = _axis_bits(F.count(axis) > 0 for axis in axes)
+    numbered = regions.table.select("cell", F.posexplode("regions").alias("branch", "region"))
     branches = (
         branched.groupBy("cell", "branch")
         .agg(size.alias("donors"), offered.alias("offered_axes"), *box)
-        .join(regions.table, ["cell", "branch"], "left")
+        .join(numbered.select("cell", "branch", "region.*"), ["cell", "branch"], "left")
         .withColumns({name: end for axis in axes for name, end in _home_range(axis).items()})
     )
     return Lookup(branches, ["cell"], largest=F.max("donors"))

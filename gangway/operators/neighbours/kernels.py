@@ -20,6 +20,9 @@ _POINTS_PER_MEDIAN = 512
 _ROUNDING_ALLOWANCE = 1e-12
 _UNDERFLOW = sys.float_info.min
 
+# Successive cuts, each as its axis, its value and the side taken: "upto" or "above".
+_Path = tuple[tuple[int, float, str], ...]
+
 
 def _coordinates(table: pa.Table, axes: Sequence[str]) -> np.ndarray:
     """One row per axis and one column per point."""
@@ -39,36 +42,48 @@ def _best_cut(points: np.ndarray) -> tuple[int, float] | None:
     return (axis, float(min(middle[axis], below_top[-1]))) if len(below_top) else None
 
 
-def _pieces(points: np.ndarray, most_points: float) -> Iterator[tuple[np.ndarray, dict]]:
-    """Cut until the pieces are small; yield each one's points and its ``(side, axis)`` cuts."""
-    pending = [(np.arange(points.shape[1]), {})]
+def _pieces(points: np.ndarray, most_points: float) -> Iterator[tuple[np.ndarray, _Path]]:
+    """Cut until the pieces are small; yield each one's points and the cuts that lead to it."""
+    pending = [(np.arange(points.shape[1]), ())]
     while pending:
-        members, cuts = pending.pop()
+        members, path = pending.pop()
         best = _best_cut(points.take(members, axis=1)) if len(members) > most_points else None
         if best is None:
-            yield members, cuts
+            yield members, path
             continue
         axis, cut = best
         above = points[axis, members] > cut
-        pending.append((members[above], {**cuts, ("above", axis): cut}))
-        pending.append((members[~above], {**cuts, ("upto", axis): cut}))
+        pending.append((members[above], (*path, (axis, cut, "above"))))
+        pending.append((members[~above], (*path, (axis, cut, "upto"))))
+
+
+def _forks(paths: Sequence[_Path]) -> list[dict]:
+    """The paths as a tree. A side leads to the fork of its number, or to path n as ``-1 - n``."""
+    cuts = {path[:depth]: step for path in paths for depth, step in enumerate(path)}
+    numbers = {start: number for number, start in enumerate(cuts)}
+    numbers |= {path: -1 - number for number, path in enumerate(paths)}
+    return [
+        {"axis": axis, "cut": cut}
+        | {side: numbers[*start, (axis, cut, side)] for side in ("upto", "above")}
+        for start, (axis, cut, _) in cuts.items()
+    ]
 
 
-def cut_into_regions(sample: pa.Table, axes: Sequence[str], most_points: int) -> pa.Table:
-    """Tile all of space with regions that hold at most ``most_points`` of a cell's sample.
+def cut_into_regions(sample: pa.Table, axes: Sequence[str], most_points: int) -> dict:
+    """Tile all of space with ``regions`` that hold at most ``most_points`` of a cell's sample.
 
-    On each axis a region is ``(above, upto]``, and null is no limit. A missing value is above
-    nothing, so a cut at minus infinity parts missing values from known ones.
+    On each axis a region is ``(above, upto]``, and either limit may be absent. A missing value is
+    above nothing, so a cut at minus infinity parts missing values from known ones. The ``forks``
+    lead any point to its region in at most ``depth`` steps.
     """
     points = _coordinates(sample.sort_by("donor"), axes)
-    regions = [cuts for _, cuts in _pieces(points, most_points)]
-    limits = {
-        f"{side}_{axis}": pa.array([cuts.get((side, number)) for cuts in regions], pa.float64())
-        for number, axis in enumerate(axes)
-        for side in ("above", "upto")
+    paths = [path for _, path in _pieces(points, most_points)]
+    return {
+        "cell": sample["cell"][0].as_py(),
+        "depth": max(map(len, paths)),
+        "forks": _forks(paths),
+        "regions": [{f"{side}_{axes[axis]}": cut for axis, cut, side in path} for path in paths],
     }
-    cell = pa.repeat(sample["cell"][0], len(regions))
-    return pa.table({"cell": cell, "branch": np.arange(len(regions)), **limits})
 
 
 def _sum_of_squares(differences: np.ndarray) -> np.ndarray:

@@ -121,6 +121,22 @@ def test_cells_are_bounded_lose_no_donor_and_are_mostly_skipped(spark, configure
     assert 100 <= index.home_cells(probes).count() < 0.02 * 100 * len(sizes)
 
 
+def test_descending_the_cuts_leads_every_donor_into_its_own_region(spark, configure):
+    configure(CELL_DONORS, 256)
+    generator = np.random.default_rng(1)
+    points = generator.normal(size=(4_000, 4)).round(1)
+    points[generator.random(points.shape) < 0.05] = np.nan
+    rows = as_frame(spark, points).replace(np.nan, None)
+    donors = rows.withColumnRenamed("id", "donor").withColumn("block", F.lit(""))
+    index = DonorIndex.build(donors, AXES, most_copies=5)
+
+    top_branch = F.split("cell", "/")[1].cast("int")
+    placed = index.donors.withColumn("branch", top_branch).join(index.levels[0].table, "branch")
+    outside = " OR ".join(f"{axis} <= above_{axis} OR {axis} > upto_{axis}" for axis in AXES)
+    assert index.levels[0].table.count() > 30
+    assert (placed.count(), placed.where(outside).count()) == (len(points), 0)
+
+
 @pytest.mark.filterwarnings("ignore::RuntimeWarning")
 @settings(max_examples=150, deadline=None, database=None, derandomize=True)
 @given(
