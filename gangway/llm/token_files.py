@@ -174,8 +174,8 @@ def write_token_files(
 
     ``folder`` must be new, and on a file system that Arrow reaches from every executor. A null or
     empty text leaves only the end id, and a long one runs on through as many sequences as it needs.
-    Null ids come first, and rows of equal id in the order of their texts. An empty table gives a
-    manifest without shards.
+    Null ids come first. Rows of equal id follow a hash of their texts, so an id with very many
+    texts fills several shards. An empty table gives a manifest without shards.
     """
     spark = documents.sparkSession
     if Folder(spark, folder).names():
@@ -183,8 +183,8 @@ def write_token_files(
     uri, shared = Folder(spark, folder).uri, spark.sparkContext.broadcast(encoder)
     ordered = (
         documents.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
+        .repartitionByRange("doc_id", F.xxhash64("text"))
+        .sortWithinPartitions("doc_id", F.xxhash64("text"))
         .withColumn("text", text_of("text"))
     )
     written = map_batches(

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gangway.llm.queries import export_token_files
@@ -48,7 +49,8 @@ def test_odd_rows_round_trip_through_several_shards(
     spark, documents_of, encoder, tmp_path, configure
 ):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    ordered = [(None, "no id"), (-1, "a"), (-1, "a"), (-1, "b ###"), *enumerate(ODD_TEXTS)]
+    tied = documents_of([(-1, "a"), (-1, "a"), (-1, "b ###")]).orderBy(F.xxhash64("text"))
+    ordered = [(None, "no id"), *tied.collect(), *enumerate(ODD_TEXTS)]
     ordered += [(50, long_text()), (2**40, "last")]
     rows = with_columns_named(documents_of(ordered[::-1]), "shard", "start", "token_ids")
     folder = f"{tmp_path}/tokens"
@@ -74,6 +76,13 @@ def test_odd_rows_round_trip_through_several_shards(
                 np.testing.assert_array_equal(sequence, [tokens[number], mask[number]])
 
 
+def test_the_texts_of_one_id_are_spread_over_shards(documents_of, encoder, tmp_path, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = documents_of([(None, f"text {number}") for number in range(400)])
+    manifest = write_token_files(rows, str(tmp_path), encoder, LAYOUT).toPandas()
+    assert manifest.n_documents.sum() == 400 and manifest.n_documents.max() < 100
+
+
 def test_ids_beyond_sixteen_bits_are_kept(spark, documents_of, encoder, tmp_path):
     write_token_files(documents_of(["a"]), f"{tmp_path}/a b", encoder, SequenceLayout(70_000, 1))
     assert read_token_files(spark, f"{tmp_path}/a b").collect() == [(0, 0, [64, 70_000])]
