@@ -30,11 +30,15 @@ CUES = (
     "domain",
     "under",
     "acknowledg",
+    "conditions",
 )
 
+# In a rule, this stands for any sentences between the one before it and the one after it.
+GAP = "..."
+
 
 class Rule(NamedTuple):
-    """``sentences`` lists identifiers in order; one that ends in ``?`` may be absent."""
+    """``sentences`` lists identifiers and ``GAP`` in order; one that ends in ``?`` is optional."""
 
     license: str
     terms: str
@@ -43,8 +47,9 @@ class Rule(NamedTuple):
 
 _GRANT = (
     r"(?<!\bnot )(?<!\bnever )(?<!no longer )(?<!n t )(?<!\bnot be )"
-    r"(?:(?:licensed|released|distributed|published|provided|available|shared|modify it)"
-    r"(?: to you)? under(?: the terms(?: and conditions)? of)?(?: the| an?)?"
+    r"(?:(?:licensed|released|distributed|published|provided|available|shared"
+    r"|modify (?:it|this document))"
+    r"(?: to you)? under(?: the terms(?: and conditions)? of)?+(?: the\b| an?\b)?+"
     r"|spdx license identifier|subject to the terms of the|governed by (?:the|an?))"
 )
 _VERSION = r"(?: license)? ?(?:version |v ?)?"
@@ -105,6 +110,41 @@ _GRANTABLE = {
     for versioned, details in _by_version(name, terms, spelling).items()
 }
 
+# The GNU licences' own titles. Their texts end alike, and most add a sample notice.
+_GNU_TITLES = {
+    "AGPL-3.0": r"gnu affero general public license version 3 19 november 2007",
+    "GPL-1.0": r"gnu general public license version 1 february 1989",
+    "GPL-2.0": r"gnu general public license version 2 june 1991",
+    "GPL-3.0": r"gnu general public license version 3 29 june 2007",
+    "LGPL-2.0": r"gnu library general public license version 2 june 1991",
+    "LGPL-2.1": r"gnu lesser general public license version 2 1 february 1999",
+    "LGPL-3.0": r"gnu lesser general public license version 3 29 june 2007",
+}
+
+# Other long licence texts: their terms, an early sentence and a late one.
+_LONG_TEXTS = {
+    "Apache-2.0": (
+        PERMISSIVE,
+        r"apache license version 2 0 january 2004",
+        r"by reason of your accepting any such warranty or additional liability",
+    ),
+    "GFDL": (
+        COPYLEFT,
+        r"gnu free documentation license version 1 \d (?:3 )?(?:march|november) 200\d",
+        r"general public license to permit their use in free software",
+    ),
+    "MPL-2.0": (
+        COPYLEFT,
+        r"incompatible with secondary licenses means",
+        r"notice described in exhibit b of this license must be attached",
+    ),
+    "PSF-2.0": (
+        PERMISSIVE,
+        r"this license agreement is between the python software foundation",
+        r"using python licensee agrees to be bound by the terms and conditions",
+    ),
+}
+
 SENTENCES = {
     "copyright": r"copyright (?:c )?\d{4}|copyright c",
     "rights-reserved": (
@@ -118,6 +158,11 @@ SENTENCES = {
         r"permission to use copy modify and (?:or )?distribute this software for any purpose with"
         r" or without fee is hereby granted"
     ),
+    "isc-notice": r"copyright notice and this permission notice appear in all copies",
+    "boost-permission": (
+        r"permission is hereby granted free of charge to any person or organization obtaining"
+    ),
+    "zlib-permission": r"permission is granted to anyone to use this software for any purpose",
     "bsd-permission": r"redistribution and use in source and binary forms with or without",
     "bsd-source": r"redistributions of source code must retain the (?:above )?copyright notice",
     "bsd-binary": r"redistributions in binary form must reproduce the (?:above )?copyright notice",
@@ -126,24 +171,55 @@ SENTENCES = {
     "apache-compliance": r"may not use this file except in compliance with the license",
     "gnu-later-version": r"at your option any later version|(?<=\d )or (?:any )?later",
     "gnu-no-warranty": r"distributed in the hope that it will be useful but without any warranty",
+    "gnu-sample-notice": r"most effectively (?:convey|state) the exclusion of warranty",
+    "end-of-terms": r"end of terms and conditions",
     "unlicense-release": r"free and unencumbered software",
     "public-domain": r"(?<!\bnot )(?:released|dedicated|placed) (?:in|into|to) the public domain",
     **{f"grant:{name}": f"{_GRANT} (?:{spelling})" for name, (_, spelling) in _GRANTABLE.items()},
+    **{f"opening:{name}": title for name, title in _GNU_TITLES.items()},
+    **{f"opening:{name}": opening for name, (_, opening, _) in _LONG_TEXTS.items()},
+    **{f"closing:{name}": closing for name, (_, _, closing) in _LONG_TEXTS.items()},
 }
 
-# A sentence that matches none of the above, but evidently grants some licence.
-UNKNOWN_GRANT = ("grant:unknown", rf"(?=licensed|spdx){_GRANT}|{_GRANT} (?:\w+ ){{0,8}}license")
+# A sentence that matches none of the above, but evidently grants some licence. "Under the License"
+# only refers to one that was granted before.
+_NEW_GRANT = rf"{_GRANT}(?!(?<= the) license\b| (?:this|that|such) license\b)"
+UNKNOWN_GRANT = (
+    "grant:unknown",
+    rf"(?=licensed|spdx){_NEW_GRANT}|{_NEW_GRANT} (?:\w+ ){{0,8}}license",
+)
 
 # An open licence often begins by reserving the rights that it goes on to grant.
 _OWNER = "copyright rights-reserved?"
 
+# A long licence speaks of other licences and of reserved rights, and its rule uses all that up.
+_GNU_ENDINGS = (
+    f"{GAP} end-of-terms gnu-sample-notice {GAP} gnu-no-warranty",
+    f"{GAP} end-of-terms",
+    "",
+)
+
 _GRANT_RULES = (
+    *(
+        Rule(name, terms, f"opening:{name} {GAP} closing:{name} end-of-terms?")
+        for name, (terms, _, _) in _LONG_TEXTS.items()
+    ),
+    *(
+        Rule(name, COPYLEFT, f"opening:{name} {ending}")
+        for ending in _GNU_ENDINGS
+        for name in _GNU_TITLES
+        # This one only amends the GPL, so the next ending would be that of another text.
+        if name != "LGPL-3.0" or not ending
+    ),
     Rule("BSD-4-Clause", PERMISSIVE, "bsd-permission bsd-source bsd-binary bsd-advertising"),
     Rule("BSD-3-Clause", PERMISSIVE, "bsd-permission bsd-source bsd-binary bsd-endorsement as-is?"),
     Rule("BSD-2-Clause", PERMISSIVE, "bsd-permission bsd-source bsd-binary as-is?"),
     Rule("MIT", PERMISSIVE, "mit-permission mit-notice as-is?"),
     Rule("MIT-0", PERMISSIVE, "mit-permission as-is"),
-    Rule("ISC", PERMISSIVE, "isc-permission as-is?"),
+    Rule("ISC", PERMISSIVE, "isc-permission isc-notice as-is?"),
+    Rule("0BSD", PERMISSIVE, "isc-permission as-is?"),
+    Rule("BSL-1.0", PERMISSIVE, "boost-permission as-is?"),
+    Rule("Zlib", PERMISSIVE, "as-is? zlib-permission"),
     Rule("Unlicense", PUBLIC_DOMAIN, "unlicense-release public-domain as-is?"),
     Rule("public-domain", PUBLIC_DOMAIN, "public-domain"),
     Rule("Apache-2.0", PERMISSIVE, "grant:Apache-2.0 apache-compliance"),

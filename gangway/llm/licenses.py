@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gangway.llm import license_catalog
-from gangway.llm.license_catalog import TERMS, UNKNOWN_GRANT, Rule
+from gangway.llm.license_catalog import GAP, TERMS, UNKNOWN_GRANT, Rule
 from gangway.llm.workers import text_of
 
 # A full stop before white space, unless it follows an initial or an abbreviation;
@@ -78,11 +78,19 @@ def sentence_identifiers(text: Column, catalog: Catalog = Catalog()) -> Column:
 
 
 def _rule_pattern(rule: Rule) -> str:
-    """A rule as a pattern over identifiers in angle brackets; a repeated sentence counts once."""
-    return "".join(
-        rf"(?:<\Q{name.removesuffix('?')}\E>){'*+' if name.endswith('?') else '++'}"
-        for name in rule.sentences.split()
-    )
+    """A rule as a pattern over identifiers in angle brackets; a repeated sentence counts once.
+
+    A gap holds neither of the sentences around it, which keeps matching linear.
+    """
+    names = rule.sentences.split()
+    literals = [rf"<\Q{name.removesuffix('?')}\E>" for name in names]
+
+    def part(place: int, name: str) -> str:
+        if name == GAP:
+            return rf"(?:(?!{literals[place - 1]}|{literals[place + 1]})<[^>]*+>)*+"
+        return f"(?:{literals[place]}){'*+' if name.endswith('?') else '++'}"
+
+    return "".join(part(place, name) for place, name in enumerate(names))
 
 
 def _matched_rules(identifiers: Column, rules: Sequence[Rule]) -> Column:

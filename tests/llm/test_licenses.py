@@ -3,7 +3,7 @@
 import pandas as pd
 import pytest
 
-from gangway.llm.license_catalog import RESTRICTED, RULES, SENTENCES, UNKNOWN_GRANT, Rule
+from gangway.llm.license_catalog import GAP, RESTRICTED, RULES, SENTENCES, UNKNOWN_GRANT, Rule
 from gangway.llm.licenses import Catalog, with_licenses
 from gangway.llm.queries import scan_licenses
 from tests.helpers import plan_of, values
@@ -27,8 +27,32 @@ MIT_NOTICE = """The above copyright notice and this permission notice
 shall be included in all copies. """
 GPL = """You can redistribute it and/or modify it under the terms of the GNU General Public License
 as published by the Free Software Foundation; either version 2 of the License"""
+APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
+this file except in compliance with the License. Unless agreed to in writing, software distributed
+under the License is distributed on an "AS IS" BASIS."""
+OTHER_LICENCES = "\n\nParts may be distributed under a different license. All rights reserved.\n\n"
+APACHE_TEXT = f"""Apache License\nVersion 2.0, January 2004{OTHER_LICENCES}Claims may arise by reason
+of your accepting any such warranty or additional liability.\n\nEND OF TERMS AND CONDITIONS\n\n"""
+GPL_TEXT = f"""GNU GENERAL PUBLIC LICENSE
+Version 2, June 1991{OTHER_LICENCES}END OF TERMS AND CONDITIONS\n\n"""
+GPL_SAMPLE = f"""Attach it to most effectively convey the exclusion of warranty. {GPL}, or any later
+version. It is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY."""
+LGPL_TEXT = "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\n"
+ISC_PERMISSION = """Permission to use, copy, modify, and/or distribute this software for any purpose
+with or without fee is hereby granted"""
+ISC_NOTICE = "the above copyright notice and this permission notice appear in all copies."
 
 CASES = {
+    APACHE_HEADER: ["Apache-2.0"],
+    APACHE_TEXT: ["Apache-2.0"],
+    APACHE_TEXT + APACHE_HEADER + OTHER_LICENCES: ["all-rights-reserved", "unknown", "Apache-2.0"],
+    GPL_TEXT + GPL_SAMPLE: ["GPL-2.0"],
+    f"{LGPL_TEXT}{BSD}\n{GPL_TEXT}": ["GPL-2.0", "LGPL-3.0", "BSD-2-Clause"],
+    f"{GPL_TEXT}{MIT_PERMISSION}{MIT_NOTICE}{APACHE_TEXT}": ["GPL-2.0", "Apache-2.0", "MIT"],
+    f"{ISC_PERMISSION}.": ["0BSD"],
+    f"{ISC_PERMISSION}, provided that {ISC_NOTICE}": ["ISC"],
+    "Copies must be licensed under the terms of this License.": [],
+    "It is available under a license from Example.": ["unknown"],
     BSD: ["BSD-2-Clause"],
     BSD + ENDORSEMENT: ["BSD-3-Clause"],
     ENDORSEMENT + BSD: ["BSD-2-Clause"],
@@ -72,7 +96,7 @@ def test_the_sentences_are_listed_in_text_order(scanned):
 
 def test_rules_name_only_known_sentences():
     named = {name.removesuffix("?") for rule in RULES for name in rule.sentences.split()}
-    assert named == {*SENTENCES, UNKNOWN_GRANT[0]}
+    assert named == {*SENTENCES, UNKNOWN_GRANT[0], GAP}
 
 
 def test_odd_rows_and_the_very_end_of_a_long_text(documents_of):
