@@ -11,12 +11,13 @@ from gangway.streaming.runner import run_stream, stream_table
 
 
 def stream_load_manifest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, spans_files: bool = True
 ) -> DataFrame:
     """Append arriving manifests to a typed table and a quarantine, and return both together.
 
-    A manifest must arrive whole, since its lines are read by its header. For the same reason a
-    micro-batch takes everything that has arrived.
+    A manifest must arrive whole, since its lines are read by its header. While they may span the
+    table's files, a micro-batch therefore takes all that has arrived. If each manifest lies in one
+    file, ``spans_files=False`` takes a backlog in bounded batches, of which a failure repeats one.
     """
     work = Workspace.open(spark, output_dir)
     passengers, quarantine = work.result("arrived_passengers"), work.result("arrived_quarantine")
@@ -31,7 +32,7 @@ def stream_load_manifest(
             ],
         )
 
-    arrivals = stream_table(spark, data_dir, "manifest_lines", divisible=False)
+    arrivals = stream_table(spark, data_dir, "manifest_lines", divisible=not spans_files)
     run_stream(spark, arrivals.writeStream.foreachBatch(store), work.progress_path("manifests"))
     origin = StructType.fromDDL("line_id bigint, file_name string, reason string")
     typed, rejected = passengers.read(MANIFEST_LAYOUT.schema), quarantine.read(origin)

@@ -13,6 +13,7 @@ from gangway.plans.manifests_sql import JUDGED_LINES
 from gangway.schema import MEASURES
 from gangway.settings import MICRO_BATCH_BYTES, TRIGGER_SECONDS
 from gangway.sources.keyed_table import KeyedTable
+from gangway.sources.store import Table
 from gangway.sources.tables import read_table
 from gangway.streaming import arrivals, feed, scoring, trials
 from gangway.streaming import final_results_sql as final
@@ -86,6 +87,16 @@ def test_resuming_after_a_stop_within_a_batch(spark, tmp_path, configure, monkey
     assert_matches_sql(job(spark, source.data_dir, output_dir), statement, source.data_dir)
 
 
+def test_a_backlog_of_whole_manifests_is_loaded_in_bounded_batches(spark, tmp_path, configure):
+    configure(MICRO_BATCH_BYTES, 1)
+    source, output_dir = Deliveries(tmp_path, "manifest_lines"), f"{tmp_path}/out"
+    for part in range(3):
+        source.deliver(part)
+    loaded = arrivals.stream_load_manifest(spark, source.data_dir, output_dir, spans_files=False)
+    assert len(Table(spark, f"{output_dir}/arrived_passengers").versions()) == 3
+    assert_matches_sql(loaded, JUDGED_LINES, source.data_dir)
+
+
 @each_job
 def test_before_anything_arrives_the_result_is_empty_but_typed(spark, odd_dir, tmp_path, job):
     statement, table, _ = JOBS[job]
