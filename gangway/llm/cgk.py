@@ -55,10 +55,15 @@ class _Sample:
         keys = self._keys([stretches[position] for position in positions])
         order = np.argsort(keys)
         self._sorted_keys, self._origins = keys[order], origins[order]
-        # Nearly all probes miss, and a table of the keys' leading bits says so without a search.
+        # Nearly all probes miss, and a bitmap of the keys' leading bits says so without a search.
         self._shift = 32 - min(32, len(keys).bit_length() + 4)
-        self._present = np.zeros(1 << 32 - self._shift, bool)
-        self._present[keys >> self._shift] = True
+        present = np.zeros(1 << 32 - self._shift, bool)
+        present[keys >> self._shift] = True
+        self._present = np.packbits(present, bitorder="little")
+
+    def _may_hold(self, keys: np.ndarray) -> np.ndarray:
+        slots = keys >> self._shift
+        return (self._present.take(slots >> 3) >> (slots.astype(np.uint8) & 7) & 1).view(bool)
 
     @staticmethod
     def _keys(sampled: Sequence[np.ndarray]) -> np.ndarray:
@@ -72,7 +77,7 @@ class _Sample:
         """Pairs of a stretch of the windows, by period and window, and an item's character."""
         n_stretches = len(embedded) // period - _PERIODS_PER_STRETCH + 1
         keys = self._keys([embedded[at::period][:n_stretches] for at in self._positions])
-        probes = np.flatnonzero(self._present.take(keys >> self._shift))
+        probes = np.flatnonzero(self._may_hold(keys))
         firsts = np.searchsorted(self._sorted_keys, keys[probes])
         hit = self._sorted_keys.take(firsts, mode="clip") == keys[probes]
         probes, firsts = probes[hit], firsts[hit]

@@ -25,9 +25,9 @@ from gangway.operators.lookup import Lookup
 from gangway.runtime import materialize
 from gangway.settings import Setting
 
-# About the most benchmark characters in one pass. A worker's index takes about 100 bytes for each
+# About the most benchmark characters in one pass. A worker's index takes about 45 bytes for each
 # character and walk, so executors with more memory should raise it.
-BLOCK_CHARACTERS = Setting("spark.gangway.llm.benchmarkCharacters", 1 << 18)
+BLOCK_CHARACTERS = Setting("spark.gangway.llm.benchmarkCharacters", 700_000)
 
 _MATCHES = "array<struct<item_id: bigint, edit_distance: bigint>>"
 _ARROW_MATCHES = pa.list_(pa.struct([("item_id", pa.int64()), ("edit_distance", pa.int64())]))
