@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gangway.llm.cgk import SHORTEST_ITEM, WindowIndex, period_for
 from gangway.llm.characters import folded_texts, text_from
-from gangway.llm.edit_distance import substring_distance
+from gangway.llm.edit_distance import substring_distance, surely_exceeds
 from gangway.llm.ragged import Ragged
 from gangway.llm.row_keys import ROW_KEY, join_decisions, keyed_rows
 from gangway.llm.workers import sliced_udf, text_of
@@ -82,7 +82,11 @@ class _SizeClass:
     def matches(self, texts: Ragged) -> Iterator[tuple[int, int | None, int]]:
         """The row of a text, an item's id and their edit distance."""
         for item, row, start, end in self._windows(texts):
-            distance = substring_distance(self._texts[item], text_from(texts.values[start:end]))
+            window = text_from(texts.values[start:end])
+            # Most collisions are a common phrase, and the rest of the item is nowhere near.
+            if surely_exceeds(self._texts[item], window, self._edits[item]):
+                continue
+            distance = substring_distance(self._texts[item], window)
             if distance <= self._edits[item]:
                 yield from ((row, item_id, distance) for item_id in self._ids[item])
 

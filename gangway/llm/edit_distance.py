@@ -3,6 +3,23 @@
 from collections import defaultdict
 
 
+def surely_exceeds(pattern: str, text: str, edits: int) -> bool:
+    """Whether a cheap lower bound already puts ``substring_distance`` above ``edits``.
+
+    The pattern is cut into the shortest pieces that occur nowhere in the text. Each needs an edit
+    of its own, so this never rejects a true match (Ehrenfeucht and Haussler, 1988).
+    """
+    if pattern in text:
+        return False
+    start = needed = 0
+    for end in range(1, len(pattern) + 1):
+        if pattern[start:end] not in text:
+            start, needed = end, needed + 1
+            if needed > edits:
+                return True
+    return False
+
+
 def substring_distance(pattern: str, text: str) -> int:
     """The fewest insertions, deletions and substitutions that make ``pattern`` a part of ``text``.
 

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from gangway.llm import decontamination
 from gangway.llm.decontamination import (
     BLOCK_CHARACTERS,
     BenchmarkBlock,
@@ -16,7 +17,7 @@ from gangway.llm.decontamination import (
     drop_contaminated,
     with_leaked_items,
 )
-from gangway.llm.edit_distance import substring_distance
+from gangway.llm.edit_distance import substring_distance, surely_exceeds
 from gangway.llm.queries import find_benchmark_leaks
 from gangway.runtime import small_frame
 from tests.helpers import values
@@ -58,6 +59,26 @@ def test_bit_vectors_give_the_distance_of_the_table(pattern, text):
     assert substring_distance(pattern, text) == plain_distance(pattern, text)
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.text("abcdé", min_size=1, max_size=30), st.text("abcdé", min_size=1, max_size=40))
+def test_the_lower_bound_rejects_no_true_match(pattern, text):
+    assert not surely_exceeds(pattern, text, plain_distance(pattern, text))
+
+
+def test_a_phrase_that_items_share_with_every_text_is_not_verified(monkeypatch):
+    phrase, verified = "which of the following statements is true of all these", []
+
+    def recorded(pattern, text):
+        verified.append(pattern)
+        return substring_distance(pattern, text)
+
+    monkeypatch.setattr(decontamination, "substring_distance", recorded)
+    items = [f"{phrase} {item}" for item in ITEMS[40:]]
+    texts = [f"Question {number}: {phrase} birds?" for number in range(50)]
+    found = BenchmarkBlock(list(enumerate(items)), LeakSearch()).matches(pa.array(texts))
+    assert (found.to_pylist(), verified) == ([[]] * len(texts), [])
+
+
 def test_every_verbatim_copy_is_found_wherever_it_stands(block):
     for before, after in ((0, 0), (1, 0), (0, 9), (7, 3), (33, 50), (211, 0)):
         texts = [f"{prose(before, n)} {item} {prose(after, n)}" for n, item in enumerate(ITEMS)]
