@@ -14,6 +14,7 @@ positions from one stretch of three periods, and is taken at every period of the
 samples thus cover all of it, and one that survives the edits is enough.
 """
 
+import math
 import random
 from collections.abc import Iterator, Sequence
 
@@ -27,6 +28,8 @@ SHORTEST_ITEM = 8
 _PERIODS_PER_STRETCH = 3
 _POSITIONS_PER_SAMPLE = 14
 _SAMPLES_PER_WALK = 4
+# A longer item spans several windows, and is found from any of them.
+_WIDEST_WINDOW = 1024
 _MOST_WALKS = 200
 _RECALL_TRIALS = 1000
 _COLLISIONS_AT_ONCE = 1 << 17
@@ -153,7 +156,14 @@ class _Walk:
 
 
 def _edited(text: str, edits: int, generator: random.Random) -> str:
-    """A copy in which ``edits`` characters are replaced, deleted or followed by another."""
+    """A copy in which ``edits`` characters are replaced, deleted or followed by another.
+
+    A long item is tried by one window with its share of the edits, which understates its recall.
+    """
+    if len(text) > _WIDEST_WINDOW:
+        start = generator.randint(0, len(text) - _WIDEST_WINDOW)
+        edits = math.ceil(edits * _WIDEST_WINDOW / len(text))
+        text = text[start : start + _WIDEST_WINDOW]
     characters = list(text)
     for place in generator.sample(range(len(text)), edits):
         other = generator.choice(text)
@@ -171,7 +181,7 @@ class WindowIndex:
 
     def __init__(self, items: Sequence[str], edits: Sequence[int], target_recall: float, seed: int):
         self._items = _ragged_text(items)
-        self._width = int(np.median(self._items.lengths()))
+        self._width = min(int(np.median(self._items.lengths())), _WIDEST_WINDOW)
         self._walks: list[_Walk] = []
 
         generator = random.Random(seed)

@@ -1,6 +1,7 @@
 """Leaks against the edit-distance table. Items are made up, and their copies edited on purpose."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -122,6 +123,26 @@ def test_repetitive_texts_and_items_do_not_explode():
     assert found == [[{"item_id": 1, "edit_distance": 0}], []]
 
 
+def test_a_very_long_item_is_found_whole_in_bounded_memory():
+    item = prose(20_000, seed=3)
+    texts = pa.array([f"{prose(50, 777)} {item} end", item[:5000], *["short"] * 5000])
+    tracemalloc.start()
+    try:
+        found = BenchmarkBlock([(7, item)], LeakSearch()).matches(texts).to_pylist()
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found == [[{"item_id": 7, "edit_distance": 0}], *[[]] * 5001]
+    assert peak_bytes < 150 << 20
+
+
+def test_an_edited_item_of_several_windows_is_found():
+    item = prose(1000, seed=4)
+    copy = mistyped(item, 0.14, random.Random(6))
+    found = BenchmarkBlock([(7, item)], LeakSearch()).matches(pa.array([copy])).to_pylist()
+    assert found == [[{"item_id": 7, "edit_distance": plain_distance(item, folded(copy))}]]
+
+
 def test_odd_rows_with_the_benchmark_in_several_blocks(spark, documents_of, configure):
     configure(BLOCK_CHARACTERS, 200)
     first, second, third = ITEMS[10], ITEMS[30], ITEMS[50]
