@@ -31,7 +31,7 @@ APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"
 this file except in compliance with the License. Unless agreed to in writing, software distributed
 under the License is distributed on an "AS IS" BASIS."""
 OTHER_LICENCES = "\n\nParts may be distributed under a different license. All rights reserved.\n\n"
-APACHE_TEXT = f"""Apache License\nVersion 2.0, January 2004{OTHER_LICENCES}Claims may arise by reason
+APACHE_TEXT = f"""Apache License\nVersion 2.0, January 2004{OTHER_LICENCES}Claims arise by reason
 of your accepting any such warranty or additional liability.\n\nEND OF TERMS AND CONDITIONS\n\n"""
 GPL_TEXT = f"""GNU GENERAL PUBLIC LICENSE
 Version 2, June 1991{OTHER_LICENCES}END OF TERMS AND CONDITIONS\n\n"""
