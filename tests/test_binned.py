@@ -1,6 +1,6 @@
 """Trees grown from binned rows: against MLlib, and independent of company and storage."""
 
-from dataclasses import replace
+from dataclasses import astuple, replace
 
 import numpy as np
 import pytest
@@ -11,6 +11,7 @@ from gangway.learning.binned import splits
 from gangway.learning.binned.ensemble import TreeEnsemble
 from gangway.learning.binned.growth import grow, grow_together
 from gangway.learning.classifier import Classifier
+from gangway.learning.early_stopping import StoppingPlan, boost_until_stalled
 from gangway.learning.families import learner_named
 from gangway.learning.training_set import TrainingSet
 from gangway.learning.validation import folded_training_set, out_of_fold_predictions
@@ -108,3 +109,16 @@ def test_binned_members_predict_as_before_when_loaded(spark, rows, training, con
     assert all(isinstance(member.model, TreeEnsemble) for member in loaded.members)
     before, after = (values(each.predict(rows), "probability") for each in (fitted, loaded))
     assert after == before and loaded.feature_importances() == fitted.feature_importances()
+
+
+def test_the_learning_curve_is_that_of_mllib_trees(training, configure):
+    arguments = (training, F.col("key") % 10 == 0, StoppingPlan(patience=2, max_depth=2))
+    expected = boost_until_stalled(*arguments)
+    configure(MLLIB_ROWS, 0)
+    found = boost_until_stalled(*arguments)
+    assert isinstance(found, TreeEnsemble) and len(found.trees) == len(expected.trees)
+    first, second = (list(map(astuple, each.curve)) for each in (found, expected))
+    np.testing.assert_allclose(first, second, atol=1e-6)
+    scored = found.with_probability(training.rows.where(arguments[1]), "p")
+    right = [(chance > 0.5) == label for chance, label in values(scored, "p", "label")]
+    assert found.curve[-1].validation_accuracy == np.mean(right)
