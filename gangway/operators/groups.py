@@ -121,9 +121,11 @@ def group_statistics(
             key_hash([row_key]),
         )
         target = target.withColumn("_slot", widest_small_group).repartition("_slot")
+        # Since the groups are nested, one sort serves the windows of all keys.
+        target = target.sortWithinPartitions("_slot", *by_key)
         results = {}
-        for key, statistics in by_key.items():
-            group = Window.partitionBy("_slot", key)
+        for depth, (key, statistics) in enumerate(by_key.items(), start=1):
+            group = Window.partitionBy("_slot", *list(by_key)[:depth])
             for name, statistic in statistics.items():
                 value = F.when(F.isnotnull(key), statistic.over(group))
                 if key in hot_tables:

@@ -110,18 +110,19 @@ def _categories() -> dict[str, Statistics]:
     }
 
 
-def _with_row_features(passengers: DataFrame, family_width: int) -> DataFrame:
-    rows = passengers.withColumns(
-        {
-            "family_id": passenger.family_id(family_width),
-            "group_key": passenger.group_key(),
-            "deck": passenger.deck(),
-            "cabin_part": passenger.cabin_part(),
-            "total_spending": passenger.total_spending(),
-            "is_minor": below_flag("age", 18),
-            "age_band": passenger.age_cat(),
-        }
-    )
+def _row_features(family_width: int) -> dict[str, Column]:
+    return {
+        "family_id": passenger.family_id(family_width),
+        "group_key": passenger.group_key(),
+        "deck": passenger.deck(),
+        "cabin_part": passenger.cabin_part(),
+        "total_spending": passenger.total_spending(),
+        "is_minor": below_flag("age", 18),
+        "age_band": passenger.age_cat(),
+    }
+
+
+def _with_age_indicators(rows: DataFrame) -> DataFrame:
     return OneHot({"age_band": _AGE_INDICATORS}).encode(rows)
 
 
@@ -180,10 +181,15 @@ def with_features(
     if unknown := sorted(set(names) - set(FEATURES)):
         raise ValueError(f"Unknown features: {', '.join(unknown)}")
     wanted = {*names, *(_BUILT_ON[name] for name in names if name in _BUILT_ON)}
-    rows = _with_row_features(passengers, family_width)
+    row_features = _row_features(family_width)
+    rows = passengers.withColumns(row_features)
     kinds = (_small_group_steps, _category_steps, _median_steps)
     steps = run_concurrently(rows.sparkSession, (partial(kind, rows, wanted) for kind in kinds))
-    rows = reduce(DataFrame.transform, chain.from_iterable(steps), rows)
+    by_group, *others = steps
+    for step in by_group:
+        # Derived anew after a shuffle, the row features need not travel through it.
+        rows = step(rows).withColumns(row_features)
+    rows = reduce(DataFrame.transform, chain(*others), _with_age_indicators(rows))
     if "spend_per_family" in wanted:
         rows = rows.withColumn("spend_per_family", ratio("total_spending", "family_size"))
     return rows.select(*passengers.columns, *names)
