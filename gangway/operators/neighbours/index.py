@@ -15,9 +15,10 @@ import operator
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import starmap
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -75,6 +76,18 @@ def _squared_gap(axis: str) -> Column:
     return gap * gap
 
 
+def _squared_span(number: int, axis: str) -> Column:
+    """The square of the distance to a box's far side, or 0 on an axis that is not shared."""
+    span = F.expr(f"greatest(high_{axis} - {axis}, {axis} - low_{axis})")
+    is_shared = F.expr(f"getbit(offered_axes & known_axes, {number}) = 1")
+    return F.when(is_shared, span * span).otherwise(0.0)
+
+
+def _per_shared_axis(squares: Iterable[Column]) -> Column:
+    # A donor shares at least the axes on which the box is closed, and at most those offered.
+    return F.try_divide(add_all(squares), F.expr("bit_count(offered_axes & known_axes)"))
+
+
 def _into_branch(rows: DataFrame) -> DataFrame:
     return rows.withColumn("cell", F.concat_ws("/", "cell", "branch")).drop("branch")
 
@@ -120,10 +133,11 @@ def _describe_branches(branched: DataFrame, regions: Lookup, axes: Sequence[str]
         for side, extreme, end in (("low", F.min, -math.inf), ("high", F.max, math.inf))
     ]
     offered = _axis_bits(F.count(axis) > 0 for axis in axes)
+    closed = _axis_bits(F.count(axis) == size for axis in axes)
     numbered = regions.table.select("cell", F.posexplode("regions").alias("branch", "region"))
     branches = (
         branched.groupBy("cell", "branch")
-        .agg(size.alias("donors"), offered.alias("offered_axes"), *box)
+        .agg(size.alias("donors"), offered.alias("offered_axes"), closed.alias("closed_axes"), *box)
         .join(numbered.select("cell", "branch", "region.*"), ["cell", "branch"], "left")
         .withColumns({name: end for axis in axes for name, end in _home_range(axis).items()})
     )
@@ -170,16 +184,34 @@ class DonorIndex:
         """Repeat each probe for every ``cell`` whose region it may lie in."""
         return self._descend(probes, F.col("at_home")).select(*probes.columns, "cell")
 
-    def other_cells(self, probes: DataFrame, reach: Column) -> DataFrame:
-        """Repeat each probe for every further ``cell`` that may have a donor within ``reach``."""
-        # A donor shares at least the axes on which the box is closed, and at most those offered.
-        shared_axes = F.expr("bit_count(offered_axes & known_axes)")
-        lower_bound = F.try_divide(add_all(map(_squared_gap, self.axes)), shared_axes)
-        visits = self._descend(probes, lower_bound <= reach)
-        return visits.where(~F.col("at_home")).select(*probes.columns, "cell")
+    def tightest_cells(self, probes: DataFrame, k: int) -> DataFrame:
+        """Give each probe the home ``cell`` whose box promises ``k`` donors nearest to it.
+
+        A probe for which no box promises that many is repeated for all of its home cells.
+        """
+        if not self.levels:
+            return self.home_cells(probes)
+        promises = (F.col("donors") >= k) & F.expr("getbit(closed_axes, target) = 1")
+        upper_bound = _per_shared_axis(starmap(_squared_span, enumerate(self.axes)))
+        order = F.when(promises, upper_bound).otherwise(math.inf)
+        rank = F.rank().over(Window.partitionBy("probe").orderBy(order))
+        ranked = self._descend(probes, F.col("at_home")).withColumn("rank", rank)
+        return ranked.where(F.col("rank") == 1).select(*probes.columns, "cell")
+
+    def cells_in_reach(self, probes: DataFrame, reach: Column) -> DataFrame:
+        """Repeat each probe for every ``cell`` that may have a donor within ``reach``.
+
+        For its home cells, the probe's whole ``radius`` counts instead.
+        """
+        limit = F.when(F.col("at_home"), F.col("radius")).otherwise(reach)
+        lower_bound = _per_shared_axis(map(_squared_gap, self.axes))
+        return self._descend(probes, lower_bound <= limit).select(*probes.columns, "cell")
 
     def _descend(self, probes: DataFrame, enters: Column) -> DataFrame:
-        """At each level, test a probe against the few hundred branches of the cells it is in."""
+        """At each level, test a probe against the few hundred branches of the cells it is in.
+
+        A visit keeps the description of the last branch that it entered.
+        """
         may_donate = F.expr("getbit(offered_axes, target) = 1 AND (offered_axes & known_axes) <> 0")
         still_at_home = F.col("at_home") & _all(map(_in_home_range, self.axes))
         visits = probes.withColumns(
@@ -190,10 +222,11 @@ class DonorIndex:
                 **{name: end for axis in self.axes for name, end in _probe_range(axis).items()},
             }
         )
+        carried = visits.columns
         for level, branches in enumerate(self.levels):
             if level > 0:
                 # Fused into one stage, two levels give a method too long for the JVM to compile.
-                visits = materialize(visits)
+                visits = materialize(visits.select(*carried))
             options = branches.join(visits, ["probe"], "inner").withColumn("at_home", still_at_home)
-            visits = _into_branch(options.where(may_donate & enters)).select(*visits.columns)
+            visits = _into_branch(options.where(may_donate & enters))
         return visits

@@ -3,11 +3,11 @@
 1. Equal rows are folded. Incomplete rows with equal values become one *probe* per missing
    column, and of equal donors only the ``k`` with the lowest keys can ever be chosen.
 2. The donors are cut into cells of bounded size (see ``index``).
-3. Each probe meets its home cells, in whose regions it may lie. There are several, because it
-   could be anywhere along a missing axis. Its ``k``-th best donor there gives a radius that the
-   true nearest donors cannot exceed.
-4. A probe whose radius reaches the box of another cell meets that cell too, and a window keeps
-   the ``k`` best of all that was offered.
+3. A probe may lie in the regions of several home cells, because it could be anywhere along a
+   missing axis. It first meets the one that is tightest around it. Its ``k``-th best donor there
+   gives a radius that the true nearest donors cannot exceed.
+4. It then meets every cell whose box that radius reaches. A cell offers only donors within the
+   radius, and a window keeps the ``k`` best of them.
 
 A cell that many probes visit is repeated over several tasks, so neither side of a comparison
 grows with the table.
@@ -164,15 +164,14 @@ class NeighbourSearch:
                 lambda: materialize_counted(self._probes(rows)),
             ],
         )
-        at_home = index.home_cells(_spread(probes, probe_count))
-        best = _best(_compare(at_home, probe_count, index, self.k), self.k)
+        first = index.tightest_cells(_spread(probes, probe_count), self.k)
+        best = _best(_compare(first, probe_count, index, self.k), self.k)
         if not index.levels:
             return best
-        best = materialize(best)
+        bounded = materialize(_with_radius(probes, best, self.k))
         reach = F.col("radius") / (1 + self.slack) ** 2
-        farther = index.other_cells(_spread(_with_radius(probes, best, self.k), probe_count), reach)
-        offers = _compare(farther, probe_count, index, self.k)
-        return _best(offers.unionByName(best.drop("donor_rank")), self.k)
+        visits = index.cells_in_reach(_spread(bounded, probe_count), reach)
+        return _best(_compare(visits, probe_count, index, self.k), self.k)
 
 
 def _with_radius(probes: DataFrame, best: DataFrame, k: int) -> DataFrame:
