@@ -112,15 +112,18 @@ def _choose_regions(crowded: DataFrame, axes: Sequence[str], capacity: int, leve
 def _with_branch(donors: DataFrame, regions: Lookup, axes: Sequence[str]) -> DataFrame:
     """Lead each donor down its cell's cuts. A cell that was not cut has the single branch 0."""
     node = F.col("node")
-    fork = F.get("forks", node)
-    side = F.when(F.get("point", fork.axis) > fork.cut, fork.above).otherwise(fork.upto)
+    goes_above = F.get("point", F.get("fork_axes", node)) > F.get("fork_cuts", node)
+    side = F.get(F.when(goes_above, F.col("above")).otherwise(F.col("upto")), node)
+    # Plain arrays keep a step short. A finished walk has a negative node, which finds nothing.
+    parts = {"fork_axes": "axis", "fork_cuts": "cut", "upto": "upto", "above": "above"}
+    forks = (F.col("forks")[part].alias(name) for name, part in parts.items())
     walking = (
-        regions.part(["cell"], F.col("depth") > 0, "cell", "forks")
+        regions.part(["cell"], F.col("depth") > 0, "cell", *forks)
         .join(donors, ["donor"])
-        .withColumns({"point": F.array(*axes), "node": F.when(F.isnull("forks"), -1).otherwise(0)})
+        .withColumns({"point": F.array(*axes), "node": F.when(F.isnull("upto"), -1).otherwise(0)})
     )
     for _ in range(regions.measured["depth"] or 0):
-        walking = walking.withColumn("node", F.when(node < 0, node).otherwise(side))
+        walking = walking.withColumn("node", F.coalesce(side, node))
     return walking.select(*donors.columns, (-1 - node).alias("branch"))
 
 
