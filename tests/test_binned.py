@@ -1,5 +1,6 @@
 """Trees grown from binned rows: against MLlib, and independent of company and storage."""
 
+import gc
 from dataclasses import astuple, replace
 
 import numpy as np
@@ -122,3 +123,13 @@ def test_the_learning_curve_is_that_of_mllib_trees(training, configure):
     scored = found.with_probability(training.rows.where(arguments[1]), "p")
     right = [(chance > 0.5) == label for chance, label in values(scored, "p", "label")]
     assert found.curve[-1].validation_accuracy == np.mean(right)
+
+
+def test_a_pass_exempts_the_modules_of_its_worker_from_collection(training, monkeypatch):
+    def is_searched(*_):
+        return [np.array(any(each is vars(np) for each in gc.get_objects()))]
+
+    monkeypatch.setattr(binned_rows, "progress", is_searched)
+    blocks = binned_rows.BinnedRows(training, F.lit(True), 32)
+    assert not np.any(blocks.sums([0], [0], []))
+    blocks.release()
