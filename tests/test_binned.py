@@ -133,3 +133,25 @@ def test_a_pass_exempts_the_modules_of_its_worker_from_collection(training, monk
     blocks = binned_rows.BinnedRows(training, F.lit(True), 32)
     assert not np.any(blocks.sums([0], [0], []))
     blocks.release()
+
+
+def count_binnings(monkeypatch):
+    binnings, sample = [], binned_rows._sampled_edges
+    monkeypatch.setattr(binned_rows, "_sampled_edges", lambda *a: binnings.append(a) or sample(*a))
+    return binnings
+
+
+def test_members_with_different_bins_read_the_rows_once(training, configure, monkeypatch):
+    configure(MLLIB_ROWS, 0)
+    learners = [
+        learner_named("boost_classic", {"trees": 5, "max_depth": 2}),
+        learner_named("boost_histogram", {"trees": 2, "max_depth": 2, "max_bins": 5}),
+        learner_named("random_forest", {"trees": 2, "max_depth": 2}),
+    ]
+    monkeypatch.setattr(binned_rows, "_EDGE_SAMPLE_ROWS", 100)
+    alone = [learner.fit(training) for learner in learners]
+    monkeypatch.setattr(binned_rows, "_TREES_PER_CACHE", 2)
+    binnings = count_binnings(monkeypatch)
+    together = Classifier.fit(learners, training).members
+    np.testing.assert_equal([each.model.trees for each in together], [each.trees for each in alone])
+    assert len(binnings) == 1
