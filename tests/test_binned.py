@@ -11,7 +11,7 @@ from gangway.learning.binned import rows as binned_rows
 from gangway.learning.binned import splits
 from gangway.learning.binned.ensemble import TreeEnsemble
 from gangway.learning.binned.growth import grow, grow_together
-from gangway.learning.classifier import Classifier
+from gangway.learning.classifier import Classifier, fit_members
 from gangway.learning.early_stopping import StoppingPlan, boost_until_stalled
 from gangway.learning.families import learner_named
 from gangway.learning.training_set import TrainingSet
@@ -155,3 +155,19 @@ def test_members_with_different_bins_read_the_rows_once(training, configure, mon
     together = Classifier.fit(learners, training).members
     np.testing.assert_equal([each.model.trees for each in together], [each.trees for each in alone])
     assert len(binnings) == 1
+
+
+def test_boosters_that_set_the_same_rows_aside_share_them(training, configure, monkeypatch):
+    configure(MLLIB_ROWS, 0)
+    stumps = {"early_stopping": True, "max_depth": 1}
+    learners = [
+        learner_named("boost_histogram", {**stumps, "trees": trees, "max_bins": bins})
+        for trees, bins in ((3, 40), (40, 2))
+    ]
+    alone = [learner.fit(training) for learner in learners]
+    binnings = count_binnings(monkeypatch)
+    (together,) = fit_members(learners, [training])
+    for member, expected in zip(together, alone, strict=True):
+        np.testing.assert_equal(member.model.trees, expected.trees)
+        assert member.model.curve == expected.curve
+    assert len(binnings) == 1 and 3 == len(alone[0].trees) < len(alone[1].trees) < 40
