@@ -18,7 +18,7 @@ from gangway.learning.training_set import TrainingSet
 from gangway.learning.validation import folded_training_set, out_of_fold_predictions
 from gangway.plans.models import ensemble_learners
 from gangway.settings import MLLIB_ROWS
-from tests.helpers import values
+from tests.helpers import plan_of, values
 
 FEATURES = ["a", "b", "c"]
 
@@ -171,3 +171,13 @@ def test_boosters_that_set_the_same_rows_aside_share_them(training, configure, m
         np.testing.assert_equal(member.model.trees, expected.trees)
         assert member.model.curve == expected.curve
     assert len(binnings) == 1 and 3 == len(alone[0].trees) < len(alone[1].trees) < 40
+
+
+def test_binned_members_are_scored_by_one_function(rows, training, configure):
+    configure(MLLIB_ROWS, 0)
+    vote = Classifier.fit(ensemble_learners(max_trees=1), training)
+    scored = vote.predict(rows)
+    assert plan_of(scored).count("predict(") == 1
+    for member in vote.members:
+        column = f"p_{member.name}"
+        assert values(scored, column) == values(member.with_probability(training.rows), column)
