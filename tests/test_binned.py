@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gangway.learning.binned import ensemble, splits
 from gangway.learning.binned import rows as binned_rows
-from gangway.learning.binned import splits
 from gangway.learning.binned.ensemble import TreeEnsemble
 from gangway.learning.binned.growth import grow, grow_together
 from gangway.learning.classifier import Classifier, fit_members
@@ -181,3 +181,13 @@ def test_binned_members_are_scored_by_one_function(rows, training, configure):
     for member in vote.members:
         column = f"p_{member.name}"
         assert values(scored, column) == values(member.with_probability(training.rows), column)
+
+
+def test_trees_are_walked_once_for_many_small_batches(training, configure, monkeypatch):
+    forest = grow(training, learner_named("random_forest", {"trees": 2, "max_depth": 3}).tree_plan)
+    expected = values(forest.with_probability(training.rows, "p"), "p")
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 300)
+    assert values(forest.with_probability(training.rows, "p"), "p") == expected
+    assert values(forest.with_probability(training.rows.where("key < 0"), "p"), "p") == []
+    monkeypatch.setattr(ensemble, "probabilities", lambda rows, *_: np.ones(len(rows)) * len(rows))
+    assert set(values(forest.with_probability(training.rows, "p"), "p")) == {len(expected)}
