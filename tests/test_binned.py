@@ -191,3 +191,12 @@ def test_trees_are_walked_once_for_many_small_batches(training, configure, monke
     assert values(forest.with_probability(training.rows.where("key < 0"), "p"), "p") == []
     monkeypatch.setattr(ensemble, "probabilities", lambda rows, *_: np.ones(len(rows)) * len(rows))
     assert set(values(forest.with_probability(training.rows, "p"), "p")) == {len(expected)}
+
+
+def test_the_folds_of_a_large_table_are_read_by_column(rows, configure):
+    columns = ("key", "label", "fold", "feature_values")
+    expected = values(folded_training_set(rows, "id", FEATURES).rows, *columns)
+    configure(MLLIB_ROWS, 0)
+    folded = folded_training_set(rows, "id", FEATURES).rows
+    assert values(folded, *columns) == expected
+    assert "Scan parquet" in plan_of(folded) and "Join" not in plan_of(folded)
