@@ -6,18 +6,19 @@ grows with the logarithm of the table. The sample only places the cuts: every do
 exactly one branch.
 
 A branch has a *region*, the part of space that the cuts give it, and a *box*, the extent that its
-donors really have. Both stay in DataFrames. A cell is named by its path: the block, then one
-branch number per level.
+donors really have. Both stay in DataFrames, and are sent to the tasks while they are small (see
+``routing``). A cell is named by its path: the block, then one branch number per level.
 """
 
 import math
 import operator
-from collections.abc import Iterable, Sequence
+import sys
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import starmap
+from functools import cached_property, reduce
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -26,6 +27,7 @@ from pyspark.sql.types import StructType
 from gangway.functions.numeric import add_all
 from gangway.operators.lookup import Lookup
 from gangway.operators.neighbours.kernels import cut_into_regions
+from gangway.operators.neighbours.routing import Router, level_of
 from gangway.runtime import materialize, materialize_measured
 from gangway.settings import CELL_DONORS
 
@@ -76,11 +78,10 @@ def _squared_gap(axis: str) -> Column:
     return gap * gap
 
 
-def _squared_span(number: int, axis: str) -> Column:
-    """The square of the distance to a box's far side, or 0 on an axis that is not shared."""
-    span = F.expr(f"greatest(high_{axis} - {axis}, {axis} - low_{axis})")
-    is_shared = F.expr(f"getbit(offered_axes & known_axes, {number}) = 1")
-    return F.when(is_shared, span * span).otherwise(0.0)
+def _log_span(axis: str) -> Column:
+    """About the logarithm of the distance to a box's far side; 0 where the probe has no value."""
+    span = F.expr(f"greatest(high_{axis} - {axis}, {axis} - low_{axis}, 0D)")
+    return F.log1p(F.least(span, F.lit(sys.float_info.max)))
 
 
 def _per_shared_axis(squares: Iterable[Column]) -> Column:
@@ -188,15 +189,19 @@ class DonorIndex:
         return self._descend(probes, F.col("at_home")).select(*probes.columns, "cell")
 
     def tightest_cells(self, probes: DataFrame, k: int) -> DataFrame:
-        """Give each probe the home ``cell`` whose box promises ``k`` donors nearest to it.
+        """Give each probe the home ``cell`` whose donors lie most densely around it.
 
-        A probe for which no box promises that many is repeated for all of its home cells.
+        Density is judged by volume, since the far corner of a box says little where values have
+        long tails. A probe for which no box promises ``k`` donors is repeated for all of its home
+        cells.
         """
         if not self.levels:
             return self.home_cells(probes)
+        if self._is_small:
+            return self._routed(probes, lambda router: router.tightest(k))
         promises = (F.col("donors") >= k) & F.expr("getbit(closed_axes, target) = 1")
-        upper_bound = _per_shared_axis(starmap(_squared_span, enumerate(self.axes)))
-        order = F.when(promises, upper_bound).otherwise(math.inf)
+        room_per_donor = add_all(map(_log_span, self.axes)) - F.log("donors")
+        order = F.when(promises, room_per_donor).otherwise(math.inf)
         rank = F.rank().over(Window.partitionBy("probe").orderBy(order))
         ranked = self._descend(probes, F.col("at_home")).withColumn("rank", rank)
         return ranked.where(F.col("rank") == 1).select(*probes.columns, "cell")
@@ -206,10 +211,35 @@ class DonorIndex:
 
         For its home cells, the probe's whole ``radius`` counts instead.
         """
+        if self.levels and self._is_small:
+            return self._routed(probes.withColumn("reach", reach), Router.in_reach).drop("reach")
         limit = F.when(F.col("at_home"), F.col("radius")).otherwise(reach)
         lower_bound = _per_shared_axis(map(_squared_gap, self.axes))
         return self._descend(probes, lower_bound <= limit).select(*probes.columns, "cell")
 
+    @property
+    def _is_small(self) -> bool:
+        return all(level.is_small for level in self.levels)
+
+    @cached_property
+    def _sent_levels(self) -> Broadcast:
+        levels = [level_of(level.table.toArrow()) for level in self.levels]
+        return self.donors.sparkSession.sparkContext.broadcast(levels)
+
+    def _routed(
+        self, probes: DataFrame, visits: Callable[[Router], Iterator[pa.RecordBatch]]
+    ) -> DataFrame:
+        """Repeat each probe for the ``cell`` of each of its ``visits``, in all levels at once."""
+        levels, axes = self._sent_levels, self.axes
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from visits(Router(batch, levels.value, axes))
+
+        asking = probes.withColumn("known_axes", _axis_bits(map(F.isnotnull, axes)))
+        schema = asking.withColumn("cell", F.col("block")).schema
+        return asking.mapInArrow(route, schema).drop("known_axes")
+
     def _descend(self, probes: DataFrame, enters: Column) -> DataFrame:
         """At each level, test a probe against the few hundred branches of the cells it is in.
 

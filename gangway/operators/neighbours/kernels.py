@@ -1,7 +1,8 @@
 """Array arithmetic on one cell of bounded size. A missing coordinate is NaN throughout."""
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -57,11 +58,11 @@ def _pieces(points: np.ndarray, most_points: float) -> Iterator[tuple[np.ndarray
         pending.append((members[~above], (*path, (axis, cut, "upto"))))
 
 
-def _forks(paths: Sequence[_Path]) -> list[dict]:
-    """The paths as a tree. A side leads to the fork of its number, or to path n as ``-1 - n``."""
-    cuts = {path[:depth]: step for path in paths for depth, step in enumerate(path)}
+def _forks(branches: Mapping[_Path, int]) -> list[dict]:
+    """The paths as a tree. A side leads to a fork by its number, or to branch n as ``-1 - n``."""
+    cuts = {path[:depth]: step for path in branches for depth, step in enumerate(path)}
     numbers = {start: number for number, start in enumerate(cuts)}
-    numbers |= {path: -1 - number for number, path in enumerate(paths)}
+    numbers |= {path: -1 - number for path, number in branches.items()}
     return [
         {"axis": axis, "cut": cut}
         | {side: numbers[*start, (axis, cut, side)] for side in ("upto", "above")}
@@ -69,19 +70,37 @@ def _forks(paths: Sequence[_Path]) -> list[dict]:
     ]
 
 
+def _scraps(sizes: Mapping[_Path, int], most_points: int) -> list[_Path]:
+    """The smallest pieces of points with gaps, as many as fit into one."""
+    gapped = [path for path in sizes if any(step[1:] == (-np.inf, "upto") for step in path)]
+    gapped.sort(key=sizes.get)
+    totals = accumulate(map(sizes.get, gapped))
+    scraps = [path for path, total in zip(gapped, totals) if total <= most_points]
+    return scraps if len(scraps) > 1 else []
+
+
 def cut_into_regions(sample: pa.Table, axes: Sequence[str], most_points: int) -> dict:
     """Tile all of space with ``regions`` that hold at most ``most_points`` of a cell's sample.
 
     On each axis a region is ``(above, upto]``, and either limit may be absent. A missing value is
     above nothing, so a cut at minus infinity parts missing values from known ones. The ``forks``
     lead any point to its region in at most ``depth`` steps.
+
+    Nearly every probe must meet the donors of each rare pattern of gaps. These therefore share the
+    last region, which has no limits, and cost a probe one visit in all.
     """
     points = _coordinates(sample.sort_by("donor"), axes)
-    paths = [path for _, path in _pieces(points, most_points)]
+    sizes = {path: len(members) for members, path in _pieces(points, most_points)}
+    scraps = _scraps(sizes, most_points)
+    paths = [path for path in sizes if path not in scraps]
+    branches = {path: number for number, path in enumerate(paths)}
+    if scraps:
+        branches |= dict.fromkeys(scraps, len(paths))
+        paths.append(())
     return {
         "cell": sample["cell"][0].as_py(),
-        "depth": max(map(len, paths)),
-        "forks": _forks(paths),
+        "depth": max(map(len, sizes)),
+        "forks": _forks(branches),
         "regions": [{f"{side}_{axes[axis]}": cut for axis, cut, side in path} for path in paths],
     }
 
