@@ -11,10 +11,11 @@ from gangway.learning.binned import ensemble, splits
 from gangway.learning.binned import rows as binned_rows
 from gangway.learning.binned.ensemble import TreeEnsemble
 from gangway.learning.binned.growth import grow, grow_together
+from gangway.learning.binned.kernels import as_table
 from gangway.learning.classifier import Classifier, fit_members
 from gangway.learning.early_stopping import StoppingPlan, boost_until_stalled
 from gangway.learning.families import learner_named
-from gangway.learning.training_set import TrainingSet
+from gangway.learning.training_set import MISSING_FEATURE, TrainingSet, with_feature_vector
 from gangway.learning.validation import folded_training_set, out_of_fold_predictions
 from gangway.plans.models import ensemble_learners
 from gangway.settings import MLLIB_ROWS
@@ -200,3 +201,12 @@ def test_the_folds_of_a_large_table_are_read_by_column(rows, configure):
     folded = folded_training_set(rows, "id", FEATURES).rows
     assert values(folded, *columns) == expected
     assert "Scan parquet" in plan_of(folded) and "Join" not in plan_of(folded)
+
+
+def test_feature_values_reach_python_as_one_array(spark):
+    rows = spark.sql("SELECT 1 AS a, CAST(NULL AS BIGINT) AS b, FLOAT('NaN') AS c")
+    sent = with_feature_vector(rows, FEATURES).select("feature_values")
+    assert sent.dtypes == [("feature_values", "array<double>")]
+    arrays = sent.toArrow()[0].combine_chunks()
+    assert as_table(arrays, 3).tolist() == [[1], [MISSING_FEATURE], [MISSING_FEATURE]]
+    assert as_table(arrays[:0], 3).shape == (3, 0)
