@@ -10,7 +10,11 @@ from gangway.functions import ColumnOrName, as_column
 
 def piece(column: ColumnOrName, separator: str, index: int) -> Column:
     """The piece at ``index``, counted from 0. An absent piece is null; an empty one stays empty."""
-    return F.get(F.split(column, re.escape(separator), -1), index)
+    if len(separator) != 1 or index < 1:
+        return F.get(F.split(column, re.escape(separator), -1), index)
+    # Cutting at a single character needs neither a pattern nor a copy of every piece.
+    before, through = (F.substring_index(column, separator, count) for count in (index, index + 1))
+    return F.when(before != through, F.substring_index(through, separator, -1))
 
 
 def first_piece(column: ColumnOrName, separator: str) -> Column:

@@ -71,11 +71,15 @@ class SizeCensus:
         size, limit = F.col("size"), HOT_KEY_ROWS.value(rows.sparkSession)
         own_key = F.coalesce(*(F.when(F.isnotnull(key), key) for key in keys)).alias("key")
         # A hash skips nulls, so that of all keys is that of the group's own.
-        hot = F.collect_list(F.when(size > limit, key_hash(keys))).alias("hot")
+        hot = F.when(size > limit, key_hash(keys)).alias("hot")
+        totals = [F.sum(name).alias(name) for name in sums]
         self._sizes = Lookup(
             _aggregate_each(rows, keys, {"size": F.count("*"), **sums})
-            .groupBy(own_key, size)
-            .agg(hot, *(F.sum(name).alias(name) for name in sums)),
+            # Spark sorts the rows that it collects lists from, so the groups are added up first.
+            .groupBy(own_key, size, hot)
+            .agg(F.count("*"), *totals)
+            .groupBy("key", size)
+            .agg(F.collect_list("hot").alias("hot"), *totals),
             ["key", "size"],
             hot_groups=F.sum(F.size("hot")),
         )

@@ -1,7 +1,8 @@
 """Exact nearest-neighbour search between rows that have gaps.
 
 ``index`` cuts the donors into cells of bounded size, ``search`` sends each gap to the few cells
-that can hold its nearest donors, and ``kernels`` is the array arithmetic within one cell.
+that can hold its nearest donors, and ``kernels`` is the array arithmetic within one cell, whose
+donors ``boxes`` arranges.
 """
 
 from gangway.operators.neighbours.search import NeighbourSearch

@@ -31,6 +31,11 @@ from gangway.operators.neighbours.routing import Router, level_of
 from gangway.runtime import materialize, materialize_measured
 from gangway.settings import CELL_DONORS
 
+# A probe visits every cell along its missing axis. Cells therefore grow with the table for as long
+# as they may, rather than in number.
+_SMALL_CELL_DONORS = 32_768
+_FULL_CELLS_PER_TABLE = 12
+
 _SAMPLE_PER_CELL = 8192
 _SAMPLE_PER_BRANCH = 64
 _HASH_RANGE = 1 << 52
@@ -160,14 +165,15 @@ class DonorIndex:
     @classmethod
     def build(cls, donors: DataFrame, axes: Sequence[str], most_copies: int) -> "DonorIndex":
         """Index rows of block, donor and axes, of which at most ``most_copies`` are equal."""
-        # No cut parts equal donors, so a cell must have room for several sets of them.
-        capacity = max(CELL_DONORS.value(donors.sparkSession), 4 * most_copies)
         donors, measured = materialize_measured(
             donors.withColumnRenamed("block", "cell"),
             count=F.count("*"),
             one_block=F.min("cell") == F.max("cell"),
         )
         largest, levels = measured["count"], []
+        share = max(_SMALL_CELL_DONORS, largest // _FULL_CELLS_PER_TABLE)
+        # No cut parts equal donors, so a cell must have room for several sets of them.
+        capacity = max(min(share, CELL_DONORS.value(donors.sparkSession)), 4 * most_copies)
         sizes = donors.groupBy("cell").agg(F.count("*").alias("donors"))
         while largest > capacity:
             if measured["one_block"] and not levels:

@@ -1,6 +1,7 @@
 """Array arithmetic on one cell of bounded size. A missing coordinate is NaN throughout."""
 
 import sys
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import accumulate
 
@@ -9,21 +10,28 @@ import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 
+from gangway.operators.neighbours.boxes import Boxes
+
 # These functions travel with their tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Pairs are screened in batches whose matrix stays in the processor's cache.
-_PAIRS_PER_BATCH = 1 << 17
-_LANES_PER_NEIGHBOUR = 8
 _POINTS_PER_MEDIAN = 512
 
-# A share of the squares involved that is far more than the rounding error of screening.
-_ROUNDING_ALLOWANCE = 1e-12
-_UNDERFLOW = sys.float_info.min
+# Pairs are measured in batches whose matrix stays in the processor's cache.
+_PAIRS_PER_BATCH = 1 << 15
+
+# Fewer pairs than this are measured sooner than their donors are arranged in boxes.
+_FEWEST_BOXED_PAIRS = 1 << 14
+
+# No radius parts tied donors. They are thinned out once this many spare pairs have piled up.
+_SPARE_PAIRS = 1 << 17
 
 # Successive cuts, each as its axis, its value and the side taken: "upto" or "above".
 _Path = tuple[tuple[int, float, str], ...]
 
+# Some probes, each with a row of donors and of their distances. NaN stands for no offer.
+_Offers = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def _coordinates(table: pa.Table, axes: Sequence[str]) -> np.ndarray:
     """One row per axis and one column per point."""
@@ -105,96 +113,130 @@ def cut_into_regions(sample: pa.Table, axes: Sequence[str], most_points: int) ->
     }
 
 
-def _sum_of_squares(differences: np.ndarray) -> np.ndarray:
-    """Skip NaN, and add in axis order like the index's bounds, so that all of them round alike."""
-    return sum(np.fmax(difference * difference, 0.0) for difference in differences)
-
-
-def _nearest_pairs(
-    probes: np.ndarray, donors: np.ndarray, probe: np.ndarray, donor: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Measure the given pairs exactly and keep each probe's ``k`` best; earlier donors win ties."""
-    differences = probes.take(probe, axis=1) - donors.take(donor, axis=1)
-    distance = _sum_of_squares(differences) / (~np.isnan(differences)).sum(axis=0)
-    order = np.lexsort((donor, distance, probe))
-    best = order[np.arange(len(order)) - np.searchsorted(probe[order], probe[order]) < k]
-    return probe[best], donor[best], distance[best]
-
-
-def _screen(
-    probes: np.ndarray, radius: np.ndarray, donors: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A few pairs that include each probe's ``k`` nearest within its radius, and tighter radii.
-
-    Expanding the squares turns all distances into one matrix product. That is fast but inexact,
-    so every comparison allows for its rounding.
+def _by_pattern(known: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each set of known axes that occurs, with its points in their order."""
+    patterns = pd.Series((1 << np.arange(len(known))) @ known)
+    for members in patterns.groupby(patterns).indices.values():
+        yield known[:, members[0]], members
+
+
+def _turns(ordered: np.ndarray) -> np.ndarray:
+    """For each of some sorted numbers, how many equal ones precede it."""
+    places = np.arange(len(ordered))
+    return places - np.maximum.accumulate(places * (ordered != ordered.take(places - 1)))
+
+
+def _first_copies(values: np.ndarray, k: int) -> np.ndarray:
+    """The places of the first ``k`` of each set of equal values."""
+    return np.flatnonzero(pd.Series(values).groupby(values, sort=False).cumcount() < k)
+
+
+def _offers_from_boxes(
+    probes: np.ndarray,
+    donors: np.ndarray,
+    shared: Sequence[int],
+    sides: tuple[np.ndarray, np.ndarray],
+    radius: np.ndarray,
+) -> Iterator[_Offers]:
+    """The offers within the radius, between some probes and donors that share just these axes."""
+    asking, giving = sides
+    boxes = Boxes(np.stack([donors[axis].take(giving) for axis in shared]), len(asking))
+    asked = np.stack([probes[axis].take(asking) for axis in shared])
+    members = giving.take(boxes.members)
+    for probe, row, distances in boxes.rows_in_reach(asked, asking, radius):
+        yield probe, members.take(row, axis=0), distances
+
+
+def _offers_to_all(
+    probes: np.ndarray, targets: np.ndarray, donors: np.ndarray, giving: np.ndarray
+) -> Iterator[_Offers]:
+    """Some donors with any gaps, measured against every probe."""
+    offered = donors.take(giving, axis=1)
+    knows, batch_size = ~np.isnan(offered), 1 + _PAIRS_PER_BATCH // len(giving)
+    for start in range(0, len(targets), batch_size):
+        probe = np.arange(start, min(start + batch_size, len(targets)))
+        asked = probes.take(probe, axis=1)
+        squares = sum(np.fmax((x[:, None] - y) ** 2, 0.0) for x, y in zip(asked, offered))
+        shared = (~np.isnan(asked.T)).astype(float) @ knows * knows[targets[probe]]
+        yield probe, np.tile(giving, (len(probe), 1)), squares / np.where(shared, shared, np.nan)
+
+
+def _offers(
+    probes: np.ndarray, targets: np.ndarray, radius: np.ndarray, donors: np.ndarray, k: int
+) -> Iterator[_Offers]:
+    """Offers that include each probe's ``k`` nearest donors within its radius, and none twice.
+
+    Cuts along an axis that a probe lacks would rule nothing out. Donors with the same gaps are
+    therefore arranged in boxes anew for each set of axes that they share with some probes.
     """
-    origin = probes[:, :1]
-    probes, known = probes - origin, ~np.isnan(donors)
-    values = np.where(known, donors - origin, 0.0)
-    donor_terms = np.vstack([known, -2 * values, (values**2).sum(axis=0)]) / known.sum(axis=0)
-    rough = donor_terms.T @ np.vstack([probes**2, probes, np.ones(len(radius))])
-    lanes = min(len(rough), _LANES_PER_NEIGHBOUR * k)
-    if lanes >= k:
-        # The k-th best of the lanes' winners is a cheap upper bound on the k-th best of all.
-        winners = rough[len(rough) % lanes :].reshape(-1, lanes, len(radius)).min(axis=0)
-        radius = np.fmin(radius, np.abs(np.partition(winners, k - 1, axis=0)[k - 1]))
-    radius = radius + _ROUNDING_ALLOWANCE * (radius + (probes**2).sum(axis=0)) + _UNDERFLOW
-    donor, probe = np.divmod(np.flatnonzero(~(rough > radius)), len(radius))
-    return probe, donor, radius
-
-
-def _contenders(
-    probes: np.ndarray, radius: np.ndarray, donors: np.ndarray, k: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Screen each probe against its closest piece of the donors, then the others within reach."""
-    piece_size = np.sqrt(_PAIRS_PER_BATCH * donors.shape[1] / len(radius))
-    pieces = [members for members, _ in _pieces(donors, piece_size)]
-    bounds = []
-    for members in pieces:
-        box = donors.take(members, axis=1)
-        gaps = probes - probes.clip(box.min(axis=1)[:, None], box.max(axis=1)[:, None])
-        bounds.append(_sum_of_squares(gaps) / len(probes))
-    closest, radius = np.argmin(bounds, axis=0), radius.copy()
-    for first_visit in (True, False):
-        for number, members in enumerate(pieces):
-            due = np.flatnonzero(((closest == number) == first_visit) & (bounds[number] <= radius))
-            batch_size = 1 + _PAIRS_PER_BATCH // len(members)
-            for start in range(0, len(due), batch_size):
-                batch = due[start : start + batch_size]
-                probe, donor, radius[batch] = _screen(
-                    probes.take(batch, axis=1), radius[batch], donors.take(members, axis=1), k
-                )
-                probe, donor = batch[probe], members[donor]
-                if len(probe) > _LANES_PER_NEIGHBOUR * k * len(batch):
-                    # Screening cannot part tied donors. Thin them out before they pile up.
-                    probe, donor, _ = _nearest_pairs(probes, donors, probe, donor, k)
-                yield probe, donor
+    questions = [(known, own, targets[own]) for known, own in _by_pattern(~np.isnan(probes))]
+    rare = []
+    for offered, giving in sorted(_by_pattern(~np.isnan(donors)), key=lambda each: -len(each[1])):
+        if len(giving) * len(targets) < _FEWEST_BOXED_PAIRS * len(questions):
+            rare.append(giving)
+            continue
+        by_axes = defaultdict(list)
+        for known, asking, target in questions:
+            by_axes[*np.flatnonzero(known & offered)].append(asking[offered[target]])
+        for shared, parts in by_axes.items():
+            if shared and len(asking := np.concatenate(parts)):
+                kept = _first_copies(donors[shared][giving], k) if len(shared) == 1 else slice(None)
+                sides = asking, giving[kept]
+                yield from _offers_from_boxes(probes, donors, shared, sides, radius)
+    if rare:
+        yield from _offers_to_all(probes, targets, donors, np.concatenate(rare))
+
+
+class _Nearest:
+    """Each probe's ``k`` nearest donors so far, and the ``radius`` that they leave to others."""
+
+    def __init__(self, radius: np.ndarray, k: int):
+        self.radius, self._k = radius.copy(), k
+        self._distances = np.repeat(radius[:, None], k, axis=1)
+        self._pairs, self._new_pairs = [(np.empty(0, int), np.empty(0, int), np.empty(0))], 0
+
+    def offer(self, probe: np.ndarray, donors: np.ndarray, distances: np.ndarray) -> None:
+        """Take a row of donors and of their distances for each probe, which may come repeatedly."""
+        width = distances.shape[1]
+        closer = np.flatnonzero(distances < self.radius[probe, None]) // width
+        rows = np.flatnonzero(np.bincount(closer))
+        ordered, asking = np.sort(distances.take(rows, axis=0))[:, : self._k], probe.take(rows)
+        order = ordered[:, 0].argsort()
+        order = order[(asking[order] * len(order) + np.arange(len(order))).argsort()]
+        turns = _turns(asking[order])
+        # Only a probe's k rows with the nearest donors can hold any of its k nearest.
+        for turn in range(min(self._k, turns.max(initial=-1) + 1)):
+            due = order[turns == turn]
+            own = asking.take(due)
+            best = np.sort(np.hstack([self._distances.take(own, axis=0), ordered[due]]))
+            self._distances[own], self.radius[own] = best[:, : self._k], best[:, self._k - 1]
+        within = np.flatnonzero(distances <= self.radius[probe, None])
+        self._pairs.append((probe[within // width], donors.take(within), distances.take(within)))
+        self._new_pairs += len(within)
+        if self._new_pairs > self._distances.size + _SPARE_PAIRS:
+            self._pairs, self._new_pairs = [self.pairs()], 0
+
+    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Probe, donor and distance, in the order of probe and rank; earlier donors win ties."""
+        probe, donor, distance = map(np.concatenate, zip(*self._pairs))
+        kept = np.flatnonzero(distance <= self.radius[probe])
+        order = kept[np.lexsort((donor[kept], distance[kept], probe[kept]))]
+        best = order[_turns(probe[order]) < self._k]
+        return probe[best], donor[best], distance[best]
 
 
 def nearest_in_cell(probes: pa.Table, donors: pa.Table, axes: Sequence[str], k: int) -> pa.Table:
     """Extend each probe with the cell's ``k`` nearest donors within its radius, one per row."""
     donors = donors.sort_by("donor")
     probe_points, donor_points = _coordinates(probes, axes), _coordinates(donors, axes)
-    targets, radius = probes["target"].to_numpy(), probes["radius"].to_numpy()
-    donor_knows = ~np.isnan(donor_points)
-    questions = pd.DataFrame(~np.isnan(probe_points.T)).assign(target=targets)
-    pairs = [(np.empty(0, int), np.empty(0, int))]
-    for (*known, target), asking in questions.groupby(list(questions)).indices.items():
-        giving = np.flatnonzero(donor_knows[target] & donor_knows[known].any(axis=0))
-        if len(giving):
-            asked = probe_points[known].take(asking, axis=1)
-            offered = donor_points[known].take(giving, axis=1)
-            found = _contenders(asked, radius[asking], offered, k)
-            pairs += [(asking[probe], giving[donor]) for probe, donor in found]
-
-    probe, donor = map(np.concatenate, zip(*pairs))
-    probe, donor, distance = _nearest_pairs(probe_points, donor_points, probe, donor, k)
+    targets, nearest = probes["target"].to_numpy(), _Nearest(probes["radius"].to_numpy(), k)
+    for offers in _offers(probe_points, targets, nearest.radius, donor_points, k):
+        nearest.offer(*offers)
+    probe, donor, distance = nearest.pairs()
     return (
         probes.drop_columns(["radius", "cell", "slice"])
         .take(probe)
         .append_column("donor", donors["donor"].take(donor))
         .append_column("mean_square", pa.array(distance))
         .append_column("donor_value", pa.array(donor_points[targets[probe], donor]))
-        .filter(distance <= radius[probe])
     )

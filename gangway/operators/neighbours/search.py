@@ -35,6 +35,10 @@ from gangway.settings import CELL_PROBES
 _FEWEST_ROWS_PER_TASK = 8_000
 _MOST_ROWS_PER_TASK = 100_000
 
+# Every slice repeats its cell's donors, so slices grow with the table as the cells do.
+_SMALL_SLICE_PROBES = 32_768
+_SLICES_FOR_ALL_PROBES = 2
+
 _UNBOUNDED = float("inf")
 
 
@@ -166,12 +170,13 @@ class NeighbourSearch:
         )
         first = index.tightest_cells(_spread(probes, probe_count), self.k)
         best = _best(_compare(first, probe_count, index, self.k), self.k)
-        if not index.levels:
-            return best
-        bounded = materialize(_with_radius(probes, best, self.k))
-        reach = F.col("radius") / (1 + self.slack) ** 2
-        visits = index.cells_in_reach(_spread(bounded, probe_count), reach)
-        return _best(_compare(visits, probe_count, index, self.k), self.k)
+        if index.levels:
+            bounded = materialize(_with_radius(probes, best, self.k))
+            reach = F.col("radius") / (1 + self.slack) ** 2
+            visits = index.cells_in_reach(_spread(bounded, probe_count), reach)
+            best = _best(_compare(visits, probe_count, index, self.k), self.k)
+        # A probe's values join only its best offers, which stay in the order of their ranks.
+        return best.join(probes.drop("radius").hint("merge"), "probe")
 
 
 def _with_radius(probes: DataFrame, best: DataFrame, k: int) -> DataFrame:
@@ -199,12 +204,14 @@ def _best(offers: DataFrame, k: int) -> DataFrame:
 def _compare(visits: DataFrame, probe_count: int, index: DonorIndex, k: int) -> DataFrame:
     """Bring probes and donors together by cell, and keep each visit's ``k`` best donors."""
     axes = index.axes
-    schema = StructType([*visits.drop("radius", "cell").schema, index.donors.schema["donor"]])
+    schema = StructType([visits.schema["probe"], index.donors.schema["donor"]])
     schema = schema.add("mean_square", DoubleType()).add("donor_value", DoubleType())
     nothing = to_arrow_schema(schema).empty_table()
 
     def compare_cell(probes: pa.Table, donors: pa.Table) -> pa.Table:
-        return nearest_in_cell(probes, donors, axes, k) if len(probes) and len(donors) else nothing
+        if not (len(probes) and len(donors)):
+            return nothing
+        return nearest_in_cell(probes, donors, axes, k).select(nothing.column_names)
 
     tasks = _task_count(visits, index.donor_count + probe_count)
     probes, donors = (
@@ -218,7 +225,8 @@ def _slice_busy_cells(
     visits: DataFrame, probe_count: int, index: DonorIndex
 ) -> tuple[DataFrame, DataFrame]:
     """Deal the visits of a busy cell into slices, and repeat its donors for each slice."""
-    capacity = CELL_PROBES.value(visits.sparkSession)
+    share = max(_SMALL_SLICE_PROBES, probe_count // _SLICES_FOR_ALL_PROBES)
+    capacity = min(share, CELL_PROBES.value(visits.sparkSession))
     if probe_count <= capacity:
         return visits.withColumn("slice", F.lit(0)), index.donors.withColumn("slice", F.lit(0))
     visits = materialize(visits)

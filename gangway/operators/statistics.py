@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,8 @@ from pyspark.sql.types import BooleanType
 
 from gangway.functions.aggregates import known_mean
 from gangway.functions.numeric import known_number
-from gangway.operators.columns import stack_as_text, stack_columns
+from gangway.operators.columns import stack_columns
+from gangway.runtime import run_concurrently
 
 _BUCKETS_PER_OCTAVE = 16
 _OCTAVES_BELOW_ONE = 1075
@@ -105,24 +107,34 @@ class Mode:
     known_rows: int = 0
 
 
+def _most_frequent(rows: DataFrame, columns: Sequence[str]) -> dict[str, tuple[str, int]]:
+    """The winning value as text and its rows, for each column that has any value."""
+
+    def winner(column: str) -> DataFrame:
+        counts = rows.where(F.isnotnull(column)).groupBy(F.col(column).alias("value")).count()
+        texts = counts.select(F.lit(column).alias("name"), F.col("value").cast("string"), "count")
+        return texts.orderBy(F.desc("count"), "value").limit(1)
+
+    winners = reduce(DataFrame.union, map(winner, columns))
+    return {column: (text, count) for column, text, count in winners.collect()}
+
+
 def column_modes(rows: DataFrame, columns: Sequence[str]) -> dict[str, Mode]:
     """The most frequent non-null value of each text or boolean column; ties go to the smallest.
 
-    Values are counted by an ordinary shuffle and the winner is picked by a second aggregate,
-    so a near-unique column costs no more memory than a flag.
+    Values are counted by an ordinary shuffle, and each task then keeps only its winner. A
+    near-unique column is thus never sorted, and costs no more memory than a flag.
     """
-    counts = stack_as_text(rows, columns).groupBy("column_name", "value").count()
-    winners = counts.groupBy("column_name").agg(
-        F.min(F.struct(-F.col("count"), "value"))["value"], F.max("count"), F.sum("count")
-    )
-    found = {column: Mode(*figures) for column, *figures in winners.collect()}
+    known_rows = dict(zip(columns, rows.agg(*map(F.count, columns)).first()))
+    won = _most_frequent(rows, columns)
+    found = {column: Mode(*winner, known_rows[column]) for column, winner in won.items()}
     return {column: found.get(column, Mode()) for column in columns}
 
 
 def mode_values(rows: DataFrame, columns: Sequence[str]) -> dict[str, Any]:
     """The ``column_modes`` as values of each column's own type."""
-    values = {}
-    for column, mode in column_modes(rows, columns).items():
+    values = dict.fromkeys(columns)
+    for column, (text, _) in _most_frequent(rows, columns).items():
         is_boolean = isinstance(rows.schema[column].dataType, BooleanType)
-        values[column] = mode.text == "true" if is_boolean and mode.rows else mode.text
+        values[column] = text == "true" if is_boolean else text
     return values

@@ -137,8 +137,6 @@ def _only(by_key: Mapping[str, Statistics], wanted: Collection[str]) -> dict[str
 def _small_group_steps(rows: DataFrame, wanted: Collection[str]) -> list[Step]:
     """Statistics per cabin, group and family, then those over all groups or families of a size."""
     entries = [chosen for by_key in _small_groups() if (chosen := _only(by_key, wanted))]
-    if not entries:
-        return []
     sums, pools = {}, []
     if "avg_age_per_group" in wanted:
         sums |= {"years": known_sum("age"), "ages": F.count(known_number("age"))}
@@ -147,7 +145,9 @@ def _small_group_steps(rows: DataFrame, wanted: Collection[str]) -> list[Step]:
     if "total_spending_family" in wanted:
         sums["spent"] = F.sum("total_spending")
         pools.append(("family_id", "family_size", {"total_spending_family": F.col("spent")}))
-    census = SizeCensus(rows, [next(iter(by_key)) for by_key in entries], sums)
+    if not pools:
+        return [group_statistics(rows, by_key, ROW_ID) for by_key in entries]
+    census = SizeCensus(rows, [key for key, _, _ in pools], sums)
     return [
         *(group_statistics(rows, by_key, ROW_ID, census.hot) for by_key in entries),
         *(census.pooled(*pool, ROW_ID) for pool in pools),

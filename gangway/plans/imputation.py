@@ -67,7 +67,11 @@ def fill_planet_from_family(passengers: DataFrame, family_width: int = FAMILY_WI
 
 
 def _fill_categories(passengers: DataFrame, family_width: int) -> DataFrame:
-    return fill_with_mode(fill_planet_from_family(passengers, family_width), CATEGORIES)
+    rows = fill_planet_from_family(passengers, family_width)
+    # Only the planets have changed, so the other columns are counted without the join.
+    others = passengers.drop("home_planet")
+    counted = rows.select("home_planet").unionByName(others, allowMissingColumns=True)
+    return fill_with_mode(rows, CATEGORIES, counted)
 
 
 def fill_gaps(
